@@ -1,0 +1,363 @@
+"""Training factors by moving users and artists in turn; shared by all the factorizations.
+
+The filled matrix is ``A = f 1' + S``: each artist's fill in every column, plus a sparse ``S``
+that holds ``rating - fill`` at the cells. Hence ``A U = f (1'U) + S U`` and ``A'V = 1 (f'V) +
+S'V``. These products and the small Gram matrices are all that an update rule needs, so the work
+grows with the cells and the labels, never with artists times users.
+
+Users and artists are hashed into blocks of bounded size, and a cell is kept in the block of its
+*less* popular end. The cells of an artist whom everybody hears, or of an account that hears
+everything, are thus spread over all blocks, and that label exchanges just one vector with each.
+
+Moving one side is one shuffle and one Arrow task per pair of blocks. With few blocks, many such
+half-steps run as a single Spark job, and the blocks tell each other their totals directly. With
+many blocks that traffic would grow quadratically, so each half-step is a job of its own and the
+totals are added up in a tree. Every job ends in a reliable checkpoint.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earshot.operators import blocks
+from earshot.operators.blocks import ARTISTS, USERS, Block, HalfStep, Rule, Start, Totals, Update
+from earshot.operators.factors import FactorModel, or_default, to_arrow, to_numpy
+from earshot.operators.joins import attach
+from earshot.operators.matrix import FilledMatrix
+from earshot.sources.tables import literal_table
+from earshot.sources.workspace import materialize
+
+# The load of a matrix is its cells and labels times the width of a vector. A pair of blocks gets
+# at most MAX_LOAD, about 128 MB, and is split further to occupy idle cores only down to MIN_LOAD.
+MAX_LOAD = 16_000_000
+MIN_LOAD = 500_000
+# Up to this many pairs of blocks per matrix count as few.
+FEW_PAIRS = 64
+MAX_HALF_STEPS_PER_JOB = 60
+
+# The values of a matrix's ``by`` columns; empty when there is only one matrix.
+MatrixKey = tuple
+
+
+@dataclass(frozen=True)
+class Shape:
+    """The size of one matrix; ``energy`` is the sum of its squared entries once filled."""
+
+    n_artists: int
+    n_users: int
+    n_cells: int
+    energy: float
+
+    @property
+    def n_entries(self) -> int:
+        return self.n_artists * self.n_users
+
+
+@dataclass(frozen=True)
+class Iteration:
+    """The state of one matrix's model after the users and then the artists have moved.
+
+    ``cell_error`` and ``cell_drift`` cover all cells, and are 0 unless the trainer audits them.
+    """
+
+    shape: Shape
+    users: Totals
+    artists: Totals
+    cell_error: float
+    cell_drift: float
+
+    @property
+    def max_update(self) -> float:
+        return max(self.users.max_update, self.artists.max_update)
+
+    def squared_error(self, columns: slice = slice(None)) -> float:
+        """The sum of squared residuals over all entries, from ``|A|² - 2<A, VU'> + |VU'|²``."""
+        model_energy = (self.users.gram * self.artists.gram)[columns, columns].sum()
+        error = self.shape.energy - 2 * self.artists.overlap[columns].sum() + model_energy
+        return max(float(error), 0.0)
+
+    def rmse(self, columns: slice = slice(None)) -> float:
+        return math.sqrt(self.squared_error(columns) / self.shape.n_entries)
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """A point in training. :meth:`advance` returns a later one and leaves this one usable."""
+
+    by: tuple[str, ...]
+    width: int
+    filled: bool
+    audit: bool
+    shapes: dict[MatrixKey, Shape]
+    matrices: list[range]
+    labels: tuple[DataFrame, DataFrame]
+    mail: DataFrame
+    last_totals: list[Totals] | None = None
+
+    @classmethod
+    def begin(
+        cls,
+        matrix: FilledMatrix,
+        width: int,
+        start: FactorModel | Start,
+        filled: bool = True,
+        audit: bool = False,
+    ) -> Trainer:
+        """Lay a matrix out in blocks, with starting vectors of ``width`` components.
+
+        Args:
+            start: stored vectors, with a default for labels that have none, or a function.
+            filled: fit all entries of the filled matrix; if false, only the real ratings.
+            audit: also follow the predictions for the cells, at some extra cost.
+        """
+        matrix = replace(matrix, users=materialize(matrix.users))
+        shapes = _measure(matrix)
+        cores = matrix.cells.sparkSession.sparkContext.defaultParallelism
+        matrices = _allot_blocks(list(shapes.values()), width, cores)
+        numbers = dict(zip(shapes, matrices))
+        users = _label_rows(matrix, USERS, "1D" if filled else "0D", numbers)
+        artists = _label_rows(matrix, ARTISTS, "fill" if filled else "0D", numbers)
+        links = _link_rows(matrix, users, artists)
+
+        if isinstance(start, FactorModel):
+            starters = _with_vectors(users, start.users, "user_id", width).unionByName(
+                _with_vectors(artists, start.artists, "artist", width)
+            )
+            start = _stored_vectors
+        else:
+            starters = users.unionByName(artists)
+
+        def build(key: tuple, labels: pa.Table, links: pa.Table) -> pa.Table:
+            number = key[0].as_py()
+            state = blocks.encode(Block.build(number, labels, links, start))
+            return pa.table(blocks.messages([(number, blocks.STATE, number, state)]))
+
+        mail = _per_block(starters, links, matrices).applyInArrow(build, blocks.MESSAGE_SCHEMA)
+        return cls(matrix.by, width, filled, audit, shapes, matrices, (users, artists), mail)
+
+    def advance(
+        self, rule: Rule, iterations: int
+    ) -> tuple[Trainer, dict[MatrixKey, list[Iteration]]]:
+        """Move users and artists in turn by ``rule``, and report on each iteration.
+
+        Raises:
+            FloatingPointError: if the loss stops being finite.
+        """
+        if not self.shapes:
+            return self, {}
+        # An idle iteration lets both sides see each other's vectors: once before the first move,
+        # and after the last if its effect on the cells is to be audited.
+        opening = [None] * (self.last_totals is None)
+        rules = opening + [rule] * iterations + [None] * self.audit
+        schedule = [(side, each) for each in rules for side in (USERS, ARTISTS)]
+        few_blocks = max(map(len, self.matrices)) <= 2 * FEW_PAIRS
+        per_job = MAX_HALF_STEPS_PER_JOB if few_blocks else 1
+
+        trainer, log = self, []
+        for first in range(0, len(schedule), per_job):
+            trainer, totals = trainer._run(schedule[first : first + per_job])
+            log += totals
+        log = log[2 * len(opening) :]
+
+        def report(index: int, shape: Shape, step: int) -> Iteration:
+            users, artists = log[step][index], log[step + 1][index]
+            cells = artists + log[step + 2][index] if self.audit else artists
+            return Iteration(shape, users, artists, cells.cell_error, cells.cell_drift)
+
+        return trainer, {
+            key: [report(index, shape, 2 * iteration) for iteration in range(iterations)]
+            for index, (key, shape) in enumerate(self.shapes.items())
+        }
+
+    def model(self, mixes: Mapping[MatrixKey, Sequence[np.ndarray]] | None = None) -> FactorModel:
+        """The current vectors by label, each times its matrix's (user, artist) mix if given."""
+        by, matrices = self.by, self.matrices
+        unchanged = [np.eye(self.width)] * 2
+        mix_list = [mixes[key] if mixes else unchanged for key in self.shapes]
+
+        def unpack(key: tuple, labels: pa.Table, state: pa.Table) -> pa.Table:
+            number = key[0].as_py()
+            vectors = blocks.decode(Block, state["data"][0].as_py()).vectors
+            mixed = vectors @ mix_list[blocks.matrix_of(number, matrices)][number % 2]
+            rows = labels.sort_by("label").select([*by, "label"])
+            return rows.append_column("factors", to_arrow(mixed))
+
+        def table(side: int, axis: str) -> DataFrame:
+            labels = self.labels[side].select("block", *by, "label")
+            states = self.mail.where(f"kind = {blocks.STATE} AND block % 2 = {side}")
+            schema = labels.selectExpr(*by, "label", "CAST(NULL AS array<double>) factors").schema
+            unpacked = _per_block(labels, states, matrices).applyInArrow(unpack, schema)
+            return unpacked.withColumnRenamed("label", axis)
+
+        rank = mix_list[0][0].shape[1] if mix_list else self.width
+        return FactorModel(table(USERS, "user_id"), table(ARTISTS, "artist"), rank, by)
+
+    def _run(self, schedule: Sequence[tuple]) -> tuple[Trainer, list[list[Totals]]]:
+        """Run half-steps as one job; return the totals of each half-step and matrix."""
+        mail, pair = self.mail, F.expr("int(block div 2)")
+        for position, (side, rule) in enumerate(schedule):
+            step = HalfStep(
+                position,
+                side,
+                rule,
+                self.matrices,
+                self.filled,
+                self.audit,
+                known_totals=self.last_totals if position == 0 else None,
+                share_totals=position + 1 < len(schedule),
+            )
+            mail = mail.repartitionById(self.matrices[-1].stop // 2, pair)
+            mail = mail.mapInArrow(step, self.mail.schema)
+        mail = materialize(mail)
+
+        log = _read_log(mail, self.matrices, len(schedule))
+        if not all(np.isfinite(totals.gram).all() for step in log for totals in step):
+            raise FloatingPointError("training diverged: the loss is no longer finite")
+        return replace(self, mail=mail.where(f"kind != {blocks.LOG}"), last_totals=log[-1]), log
+
+
+def model_columns(ranks: Iterable[int]) -> list[slice]:
+    """The columns of several models that share one wide vector, and so every shuffle."""
+    edges = [0, *accumulate(ranks)]
+    return [slice(first, end) for first, end in zip(edges, edges[1:])]
+
+
+def side_by_side(rules: Sequence[Rule], columns: Sequence[slice]) -> Rule:
+    """The rule that applies each of ``rules`` to the columns of its own model."""
+
+    def move(update: Update) -> np.ndarray:
+        return np.hstack([rule(update.of_model(own)) for rule, own in zip(rules, columns)])
+
+    return move
+
+
+def _measure(matrix: FilledMatrix) -> dict[MatrixKey, Shape]:
+    by = matrix.by
+    artists = matrix.artists.selectExpr(
+        *by, "1 AS is_artist", "fill * fill AS fill_energy", "-n_cells * fill * fill AS energy"
+    )
+    users = matrix.users.selectExpr(*by, "1 AS is_user")
+    cells = matrix.cells.selectExpr(*by, "1 AS is_cell", "rating * rating AS energy")
+    shape = (
+        "struct(count(is_artist), count(is_user), count(is_cell),"
+        " count(is_user) * sum(fill_energy) + sum(energy))"
+    )
+    rows = (
+        artists.unionByName(users, allowMissingColumns=True)
+        .unionByName(cells, allowMissingColumns=True)
+        .groupBy(*by)
+        .agg(F.expr(shape))
+        .collect()
+    )
+    shapes = {tuple(key): Shape(*sizes) for *key, sizes in sorted(rows)}
+    return {key: shape for key, shape in shapes.items() if shape.n_entries}
+
+
+def _allot_blocks(shapes: Sequence[Shape], width: int, cores: int) -> list[range]:
+    """Give each matrix its own block numbers, in proportion to its load."""
+    loads = [(shape.n_cells + shape.n_artists + shape.n_users) * width for shape in shapes]
+    per_core = sum(loads) / min(cores, FEW_PAIRS)
+    per_pair = min(max(per_core, MIN_LOAD), MAX_LOAD, sum(loads) / 2)
+    counts = [2 * math.ceil(load / math.ceil(per_pair)) for load in loads]
+    return [range(end - count, end) for count, end in zip(counts, accumulate(counts))]
+
+
+def _label_rows(
+    matrix: FilledMatrix, side: int, base: str, numbers: Mapping[MatrixKey, range]
+) -> DataFrame:
+    """One side's labels with their ``block``, ``hash``, ``base`` and ``n_cells``."""
+    labels, axis = (matrix.users, "user_id") if side == USERS else (matrix.artists, "artist")
+    if matrix.by:
+        key_schema = labels.select(*matrix.by).schema.toDDL()
+        allotment = literal_table(
+            labels.sparkSession,
+            [(*key, own.start, len(own) // 2) for key, own in numbers.items()],
+            f"{key_schema}, first_block int, n_pairs int",
+        )
+        labels = labels.join(F.broadcast(allotment), list(matrix.by))
+    else:
+        own = numbers.get((), range(2))
+        labels = labels.selectExpr("*", "0 AS first_block", f"{len(own) // 2} AS n_pairs")
+    return labels.selectExpr(
+        *matrix.by,
+        f"{axis} AS label",
+        f"int(first_block + 2 * pmod(xxhash64({axis}), n_pairs) + {side}) AS block",
+        f"xxhash64({side}, {axis}) AS hash",
+        f"{base} AS base",
+        "n_cells",
+    )
+
+
+def _link_rows(matrix: FilledMatrix, users: DataFrame, artists: DataFrame) -> DataFrame:
+    """A row per cell for the block that keeps it, and a row per relay for the block of its hub."""
+    by, end = matrix.by, "struct(block, label, base, n_cells)"
+    ends = {
+        (*by, "user_id"): users.selectExpr(*by, "label AS user_id", f"{end} AS u"),
+        (*by, "artist"): artists.selectExpr(*by, "label AS artist", f"{end} AS a"),
+    }
+    kept = materialize(
+        attach(matrix.cells, ends)
+        .selectExpr(
+            "if(u.n_cells <= a.n_cells, u, a) AS keeper",
+            "if(u.n_cells <= a.n_cells, a, u) AS hub",
+            "rating - a.base AS value",
+        )
+        .selectExpr(
+            "keeper.block", "keeper.label", "hub.block AS peer", "hub.label AS hub", "value"
+        )
+    )
+    relays = kept.select("block", "peer", "hub").distinct()
+    return kept.unionByName(
+        relays.selectExpr("peer AS block", "hub AS label", "block AS peer", "hub"),
+        allowMissingColumns=True,
+    )
+
+
+def _with_vectors(labels: DataFrame, vectors: DataFrame, axis: str, width: int) -> DataFrame:
+    stored = vectors.selectExpr(f"{axis} AS label", "factors")
+    return labels.join(stored, "label", "left").selectExpr(
+        *labels.columns, or_default("factors", width)
+    )
+
+
+def _stored_vectors(side: int, labels: pa.Table) -> np.ndarray:
+    return to_numpy(labels["factors"])
+
+
+def _per_block(left: DataFrame, right: DataFrame, matrices: Sequence[range]):
+    """Cogroup two tables by ``block``, one block to a task."""
+    n_blocks = matrices[-1].stop if matrices else 1
+    left, right = (df.repartitionById(n_blocks, "block").groupBy("block") for df in (left, right))
+    return left.cogroup(right)
+
+
+def _read_log(mail: DataFrame, matrices: Sequence[range], n_steps: int) -> list[list[Totals]]:
+    """Add up the blocks' logged totals for each half-step and matrix."""
+
+    def added(rows: Iterable[tuple]) -> dict[tuple[int, int], Totals]:
+        parts = defaultdict(list)
+        for number, _, position, data in sorted(rows):
+            parts[position, blocks.matrix_of(number, matrices)].append(data)
+        return {key: blocks.add_totals(encoded) for key, encoded in parts.items()}
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (position, matrix), totals in added(rows).items():
+            number = matrices[matrix].start
+            yield blocks.messages([(number, blocks.LOG, position, blocks.encode(totals))])
+
+    log = mail.where(f"kind = {blocks.LOG}")
+    n_pairs = matrices[-1].stop // 2
+    if n_pairs > FEW_PAIRS:
+        log = log.repartition(math.isqrt(n_pairs), "block").mapInArrow(combine, mail.schema)
+    totals = added(log.collect())
+    return [[totals[step, matrix] for matrix in range(len(matrices))] for step in range(n_steps)]

@@ -1,0 +1,304 @@
+"""What one task does with one block of users or artists; see :mod:`alternating` for the whole.
+
+Two blocks that share cells exchange one vector per *relay*. A relay stands for one popular label
+(the *hub*) and those of its cells that the other block keeps. Towards the cells it carries the
+hub's vector; towards the hub it carries the cells' contributions, already added up.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Even block numbers hold users and odd ones artists.
+USERS, ARTISTS = 0, 1
+
+# Everything that passes between tasks is a message to a block, of one of these kinds.
+STATE, RELAYS, TOTALS, LOG = range(4)
+MESSAGE_SCHEMA = "block int, kind int, tag int, data binary"
+
+# Keeps the relative change of a factor finite when it starts from zero.
+EPSILON = 1e-10
+
+
+@dataclass(frozen=True)
+class Update:
+    """What a rule knows when it moves the vectors X of one block, with the other side Y fixed.
+
+    Attributes:
+        side: ``USERS`` or ``ARTISTS``.
+        vectors: X, one row per label.
+        product: the block's rows of the matrix, times Y.
+        gram: Y'Y over the whole other side.
+        n_cells: the number of real ratings of each label.
+        filled: if false, only real ratings count, and ``product`` holds their residuals times Y.
+    """
+
+    side: int
+    vectors: np.ndarray
+    product: np.ndarray
+    gram: np.ndarray
+    n_cells: np.ndarray
+    filled: bool
+
+    @property
+    def pull(self) -> np.ndarray:
+        """The residuals times Y: the direction in which the squared error falls fastest."""
+        return self.product - self.vectors @ self.gram if self.filled else self.product
+
+    def of_model(self, columns: slice) -> Update:
+        """The part that concerns one of several models trained side by side."""
+        vectors, product = self.vectors[:, columns], self.product[:, columns]
+        return replace(self, vectors=vectors, product=product, gram=self.gram[columns, columns])
+
+
+# A rule returns a block's new vectors. A start returns its first ones, given its side and labels.
+Rule = Callable[[Update], np.ndarray]
+Start = Callable[[int, pa.Table], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Sums and maxima over the vectors X of one side; their size does not depend on the data.
+
+    Attributes:
+        gram: X'X.
+        weighted_sum: the sum of the vectors, each times its label's ``base``.
+        overlap: for each column, the inner product of X with :attr:`Update.product`.
+        max_update: the largest relative change of a factor.
+        cell_error: the squared error on the cells that this side keeps, if they were audited.
+        cell_drift: the largest change of their predictions since the audit before.
+    """
+
+    gram: np.ndarray
+    weighted_sum: np.ndarray
+    overlap: np.ndarray
+    max_update: float
+    cell_error: float
+    cell_drift: float
+
+    def __add__(self, other: Totals) -> Totals:
+        return Totals(
+            self.gram + other.gram,
+            self.weighted_sum + other.weighted_sum,
+            self.overlap + other.overlap,
+            max(self.max_update, other.max_update),
+            self.cell_error + other.cell_error,
+            max(self.cell_drift, other.cell_drift),
+        )
+
+
+@dataclass
+class Block:
+    """Some labels of one side in sorted order, with their vectors and their links to relays.
+
+    An entry of the filled matrix is the artist's ``base`` times the user's, plus the cell's value
+    if there is a cell. Links ``0 .. len(values)`` are the cells kept here; the rest tie this
+    block's hubs to their relays. Relays ``bounds[i] .. bounds[i + 1]`` go to ``peers[i]``.
+    """
+
+    vectors: np.ndarray
+    base: np.ndarray
+    n_cells: np.ndarray
+    link_row: np.ndarray
+    link_relay: np.ndarray
+    values: np.ndarray
+    peers: np.ndarray
+    bounds: np.ndarray
+    audited: np.ndarray | None = None
+
+    @classmethod
+    def build(cls, number: int, labels: pa.Table, links: pa.Table, start: Start) -> Block:
+        """Index a block from its label rows and its link rows, whatever order they come in."""
+        labels = labels.sort_by("label")
+        side = number % 2
+        is_cell = links["value"].is_valid().to_numpy()
+        row = pc.index_in(links["label"], labels["label"]).to_numpy()
+
+        # Both ends of an exchange must list its relays alike: by the hub's side, then its label.
+        hub_rank = pc.rank(links["hub"], tiebreaker="dense").to_numpy().astype(np.int64)
+        stride = len(links) + 1
+        peer = links["peer"].to_numpy().astype(np.int64)
+        relays, relay = np.unique(
+            (peer * 2 + (is_cell ^ side)) * stride + hub_rank, return_inverse=True
+        )
+        peers, firsts = np.unique(relays // (2 * stride), return_index=True)
+
+        order = np.lexsort((relay, row, ~is_cell))
+        return cls(
+            vectors=start(side, labels),
+            base=labels["base"].to_numpy(),
+            n_cells=labels["n_cells"].to_numpy(),
+            link_row=row[order].astype(np.int32),
+            link_relay=relay[order].astype(np.int32),
+            values=links["value"].to_numpy()[order][: is_cell.sum()],
+            peers=peers,
+            bounds=np.append(firsts, len(relays)),
+        )
+
+    def gather(self, relays: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each label, the sum over its cells of the value times the other end's vector."""
+        return _weighted_sums(relays, self.link_relay, values, self.link_row, len(self.base))
+
+    def scatter(self, values: np.ndarray) -> np.ndarray:
+        """The relays from which the peers can :meth:`gather`."""
+        return _weighted_sums(self.vectors, self.link_row, values, self.link_relay, self.bounds[-1])
+
+    def predict(self, relays: np.ndarray) -> np.ndarray:
+        """The inner product of the two vectors of each cell kept here."""
+        row = self.link_row[: len(self.values)].astype(np.intp)
+        relay = self.link_relay[: len(self.values)].astype(np.intp)
+        pairs = zip(_columns(self.vectors), _columns(relays))
+        return sum(own[row] * hub[relay] for own, hub in pairs)
+
+    def audit(self, relays: np.ndarray) -> tuple[float, float]:
+        """The ``cell_error`` and ``cell_drift`` of the cells kept here."""
+        before, self.audited = self.audited, self.predict(relays)
+        drift = 0.0 if before is None else np.abs(self.audited - before).max(initial=0.0)
+        return float(np.sum((self.values - self.audited) ** 2)), float(drift)
+
+
+@dataclass(frozen=True)
+class HalfStep:
+    """The task function that moves all blocks of one side once.
+
+    Attributes:
+        position: the half-step's number within its Spark job, which tags its log messages.
+        side: whose turn it is.
+        rule: how the vectors move; with None they stay, and are only announced.
+        matrices: the block numbers of each matrix.
+        filled: whether all entries are fitted, or the cells alone.
+        audit: whether to measure ``cell_error`` and ``cell_drift``.
+        known_totals: each matrix's totals of the other side, if they do not come as messages.
+        share_totals: whether to send this side's totals to the blocks of the other.
+    """
+
+    position: int
+    side: int
+    rule: Rule | None
+    matrices: Sequence[range]
+    filled: bool
+    audit: bool
+    known_totals: Sequence[Totals] | None
+    share_totals: bool
+
+    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mail = defaultdict(lambda: defaultdict(dict))
+        for batch in batches:
+            due = (batch["block"].to_numpy() % 2 == self.side) & (batch["kind"].to_numpy() != LOG)
+            yield pa.record_batch(batch.filter(~due).columns, names=batch.schema.names)
+            for number, kind, tag, data in zip(*batch.filter(due).to_pydict().values()):
+                mail[number][kind][tag] = data
+        for number, inbox in mail.items():
+            if inbox[STATE]:
+                yield messages(self._move(number, inbox))
+
+    def _move(self, number: int, inbox: dict[int, dict[int, bytes]]) -> Iterator[tuple]:
+        block = decode(Block, inbox[STATE][number])
+        matrix = matrix_of(number, self.matrices)
+        before = block.vectors
+        width = before.shape[1]
+        if inbox[RELAYS]:
+            relays = np.frombuffer(b"".join(_by_sender(inbox[RELAYS]))).reshape(-1, width)
+        else:
+            relays = np.zeros((block.bounds[-1], width))
+
+        def cell_weights() -> np.ndarray:
+            return block.values if self.filled else block.values - block.predict(relays)
+
+        # An iteration ends with the artists' move, so the users see its result before their next.
+        audit = block.audit(relays) if self.audit and self.side == USERS else (0.0, 0.0)
+        overlap = np.zeros(width)
+        if self.rule:
+            if self.known_totals:
+                other = self.known_totals[matrix]
+            else:
+                other = add_totals(_by_sender(inbox[TOTALS]))
+            product = block.gather(relays, cell_weights())
+            product += np.outer(block.base, other.weighted_sum)
+            update = Update(self.side, before, product, other.gram, block.n_cells, self.filled)
+            block.vectors = self.rule(update)
+            overlap = np.einsum("ij,ij->j", block.vectors, product)
+        if self.audit and self.side == ARTISTS:
+            audit = block.audit(relays)
+
+        after = block.vectors
+        change = _max_relative_change(before, after)
+        totals = encode(Totals(after.T @ after, block.base @ after, overlap, change, *audit))
+        yield number, STATE, number, encode(block)
+        yield number, LOG, self.position, totals
+        outgoing = block.scatter(cell_weights())
+        for peer, first, end in zip(block.peers.tolist(), block.bounds, block.bounds[1:]):
+            yield peer, RELAYS, number, outgoing[first:end].tobytes()
+        if self.share_totals:
+            for peer in self.matrices[matrix][1 - self.side :: 2]:
+                yield peer, TOTALS, number, totals
+
+
+def label_noise(labels: pa.Table, width: int, seed: int) -> np.ndarray:
+    """Uniform numbers in [-1, 1) that depend on label and seed alone, not on the partitioning."""
+    salts = np.random.default_rng(seed).integers(2**64, size=width, dtype=np.uint64)
+    bits = labels["hash"].to_numpy().view(np.uint64)[:, None] + salts
+    # The SplitMix64 finalizer (Steele, Lea and Flood, 2014).
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return ((bits ^ bits >> 31) >> 11) / 2.0**52 - 1
+
+
+def matrix_of(number: int, matrices: Sequence[range]) -> int:
+    """The index of the matrix that a block belongs to."""
+    return next(index for index, numbers in enumerate(matrices) if number in numbers)
+
+
+def add_totals(encoded: Iterable[bytes]) -> Totals:
+    """The totals of several blocks together."""
+    return reduce(Totals.__add__, (decode(Totals, data) for data in encoded))
+
+
+def messages(rows: Iterable[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+    """One or more rows of ``MESSAGE_SCHEMA`` as a batch."""
+    *numbers, data = zip(*rows)
+    columns = [*(pa.array(column, pa.int32()) for column in numbers), pa.array(data, pa.binary())]
+    return pa.record_batch(columns, names=["block", "kind", "tag", "data"])
+
+
+def encode(record: Block | Totals) -> bytes:
+    """A record as message data."""
+    return pickle.dumps(vars(record), pickle.HIGHEST_PROTOCOL)
+
+
+def decode(kind: type, data: bytes):
+    """The inverse of :func:`encode`."""
+    return kind(**pickle.loads(data))
+
+
+def _by_sender(received: dict[int, bytes]) -> list[bytes]:
+    """A fixed order makes sums, and so a recomputed task's output, the same to the last bit."""
+    return [received[sender] for sender in sorted(received)]
+
+
+def _columns(vectors: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(vectors.T)
+
+
+def _weighted_sums(
+    vectors: np.ndarray, source: np.ndarray, values: np.ndarray, target: np.ndarray, size: int
+) -> np.ndarray:
+    """Add ``values[i] * vectors[source[i]]`` to row ``target[i]``; further links weigh 1."""
+    source, target = source.astype(np.intp), target.astype(np.intp)
+    weights = np.append(values, np.ones(len(source) - len(values)))
+    sums = [np.bincount(target, column[source] * weights, size) for column in _columns(vectors)]
+    return np.array(sums, dtype=float).T
+
+
+def _max_relative_change(before: np.ndarray, after: np.ndarray) -> float:
+    scale = before + EPSILON
+    change = np.divide(after - before, scale, out=np.zeros_like(scale), where=scale != 0)
+    return float(np.abs(change).max(initial=0.0))
