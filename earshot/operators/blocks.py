@@ -37,21 +37,21 @@ class Update:
         vectors: X, one row per label.
         product: the block's rows of the matrix, times Y.
         gram: Y'Y over the whole other side.
-        n_cells: the number of real ratings of each label.
-        filled: if false, only real ratings count, and ``product`` holds their residuals times Y.
+        curvature: given when only real ratings are fitted. For each label, the summed squared
+            lengths of the vectors that it shares a cell with; ``product`` then holds the cells'
+            residuals times Y.
     """
 
     side: int
     vectors: np.ndarray
     product: np.ndarray
     gram: np.ndarray
-    n_cells: np.ndarray
-    filled: bool
+    curvature: np.ndarray | None = None
 
     @property
     def pull(self) -> np.ndarray:
         """The residuals times Y: the direction in which the squared error falls fastest."""
-        return self.product - self.vectors @ self.gram if self.filled else self.product
+        return self.product - self.vectors @ self.gram if self.curvature is None else self.product
 
     def of_model(self, columns: slice) -> Update:
         """The part that concerns one of several models trained side by side."""
@@ -106,7 +106,6 @@ class Block:
 
     vectors: np.ndarray
     base: np.ndarray
-    n_cells: np.ndarray
     link_row: np.ndarray
     link_relay: np.ndarray
     values: np.ndarray
@@ -135,7 +134,6 @@ class Block:
         return cls(
             vectors=start(side, labels),
             base=labels["base"].to_numpy(),
-            n_cells=labels["n_cells"].to_numpy(),
             link_row=row[order].astype(np.int32),
             link_relay=relay[order].astype(np.int32),
             values=links["value"].to_numpy()[order][: is_cell.sum()],
@@ -143,13 +141,32 @@ class Block:
             bounds=np.append(firsts, len(relays)),
         )
 
-    def gather(self, relays: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """For each label, the sum over its cells of the value times the other end's vector."""
-        return _weighted_sums(relays, self.link_relay, values, self.link_row, len(self.base))
+    def receive(self, side: int, relays: np.ndarray, other: Totals, filled: bool) -> Update:
+        """Combine the other side's relays and totals into what a rule needs."""
+
+        def gather(columns: np.ndarray, weights: Sequence[float] = ()) -> np.ndarray:
+            return _weighted_sums(columns, self.link_relay, weights, self.link_row, len(self.base))
+
+        if filled:
+            product = gather(relays, self.values) + np.outer(self.base, other.weighted_sum)
+            return Update(side, self.vectors, product, other.gram)
+        product = gather(relays[:, :-1], self.values - self.predict(relays))
+        return Update(side, self.vectors, product, other.gram, curvature=gather(relays[:, -1:]))
+
+    def send(self, relays: np.ndarray, filled: bool) -> np.ndarray:
+        """The relays for the other side, given those that it sent last.
 
-    def scatter(self, values: np.ndarray) -> np.ndarray:
-        """The relays from which the peers can :meth:`gather`."""
-        return _weighted_sums(self.vectors, self.link_row, values, self.link_relay, self.bounds[-1])
+        When only real ratings are fitted, cells weigh in by their residuals, and one more column
+        carries squared lengths.
+        """
+
+        def scatter(columns: np.ndarray, weights: Sequence[float] = ()) -> np.ndarray:
+            return _weighted_sums(columns, self.link_row, weights, self.link_relay, self.bounds[-1])
+
+        if filled:
+            return scatter(self.vectors, self.values)
+        pulls = scatter(self.vectors, self.values - self.predict(relays))
+        return np.hstack([pulls, scatter(np.square(self.vectors).sum(axis=1, keepdims=True))])
 
     def predict(self, relays: np.ndarray) -> np.ndarray:
         """The inner product of the two vectors of each cell kept here."""
@@ -206,13 +223,10 @@ class HalfStep:
         before = block.vectors
         width = before.shape[1]
         if inbox[RELAYS]:
-            relays = np.frombuffer(b"".join(_by_sender(inbox[RELAYS]))).reshape(-1, width)
+            relays = np.frombuffer(b"".join(_by_sender(inbox[RELAYS]))).reshape(block.bounds[-1], -1)
         else:
             relays = np.zeros((block.bounds[-1], width))
 
-        def cell_weights() -> np.ndarray:
-            return block.values if self.filled else block.values - block.predict(relays)
-
         # An iteration ends with the artists' move, so the users see its result before their next.
         audit = block.audit(relays) if self.audit and self.side == USERS else (0.0, 0.0)
         overlap = np.zeros(width)
@@ -221,11 +235,9 @@ class HalfStep:
                 other = self.known_totals[matrix]
             else:
                 other = add_totals(_by_sender(inbox[TOTALS]))
-            product = block.gather(relays, cell_weights())
-            product += np.outer(block.base, other.weighted_sum)
-            update = Update(self.side, before, product, other.gram, block.n_cells, self.filled)
+            update = block.receive(self.side, relays, other, self.filled)
             block.vectors = self.rule(update)
-            overlap = np.einsum("ij,ij->j", block.vectors, product)
+            overlap = np.einsum("ij,ij->j", block.vectors, update.product)
         if self.audit and self.side == ARTISTS:
             audit = block.audit(relays)
 
@@ -234,7 +246,7 @@ class HalfStep:
         totals = encode(Totals(after.T @ after, block.base @ after, overlap, change, *audit))
         yield number, STATE, number, encode(block)
         yield number, LOG, self.position, totals
-        outgoing = block.scatter(cell_weights())
+        outgoing = block.send(relays, self.filled)
         for peer, first, end in zip(block.peers.tolist(), block.bounds, block.bounds[1:]):
             yield peer, RELAYS, number, outgoing[first:end].tobytes()
         if self.share_totals:
@@ -289,7 +301,7 @@ def _columns(vectors: np.ndarray) -> np.ndarray:
 
 
 def _weighted_sums(
-    vectors: np.ndarray, source: np.ndarray, values: np.ndarray, target: np.ndarray, size: int
+    vectors: np.ndarray, source: np.ndarray, values: Sequence[float], target: np.ndarray, size: int
 ) -> np.ndarray:
     """Add ``values[i] * vectors[source[i]]`` to row ``target[i]``; further links weigh 1."""
     source, target = source.astype(np.intp), target.astype(np.intp)

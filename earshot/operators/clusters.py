@@ -76,7 +76,7 @@ class ClusterModel:
         """Place each row of a table or stream with its nearest center; ties go to the lowest id.
 
         Adds ``cluster_id``, ``squared_distance``, ``age_value``, ``age_imputed``, and ``unseen``
-        for a gender or country that the encoder does not know.
+        for a gender or country that the encoder does not know. Without centers nobody is placed.
         """
 
         def distance(center: int) -> str:
@@ -92,6 +92,7 @@ class ClusterModel:
         described = self.encoder.impute_age(people)
         return (
             look_up_features(described, self.weights, "weights")
+            .where(F.lit(bool(self.ids)))
             .withColumn("distances", vector_of(map(distance, range(len(self.ids)))))
             .selectExpr(
                 *described.columns,

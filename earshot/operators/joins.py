@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 from earshot.session import shuffle_partitions
 from earshot.sources.workspace import broadcast_if_small
 
-SALTS_PER_PARTITION = 4
+# A key is hot if it would fill a quarter of a partition. Its rows are then cut into pieces small
+# enough to fall evenly on the partitions.
+HOT_FILL = 0.25
+PIECES_PER_PARTITION = 32
 SALTED_KEYS = 200
+SHARDS_PER_PARTITION = 4
 
 Key = str | tuple[str, ...]
 
@@ -19,9 +24,9 @@ Key = str | tuple[str, ...]
 def attach(facts: DataFrame, dimensions: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
     """Many-to-one joins of ``facts`` with each dimension on its key, salting the hot keys.
 
-    One pass over ``facts`` finds the most frequent values of every key. Their rows are spread over
-    all partitions and only their dimension rows are copied. Whatever skew remains is left to
-    adaptive execution, and Spark still broadcasts a dimension that it measures as small.
+    One pass over ``facts`` finds the most frequent values of every key. Each gets salts in proportion
+    to its rows, and only its dimension row is copied. Whatever skew remains is left to adaptive
+    execution, and Spark still broadcasts a dimension that it measures as small.
 
     Args:
         facts: distinct rows that hold all the keys. They are read twice, so they should be stored
@@ -31,19 +36,18 @@ def attach(facts: DataFrame, dimensions: Mapping[Key, DataFrame], how: str = "le
     """
     keys = [(key,) if isinstance(key, str) else key for key in dimensions]
     hashes = [f"xxhash64({', '.join(key)})" for key in keys]
-    salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     n_rows, *frequent = facts.selectExpr(
         "count(*)", *(f"approx_top_k({hashed}, {SALTED_KEYS})" for hashed in hashes)
     ).first()
+    per_partition = n_rows / shuffle_partitions(facts.sparkSession)
+    row_hash = f"xxhash64({', '.join(facts.columns)})"
 
-    row_salt = f"int(pmod(xxhash64({', '.join(facts.columns)}), {salts}))"
     joined = facts
     for key, hashed, counts, dimension in zip(keys, hashes, frequent, dimensions.values()):
-        hot = [f"{value}L" for value, count in counts if count * salts > n_rows]
-        is_hot = f"{hashed} IN ({', '.join(hot)})" if hot else "false"
-        copies = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
+        n_salts = _salt_count(hashed, {value: count / per_partition for value, count in counts})
+        copies = f"explode(sequence(0, {n_salts} - 1)) AS _salt"
         joined = (
-            joined.selectExpr("*", f"if({is_hot}, {row_salt}, 0) AS _salt")
+            joined.selectExpr("*", f"int(pmod({row_hash}, {n_salts})) AS _salt")
             .join(dimension.selectExpr("*", copies), [*key, "_salt"], how)
             .drop("_salt")
         )
@@ -57,7 +61,7 @@ def pair_with(rows: DataFrame, requested: DataFrame) -> DataFrame:
     hashed into shards and the list is copied to every shard, so the work is spread evenly whether
     or not Spark finds the list small enough to broadcast.
     """
-    shards = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), F.lit(shards)))
     copies = requested.selectExpr("*", f"explode(sequence(0L, {shards - 1}L)) AS _shard")
     return sharded.join(copies, "_shard").drop("_shard")
@@ -75,3 +79,12 @@ def with_totals(df: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame
     return df.withColumns(
         {field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema}
     )
+
+
+def _salt_count(hashed_key: str, fills: Mapping[int, float]) -> str:
+    """SQL for a key's number of salts, given how many partitions each frequent key would fill."""
+    hot = {f"{value}L": fill for value, fill in fills.items() if fill > HOT_FILL}
+    if not hot:
+        return "1"
+    salts = ", ".join(f"{key}, {math.ceil(fill * PIECES_PER_PARTITION)}" for key, fill in hot.items())
+    return f"if({hashed_key} IN ({', '.join(hot)}), map({salts})[{hashed_key}], 1)"

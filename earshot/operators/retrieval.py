@@ -72,7 +72,7 @@ def recommend_from_shortlist(
     and everybody chooses among the artists found. Users who have heard too many of those are
     searched exactly, and so is everyone if the sample shows that tastes differ too much.
     """
-    shortlist = _learn_shortlist(model, n, seed)
+    shortlist = learn_shortlist(model, n, seed)
     if shortlist is None:
         return recommend_unheard(model, cells, n)
     users = materialize(_with_heard(model.users, cells, shortlist))
@@ -251,7 +251,7 @@ def _search_further_pages(
     return meetings.applyInArrow(search, _PICKS)
 
 
-def _learn_shortlist(model: FactorModel, n: int, seed: int) -> pa.Table | None:
+def learn_shortlist(model: FactorModel, n: int = LIST_LENGTH, seed: int = 0) -> pa.Table | None:
     """The favourites of a sample of users; None if they would not serve the other users."""
     depth = SHORTLIST_DEPTH * n
     sample = (

@@ -14,6 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -30,7 +31,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.python.unix.domain.socket.enabled": "true",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

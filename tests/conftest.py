@@ -56,3 +56,15 @@ def messy_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows."""
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def data_dir(request) -> str:
+    """Each of the two data sets that have rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    """A folder for a job's output."""
+    return str(tmp_path / "output")

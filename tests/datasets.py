@@ -11,9 +11,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from earshot.operators.factors import FactorModel
 from earshot.sources.listen_csv import HEADER
-from earshot.sources.tables import SCHEMAS
+from earshot.sources.tables import SCHEMAS, literal_table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -179,3 +181,30 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
             )
         ],
     }
+
+
+def random_cells(n_artists: int, n_users: int, density: float, seed: int = 0) -> list[tuple]:
+    """Cells in which the first user hears every artist and the first artist has every user."""
+    rng = random.Random(seed)
+    return [
+        (f"a{artist:04d}", f"u{user:04d}", float(rng.randint(0, 6)))
+        for artist in range(n_artists)
+        for user in range(n_users)
+        if artist == 0 or user == 0 or rng.random() < density
+    ]
+
+
+def cell_table(spark: SparkSession, cells: list[tuple]) -> DataFrame:
+    """Rows of artist, user and rating as a table."""
+    return literal_table(spark, cells, "artist string, user_id string, rating double")
+
+
+def factor_model(spark: SparkSession, users: dict, artists: dict) -> FactorModel:
+    """A model from a vector per label."""
+
+    def table(axis: str, vectors: dict) -> DataFrame:
+        rows = [(label, [float(value) for value in vector]) for label, vector in vectors.items()]
+        return literal_table(spark, rows, f"{axis} string, factors array<double>")
+
+    rank = len(next(iter(users.values())))
+    return FactorModel(table("user_id", users), table("artist", artists), rank)
