@@ -25,11 +25,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from earshot.operators import blocks
-from earshot.operators.blocks import ARTISTS, USERS, Block, HalfStep, Rule, Start, Totals, Update
+from earshot.operators.blocks import ARTISTS, USERS, HalfStep, Rule, Setup, Start, Totals, Update
 from earshot.operators.factors import FactorModel, or_default, to_arrow, to_numpy
 from earshot.operators.joins import attach
 from earshot.operators.matrix import FilledMatrix
@@ -66,7 +66,7 @@ class Shape:
 class Iteration:
     """The state of one matrix's model after the users and then the artists have moved.
 
-    ``cell_error`` and ``cell_drift`` cover all cells, and are 0 unless the trainer audits them.
+    ``cell_error`` and ``cell_drift`` cover all cells. They and ``max_update`` are 0 unless audited.
     """
 
     shape: Shape
@@ -91,16 +91,21 @@ class Iteration:
 
 @dataclass(frozen=True)
 class Trainer:
-    """A point in training. :meth:`advance` returns a later one and leaves this one usable."""
+    """A point in training. :meth:`advance` returns a later one and leaves this one usable.
 
+    Attributes:
+        labels: the users and the artists, each with its ``block``.
+        mail: the messages on their way, among them the blocks' own states.
+        parked: with many blocks, the states of the side that sat out the last job.
+        last_totals: each matrix's totals of the side that moved last.
+    """
+
+    setup: Setup
     by: tuple[str, ...]
-    width: int
-    filled: bool
-    audit: bool
     shapes: dict[MatrixKey, Shape]
-    matrices: list[range]
     labels: tuple[DataFrame, DataFrame]
     mail: DataFrame
+    parked: DataFrame | None = None
     last_totals: list[Totals] | None = None
 
     @classmethod
@@ -117,13 +122,13 @@ class Trainer:
         Args:
             start: stored vectors, with a default for labels that have none, or a function.
             filled: fit all entries of the filled matrix; if false, only the real ratings.
-            audit: also follow the predictions for the cells, at some extra cost.
+            audit: also follow how factors and predictions change, at some extra cost.
         """
         matrix = replace(matrix, users=materialize(matrix.users))
         shapes = _measure(matrix)
         cores = matrix.cells.sparkSession.sparkContext.defaultParallelism
-        matrices = _allot_blocks(list(shapes.values()), width, cores)
-        numbers = dict(zip(shapes, matrices))
+        setup = Setup(width, _allot_blocks(list(shapes.values()), width, cores), filled, audit)
+        numbers = dict(zip(shapes, setup.matrices))
         users = _label_rows(matrix, USERS, "1D" if filled else "0D", numbers)
         artists = _label_rows(matrix, ARTISTS, "fill" if filled else "0D", numbers)
         links = _link_rows(matrix, users, artists)
@@ -138,91 +143,104 @@ class Trainer:
 
         def build(key: tuple, labels: pa.Table, links: pa.Table) -> pa.Table:
             number = key[0].as_py()
-            state = blocks.encode(Block.build(number, labels, links, start))
+            state = blocks.encode(blocks.Block.build(number, labels, links, start))
             return pa.table(blocks.messages([(number, blocks.STATE, number, state)]))
 
-        mail = _per_block(starters, links, matrices).applyInArrow(build, blocks.MESSAGE_SCHEMA)
-        return cls(matrix.by, width, filled, audit, shapes, matrices, (users, artists), mail)
+        mail = _per_block(starters, links, setup).applyInArrow(build, blocks.MESSAGE_SCHEMA)
+        if not _has_few_blocks(setup):
+            mail = materialize(mail)
+        return cls(setup, matrix.by, shapes, (users, artists), mail)
 
     def advance(
-        self, rule: Rule, iterations: int
+        self, rule: Rule, iterations: int, incremental: bool = True
     ) -> tuple[Trainer, dict[MatrixKey, list[Iteration]]]:
         """Move users and artists in turn by ``rule``, and report on each iteration.
 
+        A rule that is not ``incremental`` ignores the present vectors, so they need not be kept.
+
         Raises:
             FloatingPointError: if the loss stops being finite.
         """
         if not self.shapes:
             return self, {}
-        # An idle iteration lets both sides see each other's vectors: once before the first move,
-        # and after the last if its effect on the cells is to be audited.
-        opening = [None] * (self.last_totals is None)
-        rules = opening + [rule] * iterations + [None] * self.audit
-        schedule = [(side, each) for each in rules for side in (USERS, ARTISTS)]
-        few_blocks = max(map(len, self.matrices)) <= 2 * FEW_PAIRS
-        per_job = MAX_HALF_STEPS_PER_JOB if few_blocks else 1
-
+        setup = self.setup
+        moves = [
+            HalfStep(setup, side, rule, keep_vectors=incremental or remaining == 1)
+            for remaining in range(iterations, 0, -1)
+            for side in (USERS, ARTISTS)
+        ]
+        # Idle half-steps only show a side's vectors to the other. The users need the artists'
+        # before their first move, and predictions for all cells need both sides' current ones.
+        idle = [HalfStep(setup, USERS), HalfStep(setup, ARTISTS)]
+        opening = [] if self.last_totals else idle if setup.audit or not setup.filled else idle[1:]
+        schedule = opening + moves + (idle if setup.audit else [])
+
+        per_job = MAX_HALF_STEPS_PER_JOB if _has_few_blocks(setup) else 1
         trainer, log = self, []
         for first in range(0, len(schedule), per_job):
             trainer, totals = trainer._run(schedule[first : first + per_job])
             log += totals
-        log = log[2 * len(opening) :]
 
-        def report(index: int, shape: Shape, step: int) -> Iteration:
-            users, artists = log[step][index], log[step + 1][index]
-            cells = artists + log[step + 2][index] if self.audit else artists
+        def report(matrix: int, shape: Shape, step: int) -> Iteration:
+            users, artists = log[step][matrix], log[step + 1][matrix]
+            cells = artists + log[step + 2][matrix] if setup.audit else artists
             return Iteration(shape, users, artists, cells.cell_error, cells.cell_drift)
 
+        user_moves = range(len(opening), len(opening) + len(moves), 2)
         return trainer, {
-            key: [report(index, shape, 2 * iteration) for iteration in range(iterations)]
-            for index, (key, shape) in enumerate(self.shapes.items())
+            key: [report(matrix, shape, step) for step in user_moves]
+            for matrix, (key, shape) in enumerate(self.shapes.items())
         }
 
     def model(self, mixes: Mapping[MatrixKey, Sequence[np.ndarray]] | None = None) -> FactorModel:
         """The current vectors by label, each times its matrix's (user, artist) mix if given."""
-        by, matrices = self.by, self.matrices
-        unchanged = [np.eye(self.width)] * 2
+        by, setup = self.by, self.setup
+        unchanged = [np.eye(setup.width)] * 2
         mix_list = [mixes[key] if mixes else unchanged for key in self.shapes]
 
         def unpack(key: tuple, labels: pa.Table, state: pa.Table) -> pa.Table:
             number = key[0].as_py()
-            vectors = blocks.decode(Block, state["data"][0].as_py()).vectors
-            mixed = vectors @ mix_list[blocks.matrix_of(number, matrices)][number % 2]
+            vectors = blocks.decode(blocks.Block, state["data"][0].as_py()).vectors
+            mixed = vectors @ mix_list[setup.matrix_of(number)][number % 2]
             rows = labels.sort_by("label").select([*by, "label"])
             return rows.append_column("factors", to_arrow(mixed))
 
         def table(side: int, axis: str) -> DataFrame:
             labels = self.labels[side].select("block", *by, "label")
-            states = self.mail.where(f"kind = {blocks.STATE} AND block % 2 = {side}")
+            states = self._all_mail().where(f"kind = {blocks.STATE} AND block % 2 = {side}")
             schema = labels.selectExpr(*by, "label", "CAST(NULL AS array<double>) factors").schema
-            unpacked = _per_block(labels, states, matrices).applyInArrow(unpack, schema)
+            unpacked = _per_block(labels, states, setup).applyInArrow(unpack, schema)
             return unpacked.withColumnRenamed("label", axis)
 
-        rank = mix_list[0][0].shape[1] if mix_list else self.width
+        rank = mix_list[0][0].shape[1] if mix_list else setup.width
         return FactorModel(table(USERS, "user_id"), table(ARTISTS, "artist"), rank, by)
 
-    def _run(self, schedule: Sequence[tuple]) -> tuple[Trainer, list[list[Totals]]]:
+    def _all_mail(self) -> DataFrame:
+        return self.mail if self.parked is None else self.mail.union(self.parked)
+
+    def _run(self, steps: Sequence[HalfStep]) -> tuple[Trainer, list[list[Totals]]]:
         """Run half-steps as one job; return the totals of each half-step and matrix."""
-        mail, pair = self.mail, F.expr("int(block div 2)")
-        for position, (side, rule) in enumerate(schedule):
-            step = HalfStep(
-                position,
-                side,
-                rule,
-                self.matrices,
-                self.filled,
-                self.audit,
+        mail, parked = self._all_mail(), None
+        if len(steps) == 1:
+            moving = F.expr(f"block % 2 = {steps[0].side}")
+            mail, parked = mail.where(moving), self.mail.where(~moving)
+
+        pair = F.expr("int(block div 2)")
+        for position, step in enumerate(steps):
+            task = replace(
+                step,
+                position=position,
                 known_totals=self.last_totals if position == 0 else None,
-                share_totals=position + 1 < len(schedule),
+                share_totals=position + 1 < len(steps),
             )
-            mail = mail.repartitionById(self.matrices[-1].stop // 2, pair)
-            mail = mail.mapInArrow(step, self.mail.schema)
+            mail = mail.repartitionById(self.setup.n_pairs, pair).mapInArrow(task, self.mail.schema)
         mail = materialize(mail)
 
-        log = _read_log(mail, self.matrices, len(schedule))
+        log = _read_log(mail, self.setup, len(steps))
         if not all(np.isfinite(totals.gram).all() for step in log for totals in step):
             raise FloatingPointError("training diverged: the loss is no longer finite")
-        return replace(self, mail=mail.where(f"kind != {blocks.LOG}"), last_totals=log[-1]), log
+        mail = mail.where(f"kind != {blocks.LOG}")
+        return replace(self, mail=mail, parked=parked, last_totals=log[-1]), log
 
 
 def model_columns(ranks: Iterable[int]) -> list[slice]:
@@ -271,6 +289,10 @@ def _allot_blocks(shapes: Sequence[Shape], width: int, cores: int) -> list[range
     return [range(end - count, end) for count, end in zip(counts, accumulate(counts))]
 
 
+def _has_few_blocks(setup: Setup) -> bool:
+    return all(len(numbers) <= 2 * FEW_PAIRS for numbers in setup.matrices)
+
+
 def _label_rows(
     matrix: FilledMatrix, side: int, base: str, numbers: Mapping[MatrixKey, range]
 ) -> DataFrame:
@@ -333,31 +355,30 @@ def _stored_vectors(side: int, labels: pa.Table) -> np.ndarray:
     return to_numpy(labels["factors"])
 
 
-def _per_block(left: DataFrame, right: DataFrame, matrices: Sequence[range]):
+def _per_block(left: DataFrame, right: DataFrame, setup: Setup) -> PandasCogroupedOps:
     """Cogroup two tables by ``block``, one block to a task."""
-    n_blocks = matrices[-1].stop if matrices else 1
+    n_blocks = 2 * setup.n_pairs
     left, right = (df.repartitionById(n_blocks, "block").groupBy("block") for df in (left, right))
     return left.cogroup(right)
 
 
-def _read_log(mail: DataFrame, matrices: Sequence[range], n_steps: int) -> list[list[Totals]]:
+def _read_log(mail: DataFrame, setup: Setup, n_steps: int) -> list[list[Totals]]:
     """Add up the blocks' logged totals for each half-step and matrix."""
 
     def added(rows: Iterable[tuple]) -> dict[tuple[int, int], Totals]:
         parts = defaultdict(list)
         for number, _, position, data in sorted(rows):
-            parts[position, blocks.matrix_of(number, matrices)].append(data)
+            parts[position, setup.matrix_of(number)].append(data)
         return {key: blocks.add_totals(encoded) for key, encoded in parts.items()}
 
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for (position, matrix), totals in added(rows).items():
-            number = matrices[matrix].start
+            number = setup.matrices[matrix].start
             yield blocks.messages([(number, blocks.LOG, position, blocks.encode(totals))])
 
     log = mail.where(f"kind = {blocks.LOG}")
-    n_pairs = matrices[-1].stop // 2
-    if n_pairs > FEW_PAIRS:
-        log = log.repartition(math.isqrt(n_pairs), "block").mapInArrow(combine, mail.schema)
-    totals = added(log.collect())
-    return [[totals[step, matrix] for matrix in range(len(matrices))] for step in range(n_steps)]
+    if setup.n_pairs > FEW_PAIRS:
+        log = log.repartition(math.isqrt(setup.n_pairs), "block").mapInArrow(combine, mail.schema)
+    totals, matrices = added(log.collect()), range(len(setup.matrices))
+    return [[totals[step, matrix] for matrix in matrices] for step in range(n_steps)]

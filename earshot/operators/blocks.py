@@ -3,6 +3,8 @@
 Two blocks that share cells exchange one vector per *relay*. A relay stands for one popular label
 (the *hub*) and those of its cells that the other block keeps. Towards the cells it carries the
 hub's vector; towards the hub it carries the cells' contributions, already added up.
+
+Arrays have a row per label or relay, and are stored column by column, the order they are read in.
 """
 
 from __future__ import annotations
@@ -51,7 +53,9 @@ class Update:
     @property
     def pull(self) -> np.ndarray:
         """The residuals times Y: the direction in which the squared error falls fastest."""
-        return self.product - self.vectors @ self.gram if self.curvature is None else self.product
+        if self.curvature is not None:
+            return self.product
+        return self.product - (self.gram @ self.vectors.T).T
 
     def of_model(self, columns: slice) -> Update:
         """The part that concerns one of several models trained side by side."""
@@ -72,9 +76,9 @@ class Totals:
         gram: X'X.
         weighted_sum: the sum of the vectors, each times its label's ``base``.
         overlap: for each column, the inner product of X with :attr:`Update.product`.
-        max_update: the largest relative change of a factor.
-        cell_error: the squared error on the cells that this side keeps, if they were audited.
-        cell_drift: the largest change of their predictions since the audit before.
+        max_update: if audited, the largest relative change of a factor.
+        cell_error: if audited, the squared error on the cells that this side keeps.
+        cell_drift: if audited, the largest change of their predictions since the audit before.
     """
 
     gram: np.ndarray
@@ -132,7 +136,7 @@ class Block:
 
         order = np.lexsort((relay, row, ~is_cell))
         return cls(
-            vectors=start(side, labels),
+            vectors=np.asfortranarray(start(side, labels)),
             base=labels["base"].to_numpy(),
             link_row=row[order].astype(np.int32),
             link_relay=relay[order].astype(np.int32),
@@ -148,7 +152,9 @@ class Block:
             return _weighted_sums(columns, self.link_relay, weights, self.link_row, len(self.base))
 
         if filled:
-            product = gather(relays, self.values) + np.outer(self.base, other.weighted_sum)
+            product = gather(relays, self.values)
+            for column, weighted_sum in zip(product.T, other.weighted_sum):
+                column += weighted_sum * self.base
             return Update(side, self.vectors, product, other.gram)
         product = gather(relays[:, :-1], self.values - self.predict(relays))
         return Update(side, self.vectors, product, other.gram, curvature=gather(relays[:, -1:]))
@@ -172,8 +178,7 @@ class Block:
         """The inner product of the two vectors of each cell kept here."""
         row = self.link_row[: len(self.values)].astype(np.intp)
         relay = self.link_relay[: len(self.values)].astype(np.intp)
-        pairs = zip(_columns(self.vectors), _columns(relays))
-        return sum(own[row] * hub[relay] for own, hub in pairs)
+        return sum(own[row] * hub[relay] for own, hub in zip(self.vectors.T, relays.T))
 
     def audit(self, relays: np.ndarray) -> tuple[float, float]:
         """The ``cell_error`` and ``cell_drift`` of the cells kept here."""
@@ -182,76 +187,103 @@ class Block:
         return float(np.sum((self.values - self.audited) ** 2)), float(drift)
 
 
+@dataclass(frozen=True)
+class Setup:
+    """What stays the same throughout a training.
+
+    Attributes:
+        width: the number of components of a vector.
+        matrices: the block numbers of each matrix.
+        filled: whether all entries are fitted, or the cells alone.
+        audit: whether to measure ``max_update``, ``cell_error`` and ``cell_drift``.
+    """
+
+    width: int
+    matrices: Sequence[range]
+    filled: bool
+    audit: bool
+
+    @property
+    def n_pairs(self) -> int:
+        """How many user blocks there are, and so how many artist blocks."""
+        return self.matrices[-1].stop // 2 if self.matrices else 1
+
+    def matrix_of(self, number: int) -> int:
+        """The index of the matrix that a block belongs to."""
+        return next(index for index, numbers in enumerate(self.matrices) if number in numbers)
+
+
 @dataclass(frozen=True)
 class HalfStep:
     """The task function that moves all blocks of one side once.
 
     Attributes:
-        position: the half-step's number within its Spark job, which tags its log messages.
         side: whose turn it is.
         rule: how the vectors move; with None they stay, and are only announced.
-        matrices: the block numbers of each matrix.
-        filled: whether all entries are fitted, or the cells alone.
-        audit: whether to measure ``cell_error`` and ``cell_drift``.
+        keep_vectors: whether the block will need its new vectors once it has sent its relays.
+        position: the half-step's number within its Spark job, which tags its log messages.
         known_totals: each matrix's totals of the other side, if they do not come as messages.
         share_totals: whether to send this side's totals to the blocks of the other.
     """
 
-    position: int
+    setup: Setup
     side: int
-    rule: Rule | None
-    matrices: Sequence[range]
-    filled: bool
-    audit: bool
-    known_totals: Sequence[Totals] | None
-    share_totals: bool
+    rule: Rule | None = None
+    keep_vectors: bool = True
+    position: int = 0
+    known_totals: Sequence[Totals] | None = None
+    share_totals: bool = False
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mail = defaultdict(lambda: defaultdict(dict))
         for batch in batches:
-            due = (batch["block"].to_numpy() % 2 == self.side) & (batch["kind"].to_numpy() != LOG)
+            numbers, kinds, tags = (batch[name].to_numpy() for name in ("block", "kind", "tag"))
+            due = (numbers % 2 == self.side) & (kinds != LOG)
             yield pa.record_batch(batch.filter(~due).columns, names=batch.schema.names)
-            for number, kind, tag, data in zip(*batch.filter(due).to_pydict().values()):
-                mail[number][kind][tag] = data
+            for at in np.flatnonzero(due):
+                mail[int(numbers[at])][kinds[at]][tags[at]] = batch["data"][at].as_buffer()
         for number, inbox in mail.items():
             if inbox[STATE]:
                 yield messages(self._move(number, inbox))
 
     def _move(self, number: int, inbox: dict[int, dict[int, bytes]]) -> Iterator[tuple]:
-        block = decode(Block, inbox[STATE][number])
-        matrix = matrix_of(number, self.matrices)
-        before = block.vectors
-        width = before.shape[1]
-        if inbox[RELAYS]:
-            relays = np.frombuffer(b"".join(_by_sender(inbox[RELAYS]))).reshape(block.bounds[-1], -1)
-        else:
-            relays = np.zeros((block.bounds[-1], width))
+        setup, block = self.setup, decode(Block, inbox[STATE][number])
+        matrix = setup.matrix_of(number)
+        relays = self._read_relays(block, _by_sender(inbox[RELAYS]))
+        overlap, max_update, cells = np.zeros(setup.width), 0.0, (0.0, 0.0)
 
         # An iteration ends with the artists' move, so the users see its result before their next.
-        audit = block.audit(relays) if self.audit and self.side == USERS else (0.0, 0.0)
-        overlap = np.zeros(width)
+        if setup.audit and self.side == USERS:
+            cells = block.audit(relays)
         if self.rule:
-            if self.known_totals:
-                other = self.known_totals[matrix]
-            else:
-                other = add_totals(_by_sender(inbox[TOTALS]))
-            update = block.receive(self.side, relays, other, self.filled)
-            block.vectors = self.rule(update)
+            shared = _by_sender(inbox[TOTALS])
+            other = add_totals(shared) if shared else self.known_totals[matrix]
+            update = block.receive(self.side, relays, other, setup.filled)
+            block.vectors = np.asfortranarray(self.rule(update))
             overlap = np.einsum("ij,ij->j", block.vectors, update.product)
-        if self.audit and self.side == ARTISTS:
-            audit = block.audit(relays)
+            if setup.audit:
+                max_update = _max_relative_change(update.vectors, block.vectors)
+        if setup.audit and self.side == ARTISTS:
+            cells = block.audit(relays)
 
-        after = block.vectors
-        change = _max_relative_change(before, after)
-        totals = encode(Totals(after.T @ after, block.base @ after, overlap, change, *audit))
-        yield number, STATE, number, encode(block)
-        yield number, LOG, self.position, totals
-        outgoing = block.send(relays, self.filled)
+        vectors, outgoing = block.vectors, block.send(relays, setup.filled)
         for peer, first, end in zip(block.peers.tolist(), block.bounds, block.bounds[1:]):
-            yield peer, RELAYS, number, outgoing[first:end].tobytes()
+            yield peer, RELAYS, number, outgoing[first:end].T.tobytes()
+        totals = Totals(vectors.T @ vectors, block.base @ vectors, overlap, max_update, *cells)
+        yield number, LOG, self.position, encode(totals)
         if self.share_totals:
-            for peer in self.matrices[matrix][1 - self.side :: 2]:
-                yield peer, TOTALS, number, totals
+            for peer in setup.matrices[matrix][1 - self.side :: 2]:
+                yield peer, TOTALS, number, encode(totals)
+        if not self.keep_vectors:
+            block.vectors = vectors[:0]
+        yield number, STATE, number, encode(block)
+
+    def _read_relays(self, block: Block, received: list[bytes]) -> np.ndarray:
+        """The relays from all peers in one array; zeros before the other side has sent any."""
+        if not received:
+            return np.zeros((block.bounds[-1], self.setup.width), order="F")
+        parts = zip(received, np.diff(block.bounds), strict=True)
+        return np.hstack([np.frombuffer(data).reshape(-1, n) for data, n in parts]).T
 
 
 def label_noise(labels: pa.Table, width: int, seed: int) -> np.ndarray:
@@ -264,11 +296,6 @@ def label_noise(labels: pa.Table, width: int, seed: int) -> np.ndarray:
     return ((bits ^ bits >> 31) >> 11) / 2.0**52 - 1
 
 
-def matrix_of(number: int, matrices: Sequence[range]) -> int:
-    """The index of the matrix that a block belongs to."""
-    return next(index for index, numbers in enumerate(matrices) if number in numbers)
-
-
 def add_totals(encoded: Iterable[bytes]) -> Totals:
     """The totals of several blocks together."""
     return reduce(Totals.__add__, (decode(Totals, data) for data in encoded))
@@ -277,7 +304,10 @@ def add_totals(encoded: Iterable[bytes]) -> Totals:
 def messages(rows: Iterable[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
     """One or more rows of ``MESSAGE_SCHEMA`` as a batch."""
     *numbers, data = zip(*rows)
-    columns = [*(pa.array(column, pa.int32()) for column in numbers), pa.array(data, pa.binary())]
+    offsets = np.cumsum([0, *map(len, data)], dtype=np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(data))]
+    columns = [pa.array(column, pa.int32()) for column in numbers]
+    columns.append(pa.Array.from_buffers(pa.binary(), len(data), buffers))
     return pa.record_batch(columns, names=["block", "kind", "tag", "data"])
 
 
@@ -296,18 +326,16 @@ def _by_sender(received: dict[int, bytes]) -> list[bytes]:
     return [received[sender] for sender in sorted(received)]
 
 
-def _columns(vectors: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(vectors.T)
-
-
 def _weighted_sums(
     vectors: np.ndarray, source: np.ndarray, values: Sequence[float], target: np.ndarray, size: int
 ) -> np.ndarray:
     """Add ``values[i] * vectors[source[i]]`` to row ``target[i]``; further links weigh 1."""
     source, target = source.astype(np.intp), target.astype(np.intp)
     weights = np.append(values, np.ones(len(source) - len(values)))
-    sums = [np.bincount(target, column[source] * weights, size) for column in _columns(vectors)]
-    return np.array(sums, dtype=float).T
+    sums = np.empty((size, vectors.shape[1]), order="F")
+    for k, column in enumerate(vectors.T):
+        sums[:, k] = np.bincount(target, column[source] * weights, size)
+    return sums
 
 
 def _max_relative_change(before: np.ndarray, after: np.ndarray) -> float:

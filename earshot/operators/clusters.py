@@ -87,7 +87,7 @@ class ClusterModel:
                 f" + greatest(double('{self.indicator_energy[center]}') + {' + '.join(flips)}, 0)"
             )
 
-        unseen = " OR ".join(f"{name} IS NOT NULL AND {name}_weights IS NULL" for name in CATEGORIES)
+        unseen = " OR ".join(f"isnotnull({name}) AND isnull({name}_weights)" for name in CATEGORIES)
         nearest = "int(array_position(distances, array_min(distances))) - 1"
         described = self.encoder.impute_age(people)
         return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from earshot.session import concurrently
 from earshot.sources.outputs import Release
+from earshot.sources.workspace import materialize
 
 DEFAULT_RANK = 14
 # Training starts from this value in every component for a label that has no stored vector.
@@ -44,6 +45,15 @@ class FactorModel:
         """The artists with their factors named ``v``, ready to be joined to users."""
         return self.artists.withColumnRenamed("factors", "v")
 
+    def materialized(self) -> FactorModel:
+        """The same model with both tables computed, for several later uses."""
+        users, artists = concurrently(
+            self.users.sparkSession,
+            partial(materialize, self.users),
+            partial(materialize, self.artists),
+        )
+        return replace(self, users=users, artists=artists)
+
     def truncate(self, rank: int) -> FactorModel:
         """The model that keeps only the first ``rank`` components."""
         kept = F.slice("factors", 1, rank)

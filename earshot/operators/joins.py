@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.session import shuffle_partitions
-from earshot.sources.workspace import broadcast_if_small
+from earshot.sources.workspace import broadcast_if_small, try_broadcast
 
-# A key is hot if it would fill a quarter of a partition. Its rows are then cut into pieces small
-# enough to fall evenly on the partitions.
+# A key is hot if it would fill a quarter of a partition and has at least MIN_HOT_SHARE of the rows.
+# It is then cut into pieces small enough to fall evenly on the partitions.
 HOT_FILL = 0.25
+MIN_HOT_SHARE = 0.002
 PIECES_PER_PARTITION = 32
-SALTED_KEYS = 200
+# Keys are hashed into several small frequency sketches, so that many tasks share the merging.
+SKETCHES = 32
+SKETCH_COUNTERS = 128
+KEYS_PER_SKETCH = 16
+
 SHARDS_PER_PARTITION = 4
 
 Key = str | tuple[str, ...]
@@ -24,9 +29,9 @@ Key = str | tuple[str, ...]
 def attach(facts: DataFrame, dimensions: Mapping[Key, DataFrame], how: str = "left") -> DataFrame:
     """Many-to-one joins of ``facts`` with each dimension on its key, salting the hot keys.
 
-    One pass over ``facts`` finds the most frequent values of every key. Each gets salts in proportion
-    to its rows, and only its dimension row is copied. Whatever skew remains is left to adaptive
-    execution, and Spark still broadcasts a dimension that it measures as small.
+    One pass over ``facts`` finds the most frequent values of every key. Each gets salts in
+    proportion to its rows, and only its dimension row is copied. Whatever skew remains is left to
+    adaptive execution, and Spark still broadcasts a dimension that it measures as small.
 
     Args:
         facts: distinct rows that hold all the keys. They are read twice, so they should be stored
@@ -35,33 +40,32 @@ def attach(facts: DataFrame, dimensions: Mapping[Key, DataFrame], how: str = "le
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     keys = [(key,) if isinstance(key, str) else key for key in dimensions]
-    hashes = [f"xxhash64({', '.join(key)})" for key in keys]
-    n_rows, *frequent = facts.selectExpr(
-        "count(*)", *(f"approx_top_k({hashed}, {SALTED_KEYS})" for hashed in hashes)
-    ).first()
-    per_partition = n_rows / shuffle_partitions(facts.sparkSession)
     row_hash = f"xxhash64({', '.join(facts.columns)})"
-
     joined = facts
-    for key, hashed, counts, dimension in zip(keys, hashes, frequent, dimensions.values()):
-        n_salts = _salt_count(hashed, {value: count / per_partition for value, count in counts})
-        copies = f"explode(sequence(0, {n_salts} - 1)) AS _salt"
-        joined = (
-            joined.selectExpr("*", f"int(pmod({row_hash}, {n_salts})) AS _salt")
-            .join(dimension.selectExpr("*", copies), [*key, "_salt"], how)
-            .drop("_salt")
-        )
+    for key, n_salts, dimension in zip(keys, _salt_counts(facts, keys), dimensions.values()):
+        copies = dimension.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+        salted = joined.selectExpr("*", f"int(pmod({row_hash}, {n_salts})) AS _salt")
+        joined = salted.join(copies, [*key, "_salt"], how).drop("_salt")
     return joined
 
 
+def narrow_to(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """If ``facts`` has few keys, drop the dimension's other rows before a join shuffles them."""
+    wanted = try_broadcast(facts.select(key).distinct())
+    return dimension if wanted is None else dimension.join(wanted, key, "left_semi")
+
+
 def pair_with(rows: DataFrame, requested: DataFrame) -> DataFrame:
     """Each of ``rows`` beside each of a short list of ``requested`` rows.
 
-    This is for reports whose very output is such a grid; no model is built on one. ``rows`` is
-    hashed into shards and the list is copied to every shard, so the work is spread evenly whether
-    or not Spark finds the list small enough to broadcast.
+    This is for reports whose very output is such a grid; no model is built on one. A list too long
+    to broadcast is copied to every shard of ``rows`` instead, which spreads the work as evenly.
     """
-    shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    short = try_broadcast(requested)
+    if short is None:
+        shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    else:
+        shards, requested = 1, short
     sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), F.lit(shards)))
     copies = requested.selectExpr("*", f"explode(sequence(0L, {shards - 1}L)) AS _shard")
     return sharded.join(copies, "_shard").drop("_shard")
@@ -81,10 +85,29 @@ def with_totals(df: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame
     )
 
 
-def _salt_count(hashed_key: str, fills: Mapping[int, float]) -> str:
-    """SQL for a key's number of salts, given how many partitions each frequent key would fill."""
-    hot = {f"{value}L": fill for value, fill in fills.items() if fill > HOT_FILL}
-    if not hot:
-        return "1"
-    salts = ", ".join(f"{key}, {math.ceil(fill * PIECES_PER_PARTITION)}" for key, fill in hot.items())
-    return f"if({hashed_key} IN ({', '.join(hot)}), map({salts})[{hashed_key}], 1)"
+def _salt_counts(facts: DataFrame, keys: Sequence[Sequence[str]]) -> list[str]:
+    """For each key, SQL for the number of salts that a value of it gets; 1 unless it is hot."""
+    hashes = [f"xxhash64({', '.join(key)})" for key in keys]
+    sketches = (
+        facts.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (key, value)")
+        .groupBy("key", F.expr(f"pmod(value, {SKETCHES})"))
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"approx_top_k(value, {KEYS_PER_SKETCH}, {SKETCH_COUNTERS}) AS top"),
+        )
+        .collect()
+    )
+    n_rows = sum(sketch.n_rows for sketch in sketches) / len(keys)
+    per_partition = n_rows / shuffle_partitions(facts.sparkSession)
+    salts: list[dict[str, int]] = [{} for _ in keys]
+    for sketch in sketches:
+        for value, count in sketch.top:
+            if count > max(HOT_FILL * per_partition, MIN_HOT_SHARE * n_rows):
+                pieces = math.ceil(count / per_partition * PIECES_PER_PARTITION)
+                salts[sketch.key][f"{value}L"] = min(pieces, count)
+
+    def lookup(hashed: str, hot: dict[str, int]) -> str:
+        entries = ", ".join(f"{value}, {pieces}" for value, pieces in hot.items())
+        return f"if({hashed} IN ({', '.join(hot)}), map({entries})[{hashed}], 1)" if hot else "1"
+
+    return [lookup(hashed, hot) for hashed, hot in zip(hashes, salts)]

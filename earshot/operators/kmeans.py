@@ -8,6 +8,7 @@ the rows happen to be partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,10 +25,10 @@ DEFAULT_CLUSTERS = 5
 DEFAULT_SEED = 42
 MAX_ITERATIONS = 300
 
-SAMPLE_PROFILES = 1_000
+SAMPLE_PROFILES = 5_000
 SEEDING_ATTEMPTS = 5
 
-_INDICATORS = f"array_compact(array({', '.join(map(feature_of, CATEGORIES))})) AS indicators"
+_INDICATORS = f"array({', '.join(map(feature_of, CATEGORIES))}) AS indicators"
 
 
 def fit_clusters(
@@ -120,7 +121,7 @@ def _relocate(profiles: DataFrame, model: ClusterModel, cluster_id: int) -> Data
         .selectExpr("age_value", _INDICATORS)
         .first()
     )
-    rows = [(cluster_id, AGE, age), *((cluster_id, feature, 1.0) for feature in indicators)]
+    rows = [(cluster_id, AGE, age), *((cluster_id, name, 1.0) for name in indicators if name)]
     moved = literal_table(profiles.sparkSession, rows, SCHEMAS["cluster_centers"])
     return model.centers().where(f"cluster_id != {cluster_id}").union(moved)
 
@@ -137,63 +138,83 @@ def _numbered_by_age(model: ClusterModel) -> ClusterModel:
 
 @dataclass(frozen=True)
 class _ProfileSample:
-    """A bounded, weighted sample of the profiles. It only proposes where the centers start."""
+    """A bounded, weighted sample of the profiles. It only proposes where the centers start.
+
+    ``indicators`` holds each profile's two positions in ``features``, with 0 for an absent value.
+    A center is a row of weights for ``features``, the first of which is the age.
+    """
 
     features: list[str]
-    vectors: np.ndarray
+    ages: np.ndarray
+    indicators: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def draw(cls, profiles: DataFrame, encoder: Encoder, seed: int) -> _ProfileSample:
         """Priority sampling (Duffield, Lund and Thorup, 2007), with hashes for random numbers."""
         chance = f"(pmod(xxhash64(age, indicators, {seed}), {2**31}) + 1) / {2**31}"
-        rows = (
+        drawn = (
             encoder.impute_age(profiles)
             .selectExpr("age", "age_value", "n_rows", _INDICATORS)
             .selectExpr("age_value", "indicators", "n_rows", f"n_rows / ({chance}) AS priority")
             .orderBy(F.desc("priority"), "age_value", "indicators")
-            .take(SAMPLE_PROFILES + 1)
+            .limit(SAMPLE_PROFILES + 1)
+            .toArrow()
         )
-        cutoff = rows.pop().priority if len(rows) > SAMPLE_PROFILES else 0.0
-        features = [AGE, *sorted({feature for row in rows for feature in row.indicators})]
+        cutoff = drawn["priority"][-1].as_py() if len(drawn) > SAMPLE_PROFILES else 0.0
+        kept = drawn.slice(0, SAMPLE_PROFILES)
+        pairs = kept["indicators"].to_pylist()
+        features = [AGE, *sorted({feature for pair in pairs for feature in pair if feature})]
         position = {feature: index for index, feature in enumerate(features)}
-        vectors = np.zeros((len(rows), len(features)))
-        for vector, row in zip(vectors, rows):
-            vector[0] = row.age_value
-            vector[[position[feature] for feature in row.indicators]] = 1.0
-        return cls(features, vectors, np.array([max(row.n_rows, cutoff) for row in rows], float))
+        return cls(
+            features,
+            kept["age_value"].to_numpy(),
+            np.array([[position.get(feature, 0) for feature in pair] for pair in pairs]).T,
+            np.maximum(kept["n_rows"].to_numpy(), cutoff),
+        )
 
     def starting_centers(self, n_clusters: int, seed: int) -> list[tuple[int, str, float]]:
         """The best of a few k-means fits to the sample, as rows of a centers table."""
-        if not len(self.vectors):
+        if not len(self.ages):
             return []
         random = np.random.default_rng(seed)
         fits = [self._settle(self._spread_out(n_clusters, random)) for _ in range(SEEDING_ATTEMPTS)]
-        centers, _ = min(fits, key=lambda fit: fit[1])
+        best = min(fits, key=lambda centers: self._distances(centers).min(axis=0) @ self.weights)
         return [
             (cluster_id, feature, weight)
-            for cluster_id, center in enumerate(sorted(centers.tolist()))
+            for cluster_id, center in enumerate(sorted(best.tolist()))
             for feature, weight in zip(self.features, center)
         ]
 
     def _spread_out(self, n_clusters: int, random: np.random.Generator) -> np.ndarray:
         """k-means++ (Arthur and Vassilvitskii, 2007); stops early if no distinct vector is left."""
         centers, odds = [], self.weights
-        distances = np.full(len(self.vectors), np.inf)
         while len(centers) < n_clusters and odds.any():
-            centers.append(self.vectors[np.argmax(odds / random.exponential(size=len(odds)))])
-            distances = np.minimum(distances, np.square(self.vectors - centers[-1]).sum(axis=1))
-            odds = self.weights * distances
+            chosen = np.argmax(odds / random.exponential(size=len(odds)))
+            centers.append(self._mean_of([chosen]))
+            odds = self.weights * self._distances(np.array(centers)).min(axis=0)
         return np.array(centers)
 
-    def _settle(self, centers: np.ndarray) -> tuple[np.ndarray, float]:
-        """Lloyd's algorithm on the sample; returns the centers and their cost up to a constant."""
+    def _settle(self, centers: np.ndarray) -> np.ndarray:
+        """Lloyd's algorithm on the sample."""
         nearest = None
         for _ in range(MAX_ITERATIONS):
-            costs = np.square(centers).sum(axis=1) - 2 * self.vectors @ centers.T
-            previous, nearest = nearest, costs.argmin(axis=1)
-            shares = (nearest == np.arange(len(centers))[:, None]) * self.weights
-            if np.array_equal(previous, nearest) or not shares.any(axis=1).all():
+            previous, nearest = nearest, self._distances(centers).argmin(axis=0)
+            members = [np.flatnonzero(nearest == center) for center in range(len(centers))]
+            if np.array_equal(previous, nearest) or not all(map(len, members)):
                 break
-            centers = shares @ self.vectors / shares.sum(axis=1, keepdims=True)
-        return centers, float(costs.min(axis=1) @ self.weights)
+            centers = np.array([self._mean_of(own) for own in members])
+        return centers
+
+    def _mean_of(self, members: Sequence[int]) -> np.ndarray:
+        shares = self.weights[members] / self.weights[members].sum()
+        center = sum(np.bincount(at[members], shares, len(self.features)) for at in self.indicators)
+        center[0] = shares @ self.ages[members]
+        return center
+
+    def _distances(self, centers: np.ndarray) -> np.ndarray:
+        """Squared distances, with a row per center and a column per profile."""
+        flips = np.column_stack([np.zeros(len(centers)), 1 - 2 * centers[:, 1:]])
+        unset = np.square(centers[:, 1:]).sum(axis=1, keepdims=True)
+        from_indicators = unset + sum(flips[:, at] for at in self.indicators)
+        return np.square(self.ages - centers[:, :1]) + from_indicators

@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.vectors import norm, vector_of
-from earshot.operators.factors import FactorModel, to_numpy
+from earshot.functions.vectors import norm
+from earshot.operators.factors import FactorModel
 from earshot.operators.joins import attach
+from earshot.operators.pages import PICKS, SLACK, Page
 from earshot.operators.ranking import number_rows, top_per_group
 from earshot.sources.workspace import materialize
 
@@ -28,10 +29,6 @@ LIST_LENGTH = 10
 
 PAGE_SIZE = 65_536
 USERS_PER_TASK = 50_000
-# Users and artists that are scored against each other in one matrix product.
-USER_BATCH, ARTIST_BATCH = 1_024, 256
-# Allowance for rounding, as a share of the largest possible prediction.
-SLACK = 1e-12
 
 # The approximate search learns its shortlist from this many users' best SHORTLIST_DEPTH * n
 # artists, and is used only if that is expected to miss no more than MAX_MISS_RATE of the picks.
@@ -39,28 +36,32 @@ SAMPLE_USERS = 2_000
 SHORTLIST_DEPTH = 3
 MAX_MISS_RATE = 0.03
 
-_PICKS = "user_id string, factors array<double>, artists array<string>, predictions array<double>"
-
 
 def recommend_unheard(model: FactorModel, cells: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """For each user of the model, exactly the ``n`` best of its artists that are not in ``cells``.
 
     Returns ``user_id``, ``slot``, ``artist`` and ``prediction``; ties go to the first name.
     """
-    catalog = model.artists.withColumn("length", norm("factors", model.rank))
-    leading = catalog.orderBy(*_longest_first()).limit(PAGE_SIZE + 1).toArrow()
-    picks = _search_everyone(model.users, cells, leading.slice(0, PAGE_SIZE), n)
-    if len(leading) <= PAGE_SIZE:
-        return _slots(picks)
-
-    # An artist shorter than the user's min_length cannot displace their last pick.
-    last_pick = F.expr(f"try_element_at(predictions, {n})")
+    first_page = model.artists.limit(PAGE_SIZE + 1).toArrow()
+    if len(first_page) <= PAGE_SIZE:
+        return _slots(_search_page(_with_heard(model.users, cells, first_page), first_page, n))
+
+    catalog, longest = _paginate(model)
+    first_page = catalog.where("page = 0").toArrow()
+    picks = _search_page(_with_heard(model.users, cells, first_page), first_page, n)
+
+    # An artist shorter than min_length cannot displace the user's last pick.
+    last_pick = F.expr(f"try_element_at(predictions, {n})") * (1 - SLACK)
     min_length = F.coalesce(F.try_divide(last_pick, norm("factors", model.rank)), F.lit(0.0))
-    picks = materialize(picks.withColumn("min_length", min_length * (1 - SLACK)))
-    unsettled = F.col("min_length") <= leading["length"][PAGE_SIZE].as_py()
-    further = _search_further_pages(picks.where(unsettled), catalog, cells, n)
-    rivals = _slots(picks.where(unsettled)).union(_slots(further))
-    return _slots(picks.where(~unsettled)).union(_best_of(rivals, n))
+    tops = ", ".join(f"{length}D" for length in longest[1:])
+    picks = materialize(
+        picks.withColumn("min_length", min_length).selectExpr(
+            "*", f"size(filter(array({tops}), top -> top >= min_length)) AS last_page"
+        )
+    )
+    settled, unsettled = picks.where("last_page = 0"), picks.where("last_page > 0")
+    rivals = _slots(unsettled).union(_slots(_search_further_pages(unsettled, catalog, cells, n)))
+    return _slots(settled).union(_best_of(rivals, n))
 
 
 def recommend_from_shortlist(
@@ -72,6 +73,7 @@ def recommend_from_shortlist(
     and everybody chooses among the artists found. Users who have heard too many of those are
     searched exactly, and so is everyone if the sample shows that tastes differ too much.
     """
+    model = model.materialized()
     shortlist = learn_shortlist(model, n, seed)
     if shortlist is None:
         return recommend_unheard(model, cells, n)
@@ -85,6 +87,43 @@ def recommend_from_shortlist(
     return quick.union(recommend_unheard(replace(model, users=others), cells, n))
 
 
+def learn_shortlist(model: FactorModel, n: int = LIST_LENGTH, seed: int = 0) -> pa.Table | None:
+    """The favourites of a sample of users, at most a page; None if they would not serve others."""
+    depth = SHORTLIST_DEPTH * n
+    size = min(SAMPLE_USERS, PAGE_SIZE // depth)
+    lot = F.expr(f"abs(double(xxhash64(user_id, {seed}L))) / {2.0**63}D")
+    sample = (
+        model.users.where(lot * model.users.count() < 2 * size)
+        .orderBy(lot, "user_id")
+        .limit(size)
+        .withColumn("heard", F.expr("CAST(array() AS array<string>)"))
+        .toArrow()
+    )
+    if not len(sample):
+        return None
+    shared = model.users.sparkSession.sparkContext.broadcast(sample)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders, picks = [], pa.table({})
+        for batch in batches:
+            contenders = pa.Table.from_batches([*leaders, batch])
+            picks = Page(contenders).search(shared.value, depth)
+            picked = pc.is_in(contenders["artist"], pc.list_flatten(picks["artists"]))
+            leaders = contenders.filter(picked).to_batches()
+        yield from picks.to_batches()
+
+    favourites = (
+        _best_of(_slots(model.artists.mapInArrow(search, PICKS)), depth)
+        .groupBy("artist")
+        .agg(F.count("*").alias("n_fans"), F.expr(f"count_if(slot <= {n}) AS n_picks"))
+        .join(model.artists, "artist")
+        .toArrow()
+    )
+    # A pick that no other sampled user came close to would have been missed without that user.
+    n_fans, n_picks = favourites["n_fans"].to_numpy(), favourites["n_picks"].to_numpy()
+    return favourites if n_picks[n_fans == 1].sum() <= MAX_MISS_RATE * n_picks.sum() else None
+
+
 def within_matrix(model: FactorModel, cells: DataFrame) -> FactorModel:
     """The part of a model whose users and artists occur in ``cells``."""
 
@@ -96,86 +135,13 @@ def within_matrix(model: FactorModel, cells: DataFrame) -> FactorModel:
     )
 
 
-class _Page:
-    """A bounded, non-empty set of artists, held in a task and searched longest first."""
-
-    def __init__(self, artists: pa.Table):
-        vectors = to_numpy(artists["factors"])
-        lengths = np.linalg.norm(vectors, axis=1)
-        order = np.argsort(-lengths)
-        self.vectors, self.lengths = vectors[order], lengths[order]
-        self.names = artists["artist"].take(order).combine_chunks()
-        self.name_rank = pc.rank(self.names).to_numpy()
-
-    def search(self, users: pa.Table, n: int) -> pa.Table:
-        """The best ``n`` artists of this page for rows of ``user_id``, ``factors``, ``heard``."""
-        vectors = to_numpy(users["factors"])
-        heard = users["heard"].combine_chunks()
-        listener = pc.list_parent_indices(heard).to_numpy()
-        artist = pc.index_in(pc.list_flatten(heard), self.names).to_numpy()
-        found = []
-        for first in range(0, len(vectors), USER_BATCH):
-            own = slice(*np.searchsorted(listener, [first, first + USER_BATCH]))
-            batch = vectors[first : first + USER_BATCH]
-            found.append(self._best(batch, listener[own] - first, artist[own], n))
-        scores, picks = (np.vstack(part) for part in zip(*found))
-        real = scores > -np.inf
-        offsets = np.append(0, real.sum(axis=1).cumsum()).astype(np.int32)
-        return pa.table(
-            {
-                "user_id": users["user_id"],
-                "factors": users["factors"],
-                "artists": pa.ListArray.from_arrays(offsets, self.names.take(picks[real])),
-                "predictions": pa.ListArray.from_arrays(offsets, scores[real]),
-            }
-        )
-
-    def _best(
-        self, users: np.ndarray, listener: np.ndarray, heard: np.ndarray, n: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each user's ``n`` best scores in falling order, padded with -inf, and their artists."""
-        best = np.full((len(users), n), -np.inf)
-        picks = np.zeros((len(users), n), dtype=np.intp)
-        user_lengths = np.linalg.norm(users, axis=1)
-        for first in range(0, len(self.vectors), ARTIST_BATCH):
-            ceiling = user_lengths * self.lengths[first]
-            is_open = ceiling * (1 + SLACK) >= best[:, -1]
-            if not is_open.any():
-                break
-            active = np.flatnonzero(is_open)
-            scores = users[active] @ self.vectors[first : first + ARTIST_BATCH].T
-            here = is_open[listener] & (heard >= first) & (heard < first + ARTIST_BATCH)
-            scores[np.searchsorted(active, listener[here]), heard[here] - first] = -np.inf
-
-            bar = best[active, -1]
-            if first == 0 and scores.shape[1] > n:
-                bar = np.partition(scores, -n, axis=1)[:, -n]
-            bar = np.maximum(bar - SLACK * ceiling[active], np.finfo(float).min)
-            row, column = np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
-            self._admit(users, active[row], first + column, best, picks)
-        return best, picks
-
-    def _admit(
-        self, users: np.ndarray, user: np.ndarray, artist: np.ndarray, best: np.ndarray, picks
-    ) -> None:
-        """Merge the contenders ``(user, artist)`` into ``best`` and ``picks``."""
-        # Scored again in a fixed order, since a matrix product may round equal vectors unequally.
-        terms = users[user] * self.vectors[artist]
-        score = sum(terms.T, np.zeros(len(user)))
-        touched, n = np.unique(user), best.shape[1]
-        user = np.append(user, np.repeat(touched, n))
-        score, artist = np.append(score, best[touched]), np.append(artist, picks[touched])
-        order = np.lexsort((self.name_rank[artist], -score, user))
-        winners = order[np.searchsorted(user[order], touched)[:, None] + np.arange(n)]
-        best[touched], picks[touched] = score[winners], artist[winners]
-
-
-def _longest_first() -> list:
-    return [F.desc("length"), "artist"]
-
-
-def _search_everyone(users: DataFrame, cells: DataFrame, artists: pa.Table, n: int) -> DataFrame:
-    return _search_page(_with_heard(users, cells, artists), artists, n)
+def _paginate(model: FactorModel) -> tuple[DataFrame, list[float]]:
+    """The artists with their ``page``, longest vectors first; and each page's greatest length."""
+    measured = model.artists.withColumn("length", norm("factors", model.rank))
+    numbered = number_rows(measured, [F.desc("length"), "artist"], "position")
+    paged = numbered.withColumn("page", F.expr(f"int(position div {PAGE_SIZE})"))
+    longest = [length for _, length in sorted(paged.groupBy("page").max("length").collect())]
+    return paged.select("artist", "factors", "page"), longest
 
 
 def _with_heard(users: DataFrame, cells: DataFrame, artists: pa.Table) -> DataFrame:
@@ -193,37 +159,28 @@ def _search_page(users: DataFrame, artists: pa.Table, n: int) -> DataFrame:
     """Broadcast one page and search it for all ``users`` where they are."""
     spark = users.sparkSession
     if not len(artists):
-        return spark.createDataFrame([], _PICKS)
+        return spark.createDataFrame([], PICKS)
     shared = spark.sparkContext.broadcast(artists)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page = _Page(shared.value)
+        page = Page(shared.value)
         for batch in batches:
             yield from page.search(pa.table(batch), n).to_batches()
 
-    return users.mapInArrow(search, _PICKS)
+    return users.mapInArrow(search, PICKS)
 
 
 def _search_further_pages(
     users: DataFrame, catalog: DataFrame, cells: DataFrame, n: int
 ) -> DataFrame:
-    """Search, for each user, every page after the first with an artist of their ``min_length``."""
-    paged = number_rows(catalog, _longest_first(), "position").selectExpr(
-        "artist", "factors", "length", f"int(position div {PAGE_SIZE}) AS page"
-    )
-    paged = paged.where("page > 0")
-    longest = [length for _, length in sorted(paged.groupBy("page").max("length").collect())]
-    needed = F.filter(
-        vector_of(f"{length}D" for length in longest), lambda top: top >= F.col("min_length")
-    )
-    users = users.select("user_id", "factors", F.size(needed).alias("last_page"))
+    """Search the pages from 1 to each user's ``last_page``."""
+    users = users.select("user_id", "factors", "last_page")
 
     # A page is copied once for every USERS_PER_TASK users who need it.
-    demand = np.zeros(len(longest) + 1)
-    for last_page, n_users in users.groupBy("last_page").count().collect():
-        demand[: last_page + 1] += n_users
+    stops = dict(users.groupBy("last_page").count().collect())
+    demand = np.cumsum([stops.get(page, 0) for page in range(max(stops, default=0), -1, -1)])[::-1]
     copies = f"array({', '.join(str(math.ceil(d / USERS_PER_TASK)) for d in demand)})[page]"
-    paged = paged.where(f"{copies} > 0")
+    paged = catalog.where(f"page > 0 AND page < {len(demand)}")
 
     heard = (
         attach(
@@ -245,39 +202,10 @@ def _search_further_pages(
     )
 
     def search(visitors: pa.Table, artists: pa.Table) -> pa.Table:
-        return _Page(artists).search(visitors, n) if len(visitors) else pa.table({})
+        return Page(artists).search(visitors, n) if len(visitors) else pa.table({})
 
     meetings = visits.groupBy("page", "copy").cogroup(pages.groupBy("page_no", "copy"))
-    return meetings.applyInArrow(search, _PICKS)
-
-
-def learn_shortlist(model: FactorModel, n: int = LIST_LENGTH, seed: int = 0) -> pa.Table | None:
-    """The favourites of a sample of users; None if they would not serve the other users."""
-    depth = SHORTLIST_DEPTH * n
-    sample = (
-        model.users.orderBy(F.xxhash64("user_id", F.lit(seed)), "user_id")
-        .limit(min(SAMPLE_USERS, PAGE_SIZE // depth))
-        .withColumn("heard", F.expr("CAST(array() AS array<string>)"))
-        .toArrow()
-    )
-    if not len(sample):
-        return None
-    shared = model.users.sparkSession.sparkContext.broadcast(sample)
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for artists in batches:
-            yield from _Page(pa.table(artists)).search(shared.value, depth).to_batches()
-
-    favourites = (
-        _best_of(_slots(model.artists.mapInArrow(search, _PICKS)), depth)
-        .groupBy("artist")
-        .agg(F.count("*").alias("n_fans"), F.expr(f"count_if(slot <= {n}) AS n_picks"))
-        .join(model.artists, "artist")
-        .toArrow()
-    )
-    # A pick that no other sampled user came close to would have been missed without that user.
-    n_fans, n_picks = favourites["n_fans"].to_numpy(), favourites["n_picks"].to_numpy()
-    return favourites if n_picks[n_fans == 1].sum() <= MAX_MISS_RATE * n_picks.sum() else None
+    return meetings.applyInArrow(search, PICKS)
 
 
 def _slots(picks: DataFrame) -> DataFrame:

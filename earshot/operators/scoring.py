@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from earshot.functions.errors import rmse
 from earshot.functions.vectors import dot, vector_of
 from earshot.operators.factors import FactorModel
-from earshot.operators.joins import attach, pair_with
+from earshot.operators.joins import attach, narrow_to, pair_with
 from earshot.operators.matrix import FilledMatrix, cells_of
 from earshot.session import concurrently
 from earshot.sources.tables import literal_table
@@ -29,6 +30,16 @@ def with_vectors(pairs: DataFrame, model: FactorModel) -> DataFrame:
     return attach(pairs, vectors)
 
 
+def narrowed_model(model: FactorModel, pairs: DataFrame) -> FactorModel:
+    """A model that scores a small batch of ``pairs`` alike, without shuffling all its vectors."""
+    users, artists = concurrently(
+        model.users.sparkSession,
+        partial(narrow_to, model.users, pairs, "user_id"),
+        partial(narrow_to, model.artists, pairs, "artist"),
+    )
+    return replace(model, users=users, artists=artists)
+
+
 def predict(pairs: DataFrame, model: FactorModel, scale: float = 1.0) -> DataFrame:
     """Add ``prediction``, the inner product times ``scale``; null if a vector is absent."""
     prediction = dot("u", "v", model.rank) * scale
@@ -69,13 +80,18 @@ def compare_predictions(matrix: FilledMatrix, model: FactorModel, users: DataFra
     ``observed`` is the real rating and ``filled`` the entry after imputing. ``fit`` repeats the
     prediction, and ``deviation`` is its error, only where there is a real rating.
     """
-    listed = users.select("user_id").join(model.user_vectors, "user_id", "left")
-    listed = broadcast_if_small(listed)
+    users = broadcast_if_small(users.select("user_id"))
+    vectors = model.user_vectors.join(users, "user_id", "left_semi")
+    listed = (
+        users.unionByName(vectors, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.max("u").alias("u"))
+    )
     artists = matrix.artists.select("artist", "fill").join(model.artist_vectors, "artist", "left")
     return (
         pair_with(artists, listed)
         .select("user_id", "artist", "fill", dot("u", "v", model.rank).alias("prediction"))
-        .join(cells_of(matrix.cells, listed, "user_id"), ["user_id", "artist"], "left")
+        .join(cells_of(matrix.cells, users, "user_id"), ["user_id", "artist"], "left")
         .selectExpr(
             "user_id",
             "artist",
@@ -129,7 +145,8 @@ def model_rmse(matrix: FilledMatrix, model: FactorModel) -> DataFrame:
 
     Only pairs with both vectors count. No grid is formed: ``fill - v·u`` is the inner product of
     ``[fill, v]`` and ``[1, -u]``, so its squares add up to the inner product of the two Gram
-    matrices. The cells then swap their fill's error for their rating's.
+    matrices. The cells then swap their fill's error for their rating's. ``n_pairs`` is null if it
+    exceeds a 64-bit integer.
     """
     spark = matrix.cells.sparkSession
     artists = matrix.artists.select("artist", "fill").join(model.artist_vectors, "artist")
@@ -155,7 +172,10 @@ def model_rmse(matrix: FilledMatrix, model: FactorModel) -> DataFrame:
     )
     everywhere = max(float(np.sum(artist_gram * user_gram)) - replaced + real, 0.0)
     scopes = [("observed", n_cells, real), ("filled", n_artists * n_users, everywhere)]
-    rows = [(scope, n, math.sqrt(error / n) if n else None) for scope, n, error in scopes]
+    rows = [
+        (scope, n if n < 2**63 else None, math.sqrt(error / n) if n else None)
+        for scope, n, error in scopes
+    ]
     return literal_table(spark, rows, "scope string, n_pairs bigint, rmse double")
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 DISTINCT_PRECISION = 14
 # A percentile is off by at most one ten-thousandth of the rows.
 PERCENTILE_ACCURACY = 10_000
+# Frequent values are hashed into this many sketches, so that many tasks share the merging.
+FREQUENCY_SKETCHES = 64
 
 
 def estimate_distinct(df: DataFrame, by: str, columns: Mapping[str, str]) -> DataFrame:
@@ -48,14 +50,15 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     ``approx_rows`` is off by less than a tenth of that share, and values that fall short of it by
     less than a fifth may be reported too. ``total_rows`` is exact.
     """
-    if not 0.0001 <= min_share <= 1:
-        raise ValueError("min_share must lie between 0.0001 and 1")
-    candidates, tracked = round(2 / min_share), round(40 / min_share)
+    counters = max(round(40 / min_share / FREQUENCY_SKETCHES), 64)
     return (
         df.where(f"{column} IS NOT NULL")
-        .selectExpr(
-            f"approx_top_k({column}, {candidates}, {tracked}) AS top", "count(*) AS total_rows"
+        .groupBy(F.expr(f"pmod(xxhash64({column}), {FREQUENCY_SKETCHES})"))
+        .agg(
+            F.expr(f"approx_top_k({column}, {counters}, {counters}) AS top"),
+            F.expr("count(*) AS n_rows"),
         )
+        .selectExpr("flatten(collect_list(top)) AS top", "sum(n_rows) AS total_rows")
         .selectExpr(f"inline(top) AS ({column}, approx_rows)", "total_rows")
-        .where(f"approx_rows >= {min_share} * total_rows")
+        .where(f"approx_rows >= {0.9 * min_share} * total_rows")
     )

@@ -10,37 +10,45 @@ from earshot.functions.missing import nan_to_null
 from earshot.operators.joins import attach
 from earshot.sources.tables import literal_table
 
-# Each check with the condition under which a row fails it.
-CHECKS = {
+# The checks that look at one row at a time, each with the condition under which a row fails.
+ROW_CHECKS = {
     "label_missing": "user_id IS NULL OR artist IS NULL",
     "plays_invalid": "plays IS NULL OR plays < 0",
     "gender_unknown": "gender NOT IN ('f', 'm')",
     "age_implausible": f"age < 0 OR age >= {AGE_LIMIT}",
     "signup_invalid": "signup_day IS NULL",
-    "pair_repeated": "row_id > first_of_pair",
-    "profile_conflict": "n_profiles > 1",
 }
+CHECKS = (*ROW_CHECKS, "pair_repeated", "profile_conflict")
 
 
 def failed_checks(listens: DataFrame) -> DataFrame:
     """``row_id`` and ``check_name`` for every check that a row fails."""
-    rows = listens.drop("artist_id").withColumn("age", nan_to_null("age"))
-    repeated_pairs = (
-        rows.groupBy("user_id", "artist")
-        .agg(F.min("row_id").alias("first_of_pair"), F.count("*").alias("n_repeats"))
-        .where("n_repeats > 1")
+    rows = listens.withColumn("age", nan_to_null("age"))
+    failures = ", ".join(f"if({fails}, '{name}', NULL)" for name, fails in ROW_CHECKS.items())
+    return (
+        rows.selectExpr("row_id", f"explode(array({failures})) AS check_name")
+        .where("check_name IS NOT NULL")
+        .union(repeated_pairs(rows).selectExpr("row_id", "'pair_repeated'"))
+        .union(conflicting_profiles(rows).selectExpr("row_id", "'profile_conflict'"))
     )
-    conflicts = (
-        rows.groupBy("user_id")
+
+
+def repeated_pairs(listens: DataFrame) -> DataFrame:
+    """The ``row_id`` of every row whose user and artist also share an earlier row."""
+    labelled = listens.dropna(subset=["user_id", "artist"])
+    firsts = labelled.groupBy("user_id", "artist").agg(F.min("row_id").alias("row_id"))
+    return labelled.select("row_id").join(firsts, "row_id", "left_anti")
+
+
+def conflicting_profiles(listens: DataFrame) -> DataFrame:
+    """The ``row_id`` of every row of a user whose rows disagree on gender, age or country."""
+    users = (
+        listens.groupBy("user_id")
         .agg(F.count_distinct(F.struct("gender", "age", "country")).alias("n_profiles"))
         .where("n_profiles > 1")
     )
-    failures = ", ".join(f"if({fails}, '{name}', NULL)" for name, fails in CHECKS.items())
-    return (
-        attach(rows, {("user_id", "artist"): repeated_pairs, "user_id": conflicts})
-        .selectExpr("row_id", f"explode(array({failures})) AS check_name")
-        .where("check_name IS NOT NULL")
-    )
+    rows = listens.select("row_id", "user_id")
+    return attach(rows, {"user_id": users}, "left_semi").select("row_id")
 
 
 def failure_counts(failures: DataFrame) -> DataFrame:

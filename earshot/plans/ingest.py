@@ -11,7 +11,6 @@ from earshot.session import concurrently
 from earshot.sources import listen_csv
 from earshot.sources.outputs import Release, publish
 from earshot.sources.tables import read_table
-from earshot.sources.workspace import materialize
 
 
 def ingest_listen_csv(
@@ -37,7 +36,7 @@ def write_ingested(release: Release, data_dir: str, csv_folder: str | None) -> D
     if csv_folder is None:
         csv_folder = release.path("export")
         listen_csv.restore_export(read_table(spark, data_dir, "listen_lines"), csv_folder)
-    checked = materialize(listen_csv.read_export(spark, csv_folder))
+    checked = listen_csv.read_export(spark, csv_folder)
     listens, _ = concurrently(
         spark,
         partial(release.write, "listens", listen_csv.accepted_rows(checked)),

@@ -78,14 +78,15 @@ people AS (
           UNION SELECT true, row_id, user_id, gender, age, country FROM new_users))"""
 
 LABELS = f"""{FEATURES},
+centers AS (
+    SELECT * FROM (SELECT DISTINCT cluster_id, vocabulary.feature FROM cluster_centers, vocabulary)
+    LEFT JOIN cluster_centers USING (cluster_id, feature)),
 distances AS (
     SELECT age_value, gender, country, cluster_id,
            sum(pow(CASE WHEN feature = 'age' THEN age_value
                         WHEN feature IN ('gender=' || gender, 'country=' || country) THEN 1
                         ELSE 0 END - coalesce(weight, 0), 2)) AS squared_distance
-    FROM (SELECT DISTINCT age_value, gender, country FROM people),
-         (SELECT * FROM (SELECT * FROM (SELECT DISTINCT cluster_id FROM cluster_centers), vocabulary)
-          LEFT JOIN cluster_centers USING (cluster_id, feature))
+    FROM (SELECT DISTINCT age_value, gender, country FROM people), centers
     GROUP BY ALL),
 labels AS (
     SELECT p.*, cluster_id, squared_distance

@@ -77,9 +77,8 @@ def matrix_axis_positions(
 ) -> DataFrame:
     """The position of every artist and user on its sorted axis."""
     artists, users = matrix.cell_axes(materialize(cohort_cells(spark, data_dir, age_group)))
-    return artists.selectExpr("'artist' AS axis", "artist AS label", "artist_pos AS axis_pos").union(
-        users.selectExpr("'user'", "user_id", "user_pos")
-    )
+    both = artists.selectExpr("'artist'", "*").union(users.selectExpr("'user'", "*"))
+    return both.toDF("axis", "label", "axis_pos")
 
 
 def observed_coordinates(

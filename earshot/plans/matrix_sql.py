@@ -40,8 +40,8 @@ SELECT 'artist' AS axis, artist AS label, artist_pos AS axis_pos FROM artists
 UNION ALL SELECT 'user', user_id, user_pos FROM users"""
 
 OBSERVED_COORDINATES = f"""{MATRIX}
-SELECT artist_pos, user_pos, rating FROM cells JOIN artists USING (artist) JOIN users USING (user_id)
-"""
+SELECT artist_pos, user_pos, rating
+FROM cells JOIN artists USING (artist) JOIN users USING (user_id)"""
 
 CELLS_AT_POSITIONS = f"""{MATRIX}
 SELECT probe_id, artist, user_id, rating AS observed,

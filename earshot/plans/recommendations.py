@@ -140,7 +140,7 @@ def write_cold_start_model(release: Release, listens: DataFrame, age_group: str)
         partial(scale_and_neutral, listens, age_group),
     )
     pools = consensus.best_artists(score_in_clusters(listens, model, scale, neutral), "cluster_id")
-    concurrently(release.spark, partial(model.save, release), partial(release.write, "pools", pools))
+    concurrently(release.spark, lambda: model.save(release), lambda: release.write("pools", pools))
 
 
 def write_slates(release: Release, model: Release, requests: DataFrame, seed: int) -> DataFrame:

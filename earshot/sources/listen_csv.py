@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import date_key, parse_signup_date
-from earshot.sources.workspace import broadcast_if_small
+from earshot.sources.workspace import broadcast_if_small, materialize
 
 # The export format: its encoding, its header, and the name and type that each field gets.
 ENCODING = "windows-1252"
@@ -31,6 +31,7 @@ FIELDS = {
 REJECTIONS = ("encoding", "structure", "number", "date")
 LINES_PER_PIECE = 1_000_000
 
+_UNDEFINED = "\N{REPLACEMENT CHARACTER}"
 _NUMBER_SHAPES = {"bigint": r"\A-?[0-9]{1,18}\z", "double": r"\A-?[0-9]++(?:\.[0-9]++)?\z"}
 # One RFC 4180 field. Possessive quantifiers keep matching linear however long the line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -60,7 +61,10 @@ def restore_export(lines: DataFrame, folder: str, lines_per_piece: int = LINES_P
 
 
 def read_export(spark: SparkSession, folder: str, encoding: str = ENCODING) -> DataFrame:
-    """Every line of the CSV files under ``folder``, as :func:`check_lines` returns it."""
+    """Every line of the CSV files under ``folder``, checked and with its ``file_name``.
+
+    The first line of each file gets the outcome 'header', whatever it holds.
+    """
     lines = (
         spark.read.schema("value string")
         .text(folder, recursiveFileLookup=True)
@@ -71,36 +75,34 @@ def read_export(spark: SparkSession, folder: str, encoding: str = ENCODING) -> D
             "binary(value) AS raw_line",
         )
     )
-    headers = (
-        lines.where("in_first_split")
+    # Positions mean something only within one scan, so they are fixed before they are compared.
+    checked = materialize(check_lines(lines, encoding))
+    files = (
+        checked.where("in_first_split")
         .groupBy("path")
-        .agg(F.min("position").alias("header_position"))
+        .agg(F.min("position").alias("first_position"))
         .withColumn("file_name", _export_name(F.col("path")))
     )
-    named = lines.join(broadcast_if_small(headers), "path", "left")
-    return check_lines(named, F.expr("position = header_position"), encoding)
+    named = checked.join(broadcast_if_small(files), "path", "left")
+    return _with_headers_marked(named, "position = first_position")
 
 
 def check_archived_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """:func:`check_lines` for a table or a stream in the layout of ``listen_lines``."""
-    return check_lines(lines, F.expr("line_no = 1"), encoding)
+    """Like :func:`read_export`, for a table or a stream in the layout of ``listen_lines``."""
+    return _with_headers_marked(check_lines(lines, encoding), "line_no = 1")
 
 
-def check_lines(lines: DataFrame, is_header: Column, encoding: str = ENCODING) -> DataFrame:
-    """Each line's ``file_name`` and ``raw_line`` with its typed fields and its ``outcome``.
+def check_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
+    """Add the typed fields and the ``outcome`` of each ``raw_line``.
 
-    The outcome is the first that applies of 'header', 'blank', the ``REJECTIONS`` in their order,
-    and 'accepted'. ``encoding`` is any single-byte encoding.
+    The outcome is the first that applies of 'blank', the ``REJECTIONS`` in their order, and
+    'accepted'. ``encoding`` is any single-byte encoding that extends ASCII.
     """
-    undefined, latin1_letters, true_letters = _byte_table(encoding)
+    latin1_letters, true_letters = _upper_half(encoding)
     latin1 = F.decode("raw_line", "ISO-8859-1")
-    decoded = lines.select(
-        "file_name",
-        "raw_line",
-        is_header.alias("is_header"),
-        (latin1.rlike(f"[{undefined}]") if undefined else F.lit(False)).alias("undecodable"),
-        F.concat(F.translate(latin1, latin1_letters, true_letters), F.lit(",")).alias("text"),
-    )
+    is_ascii = F.octet_length(latin1) == F.length("raw_line")
+    text = F.when(is_ascii, latin1).otherwise(F.translate(latin1, latin1_letters, true_letters))
+    decoded = lines.withColumn("text", F.concat(text, F.lit(",")))
     fields = F.when(
         F.col("text").rlike(rf"\A(?:{_FIELD},){{{len(FIELDS)}}}\z"),
         F.regexp_extract_all("text", F.lit(f"({_FIELD}),")),
@@ -111,10 +113,9 @@ def check_lines(lines: DataFrame, is_header: Column, encoding: str = ENCODING) -
     typed = _with_columns_once(
         texts, {name: _typed(F.col(f"{name}_text"), kind) for name, kind in FIELDS.items()}
     )
-    outcome = """
-        CASE WHEN is_header THEN 'header'
-             WHEN length(raw_line) = 0 THEN 'blank'
-             WHEN undecodable THEN 'encoding'
+    outcome = f"""
+        CASE WHEN length(raw_line) = 0 THEN 'blank'
+             WHEN contains(text, '{_UNDEFINED}') THEN 'encoding'
              WHEN fields IS NULL THEN 'structure'
              WHEN row_id IS NULL
                OR plays IS NULL AND plays_text IS NOT NULL
@@ -123,7 +124,7 @@ def check_lines(lines: DataFrame, is_header: Column, encoding: str = ENCODING) -
              ELSE 'accepted'
         END AS outcome
     """
-    return typed.selectExpr("file_name", "raw_line", *FIELDS, outcome)
+    return typed.selectExpr(*lines.columns, *FIELDS, outcome)
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
@@ -138,22 +139,20 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return rejected.selectExpr("file_name", "outcome AS reason", "raw_line")
 
 
-def _byte_table(encoding: str) -> tuple[str, str, str]:
-    """How an encoding differs from Latin-1, which Spark decodes without a legacy setting.
+def _with_headers_marked(checked: DataFrame, is_header: str) -> DataFrame:
+    outcome = f"if({is_header}, 'header', outcome) AS outcome"
+    return checked.selectExpr("file_name", "raw_line", *FIELDS, outcome)
 
-    Returns its undefined bytes as a regex class, then the characters to replace and their
-    replacements.
+
+def _upper_half(encoding: str) -> tuple[str, str]:
+    """The bytes above ASCII as Latin-1 reads them, and as ``encoding`` does.
+
+    Spark decodes Latin-1 in any session, but other single-byte encodings only in legacy mode.
     """
-    letters = bytes(range(256)).decode(encoding, "replace")
-    if len(letters) != 256 or len("é€あ".encode(encoding, "replace")) != 3:
+    if len("é€あ".encode(encoding, "replace")) != 3:
         raise ValueError(f"{encoding} is not a single-byte encoding")
-    undefined = [byte for byte, letter in enumerate(letters) if letter == "�"]
-    moved = [byte for byte in range(256) if letters[byte] != chr(byte) and byte not in undefined]
-    return (
-        "".join(rf"\x{byte:02x}" for byte in undefined),
-        "".join(chr(byte) for byte in moved),
-        "".join(letters[byte] for byte in moved),
-    )
+    upper = bytes(range(128, 256))
+    return upper.decode("latin-1"), upper.decode(encoding, "replace")
 
 
 def _with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -37,12 +37,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute a lookup table once; mark it for broadcast only if it proves to be small.
-
-    A larger one is checkpointed, and joins with it shuffle like any other.
-    """
+def try_broadcast(df: DataFrame) -> DataFrame | None:
+    """``df`` computed and marked for broadcast; None if it has more than ``BROADCAST_ROWS``."""
     head = df.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS:
-        return materialize(df)
+        return None
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute a lookup table; a large one is checkpointed, and joins with it shuffle as usual."""
+    small = try_broadcast(df)
+    return materialize(df) if small is None else small

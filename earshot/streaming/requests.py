@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.ages import DEFAULT_COHORT
 from earshot.operators import consensus
-from earshot.operators.scoring import score_requests
+from earshot.operators.scoring import narrowed_model, score_requests
 from earshot.plans.inputs import stored_cluster_model, stored_factor_model
 from earshot.plans.pools import stored_cluster_scores
 from earshot.sources.outputs import Release
@@ -80,7 +80,9 @@ def stream_score_requests(
     ]
 
     def write(batch: DataFrame, release: Release) -> None:
-        scored = release.append("scored_requests", score_requests(materialize(batch), model))
+        pairs = materialize(batch)
+        answers = score_requests(pairs, narrowed_model(model, pairs))
+        scored = release.append("scored_requests", answers)
         # date_trunc would pass through the session's time zone and its daylight-saving gaps.
         midnight = "CAST(date(requested_at) AS timestamp_ntz)"
         rows = scored.selectExpr(

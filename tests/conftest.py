@@ -14,10 +14,11 @@ def spark():
     session = local_session(
         4,
         {
-            "spark.driver.memory": "4g",
-            # Tests are too short for the optimizing compiler to pay off.
+            "spark.driver.memory": "3g",
+            # The tables are tiny: reuse a small heap, and skip the optimizing compiler.
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
         },
     )

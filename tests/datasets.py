@@ -30,8 +30,9 @@ ARROW_TYPES = {
 ODD_ARTISTS = ["", " ", " lead", "Band 1", "%_\\", 'say "hi", ok', "zoë’s", "zoë’s", "x" * 2000]
 ODD_ARTISTS += ["～", "\U0001f3b8"]
 ODD_AGES = [None, math.nan, math.inf, -math.inf, -1.0, -0.0, 0.0, 19.999, 29.5, 30.0, 100.0, 1987.0]
-ODD_DATES = [None, "", "MAR 07, 2006", "Feb 30, 2007", "March 7, 2006", "Mar 7, 2006 ", "2006-03-07"]
-ODD_DATES += ["Feb 29, 2008", "Feb 29, 1900", "Mar 7, 0999", "Mar 0, 2006", "Xyz 1, 2005"]
+ODD_DATES = [None, "", "MAR 07, 2006", "Feb 30, 2007", "March 7, 2006", "Mar 7, 2006 "]
+ODD_DATES += ["2006-03-07", "Feb 29, 2008", "Feb 29, 1900", "Mar 7, 0999", "Mar 0, 2006"]
+ODD_DATES += ["Xyz 1, 2005"]
 COUNTRIES = ["Norland"] * 4 + ["norland", "Norland ", "Isle, Crown of", "Val D'Or", "", "a=b", None]
 GENDERS = ["f", "f", "m", "m", "m", "M", "", None]
 START = datetime(2024, 3, 10)
@@ -140,7 +141,8 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         ),
         "listen_updates": redelivered(
             [
-                {"update_id": n, **row(rng.randint(-30, 60)), "counted_at": moment().replace(hour=0)}
+                {"update_id": n, **row(rng.randint(-30, 60))}
+                | {"counted_at": moment().replace(hour=0)}
                 for n in range(200)
             ]
         ),
@@ -153,7 +155,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         ),
         "score_requests": redelivered(
             [
-                dict(zip(["request_id", "user_id", "artist", "requested_at"], [n, *pair(), moment()]))
+                dict(zip(["user_id", "artist"], pair()), request_id=n, requested_at=moment())
                 for n in range(200)
             ]
         ),

@@ -49,7 +49,8 @@ def test_fitted_clusters_are_a_fixed_point_numbered_by_age(spark, data_dir, outp
     assert np.all(np.diff(centers[:, 0]) > 0)
     np.testing.assert_array_equal(nearest(vectors, centers), labels)
 
-    reloaded = ClusterModel.load(current_release(spark, output)).label(read_listens(spark, data_dir))
+    model = ClusterModel.load(current_release(spark, output))
+    reloaded = model.label(read_listens(spark, data_dir))
     np.testing.assert_array_equal(labels_of(reloaded.select("row_id", "cluster_id")), labels)
 
 

@@ -23,7 +23,8 @@ def test_only_real_days_in_the_exact_format_are_parsed(spark):
     valid |= {"Feb 29, 2000": date(2000, 2, 29), "Oct 10, 1582": date(1582, 10, 10)}
     invalid = [None, "", "Feb 29, 1900", "Apr 31, 2005", "Mar 0, 2006", "Mar 7, 0999", "Mar 7,2006"]
     invalid += ["March 7, 2006", "Mar 7, 2006\n", " Mar 7, 2006", "Mar ７, 2006", "Mrz 7, 2006"]
-    parsed = evaluate(spark, dates.parse_signup_date(F.col("x")), "x string", zip([*valid, *invalid]))
+    rows = zip([*valid, *invalid])
+    parsed = evaluate(spark, dates.parse_signup_date(F.col("x")), "x string", rows)
     assert parsed == [*valid.values(), *[None] * len(invalid)]
 
 
@@ -45,16 +46,16 @@ def test_age_groups_include_their_lower_bound(spark):
 
 
 def test_missing_numbers(spark):
-    rows = list(zip([1.5, math.nan, -math.inf, None]))
-    assert evaluate(spark, missing.nan_to_null("x"), "x double", rows) == [1.5, None, -math.inf, None]
-    assert evaluate(spark, missing.finite_or_null("x"), "x double", rows) == [1.5, None, None, None]
+    rows = list(zip([1.0, math.nan, -math.inf, None]))
+    assert evaluate(spark, missing.nan_to_null("x"), "x double", rows) == [1, None, -math.inf, None]
+    assert evaluate(spark, missing.finite_or_null("x"), "x double", rows) == [1, None, None, None]
 
 
 @pytest.mark.parametrize("rank", [0, 1, 14, 300])
 def test_inner_product(spark, rank):
     vector = [float(k) for k in range(rank)]
-    rows = [(vector, vector), (vector, None)]
-    products = evaluate(spark, vectors.dot("u", "v", rank), "u array<double>, v array<double>", rows)
+    schema, rows = "u array<double>, v array<double>", [(vector, vector), (vector, None)]
+    products = evaluate(spark, vectors.dot("u", "v", rank), schema, rows)
     assert products == [sum(k * k for k in range(rank)), None]
 
 

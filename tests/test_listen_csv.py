@@ -1,7 +1,6 @@
 """The lines here, the corrupted ones included, are made up for the tests."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -86,7 +85,7 @@ def test_restored_files_hold_the_same_bytes_in_the_same_order(spark, tmp_path):
     assert file.read_bytes() == b"\n".join(lines) + b"\n"
 
 
-def test_files_cut_into_pieces_and_read_in_splits_lose_no_line(spark, messy_dir, tmp_path, settings):
+def test_pieces_read_in_splits_lose_no_line(spark, messy_dir, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "3000"})
     lines = read_table(spark, messy_dir, "listen_lines")
     listen_csv.restore_export(lines, str(tmp_path / "export"), lines_per_piece=100)
@@ -99,7 +98,7 @@ def test_files_cut_into_pieces_and_read_in_splits_lose_no_line(spark, messy_dir,
 
 
 def test_ingesting_a_plain_folder_again_replaces_both_outputs(spark, tmp_path, output):
-    folder = Path(tmp_path / "csv")
+    folder = tmp_path / "csv"
     folder.mkdir()
     (folder / "empty.csv").write_bytes(b"")
 
@@ -107,7 +106,8 @@ def test_ingesting_a_plain_folder_again_replaces_both_outputs(spark, tmp_path, o
         (folder / "day 1.csv").write_bytes(b"\r\n".join(lines))
         ingest_listen_csv(spark, "unused", csv_folder=str(folder), output=output)
         release = current_release(spark, output)
-        return rows_of(release.read("listens").select("row_id")), rows_of(release.read("quarantine"))
+        row_ids = release.read("listens").select("row_id")
+        return rows_of(row_ids), rows_of(release.read("quarantine"))
 
     assert ingest([line(b"1"), line(b"2"), b"", b" ", line(b"2")]) == (
         [(2,), (2,)],

@@ -54,7 +54,9 @@ def test_upserts_write_only_changes_until_the_table_is_rewritten(spark, output,
     assert n_parts == [1, 2, 3, 1, 2]
 
 
-def test_merging_is_atomic_and_older_versions_never_win(spark, messy_dir, tmp_path, output, monkeypatch):
+def test_merging_is_atomic_and_older_versions_never_win(
+    spark, messy_dir, tmp_path, output, monkeypatch
+):
     write_text = files.write_text
 
     def stop_after_the_copy(spark, file, text):

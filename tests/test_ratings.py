@@ -37,7 +37,8 @@ def tiny_dir(tmp_path_factory) -> str:
 def test_halves_round_to_even_and_an_old_account_tips_them_down(spark, tiny_dir):
     rated = sorted(ratings.implicit_ratings(spark, tiny_dir).collect())
     assert [row.rating for row in rated] == [2, 4, 3, 5, 4, 1, None, 5, 2, 3, 1]
-    assert sorted(ratings.implicit_ratings(spark, tiny_dir, tenure_weight=0).collect())[2].rating == 4
+    ageless = sorted(ratings.implicit_ratings(spark, tiny_dir, tenure_weight=0).collect())
+    assert ageless[2].rating == 4
 
 
 @pytest.mark.parametrize("plays", [[None, None], [-4, 1, 3], [7, 7]])

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from earshot.operators import retrieval
+from earshot.operators import pages, retrieval
 from earshot.operators.factors import FactorModel
 from earshot.operators.scoring import predict
 from earshot.plans import recommendations
@@ -28,7 +28,7 @@ def assert_lists_equal(actual, expected: list[tuple]) -> None:
 
 
 def awkward_model(low: int) -> tuple[dict, dict, list[tuple]]:
-    """Small whole numbers give many exact ties; some users have heard nearly or quite everything."""
+    """Small whole numbers give many exact ties; two users have heard (nearly) everything."""
     random = np.random.default_rng(0)
     users = {f"u{n:04d}": random.integers(low, 4, 3) for n in range(60)} | {"u0003": [0, 0, 0]}
     artists = {f"a{n:04d}": random.integers(low, 4, 3) for n in range(90)}
@@ -43,8 +43,8 @@ def awkward_model(low: int) -> tuple[dict, dict, list[tuple]]:
 def test_the_search_is_exact_however_the_catalog_is_paged(spark, monkeypatch, page_size, low):
     monkeypatch.setattr(retrieval, "PAGE_SIZE", page_size)
     monkeypatch.setattr(retrieval, "USERS_PER_TASK", 16)
-    monkeypatch.setattr(retrieval, "USER_BATCH", 7)
-    monkeypatch.setattr(retrieval, "ARTIST_BATCH", 8)
+    monkeypatch.setattr(pages, "USER_BATCH", 7)
+    monkeypatch.setattr(pages, "ARTIST_BATCH", 8)
     users, artists, cells = awkward_model(low)
     model = factor_model(spark, users, artists)
     found = retrieval.recommend_unheard(model, cell_table(spark, cells), n=5)
@@ -54,7 +54,8 @@ def test_the_search_is_exact_however_the_catalog_is_paged(spark, monkeypatch, pa
 def test_further_pages_that_nobody_needs(spark, monkeypatch):
     monkeypatch.setattr(retrieval, "PAGE_SIZE", 3)
     users, artists = {"u": [1.0]}, {f"a{n}": [float(n)] for n in range(10)}
-    found = retrieval.recommend_unheard(factor_model(spark, users, artists), cell_table(spark, []), 2)
+    model = factor_model(spark, users, artists)
+    found = retrieval.recommend_unheard(model, cell_table(spark, []), n=2)
     assert_lists_equal(found, [("u", 1, "a9", 9.0), ("u", 2, "a8", 8.0)])
 
 

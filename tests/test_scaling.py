@@ -63,10 +63,19 @@ def test_numbering_is_gapless_and_never_gathers_a_group(as_on_a_cluster, skewed)
     assert max(map(largest_partition_share, [overall, grouped])) < 0.2
 
 
-def test_a_requested_grid_is_complete_and_spread(spark, as_on_a_cluster, skewed):
-    grid = pair_with(skewed, spark.range(2).toDF("candidate"))
-    assert rows_of(grid) == [(*row, candidate) for row in rows_of(skewed) for candidate in (0, 1)]
-    assert largest_partition_share(grid) < 0.2
+def test_a_grid_is_complete_whether_the_list_is_broadcast_or_sharded(
+    spark, as_on_a_cluster, skewed, monkeypatch, capsys
+):
+    candidates = spark.range(2).toDF("candidate")
+    expected = [(*row, candidate) for row in rows_of(skewed) for candidate in (0, 1)]
+    in_place = pair_with(skewed, candidates)
+    assert rows_of(in_place) == expected
+    assert "hashpartitioning" not in plan_of(in_place, capsys)
+
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 1)
+    sharded = pair_with(skewed, candidates)
+    assert rows_of(sharded) == expected
+    assert largest_partition_share(sharded) < 0.2
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(501, True), (500, False)])
@@ -94,7 +103,9 @@ def test_a_lookup_table_is_broadcast_only_up_to_the_limit(
         recommendations.new_user_slates,
     ],
 )
-def test_large_results_need_no_product_window_or_python(spark, messy_dir, as_on_a_cluster, capsys, job):
+def test_large_results_need_no_product_window_or_python(
+    spark, messy_dir, as_on_a_cluster, capsys, job
+):
     plan = plan_of(job(spark, messy_dir), capsys)
     assert not re.search("Cartesian|NestedLoop|Window|SinglePartition|EvalPython", plan)
 
@@ -107,7 +118,8 @@ def test_the_cohort_filter_and_column_list_reach_the_scan(spark, messy_dir, caps
 
 
 def test_labelling_does_not_shuffle_the_listening_rows(spark, messy_dir, as_on_a_cluster, capsys):
-    assert "hashpartitioning" not in plan_of(clusters.listen_cluster_labels(spark, messy_dir), capsys)
+    labels = clusters.listen_cluster_labels(spark, messy_dir)
+    assert "hashpartitioning" not in plan_of(labels, capsys)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, messy_dir, capsys):

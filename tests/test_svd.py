@@ -133,7 +133,8 @@ def test_leading_block_is_cut_after_imputing_and_rebuilt_exactly(spark, messy_di
             assert abs(row.deviation - (rebuilt[at] - row.observed)) < 6e-7
 
     stored = sorted(current_release(spark, output).read("sweep").drop("truncated").collect())
-    assert stored == sorted(svd.leading_block_threshold_sweep(spark, messy_dir, size=size).collect())
+    sweep = svd.leading_block_threshold_sweep(spark, messy_dir, size=size)
+    assert stored == sorted(sweep.collect())
     assert [row.n_factors for row in stored] == [np.sum(sigma > 10 / t) for t in range(1, 40)]
     for row in stored:
         lost = np.sum(sigma[row.n_factors :] ** 2)
