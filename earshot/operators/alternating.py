@@ -42,7 +42,8 @@ MAX_LOAD = 16_000_000
 MIN_LOAD = 500_000
 # Up to this many pairs of blocks per matrix count as few.
 FEW_PAIRS = 64
-MAX_HALF_STEPS_PER_JOB = 60
+# Adaptive execution replans the whole chain after each stage, so chains are kept short.
+MAX_HALF_STEPS_PER_JOB = 28
 
 # The values of a matrix's ``by`` columns; empty when there is only one matrix.
 MatrixKey = tuple
@@ -116,6 +117,7 @@ class Trainer:
         start: FactorModel | Start,
         filled: bool = True,
         audit: bool = False,
+        precision: type[np.floating] = np.float64,
     ) -> Trainer:
         """Lay a matrix out in blocks, with starting vectors of ``width`` components.
 
@@ -123,12 +125,14 @@ class Trainer:
             start: stored vectors, with a default for labels that have none, or a function.
             filled: fit all entries of the filled matrix; if false, only the real ratings.
             audit: also follow how factors and predictions change, at some extra cost.
+            precision: ``np.float32`` halves the shuffles where seven digits are enough.
         """
         matrix = replace(matrix, users=materialize(matrix.users))
         shapes = _measure(matrix)
         cores = matrix.cells.sparkSession.sparkContext.defaultParallelism
-        setup = Setup(width, _allot_blocks(list(shapes.values()), width, cores), filled, audit)
-        numbers = dict(zip(shapes, setup.matrices))
+        matrices = _allot_blocks(list(shapes.values()), width, cores)
+        setup = Setup(width, matrices, filled, audit, precision)
+        numbers = dict(zip(shapes, matrices))
         users = _label_rows(matrix, USERS, "1D" if filled else "0D", numbers)
         artists = _label_rows(matrix, ARTISTS, "fill" if filled else "0D", numbers)
         links = _link_rows(matrix, users, artists)

@@ -196,12 +196,14 @@ class Setup:
         matrices: the block numbers of each matrix.
         filled: whether all entries are fitted, or the cells alone.
         audit: whether to measure ``max_update``, ``cell_error`` and ``cell_drift``.
+        precision: the type in which vectors are kept and sent. Sums are always in doubles.
     """
 
     width: int
     matrices: Sequence[range]
     filled: bool
     audit: bool
+    precision: type[np.floating]
 
     @property
     def n_pairs(self) -> int:
@@ -259,16 +261,17 @@ class HalfStep:
             shared = _by_sender(inbox[TOTALS])
             other = add_totals(shared) if shared else self.known_totals[matrix]
             update = block.receive(self.side, relays, other, setup.filled)
-            block.vectors = np.asfortranarray(self.rule(update))
+            block.vectors = np.asfortranarray(self.rule(update), setup.precision)
             overlap = np.einsum("ij,ij->j", block.vectors, update.product)
             if setup.audit:
                 max_update = _max_relative_change(update.vectors, block.vectors)
         if setup.audit and self.side == ARTISTS:
             cells = block.audit(relays)
 
-        vectors, outgoing = block.vectors, block.send(relays, setup.filled)
+        outgoing = block.send(relays, setup.filled).astype(setup.precision, copy=False)
         for peer, first, end in zip(block.peers.tolist(), block.bounds, block.bounds[1:]):
             yield peer, RELAYS, number, outgoing[first:end].T.tobytes()
+        vectors = block.vectors.astype(float, copy=False)
         totals = Totals(vectors.T @ vectors, block.base @ vectors, overlap, max_update, *cells)
         yield number, LOG, self.position, encode(totals)
         if self.share_totals:
@@ -282,8 +285,9 @@ class HalfStep:
         """The relays from all peers in one array; zeros before the other side has sent any."""
         if not received:
             return np.zeros((block.bounds[-1], self.setup.width), order="F")
-        parts = zip(received, np.diff(block.bounds), strict=True)
-        return np.hstack([np.frombuffer(data).reshape(-1, n) for data, n in parts]).T
+        parts = (np.frombuffer(data, self.setup.precision) for data in received)
+        counts = np.diff(block.bounds)
+        return np.hstack([part.reshape(-1, n) for part, n in zip(parts, counts, strict=True)]).T
 
 
 def label_noise(labels: pa.Table, width: int, seed: int) -> np.ndarray:

@@ -1,6 +1,6 @@
-"""DuckDB statements of what the exact jobs in :mod:`profile` return."""
+"""DuckDB statements of what the jobs in :mod:`profile` return or estimate."""
 
-from earshot.plans.inputs_sql import RATED
+from earshot.plans.inputs_sql import AGE_GROUP, RATED
 
 LISTENING_PROFILE_REPORT = f"""{RATED}
 SELECT count(*) AS n_rows, 9 AS n_columns, count(DISTINCT user_id) AS n_users,
@@ -69,3 +69,13 @@ FROM age_groups LEFT JOIN rated USING (age_group) GROUP BY age_group"""
 PLAYS_BY_GENDER = """
 SELECT gender, count(*) AS n_rows, avg(plays) AS mean_plays
 FROM listens WHERE gender IS NOT NULL GROUP BY gender"""
+
+EXACT_DISTINCT_COUNTS = """
+SELECT country, count(*), count(DISTINCT user_id), count(DISTINCT artist)
+FROM listens WHERE country IS NOT NULL GROUP BY country"""
+
+SORTED_PLAYS_BY_AGE_GROUP = f"""
+SELECT {AGE_GROUP} AS age_group, list(plays ORDER BY plays)
+FROM listens WHERE plays IS NOT NULL AND age_group IS NOT NULL GROUP BY ALL"""
+
+ROWS_PER_ARTIST = "SELECT artist, count(*) FROM listens WHERE artist IS NOT NULL GROUP BY artist"

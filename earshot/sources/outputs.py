@@ -23,6 +23,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.sources import files
@@ -54,10 +55,10 @@ class Release:
         table = self.tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         paths = [f"{self.output}/{part}" for part in table["parts"]]
-        if "key" not in table:
+        if "key" not in table or len(paths) == 1:
             return reader.parquet(*paths)
-        newest_first = [reader.parquet(path) for path in reversed(paths)]
-        return reduce(lambda newer, older: _overlay(newer, older, table["key"]), newest_first)
+        base, *change_sets = (reader.parquet(path) for path in paths)
+        return _overlay(_newest_rows(change_sets, table["key"]), base, table["key"])
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as the whole table ``name`` and return the stored table."""
@@ -110,6 +111,17 @@ def current_release(spark: SparkSession, output: str) -> Release | None:
     return None
 
 
+def _newest_rows(change_sets: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    if len(change_sets) == 1:
+        return change_sets[0]
+    numbered = (
+        changes.selectExpr(*key, "struct(*) AS _row", f"{number} AS _number")
+        for number, changes in enumerate(change_sets)
+    )
+    grouped = reduce(DataFrame.union, numbered).groupBy(*key)
+    return grouped.agg(F.max_by("_row", "_number").alias("_row")).select("_row.*")
+
+
 def _overlay(newer: DataFrame, older: DataFrame, key: Sequence[str]) -> DataFrame:
     return newer.unionByName(older.join(newer, list(key), "left_anti"))
 

@@ -1,30 +1,13 @@
 import pytest
 
 from earshot.plans import batch
-from earshot.plans.ingest_sql import CHECKED_LINES
-from earshot.plans.inputs_sql import MATRIX
+from earshot.plans.batch_sql import FULL_BATCH_RUN
 from earshot.sources.outputs import current_release
 from tests.checks import rows_of, run_sql
 from tests.datasets import deliver, messy_tables, write_tables
 
 STAGES = ("ingest", "profile", "ratings", "cells", "factor_model", "cluster_model", "slates")
 
-MANIFEST = f"""{CHECKED_LINES},
-listens AS (
-    SELECT * EXCLUDE (signup_day, signup_key), strftime(signup_day, '%b %d, %Y') AS signup_date
-    FROM accepted),
-{MATRIX.replace("WITH", "", 1)}
-SELECT 'listens', count(*) FROM listens
-UNION ALL SELECT 'quarantine', count(*) FROM checked
-    WHERE outcome NOT IN ('header', 'blank', 'accepted')
-UNION ALL SELECT 'ratings', count(rating) FROM rated
-UNION ALL SELECT 'cells', count(*) FROM cells
-UNION ALL SELECT 'user_factors', count(*) FROM users
-UNION ALL SELECT 'artist_factors', count(*) FROM artists
-UNION ALL SELECT 'recommendations', sum(least(10, (SELECT count(*) FROM artists) - n))::BIGINT
-    FROM (SELECT count(*) AS n FROM cells GROUP BY user_id)
-UNION ALL SELECT 'new_user_clusters', count(DISTINCT row_id) FROM new_users"""
-
 
 def versions(spark, output: str) -> dict[str, str]:
     releases = {stage: current_release(spark, f"{output}/{stage}") for stage in STAGES}
@@ -45,7 +28,7 @@ def test_a_stopped_run_goes_on_and_redoes_only_what_changed(spark, tmp_path, out
     assert set(STAGES) - set(stopped) == {"factor_model"}
 
     manifest = rows_of(batch.full_batch_run(spark, data_dir, output=output))
-    assert manifest == rows_of(run_sql(data_dir, MANIFEST))
+    assert manifest == rows_of(run_sql(data_dir, FULL_BATCH_RUN))
     finished = versions(spark, output)
     assert finished == stopped | {"factor_model": "v000002"}
 
@@ -54,7 +37,7 @@ def test_a_stopped_run_goes_on_and_redoes_only_what_changed(spark, tmp_path, out
 
     deliver(data_dir, "new_users", [{"row_id": 9999}])
     manifest = rows_of(batch.full_batch_run(spark, data_dir, output=output))
-    assert manifest == rows_of(run_sql(data_dir, MANIFEST))
+    assert manifest == rows_of(run_sql(data_dir, FULL_BATCH_RUN))
     assert versions(spark, output) == finished | {"slates": "v000002"}
 
 

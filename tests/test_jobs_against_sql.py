@@ -26,6 +26,6 @@ def test_job_matches_its_sql(spark, request, name, tables):
     assert_same(JOBS[name](spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"full_batch_run"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
 def test_other_jobs_return_nothing_for_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

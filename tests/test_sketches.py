@@ -4,8 +4,7 @@ import random
 
 import pytest
 
-from earshot.plans import profile
-from earshot.plans.inputs_sql import AGE_GROUP
+from earshot.plans import profile, profile_sql
 from tests.checks import rows_of, run_sql
 from tests.datasets import deliver, listen, messy_tables, write_tables
 
@@ -32,9 +31,7 @@ def long_tail_dir(tmp_path_factory) -> str:
 
 
 def test_distinct_counts(spark, long_tail_dir):
-    statement = """SELECT country, count(*), count(DISTINCT user_id), count(DISTINCT artist)
-                   FROM listens WHERE country IS NOT NULL GROUP BY country"""
-    exact = rows_of(run_sql(long_tail_dir, statement))
+    exact = rows_of(run_sql(long_tail_dir, profile_sql.EXACT_DISTINCT_COUNTS))
     estimated = rows_of(profile.approx_distinct_counts(spark, long_tail_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for estimate, truth in zip(estimated, exact):
@@ -42,9 +39,7 @@ def test_distinct_counts(spark, long_tail_dir):
 
 
 def test_percentiles(spark, long_tail_dir):
-    statement = f"""SELECT {AGE_GROUP} AS age_group, list(plays ORDER BY plays) FROM listens
-                    WHERE plays IS NOT NULL AND age_group IS NOT NULL GROUP BY ALL"""
-    plays = dict(rows_of(run_sql(long_tail_dir, statement)))
+    plays = dict(rows_of(run_sql(long_tail_dir, profile_sql.SORTED_PLAYS_BY_AGE_GROUP)))
     rows = rows_of(profile.approx_play_quantiles(spark, long_tail_dir))
     assert [row[:2] for row in rows] == [(group, pct) for group in plays for pct in (50, 90, 99)]
     for group, pct, n_rows, estimate in rows:
@@ -54,8 +49,7 @@ def test_percentiles(spark, long_tail_dir):
 
 
 def test_frequent_artists(spark, long_tail_dir):
-    statement = "SELECT artist, count(*) FROM listens WHERE artist IS NOT NULL GROUP BY artist"
-    exact = dict(rows_of(run_sql(long_tail_dir, statement)))
+    exact = dict(rows_of(run_sql(long_tail_dir, profile_sql.ROWS_PER_ARTIST)))
     total = sum(exact.values())
     rows = profile.approx_frequent_artists(spark, long_tail_dir).collect()
     assert {row.artist for row in rows} >= {a for a, n in exact.items() if n >= 0.002 * total}
