@@ -22,9 +22,10 @@ import pyarrow.compute as pc
 # Even block numbers hold users and odd ones artists.
 USERS, ARTISTS = 0, 1
 
-# Everything that passes between tasks is a message to a block, of one of these kinds.
+# Every shuffled row is addressed to a block. It holds that block itself, relays or totals from the
+# block named by its tag, or the totals that the block logged at the half-step named by its tag.
 STATE, RELAYS, TOTALS, LOG = range(4)
-MESSAGE_SCHEMA = "block int, kind int, tag int, data binary"
+ROW_SCHEMA = "block int, kind int, tag int, data binary"
 
 # Keeps the relative change of a factor finite when it starts from zero.
 EPSILON = 1e-10
@@ -187,33 +188,39 @@ class Block:
         return float(np.sum((self.values - self.audited) ** 2)), float(drift)
 
 
+@dataclass(frozen=True)
+class Numbering:
+    """The block numbers of each of the matrices that are trained together."""
+
+    matrices: Sequence[range]
+
+    @property
+    def n_pairs(self) -> int:
+        """How many user blocks there are, and so how many artist blocks."""
+        return self.matrices[-1].stop // 2 if self.matrices else 1
+
+    def matrix_of(self, number: int) -> int:
+        """The index of the matrix that a block belongs to."""
+        return next(index for index, numbers in enumerate(self.matrices) if number in numbers)
+
+
 @dataclass(frozen=True)
 class Setup:
     """What stays the same throughout a training.
 
     Attributes:
         width: the number of components of a vector.
-        matrices: the block numbers of each matrix.
         filled: whether all entries are fitted, or the cells alone.
         audit: whether to measure ``max_update``, ``cell_error`` and ``cell_drift``.
         precision: the type in which vectors are kept and sent. Sums are always in doubles.
     """
 
+    numbering: Numbering
     width: int
-    matrices: Sequence[range]
     filled: bool
     audit: bool
     precision: type[np.floating]
 
-    @property
-    def n_pairs(self) -> int:
-        """How many user blocks there are, and so how many artist blocks."""
-        return self.matrices[-1].stop // 2 if self.matrices else 1
-
-    def matrix_of(self, number: int) -> int:
-        """The index of the matrix that a block belongs to."""
-        return next(index for index, numbers in enumerate(self.matrices) if number in numbers)
-
 
 @dataclass(frozen=True)
 class HalfStep:
@@ -223,8 +230,8 @@ class HalfStep:
         side: whose turn it is.
         rule: how the vectors move; with None they stay, and are only announced.
         keep_vectors: whether the block will need its new vectors once it has sent its relays.
-        position: the half-step's number within its Spark job, which tags its log messages.
-        known_totals: each matrix's totals of the other side, if they do not come as messages.
+        position: the half-step's number within its Spark job, which tags its log rows.
+        known_totals: each matrix's totals of the other side, unless they come with the shuffle.
         share_totals: whether to send this side's totals to the blocks of the other.
     """
 
@@ -237,20 +244,20 @@ class HalfStep:
     share_totals: bool = False
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mail = defaultdict(lambda: defaultdict(dict))
+        arrived = defaultdict(lambda: defaultdict(dict))
         for batch in batches:
             numbers, kinds, tags = (batch[name].to_numpy() for name in ("block", "kind", "tag"))
             due = (numbers % 2 == self.side) & (kinds != LOG)
             yield pa.record_batch(batch.filter(~due).columns, names=batch.schema.names)
             for at in np.flatnonzero(due):
-                mail[int(numbers[at])][kinds[at]][tags[at]] = batch["data"][at].as_buffer()
-        for number, inbox in mail.items():
+                arrived[int(numbers[at])][kinds[at]][tags[at]] = batch["data"][at].as_buffer()
+        for number, inbox in arrived.items():
             if inbox[STATE]:
-                yield messages(self._move(number, inbox))
+                yield to_batch(self._move(number, inbox))
 
     def _move(self, number: int, inbox: dict[int, dict[int, bytes]]) -> Iterator[tuple]:
         setup, block = self.setup, decode(Block, inbox[STATE][number])
-        matrix = setup.matrix_of(number)
+        matrix = setup.numbering.matrix_of(number)
         relays = self._read_relays(block, _by_sender(inbox[RELAYS]))
         overlap, max_update, cells = np.zeros(setup.width), 0.0, (0.0, 0.0)
 
@@ -275,7 +282,7 @@ class HalfStep:
         totals = Totals(vectors.T @ vectors, block.base @ vectors, overlap, max_update, *cells)
         yield number, LOG, self.position, encode(totals)
         if self.share_totals:
-            for peer in setup.matrices[matrix][1 - self.side :: 2]:
+            for peer in setup.numbering.matrices[matrix][1 - self.side :: 2]:
                 yield peer, TOTALS, number, encode(totals)
         if not self.keep_vectors:
             block.vectors = vectors[:0]
@@ -305,8 +312,8 @@ def add_totals(encoded: Iterable[bytes]) -> Totals:
     return reduce(Totals.__add__, (decode(Totals, data) for data in encoded))
 
 
-def messages(rows: Iterable[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-    """One or more rows of ``MESSAGE_SCHEMA`` as a batch."""
+def to_batch(rows: Iterable[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+    """One or more rows of ``ROW_SCHEMA`` as a batch."""
     *numbers, data = zip(*rows)
     offsets = np.cumsum([0, *map(len, data)], dtype=np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(data))]
@@ -316,7 +323,7 @@ def messages(rows: Iterable[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
 
 
 def encode(record: Block | Totals) -> bytes:
-    """A record as message data."""
+    """A record as the ``data`` of a row."""
     return pickle.dumps(vars(record), pickle.HIGHEST_PROTOCOL)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.ages import AGE_GROUPS, age_group
+from earshot.functions.dates import date_key
 from earshot.functions.missing import nan_to_null
 from earshot.operators.ranking import number_rows, top_rows
 from earshot.sources.tables import literal_table
@@ -60,9 +61,9 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def signup_edges(listens: DataFrame) -> DataFrame:
     """The rows of the earliest and the latest signup day, with ``edge`` 'first' or 'last'."""
-    first, last = listens.agg(F.min("signup_day"), F.max("signup_day")).first()
-    day = F.col("signup_day").cast("string")
-    edges = F.array(F.when(day == str(first), "first"), F.when(day == str(last), "last"))
+    first, last = listens.agg(date_key(F.min("signup_day")), date_key(F.max("signup_day"))).first()
+    key = date_key("signup_day")
+    edges = F.array(F.when(key == first, "first"), F.when(key == last, "last"))
     return listens.select(F.explode(edges).alias("edge"), "*").where("edge IS NOT NULL")
 
 

@@ -10,8 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.functions.ages import DEFAULT_COHORT
-from earshot.operators import consensus, kmeans, retrieval, svd
+from earshot.operators import consensus, kmeans, retrieval
 from earshot.operators.clusters import ClusterModel
+from earshot.operators.factorization import svd
 from earshot.operators.factors import DEFAULT_RANK
 from earshot.operators.matrix import FilledMatrix
 from earshot.plans.clusters import profiles_and_encoder

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.ages import DEFAULT_COHORT
-from earshot.operators import svd
+from earshot.operators.factorization import svd
 from earshot.operators.factors import DEFAULT_RANK, FactorModel
 from earshot.operators.matrix import FilledMatrix
 from earshot.operators.reshape import BLOCK_SIZE, leading_block

@@ -11,9 +11,11 @@ from tests import datasets
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session with four cores that, like a cluster, gives a failed task another try."""
     session = local_session(
         4,
         {
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "3g",
             # The tables are tiny: reuse a small heap, and skip the optimizing compiler.
             "spark.buffer.pageSize": "1m",

@@ -3,10 +3,11 @@ import math
 import numpy as np
 import pytest
 
+from earshot.operators.factorization import alternating, layout
+from earshot.operators.factorization.svd import decompose
 from earshot.operators.factors import FactorModel
 from earshot.operators.matrix import FilledMatrix
 from earshot.operators.reshape import MAX_BLOCK_SIZE, leading_block
-from earshot.operators.svd import decompose
 from earshot.plans import svd
 from earshot.plans.inputs_sql import CELLS
 from earshot.sources.outputs import current_release
@@ -84,6 +85,16 @@ def test_each_age_group_gets_a_model_of_its_own_matrix(spark, data_dir, output):
         assert rms(artists @ users.T - dense.filled) == pytest.approx(fit.rmse, abs=1e-5)
 
 
+def test_a_decomposition_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_LOAD", 10_000)
+    monkeypatch.setattr(alternating, "FEW_PAIRS", 2)
+    cells = random_cells(60, 70, 0.2)
+    dense = Dense.of_cells(cells)
+    model = decompose(FilledMatrix.impute(cell_table(spark, cells)), rank=3).model
+    users, artists = dense.factors(model.entries())
+    assert rms(artists @ users.T - dense.best_approximation(3)) < 1e-4
+
+
 def test_degenerate_matrices(spark):
     matrices = {
         "one cell": [("a", "u", 4.0)],
