@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from earshot.plans import (
     batch,
     clusters,
+    comparison,
     descent,
     ingest,
     matrix,
@@ -36,6 +37,7 @@ JOB_MODULES = (
     svd,
     nmf,
     descent,
+    comparison,
     scoring,
     clusters,
     pools,

@@ -49,10 +49,10 @@ def attach(facts: DataFrame, dimensions: Mapping[Key, DataFrame], how: str = "le
     return joined
 
 
-def narrow_to(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """If ``facts`` has few keys, drop the dimension's other rows before a join shuffles them."""
-    wanted = try_broadcast(facts.select(key).distinct())
-    return dimension if wanted is None else dimension.join(wanted, key, "left_semi")
+def narrow_to(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """If ``small`` has few keys, drop the other rows of ``large`` before a join shuffles them."""
+    wanted = try_broadcast(small.select(key).distinct())
+    return large if wanted is None else large.join(wanted, key, "left_semi")
 
 
 def pair_with(rows: DataFrame, requested: DataFrame) -> DataFrame:

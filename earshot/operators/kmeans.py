@@ -213,8 +213,9 @@ class _ProfileSample:
         return center
 
     def _distances(self, centers: np.ndarray) -> np.ndarray:
-        """Squared distances, with a row per center and a column per profile."""
+        """Squared distances, with a row per center and a column per profile; inf if too large."""
         flips = np.column_stack([np.zeros(len(centers)), 1 - 2 * centers[:, 1:]])
         unset = np.square(centers[:, 1:]).sum(axis=1, keepdims=True)
         from_indicators = unset + sum(flips[:, at] for at in self.indicators)
-        return np.square(self.ages - centers[:, :1]) + from_indicators
+        with np.errstate(over="ignore"):
+            return np.square(self.ages - centers[:, :1]) + from_indicators

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.vectors import norm
 from earshot.operators.factors import FactorModel
-from earshot.operators.joins import attach
+from earshot.operators.joins import attach, narrow_to
 from earshot.operators.pages import PICKS, SLACK, Page
 from earshot.operators.ranking import number_rows, top_per_group
 from earshot.sources.workspace import materialize
@@ -60,6 +60,8 @@ def recommend_unheard(model: FactorModel, cells: DataFrame, n: int = LIST_LENGTH
         )
     )
     settled, unsettled = picks.where("last_page = 0"), picks.where("last_page > 0")
+    if unsettled.isEmpty():
+        return _slots(settled)
     rivals = _slots(unsettled).union(_slots(_search_further_pages(unsettled, catalog, cells, n)))
     return _slots(settled).union(_best_of(rivals, n))
 
@@ -178,13 +180,13 @@ def _search_further_pages(
 
     # A page is copied once for every USERS_PER_TASK users who need it.
     stops = dict(users.groupBy("last_page").count().collect())
-    demand = np.cumsum([stops.get(page, 0) for page in range(max(stops, default=0), -1, -1)])[::-1]
+    demand = np.cumsum([stops.get(page, 0) for page in range(max(stops), -1, -1)])[::-1]
     copies = f"array({', '.join(str(math.ceil(d / USERS_PER_TASK)) for d in demand)})[page]"
     paged = catalog.where(f"page > 0 AND page < {len(demand)}")
 
     heard = (
         attach(
-            cells.select("user_id", "artist"),
+            narrow_to(cells, users, "user_id").select("user_id", "artist"),
             {"user_id": users.drop("factors"), "artist": paged.select("artist", "page")},
             "inner",
         )

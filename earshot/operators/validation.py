@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earshot.functions.ages import AGE_LIMIT
 from earshot.functions.missing import nan_to_null
 from earshot.operators.joins import attach
+from earshot.session import shuffle_partitions
 from earshot.sources.tables import literal_table
 
 # The checks that look at one row at a time, each with the condition under which a row fails.
@@ -37,7 +38,9 @@ def repeated_pairs(listens: DataFrame) -> DataFrame:
     """The ``row_id`` of every row whose user and artist also share an earlier row."""
     labelled = listens.dropna(subset=["user_id", "artist"])
     firsts = labelled.groupBy("user_id", "artist").agg(F.min("row_id").alias("row_id"))
-    return labelled.select("row_id").join(firsts, "row_id", "left_anti")
+    # Bare ids take so few bytes that adaptive execution would merge millions into one task.
+    ids = labelled.select("row_id").repartition(shuffle_partitions(listens.sparkSession), "row_id")
+    return ids.join(firsts, "row_id", "left_anti")
 
 
 def conflicting_profiles(listens: DataFrame) -> DataFrame:

@@ -27,20 +27,17 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """All rows as tuples, in an order that does not depend on rounding."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
 
     def order(row: tuple) -> tuple:
         exact = [value for value in row if not isinstance(value, (float, list))]
         return repr(exact), repr([round(value, 6) for value in row if isinstance(value, float)])
 
-    return sorted(zip(*table.to_pydict().values()), key=order)
+    return sorted(zip(*_as_arrow(table).to_pydict().values()), key=order)
 
 
-def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal columns, types and rows, in any order, with doubles equal up to rounding."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.schema.names == expected.schema.names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert len(actual) == len(expected)
@@ -48,6 +45,10 @@ def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, (tuple, list)):
         return len(got) == len(wanted) and all(map(_close, got, wanted))

@@ -75,6 +75,13 @@ def test_no_more_clusters_than_distinct_vectors_and_none_empty(spark, tmp_path,
     assert Counter(row.n_clusters for row in sweep) == {n: n for n in range(1, 5)[:n_countries]}
 
 
+def test_absurd_ages_get_clusters_of_their_own(spark, tmp_path):
+    ages = [-1e30, 20.0, 20.5, 40.0, 1e9, 1e200]
+    listens = [listen(n, "u", "a", 1, age=age) for n, age in enumerate(ages)]
+    result = clusters.demographic_clusters(spark, write_tables(tmp_path, listens=listens))
+    assert labels_of(result).tolist() == [0, 1, 1, 2, 3, 4]
+
+
 def test_a_cluster_that_runs_empty_is_moved_to_where_it_is_needed(spark, tmp_path, monkeypatch):
     ages = [20.0, 21.0, 40.0, 70.0]
     data_dir = write_tables(tmp_path, listens=[listen(int(a), "u", "a", 1, age=a) for a in ages])

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -17,15 +18,34 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def folders(sample_dir, messy_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folders):
+    """The selected jobs' results. They run several at a time, as each mostly waits for Spark."""
+
+    def run(name: str, tables: str):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, STATEMENTS[name])
-    assert len(expected) or tables == "empty_dir"
-    assert_same(JOBS[name](spark, data_dir), expected)
+def test_job_matches_its_sql(results, folders, name, tables):
+    expected = run_sql(folders[tables], STATEMENTS[name])
+    assert len(expected) or tables == "empty"
+    assert_same(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
-def test_other_jobs_return_nothing_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_other_jobs_return_nothing_for_empty_tables(results, name, tables):
+    assert len(results[name, tables].result()) == 0
