@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import vector_of
-from earshot.operators.features import AGE, CATEGORIES, Encoder, look_up_features
+from earshot.operators.features import AGE, CATEGORIES, Encoder
 from earshot.operators.ranking import top_per_group
 from earshot.session import concurrently
 from earshot.sources.outputs import Release
 from earshot.sources.tables import literal_table
-from earshot.sources.workspace import broadcast_if_small
+from earshot.sources.workspace import hold
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class ClusterModel:
             .where("is_known")
             .drop("is_known")
         )
-        return cls.from_weights(encoder, ids, broadcast_if_small(weights))
+        return cls.from_weights(encoder, ids, hold(weights))
 
     def centers(self) -> DataFrame:
         """The centers as rows of ``cluster_id``, ``feature`` and ``weight``, zeros included."""
@@ -91,7 +91,7 @@ class ClusterModel:
         nearest = "int(array_position(distances, array_min(distances))) - 1"
         described = self.encoder.impute_age(people)
         return (
-            look_up_features(described, self.weights, "weights")
+            self.encoder.look_up(described, self.weights, "weights")
             .where(F.lit(bool(self.ids)))
             .withColumn("distances", vector_of(map(distance, range(len(self.ids)))))
             .selectExpr(
@@ -114,8 +114,8 @@ class ClusterModel:
     @classmethod
     def load(cls, release: Release) -> ClusterModel:
         """The model that :meth:`save` wrote."""
-        features = release.read("vocabulary").select("feature", "n_rows")
-        encoder = Encoder(features, release.notes["mean_age"])
+        features = hold(release.read("vocabulary").select("feature", "n_rows"))
+        encoder = Encoder(features, release.notes["mean_age"], features.isLocal())
         return cls.from_centers(encoder, release.read("cluster_centers"))
 
     def _id_list(self) -> str:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -143,6 +143,33 @@ class Trainer:
             for matrix, (key, shape) in enumerate(self.layout.shapes.items())
         }
 
+    def converge(
+        self,
+        rule: Rule,
+        settled: Callable[[Iteration, Iteration], bool],
+        stretches: Iterable[int],
+        max_iterations: int,
+        incremental: bool = True,
+    ) -> tuple[Trainer, dict[MatrixKey, list[Iteration]], bool]:
+        """Advance by ``stretches`` of iterations until every matrix's last two are ``settled``.
+
+        Also returns all iterations, and whether they settled within ``max_iterations``.
+        """
+        if max_iterations < 1:
+            raise ValueError("training needs at least one iteration")
+        trainer, done = self, 0
+        histories: dict[MatrixKey, list[Iteration]] = {key: [] for key in self.layout.shapes}
+        for stretch in stretches:
+            trainer, log = trainer.advance(rule, min(stretch, max_iterations - done), incremental)
+            done += stretch
+            for key, iterations in log.items():
+                histories[key] += iterations
+            if all(len(history) > 1 and settled(*history[-2:]) for history in histories.values()):
+                return trainer, histories, True
+            if done >= max_iterations:
+                break
+        return trainer, histories, False
+
     def model(self, mixes: Mapping[MatrixKey, Sequence[np.ndarray]] | None = None) -> FactorModel:
         """The current vectors by label, each times its matrix's (user, artist) mix if given."""
         unchanged = [np.eye(self.setup.width)] * 2

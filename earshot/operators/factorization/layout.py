@@ -30,6 +30,8 @@ from earshot.sources.workspace import materialize
 # at most MAX_LOAD, about 128 MB, and is split further to occupy idle cores only down to MIN_LOAD.
 MAX_LOAD = 16_000_000
 MIN_LOAD = 500_000
+# However narrow the vectors, a pair gets no more cells and labels, whose names it must first index.
+MAX_ROWS = 1_200_000
 
 # The values of a matrix's ``by`` columns; empty when there is only one matrix.
 MatrixKey = tuple
@@ -179,7 +181,7 @@ def _measure(matrix: FilledMatrix) -> dict[MatrixKey, Shape]:
 def _allot_blocks(shapes: Sequence[Shape], width: int, cores: int) -> Numbering:
     """Give each matrix its own block numbers, in proportion to its load."""
     loads = [(shape.n_cells + shape.n_artists + shape.n_users) * width for shape in shapes]
-    per_pair = min(max(sum(loads) / cores, MIN_LOAD), MAX_LOAD, sum(loads) / 2)
+    per_pair = min(max(sum(loads) / cores, MIN_LOAD), MAX_LOAD, MAX_ROWS * width, sum(loads) / 2)
     counts = [2 * math.ceil(load / math.ceil(per_pair)) for load in loads]
     return Numbering([range(end - count, end) for count, end in zip(counts, accumulate(counts))])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from earshot.functions.missing import finite_or_null
 from earshot.operators.ranking import number_rows
 from earshot.sources.tables import literal_table
-from earshot.sources.workspace import broadcast_if_small
+from earshot.sources.workspace import hold
 
 AGE = "age"
 CATEGORIES = ("gender", "country")
@@ -35,15 +35,6 @@ def count_profiles(listens: DataFrame) -> DataFrame:
     )
 
 
-def look_up_features(people: DataFrame, per_feature: DataFrame, column: str) -> DataFrame:
-    """Add ``gender_<column>`` and ``country_<column>`` from a table keyed by ``feature``."""
-    for category in CATEGORIES:
-        entries = per_feature.selectExpr("feature AS _feature", f"{column} AS {category}_{column}")
-        matches = F.expr(f"_feature = {feature_of(category)}")
-        people = people.join(entries, matches, "left").drop("_feature")
-    return people
-
-
 def dense_vector() -> Column:
     """The whole vector of a row from :meth:`Encoder.encode`, for tools that need it spelt out."""
     return F.expr(
@@ -59,10 +50,12 @@ class Encoder:
     Attributes:
         features: ``feature`` and the ``n_rows`` that have it.
         mean_age: the mean over rows, not users, of all finite ages; 0 if there are none.
+        few_features: whether tables with a row per feature are known to be fit for broadcast.
     """
 
     features: DataFrame
     mean_age: float
+    few_features: bool
 
     @classmethod
     def fit(cls, profiles: DataFrame) -> Encoder:
@@ -70,7 +63,7 @@ class Encoder:
         entries = [f"'{AGE}', if(age IS NULL, 0, n_rows)"]
         entries += [f"{feature_of(category)}, n_rows" for category in CATEGORIES]
         always = literal_table(profiles.sparkSession, [(AGE, 0)], "feature string, n_rows bigint")
-        features = broadcast_if_small(
+        features = hold(
             profiles.selectExpr(
                 "age", f"stack({len(entries)}, {', '.join(entries)}) AS (feature, n_rows)"
             )
@@ -80,7 +73,7 @@ class Encoder:
             .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(age * n_rows) AS years"))
         )
         _, n_aged, years = features.where(f"feature = '{AGE}'").first()
-        return cls(features.drop("years"), years / n_aged if n_aged else 0.0)
+        return cls(features.drop("years"), years / n_aged if n_aged else 0.0, features.isLocal())
 
     def vocabulary(self) -> DataFrame:
         """``feature``, ``feature_pos`` and ``n_rows``: the age, the genders, then the countries."""
@@ -95,11 +88,21 @@ class Encoder:
             {"age_value": F.coalesce(age, F.lit(self.mean_age)), "age_imputed": F.isnull(age)}
         )
 
+    def look_up(self, people: DataFrame, per_feature: DataFrame, column: str) -> DataFrame:
+        """Add ``gender_<column>`` and ``country_<column>`` from a table keyed by ``feature``."""
+        for category in CATEGORIES:
+            entries = per_feature.select("feature", column).toDF("_key", f"{category}_{column}")
+            if self.few_features:
+                entries = F.broadcast(entries)
+            matches = F.expr(f"_key = {feature_of(category)}")
+            people = people.join(entries, matches, "left").drop("_key")
+        return people
+
     def encode(self, people: DataFrame) -> DataFrame:
         """Add the sparse vector: the age, ``gender_pos``, ``country_pos`` and ``n_features``.
 
         A position is null if the value is null or was not seen in fitting.
         """
-        positions = broadcast_if_small(self.vocabulary().withColumnRenamed("feature_pos", "pos"))
-        encoded = look_up_features(self.impute_age(people), positions, "pos")
+        positions = hold(self.vocabulary().withColumnRenamed("feature_pos", "pos"))
+        encoded = self.look_up(self.impute_age(people), positions, "pos")
         return encoded.withColumn("n_features", F.lit(self.features.count()))

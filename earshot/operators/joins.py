@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.session import shuffle_partitions
-from earshot.sources.workspace import broadcast_if_small, try_broadcast
+from earshot.sources.workspace import broadcast_if_small, collect_if_small
 
 # A key is hot if it would fill a quarter of a partition and has at least MIN_HOT_SHARE of the rows.
 # It is then cut into pieces small enough to fall evenly on the partitions.
@@ -51,8 +51,8 @@ def attach(facts: DataFrame, dimensions: Mapping[Key, DataFrame], how: str = "le
 
 def narrow_to(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """If ``small`` has few keys, drop the other rows of ``large`` before a join shuffles them."""
-    wanted = try_broadcast(small.select(key).distinct())
-    return large if wanted is None else large.join(wanted, key, "left_semi")
+    wanted = collect_if_small(small.select(key).distinct())
+    return large if wanted is None else large.join(F.broadcast(wanted), key, "left_semi")
 
 
 def pair_with(rows: DataFrame, requested: DataFrame) -> DataFrame:
@@ -61,11 +61,11 @@ def pair_with(rows: DataFrame, requested: DataFrame) -> DataFrame:
     This is for reports whose very output is such a grid; no model is built on one. A list too long
     to broadcast is copied to every shard of ``rows`` instead, which spreads the work as evenly.
     """
-    short = try_broadcast(requested)
+    short = collect_if_small(requested)
     if short is None:
         shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     else:
-        shards, requested = 1, short
+        shards, requested = 1, F.broadcast(short)
     sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), F.lit(shards)))
     copies = requested.selectExpr("*", f"explode(sequence(0L, {shards - 1}L)) AS _shard")
     return sharded.join(copies, "_shard").drop("_shard")

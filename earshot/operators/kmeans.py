@@ -19,7 +19,7 @@ from earshot.functions.vectors import vector_of
 from earshot.operators.clusters import ClusterModel
 from earshot.operators.features import AGE, CATEGORIES, Encoder, feature_of
 from earshot.sources.tables import SCHEMAS, literal_table
-from earshot.sources.workspace import broadcast_if_small
+from earshot.sources.workspace import hold
 
 DEFAULT_CLUSTERS = 5
 DEFAULT_SEED = 42
@@ -103,7 +103,7 @@ def _cluster_totals(profiles: DataFrame, model: ClusterModel) -> DataFrame:
     entries = ", ".join(f"{feature}, double({amount})" for feature, amount in amounts.items())
     sums = vector_of(f"sum(if(cluster_id = {each}, amount, 0))" for each in model.ids)
     carried = vector_of(f"max(weights[{center}])" for center in range(len(model.ids)))
-    return broadcast_if_small(
+    return hold(
         model.label(profiles)
         .selectExpr("cluster_id", f"stack({len(amounts)}, {entries}) AS (feature, amount)")
         .where("feature IS NOT NULL")

@@ -16,7 +16,7 @@ from earshot.functions.ratings import FILL_BIAS, fill_value
 from earshot.operators.joins import attach, pair_with, with_totals
 from earshot.operators.ranking import number_rows, top_per_group, top_rows
 from earshot.session import concurrently
-from earshot.sources.workspace import materialize
+from earshot.sources.workspace import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -159,8 +159,9 @@ def entries_at(matrix: FilledMatrix, probes: DataFrame) -> DataFrame:
 
 
 def cells_of(cells: DataFrame, labels: DataFrame, axis: str) -> DataFrame:
-    """The rows whose ``axis`` label ('artist' or 'user_id') occurs in ``labels``."""
-    return cells.join(labels.select(axis), axis, "left_semi").select(*cells.columns)
+    """The rows whose ``axis`` label ('artist' or 'user_id') is among a few ``labels``."""
+    wanted = broadcast_if_small(labels.select(axis))
+    return cells.join(wanted, axis, "left_semi").select(*cells.columns)
 
 
 def dense_frame(users: DataFrame, candidates: DataFrame, cells: DataFrame) -> DataFrame:

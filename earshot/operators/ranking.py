@@ -16,8 +16,13 @@ Order = Sequence[Column | str]
 
 def top_rows(df: DataFrame, order: Order, n: int, name: str = "place") -> DataFrame:
     """The first ``n`` rows, numbered from 1. Each task passes on only its own best ``n``."""
-    best = df.orderBy(*order).limit(n)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    return number_few_rows(df.orderBy(*order).limit(n), order, name)
+
+
+def number_few_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number from 1 the rows of a table whose size is fixed, such as a top list."""
+    in_order = df.coalesce(1).sortWithinPartitions(*order)
+    return in_order.selectExpr(f"int(monotonically_increasing_id() + 1) AS {name}", "*")
 
 
 def top_per_group(

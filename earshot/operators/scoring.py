@@ -15,10 +15,10 @@ from earshot.functions.errors import rmse
 from earshot.functions.vectors import dot, vector_of
 from earshot.operators.factors import FactorModel
 from earshot.operators.joins import attach, narrow_to, pair_with
-from earshot.operators.matrix import FilledMatrix, cells_of
+from earshot.operators.matrix import FilledMatrix
 from earshot.session import concurrently
 from earshot.sources.tables import literal_table
-from earshot.sources.workspace import broadcast_if_small
+from earshot.sources.workspace import hold
 
 
 def with_vectors(pairs: DataFrame, model: FactorModel) -> DataFrame:
@@ -80,18 +80,13 @@ def compare_predictions(matrix: FilledMatrix, model: FactorModel, users: DataFra
     ``observed`` is the real rating and ``filled`` the entry after imputing. ``fit`` repeats the
     prediction, and ``deviation`` is its error, only where there is a real rating.
     """
-    users = broadcast_if_small(users.select("user_id"))
-    vectors = model.user_vectors.join(users, "user_id", "left_semi")
-    listed = (
-        users.unionByName(vectors, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.max("u").alias("u"))
-    )
+    users = hold(users.select("user_id"))
+    listed = users.join(narrow_to(model.user_vectors, users, "user_id"), "user_id", "left")
     artists = matrix.artists.select("artist", "fill").join(model.artist_vectors, "artist", "left")
     return (
         pair_with(artists, listed)
         .select("user_id", "artist", "fill", dot("u", "v", model.rank).alias("prediction"))
-        .join(cells_of(matrix.cells, users, "user_id"), ["user_id", "artist"], "left")
+        .join(narrow_to(matrix.cells, users, "user_id"), ["user_id", "artist"], "left")
         .selectExpr(
             "user_id",
             "artist",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import Any
@@ -52,25 +53,25 @@ def full_batch_run(
     listens = ingested.read("listens").drop("signup_key")
 
     def report() -> None:
-        stage("profile", partial(write_profile, listens=listens), ingest=ingested.version)
+        stage("profile", partial(write_profile, listens=listens), ingest=ingested.notes["id"])
 
     def known_users() -> dict[str, DataFrame]:
         rated = stage(
             "ratings",
             lambda release: write_ratings(release, rate_listens(listens)),
-            ingest=ingested.version,
+            ingest=ingested.notes["id"],
         )
         cohort = rated.read("ratings").where(F.col("age_group") == age_group)
         matrix = stage(
             "cells",
             lambda release: release.write("cells", rating_cells(cohort)),
-            ratings=rated.version,
+            ratings=rated.notes["id"],
             age_group=age_group,
         )
         model = stage(
             "factor_model",
             partial(write_personal_recommendations, cells=matrix.read("cells"), seed=seed),
-            cells=matrix.version,
+            cells=matrix.notes["id"],
             seed=seed,
         )
         return {
@@ -85,13 +86,13 @@ def full_batch_run(
         model = stage(
             "cluster_model",
             partial(write_cold_start_model, listens=listens, age_group=age_group),
-            ingest=ingested.version,
+            ingest=ingested.notes["id"],
             age_group=age_group,
         )
         served = stage(
             "slates",
             partial(write_slates, model=model, requests=read_new_users(spark, data_dir), seed=seed),
-            cluster_model=model.version,
+            cluster_model=model.notes["id"],
             requests=fingerprint(spark, table_path(data_dir, "new_users")),
             seed=seed,
         )
@@ -109,11 +110,14 @@ def full_batch_run(
 def _stage(
     spark: SparkSession, output: str, name: str, write: Callable[[Release], Any], **inputs: Any
 ) -> Release:
-    """The stage's finished release for these ``inputs``, written now if there is none."""
+    """The stage's finished release for these ``inputs``, written now if there is none.
+
+    Later stages name its ``id`` among their inputs, and so are redone whenever it is.
+    """
     finished = current_release(spark, f"{output}/{name}")
     if finished and finished.notes.get("inputs") == inputs:
         return finished
     with publish(spark, f"{output}/{name}") as release:
         write(release)
-        release.notes["inputs"] = inputs
+        release.notes.update(id=uuid.uuid4().hex, inputs=inputs)
     return release

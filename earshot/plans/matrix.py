@@ -13,7 +13,7 @@ from earshot.operators.ratings import rating_cells
 from earshot.plans.inputs import cells_per_age_group, cohort_cells, cohort_matrix, rated_cohort
 from earshot.sources.outputs import publish
 from earshot.sources.tables import read_table
-from earshot.sources.workspace import broadcast_if_small, materialize
+from earshot.sources.workspace import hold, materialize
 
 
 def artist_fill_values(
@@ -168,7 +168,7 @@ def leading_block_rows(
 
 def _watched_artists(rated: DataFrame, watchlist: DataFrame) -> DataFrame:
     heard = rated.where("user_id IS NOT NULL").select("artist")
-    return broadcast_if_small(matrix.cells_of(heard, watchlist, "artist").distinct())
+    return hold(matrix.cells_of(heard, watchlist, "artist").distinct())
 
 
 def _matrix_user_profiles(rated: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def _matrix_user_profiles(rated: DataFrame) -> DataFrame:
 
 
 def _top_corner(cells: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    legend = broadcast_if_small(matrix.top_artists(cells, n).select("place", "artist"))
+    legend = hold(matrix.top_artists(cells, n).select("place", "artist"))
     artist_at = dict(legend.collect())
     artists = [artist_at.get(place) for place in range(1, n + 1)]
     return reshape.pivot_ratings(cells, "artist", artists), legend

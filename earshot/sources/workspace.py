@@ -37,15 +37,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def try_broadcast(df: DataFrame) -> DataFrame | None:
-    """``df`` computed and marked for broadcast; None if it has more than ``BROADCAST_ROWS``."""
+def collect_if_small(df: DataFrame) -> DataFrame | None:
+    """``df`` computed and held by the application; None if it has over ``BROADCAST_ROWS`` rows."""
     head = df.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS:
         return None
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return df.sparkSession.createDataFrame(head, df.schema)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute a lookup table; a large one is checkpointed, and joins with it shuffle as usual."""
-    small = try_broadcast(df)
+def hold(df: DataFrame) -> DataFrame:
+    """Compute a table that is usually small; if it proves large, it is checkpointed instead."""
+    small = collect_if_small(df)
     return materialize(df) if small is None else small
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """One side of a join: broadcast if it proves small, and otherwise shuffled as usual."""
+    held = hold(df)
+    return F.broadcast(held) if held.isLocal() else held
