@@ -1,3 +1,5 @@
+"""The values here, the malformed dates included, are made up for the tests."""
+
 import math
 from datetime import date
 

@@ -1,4 +1,4 @@
-"""A table small enough to work out by hand, from play counts to the filled matrix."""
+"""A made-up table small enough to work out by hand, from play counts to the filled matrix."""
 
 import pytest
 
