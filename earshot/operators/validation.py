@@ -39,8 +39,8 @@ def repeated_pairs(listens: DataFrame) -> DataFrame:
     labelled = listens.dropna(subset=["user_id", "artist"])
     firsts = labelled.groupBy("user_id", "artist").agg(F.min("row_id").alias("row_id"))
     # Bare ids take so few bytes that adaptive execution would merge millions into one task.
-    ids = labelled.select("row_id").repartition(shuffle_partitions(listens.sparkSession), "row_id")
-    return ids.join(firsts, "row_id", "left_anti")
+    spread = firsts.select("row_id").repartition(shuffle_partitions(listens.sparkSession), "row_id")
+    return labelled.select("row_id").join(spread, "row_id", "left_anti")
 
 
 def conflicting_profiles(listens: DataFrame) -> DataFrame:
