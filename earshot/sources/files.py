@@ -48,6 +48,12 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     return f"{location}: {content.getFileCount()} files, {content.getLength()} bytes, {changed_at}"
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """A location as an absolute URI, which means the same to a task and to any other library."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
