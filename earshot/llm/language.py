@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from earshot.llm.counting import count_slots
 from earshot.llm.words import count_values, map_texts, row_offsets, whole_text

@@ -32,7 +32,7 @@ WORDS_AT_ONCE = 1 << 18
 # Punctuation that is looked up apart from the ASCII letter before it.
 TRAILING_MARKS = b'.,;:!?)"*#$%&'
 # A vocabulary is used word by word only if that changes nothing in this text.
-PROBE = "It's  A test,\tisn't it?!\n\n(Yes: 12.5% of naïve users; e.g. 你好 *x* a&b# c$ \"d\" e%) \r\n"
+PROBE = "It's  A test,\tisn't it?!\n\n(Yes: 12.5% naïve; e.g. 你好 *x* a&b# c$ \"d\" e%) \r\n"
 
 
 @dataclass(frozen=True)
