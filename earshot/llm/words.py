@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A chunk is small enough for its working arrays to stay in the processor's cache. Its row numbers
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 18
 HASH_BITS = 54
 CHUNK_ROWS = 1 << (64 - HASH_BITS)
+# A task holds several copies of each batch that it passes to Python, all outside the JVM's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -38,7 +40,14 @@ class Words(NamedTuple):
 
 
 def whole_text(column: Column | str) -> Column:
-    """A text as tasks expect it: empty instead of null, and with broken UTF-8 replaced."""
+    """A text as tasks expect it: empty instead of null, and with broken UTF-8 replaced.
+
+    Texts are to reach Python in small batches, so this also sets ``BATCH_SETTING`` in a session
+    that has no value of its own for it.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
