@@ -2,29 +2,66 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.sources.workspace import materialize
 
+LINKS_AT_ONCE = 1 << 19
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between two bigint columns, each ``node`` with the smallest one that it reaches.
 
     That smallest node is the ``root`` and has no row itself. Links to null or to the same node
-    are ignored. The large-star and small-star steps of Kiveris et al. (2014) alternate until the
-    links form stars, which takes a logarithmic number of steps. Each is an aggregation followed
-    by a join that adaptive execution can split, so no task gathers the neighbours of a hub.
+    are ignored. Tasks first reduce bounded runs of links to stars. Stars of different runs are
+    then merged by the large-star and small-star steps of Kiveris et al. (2014), of which a
+    logarithmic number is needed. Each is an aggregation followed by a join that adaptive execution
+    can split, so no task gathers the neighbours of a hub.
     """
-    a, b = links[0], links[1]
-    downward = links.where(a != b).select(F.greatest(a, b), F.least(a, b)).toDF("node", "root")
-    edges = materialize(downward.distinct())
+    edges = materialize(links.toDF("node", "root").where("node != root"))
+    n_runs = max(math.ceil(edges.count() / LINKS_AT_ONCE), 1)
+    stars = edges.coalesce(n_runs).mapInArrow(_reduce_runs, "node bigint, root bigint")
+    if n_runs == 1:
+        return materialize(stars)
+    edges = materialize(stars.distinct())
     while True:
         for step in (_large_star, _small_star):
             lowest = materialize(_lowest_neighbours(edges))
             if lowest.isEmpty():
                 return edges
-            edges = materialize(step(edges, lowest).where("node != root").distinct())
+            edges = materialize(step(edges, lowest).distinct())
+
+
+def _reduce_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run, n_links = [], 0
+    for batch in batches:
+        run.append(batch)
+        n_links += len(batch)
+        if n_links >= LINKS_AT_ONCE:
+            yield _stars(pa.concat_batches(run))
+            run, n_links = [], 0
+    if run:
+        yield _stars(pa.concat_batches(run))
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Links from each node to the smallest one that these links alone connect it with."""
+    nodes, ends = np.unique([end.to_numpy() for end in links.columns], return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes[moved], "root": nodes[roots[moved]]})
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.components import connected_components
+from earshot.session import shuffle_partitions
 from earshot.sources.workspace import materialize
 
 SHARD_NODES = 1024
@@ -90,7 +91,7 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) ->
     )
     shard = F.expr("coalesce(deal * n_shards + pmod(xxhash64(node, deal), n_shards), 0)")
     tiles = deals.withColumns({"shard": shard, "other_shard": shard})
-    links = materialize(_compare(tiles, payloads, matcher, True).drop("measure"))
+    links = _compare(tiles, payloads, matcher, True).drop("measure")
     if large.isEmpty():
         return links
 
@@ -158,5 +159,7 @@ def _compare(tiles: DataFrame, payloads: DataFrame, matcher: Matcher, spanning:
         {"first": F.least("shard", "other_shard"), "last": F.greatest("shard", "other_shard")}
     )
     filled = placed.join(payloads.select("node", "payload"), "node")
-    schema = "low bigint, high bigint, measure double"
-    return filled.groupBy("group", "first", "last").applyInArrow(search, schema)
+    # Tiles cost far more than their bytes suggest, so their partitions must not be merged by size.
+    key = ("group", "first", "last")
+    spread = filled.repartition(shuffle_partitions(filled.sparkSession), *key)
+    return spread.groupBy(*key).applyInArrow(search, "low bigint, high bigint, measure double")

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from earshot.llm import sieve
+from earshot.llm import components, sieve
 from earshot.llm.components import connected_components
 from earshot.llm.counting import frequent_terms
 from earshot.sources.tables import literal_table
@@ -19,7 +19,12 @@ def smallest_reached(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def test_components_of_a_shuffled_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("links_at_once", [components.LINKS_AT_ONCE, 5])
+def test_components_of_a_shuffled_chain_a_hub_and_random_links(
+    spark, settings, monkeypatch, links_at_once
+):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", links_at_once)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     draw = random.Random(1)
     chain = draw.sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 480))]
