@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,12 @@ class ClusterModel:
     @classmethod
     def from_weights(cls, encoder: Encoder, ids: Sequence[int], weights: DataFrame) -> ClusterModel:
         """The model with these ``weights``, which should already be computed."""
+        if not encoder.salts:
+            # The table is as small as the vocabulary and already here, so no job is needed.
+            rows = dict(weights.select("feature", "weights").collect())
+            ages = rows.pop(AGE)
+            energy = sum(map(np.square, (rows[name] for name in sorted(rows))), np.zeros(len(ids)))
+            return cls(encoder, ids, weights, ages, energy.tolist())
         centers = range(len(ids))
         ages, energy = weights.agg(
             vector_of(f"sum(if(feature = '{AGE}', weights[{c}], 0))" for c in centers),
@@ -72,12 +79,8 @@ class ClusterModel:
             f"{self._id_list()}[pos] AS cluster_id", "feature", "col AS weight"
         )
 
-    def label(self, people: DataFrame) -> DataFrame:
-        """Place each row of a table or stream with its nearest center; ties go to the lowest id.
-
-        Adds ``cluster_id``, ``squared_distance``, ``age_value``, ``age_imputed``, and ``unseen``
-        for a gender or country that the encoder does not know. Without centers nobody is placed.
-        """
+    def with_distances(self, people: DataFrame) -> DataFrame:
+        """Add the squared ``distances`` to all centers to rows that have an ``age_value``."""
 
         def distance(center: int) -> str:
             # Setting an indicator turns its term from w² into (1 - w)², that is, adds 1 - 2w.
@@ -87,13 +90,22 @@ class ClusterModel:
                 f" + greatest(double('{self.indicator_energy[center]}') + {' + '.join(flips)}, 0)"
             )
 
+        distances = vector_of(map(distance, range(len(self.ids))))
+        weighted = self.encoder.look_up(people, self.weights, "weights")
+        return weighted.withColumn("distances", distances)
+
+    def label(self, people: DataFrame) -> DataFrame:
+        """Place each row of a table or stream with its nearest center; ties go to the lowest id.
+
+        Adds ``cluster_id``, ``squared_distance``, ``age_value``, ``age_imputed``, and ``unseen``
+        for a gender or country that the encoder does not know. Without centers nobody is placed.
+        """
         unseen = " OR ".join(f"isnotnull({name}) AND isnull({name}_weights)" for name in CATEGORIES)
         nearest = "int(array_position(distances, array_min(distances))) - 1"
         described = self.encoder.impute_age(people)
         return (
-            self.encoder.look_up(described, self.weights, "weights")
+            self.with_distances(described)
             .where(F.lit(bool(self.ids)))
-            .withColumn("distances", vector_of(map(distance, range(len(self.ids)))))
             .selectExpr(
                 *described.columns,
                 f"get({self._id_list()}, {nearest}) AS cluster_id",
@@ -114,8 +126,7 @@ class ClusterModel:
     @classmethod
     def load(cls, release: Release) -> ClusterModel:
         """The model that :meth:`save` wrote."""
-        features = hold(release.read("vocabulary").select("feature", "n_rows"))
-        encoder = Encoder(features, release.notes["mean_age"], features.isLocal())
+        encoder = Encoder.of(hold(release.read("vocabulary")), release.notes["mean_age"])
         return cls.from_centers(encoder, release.read("cluster_centers"))
 
     def _id_list(self) -> str:

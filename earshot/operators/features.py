@@ -6,15 +6,18 @@ non-zero entries, so it is carried as three columns and never spelt out.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.missing import finite_or_null
+from earshot.operators.joins import HOT_FILL, salt_count, salted_join
 from earshot.operators.ranking import number_rows
+from earshot.session import shuffle_partitions
 from earshot.sources.tables import literal_table
-from earshot.sources.workspace import hold
+from earshot.sources.workspace import fits_broadcast, hold
 
 AGE = "age"
 CATEGORIES = ("gender", "country")
@@ -50,12 +53,19 @@ class Encoder:
     Attributes:
         features: ``feature`` and the ``n_rows`` that have it.
         mean_age: the mean over rows, not users, of all finite ages; 0 if there are none.
-        few_features: whether tables with a row per feature are known to be fit for broadcast.
+        salts: for each category with too many values to broadcast, SQL for the number of salts
+            that a value gets in a join.
     """
 
     features: DataFrame
     mean_age: float
-    few_features: bool
+    salts: Mapping[str, str]
+
+    @classmethod
+    def of(cls, features: DataFrame, mean_age: float) -> Encoder:
+        """The encoder of ``features`` that :func:`hold` has computed."""
+        salts = {} if features.isLocal() else _salts_of_large_categories(features)
+        return cls(features.select("feature", "n_rows"), mean_age, salts)
 
     @classmethod
     def fit(cls, profiles: DataFrame) -> Encoder:
@@ -73,7 +83,7 @@ class Encoder:
             .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(age * n_rows) AS years"))
         )
         _, n_aged, years = features.where(f"feature = '{AGE}'").first()
-        return cls(features.drop("years"), years / n_aged if n_aged else 0.0, features.isLocal())
+        return cls.of(features, years / n_aged if n_aged else 0.0)
 
     def vocabulary(self) -> DataFrame:
         """``feature``, ``feature_pos`` and ``n_rows``: the age, the genders, then the countries."""
@@ -89,14 +99,20 @@ class Encoder:
         )
 
     def look_up(self, people: DataFrame, per_feature: DataFrame, column: str) -> DataFrame:
-        """Add ``gender_<column>`` and ``country_<column>`` from a table keyed by ``feature``."""
+        """Add ``gender_<column>`` and ``country_<column>`` from a table keyed by ``feature``.
+
+        Each category is broadcast if its own values are few, and joined with salts otherwise.
+        """
+        given = people.columns
         for category in CATEGORIES:
-            entries = per_feature.select("feature", column).toDF("_key", f"{category}_{column}")
-            if self.few_features:
-                entries = F.broadcast(entries)
-            matches = F.expr(f"_key = {feature_of(category)}")
-            people = people.join(entries, matches, "left").drop("_key")
-        return people
+            entries = _of_category(per_feature, category).select("feature", column)
+            entries = entries.toDF("_key", f"{category}_{column}")
+            people = people.withColumn("_key", F.expr(feature_of(category)))
+            if category in self.salts:
+                people = salted_join(people, entries, ["_key"], self.salts[category], given)
+            else:
+                people = people.join(F.broadcast(entries), "_key", "left")
+        return people.drop("_key")
 
     def encode(self, people: DataFrame) -> DataFrame:
         """Add the sparse vector: the age, ``gender_pos``, ``country_pos`` and ``n_features``.
@@ -106,3 +122,23 @@ class Encoder:
         positions = hold(self.vocabulary().withColumnRenamed("feature_pos", "pos"))
         encoded = self.look_up(self.impute_age(people), positions, "pos")
         return encoded.withColumn("n_features", F.lit(self.features.count()))
+
+
+def _of_category(per_feature: DataFrame, category: str) -> DataFrame:
+    return per_feature.where(f"startswith(feature, '{category}=')")
+
+
+def _salts_of_large_categories(features: DataFrame) -> dict[str, str]:
+    salts = {}
+    for category in CATEGORIES:
+        own = _of_category(features, category)
+        n_values, n_bytes, n_rows, null_hash = own.selectExpr(
+            "count(*)", "sum(octet_length(feature))", "sum(n_rows)", "xxhash64(NULL)"
+        ).first()
+        if n_values and not fits_broadcast(n_values, n_bytes):
+            per_partition = n_rows / shuffle_partitions(features.sparkSession)
+            heavy = own.where(F.col("n_rows") > HOT_FILL * per_partition)
+            # Rows without a value are not in the vocabulary, and may be as many as all others.
+            counts = [*heavy.select(F.xxhash64("feature"), "n_rows").collect(), (null_hash, n_rows)]
+            salts[category] = salt_count(["_key"], counts, per_partition)
+    return salts

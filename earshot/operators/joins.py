@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.bitmaps import sift
 from earshot.session import shuffle_partitions
 from earshot.sources.workspace import broadcast_if_small, collect_if_small
 
-# A key is hot if it would fill a quarter of a partition and has at least MIN_HOT_SHARE of the rows.
+# A key is hot if it would fill a quarter of a partition, and has enough rows to delay a task.
 # It is then cut into pieces small enough to fall evenly on the partitions.
 HOT_FILL = 0.25
-MIN_HOT_SHARE = 0.002
+MIN_HOT_ROWS = 500
 PIECES_PER_PARTITION = 32
-# Keys are hashed into several small frequency sketches, so that many tasks share the merging.
-SKETCHES = 32
+# Keys are hashed into a small frequency sketch for each partition, but into this many at least.
+MIN_SKETCHES = 32
 SKETCH_COUNTERS = 128
 KEYS_PER_SKETCH = 16
 
-SHARDS_PER_PARTITION = 4
+SHARDS_PER_PARTITION = 16
 
 Key = str | tuple[str, ...]
 
@@ -40,19 +41,47 @@ def attach(facts: DataFrame, dimensions: Mapping[Key, DataFrame], how: str = "le
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     keys = [(key,) if isinstance(key, str) else key for key in dimensions]
-    row_hash = f"xxhash64({', '.join(facts.columns)})"
     joined = facts
     for key, n_salts, dimension in zip(keys, _salt_counts(facts, keys), dimensions.values()):
-        copies = dimension.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-        salted = joined.selectExpr("*", f"int(pmod({row_hash}, {n_salts})) AS _salt")
-        joined = salted.join(copies, [*key, "_salt"], how).drop("_salt")
+        joined = salted_join(joined, dimension, key, n_salts, facts.columns, how)
     return joined
 
 
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: Sequence[str],
+    n_salts: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join on ``key`` and on one of ``n_salts`` salts, which a fact draws by ``spread_by``."""
+    salt = f"int(pmod(xxhash64({', '.join(spread_by)}), {n_salts})) AS _salt"
+    copies = dimension.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    return facts.selectExpr("*", salt).join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def salt_count(key: Sequence[str], counts: Iterable[tuple[int, int]], per_partition: float) -> str:
+    """SQL for the number of salts of a value of ``key``, given ``counts`` of rows by its hash."""
+    hot = {
+        f"{value}L": min(math.ceil(count / per_partition * PIECES_PER_PARTITION), count)
+        for value, count in counts
+        if count > max(HOT_FILL * per_partition, MIN_HOT_ROWS)
+    }
+    hashed = f"xxhash64({', '.join(key)})"
+    entries = ", ".join(f"{value}, {pieces}" for value, pieces in hot.items())
+    return f"if({hashed} IN ({', '.join(hot)}), map({entries})[{hashed}], 1)" if hot else "1"
+
+
 def narrow_to(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """If ``small`` has few keys, drop the other rows of ``large`` before a join shuffles them."""
+    """Drop rows of ``large`` that cannot match ``small`` before a join shuffles them.
+
+    Few keys are broadcast as they are, and many as a bitmap, which lets some other rows through.
+    """
     wanted = collect_if_small(small.select(key).distinct())
-    return large if wanted is None else large.join(F.broadcast(wanted), key, "left_semi")
+    if wanted is None:
+        return sift(large, F.xxhash64(key), small.select(F.xxhash64(key)))
+    return large.join(F.broadcast(wanted), key, "left_semi")
 
 
 def pair_with(rows: DataFrame, requested: DataFrame) -> DataFrame:
@@ -62,13 +91,10 @@ def pair_with(rows: DataFrame, requested: DataFrame) -> DataFrame:
     to broadcast is copied to every shard of ``rows`` instead, which spreads the work as evenly.
     """
     short = collect_if_small(requested)
-    if short is None:
-        shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    else:
-        shards, requested = 1, F.broadcast(short)
-    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), F.lit(shards)))
-    copies = requested.selectExpr("*", f"explode(sequence(0L, {shards - 1}L)) AS _shard")
-    return sharded.join(copies, "_shard").drop("_shard")
+    if short is not None:
+        return rows.crossJoin(F.broadcast(short))
+    shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return salted_join(rows, requested, [], str(shards), rows.columns, "inner")
 
 
 def with_totals(df: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
@@ -88,26 +114,18 @@ def with_totals(df: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame
 def _salt_counts(facts: DataFrame, keys: Sequence[Sequence[str]]) -> list[str]:
     """For each key, SQL for the number of salts that a value of it gets; 1 unless it is hot."""
     hashes = [f"xxhash64({', '.join(key)})" for key in keys]
+    n_partitions = shuffle_partitions(facts.sparkSession)
     sketches = (
         facts.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (key, value)")
-        .groupBy("key", F.expr(f"pmod(value, {SKETCHES})"))
+        .groupBy("key", F.expr(f"pmod(value, {max(n_partitions, MIN_SKETCHES)})"))
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr(f"approx_top_k(value, {KEYS_PER_SKETCH}, {SKETCH_COUNTERS}) AS top"),
         )
         .collect()
     )
-    n_rows = sum(sketch.n_rows for sketch in sketches) / len(keys)
-    per_partition = n_rows / shuffle_partitions(facts.sparkSession)
-    salts: list[dict[str, int]] = [{} for _ in keys]
+    per_partition = sum(sketch.n_rows for sketch in sketches) / len(keys) / n_partitions
+    counts: list[list[tuple[int, int]]] = [[] for _ in keys]
     for sketch in sketches:
-        for value, count in sketch.top:
-            if count > max(HOT_FILL * per_partition, MIN_HOT_SHARE * n_rows):
-                pieces = math.ceil(count / per_partition * PIECES_PER_PARTITION)
-                salts[sketch.key][f"{value}L"] = min(pieces, count)
-
-    def lookup(hashed: str, hot: dict[str, int]) -> str:
-        entries = ", ".join(f"{value}, {pieces}" for value, pieces in hot.items())
-        return f"if({hashed} IN ({', '.join(hot)}), map({entries})[{hashed}], 1)" if hot else "1"
-
-    return [lookup(hashed, hot) for hashed, hot in zip(hashes, salts)]
+        counts[sketch.key] += sketch.top
+    return [salt_count(key, own, per_partition) for key, own in zip(keys, counts)]

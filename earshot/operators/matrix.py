@@ -164,7 +164,15 @@ def cells_of(cells: DataFrame, labels: DataFrame, axis: str) -> DataFrame:
     return cells.join(wanted, axis, "left_semi").select(*cells.columns)
 
 
-def dense_frame(users: DataFrame, candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every user beside every candidate artist, with the pair's ``rating`` where it has one."""
-    ratings = cells_of(cells, candidates, "artist")
-    return pair_with(users, candidates).join(ratings, ["artist", "user_id"], "left")
+def dense_frame(labels: DataFrame, requested: DataFrame, cells: DataFrame, axis: str) -> DataFrame:
+    """All ``labels`` of one axis beside a few ``requested`` ones of ``axis``, with any ``rating``.
+
+    Each label first gets its ratings as a list, which the request bounds. The grid is formed last
+    and is never shuffled.
+    """
+    other_axis = "user_id" if axis == "artist" else "artist"
+    rated = F.collect_list(F.struct(axis, "rating")).alias("rated")
+    ratings = cells_of(cells, requested, axis).groupBy(other_axis).agg(rated)
+    grid = pair_with(labels.join(ratings, other_axis, "left"), requested)
+    rating = F.try_element_at(F.map_from_entries("rated"), F.col(axis))
+    return grid.withColumn("rating", rating).drop("rated")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from earshot.functions.errors import rmse
 from earshot.functions.vectors import dot, vector_of
 from earshot.operators.factors import FactorModel
-from earshot.operators.joins import attach, narrow_to, pair_with
-from earshot.operators.matrix import FilledMatrix
+from earshot.operators.joins import attach, narrow_to
+from earshot.operators.matrix import FilledMatrix, dense_frame
 from earshot.session import concurrently
 from earshot.sources.tables import literal_table
 from earshot.sources.workspace import hold
@@ -84,9 +84,8 @@ def compare_predictions(matrix: FilledMatrix, model: FactorModel, users: DataFra
     listed = users.join(narrow_to(model.user_vectors, users, "user_id"), "user_id", "left")
     artists = matrix.artists.select("artist", "fill").join(model.artist_vectors, "artist", "left")
     return (
-        pair_with(artists, listed)
-        .select("user_id", "artist", "fill", dot("u", "v", model.rank).alias("prediction"))
-        .join(narrow_to(matrix.cells, users, "user_id"), ["user_id", "artist"], "left")
+        dense_frame(artists, hold(listed), matrix.cells, "user_id")
+        .withColumn("prediction", dot("u", "v", model.rank))
         .selectExpr(
             "user_id",
             "artist",

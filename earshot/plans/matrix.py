@@ -111,7 +111,8 @@ def candidate_grid(
     """A dense training frame: each watched artist with every user's profile and real rating."""
     rated = rated_cohort(spark, data_dir, age_group)
     candidates = _watched_artists(rated, read_table(spark, data_dir, "watchlist"))
-    frame = matrix.dense_frame(_matrix_user_profiles(rated), candidates, rating_cells(rated))
+    users = _matrix_user_profiles(rated)
+    frame = matrix.dense_frame(users, candidates, rating_cells(rated), "artist")
     return frame.select("artist", "user_id", "gender", "age", "country", "rating")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 50_000
+BROADCAST_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,18 +38,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fits_broadcast(n_rows: int, n_bytes: int) -> bool:
+    """Whether a table of this size may be copied to every executor."""
+    return n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES
+
+
 def collect_if_small(df: DataFrame) -> DataFrame | None:
-    """``df`` computed and held by the application; None if it has over ``BROADCAST_ROWS`` rows."""
+    """``df`` computed and held by the application; None if it has too many rows or bytes."""
     head = df.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS:
+    if not fits_broadcast(head.num_rows, head.nbytes):
         return None
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
 def hold(df: DataFrame) -> DataFrame:
-    """Compute a table that is usually small; if it proves large, it is checkpointed instead."""
-    small = collect_if_small(df)
-    return materialize(df) if small is None else small
+    """Compute a table once, into a checkpoint, and fetch it from there if it proves small."""
+    stored = materialize(df)
+    small = collect_if_small(stored)
+    return stored if small is None else small
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

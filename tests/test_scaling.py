@@ -6,7 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import attach, pair_with, with_totals
+from earshot.operators import joins
+from earshot.operators.features import Encoder, count_profiles
+from earshot.operators.joins import attach, narrow_to, pair_with, with_totals
 from earshot.operators.ranking import number_rows
 from earshot.plans import clusters, matrix, pools, profile, recommendations, scoring
 from earshot.sources import workspace
@@ -92,12 +94,9 @@ def test_a_lookup_table_is_broadcast_only_up_to_the_limit(
     "job",
     [
         profile.rows_per_user,
-        matrix.candidate_grid,
-        matrix.candidate_history_pairs,
         matrix.holdout_split,
         matrix.observed_coordinates,
         scoring.factor_residuals,
-        scoring.watched_user_predictions,
         pools.cluster_artist_scores,
         pools.cluster_ratings_ranked,
         recommendations.new_user_slates,
@@ -110,6 +109,61 @@ def test_large_results_need_no_product_window_or_python(
     assert not re.search("Cartesian|NestedLoop|Window|SinglePartition|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "job", [matrix.candidate_grid, matrix.candidate_history_pairs, scoring.watched_user_predictions]
+)
+def test_a_grid_is_one_broadcast_product_that_is_never_shuffled(
+    spark, messy_dir, as_on_a_cluster, capsys, job
+):
+    tree = plan_of(job(spark, messy_dir), capsys).split("\n\n")[0]
+    above, below = tree.split("BroadcastNestedLoopJoin Cross")
+    assert "Exchange" not in above
+    assert not re.search("Cartesian|NestedLoop|Window|SinglePartition|EvalPython", above + below)
+
+
+def test_a_large_vocabulary_of_countries_is_salted_and_genders_are_still_broadcast(
+    spark, as_on_a_cluster, skewed, monkeypatch, capsys
+):
+    people = skewed.selectExpr("id", "25D AS age", "if(id < 9, 'f', 'm') gender", "key country")
+    expected = Encoder.fit(count_profiles(people)).encode(people).toArrow()
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 100)
+    encoded = Encoder.fit(count_profiles(people)).encode(people)
+    assert_same(encoded, expected)
+    tree = plan_of(encoded, capsys).split("\n\n")[0]
+    assert tree.count("SortMergeJoin") == 1
+    assert largest_partition_share(encoded) < 0.2
+
+
+def test_a_key_with_a_small_share_is_salted_if_partitions_are_many(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "2000"})
+    facts = spark.range(1_000_000).selectExpr("id", "if(id < 1000, 0, id) AS key")
+    (n_salts,) = joins._salt_counts(facts, [("key",)])
+    salted = facts.where(f"{n_salts} > 1").select("key").collect()
+    assert {row.key for row in salted} == {0}
+
+
+def test_a_wide_table_is_computed_once_and_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 10_000)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    wide = spark.range(20).selectExpr("repeat('x', 2000) AS name").mapInArrow(count, "name string")
+    held = workspace.hold(wide)
+    assert not held.isLocal()
+    assert held.count() == computed.value == 20
+
+
+def test_many_keys_still_narrow_a_table_without_a_shuffle_of_it(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 10)
+    large, small = (spark.range(n).selectExpr("string(id) AS key") for n in (20_000, 100))
+    kept = {int(row.key) for row in narrow_to(large, small, "key").collect()}
+    assert kept >= set(range(100)) and len(kept) < 110
+
+
 def test_the_cohort_filter_and_column_list_reach_the_scan(spark, messy_dir, capsys):
     plan = plan_of(matrix.top_artists_by_rating(spark, messy_dir), capsys)
     assert "GreaterThanOrEqual(age,20.0), LessThan(age,30.0)" in plan
