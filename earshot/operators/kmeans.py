@@ -9,26 +9,25 @@ the rows happen to be partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from itertools import accumulate
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import vector_of
 from earshot.operators.clusters import ClusterModel
 from earshot.operators.features import AGE, CATEGORIES, Encoder, feature_of
 from earshot.sources.tables import SCHEMAS, literal_table
-from earshot.sources.workspace import hold
+from earshot.sources.workspace import materialize
 
 DEFAULT_CLUSTERS = 5
 DEFAULT_SEED = 42
 MAX_ITERATIONS = 300
 
-SAMPLE_PROFILES = 5_000
-SEEDING_ATTEMPTS = 5
-
-_INDICATORS = f"array({', '.join(map(feature_of, CATEGORIES))}) AS indicators"
+# A profile's feature vector: its age, then the name of its indicator in each category, or None.
+Vector = tuple
+_VECTOR = ("age_value", *map(feature_of, CATEGORIES))
 
 
 def fit_clusters(
@@ -42,15 +41,34 @@ def fit_clusters(
 
     There are ``n_clusters`` of them unless there are fewer distinct vectors.
     """
-    seeds = _ProfileSample.draw(profiles, encoder, seed).starting_centers(n_clusters, seed)
-    centers = literal_table(profiles.sparkSession, seeds, SCHEMAS["cluster_centers"])
-    for _ in range(n_clusters):
-        start = ClusterModel.from_centers(encoder, centers)
-        model, sizes = refine_clusters(profiles, start, max_iterations)
-        if 0 not in sizes:
-            break
-        centers = _relocate(profiles, model, model.ids[sizes.index(0)])
-    return _numbered_by_age(model)
+    return fit_cluster_counts(profiles, encoder, [n_clusters], seed, max_iterations)[0]
+
+
+def fit_cluster_counts(
+    profiles: DataFrame,
+    encoder: Encoder,
+    counts: Sequence[int],
+    seed: int = DEFAULT_SEED,
+    max_iterations: int = MAX_ITERATIONS,
+) -> list[ClusterModel]:
+    """:func:`fit_clusters` for several numbers of clusters, all in the same passes."""
+    seeds = _spread_out(profiles, encoder, max(counts), seed)
+    starts = [seeds[:count] for count in counts]
+    fits = [range(end - len(own), end) for own, end in zip(starts, accumulate(map(len, starts)))]
+    centers = _as_centers(profiles, dict(enumerate(vector for own in starts for vector in own)))
+    together = ClusterModel.from_centers(encoder, centers)
+    together, all_sizes = _settle(profiles, together, fits, max_iterations)
+
+    models = []
+    for fit in fits:
+        model, sizes = _with_centers(together, fit), all_sizes[fit.start : fit.stop]
+        for _ in fit:
+            if 0 not in sizes:
+                break
+            moved = ClusterModel.from_centers(encoder, _relocate(profiles, model, sizes.index(0)))
+            model, sizes = refine_clusters(profiles, moved, max_iterations)
+        models.append(_with_centers(model, sorted(model.ids, key=model.ages.__getitem__)))
+    return models
 
 
 def refine_clusters(
@@ -60,20 +78,7 @@ def refine_clusters(
 
     It stops when no profile changes its cluster. A center without members stays where it is.
     """
-    membership, sizes = None, [0] * len(model.ids)
-    for _ in range(max_iterations):
-        totals = _cluster_totals(profiles, model)
-        tallies = dict(totals.where("startswith(feature, '#')").drop("weights").collect())
-        if not tallies or tallies == membership:
-            break
-        membership, sizes = tallies, [int(size) for size in tallies["#rows"]]
-        means = vector_of(
-            f"totals[{center}] / {size}" if size else f"weights[{center}]"
-            for center, size in enumerate(sizes)
-        )
-        moved = totals.where("NOT startswith(feature, '#')").withColumn("weights", means)
-        model = ClusterModel.from_weights(model.encoder, model.ids, moved.drop("totals"))
-    return model, sizes
+    return _settle(profiles, model, [range(len(model.ids))], max_iterations)
 
 
 def cluster_spread(profiles: DataFrame, model: ClusterModel) -> DataFrame:
@@ -89,8 +94,54 @@ def cluster_spread(profiles: DataFrame, model: ClusterModel) -> DataFrame:
     )
 
 
-def _cluster_totals(profiles: DataFrame, model: ClusterModel) -> DataFrame:
-    """For each ``feature``, its present ``weights`` and its ``totals`` over each cluster's rows.
+def _spread_out(profiles: DataFrame, encoder: Encoder, n_centers: int, seed: int) -> list[Vector]:
+    """k-means++ (Arthur and Vassilvitskii, 2007); stops early if no distinct vector is left.
+
+    Each draw is a race among all profiles, whose waiting times come from a hash.
+    """
+    age, *indicators = columns = [F.expr(column) for column in _VECTOR]
+
+    def squared_distance(center: Vector) -> Column:
+        differences = (
+            F.when(own == other, 0).otherwise(own.isNotNull().cast("int") + (1 if other else 0))
+            for own, other in zip(indicators, center[1:])
+        )
+        return sum(differences, F.pow(age - center[0], 2))
+
+    described, chosen = encoder.impute_age(profiles), []
+    for draw in range(n_centers):
+        gap = F.array_min(F.array(*map(squared_distance, chosen))) if chosen else F.lit(1)
+        lot = F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "age", *indicators), F.lit(2**52))
+        speed = F.col("n_rows") * gap / -F.log((lot + 0.5) / 2**52)
+        winner = described.where(gap > 0).orderBy(speed.desc(), *columns).select(*columns).first()
+        if winner is None:
+            break
+        chosen.append(tuple(winner))
+    return chosen
+
+
+def _settle(
+    profiles: DataFrame, model: ClusterModel, fits: Sequence[range], max_iterations: int
+) -> tuple[ClusterModel, list[int]]:
+    """Lloyd's algorithm for each range of the model's centers, with one aggregation a round."""
+    membership, sizes = None, [0] * len(model.ids)
+    for _ in range(max_iterations if model.ids else 0):
+        totals = _cluster_totals(profiles, model, fits)
+        tallies = dict(totals.where("startswith(feature, '#')").drop("weights").collect())
+        if not tallies or tallies == membership:
+            break
+        membership, sizes = tallies, [int(size) for size in tallies["#rows"]]
+        means = vector_of(
+            f"totals[{center}] / {size}" if size else f"weights[{center}]"
+            for center, size in enumerate(sizes)
+        )
+        moved = totals.where("NOT startswith(feature, '#')").withColumn("weights", means)
+        model = ClusterModel.from_weights(model.encoder, model.ids, moved.drop("totals"))
+    return model, sizes
+
+
+def _cluster_totals(profiles: DataFrame, model: ClusterModel, fits: Sequence[range]) -> DataFrame:
+    """For each ``feature``, its present ``weights`` and its ``totals`` over each center's rows.
 
     Two more rows hold each cluster's size ('#rows') and a checksum of its profiles ('#members').
     """
@@ -101,121 +152,48 @@ def _cluster_totals(profiles: DataFrame, model: ClusterModel) -> DataFrame:
         **{feature_of(category): "n_rows" for category in CATEGORIES},
     }
     entries = ", ".join(f"{feature}, double({amount})" for feature, amount in amounts.items())
-    sums = vector_of(f"sum(if(cluster_id = {each}, amount, 0))" for each in model.ids)
+    nearest, sums = [], []
+    for number, fit in enumerate(fits):
+        own = f"slice(distances, {fit.start + 1}, {len(fit)})"
+        nearest.append(f"array_position({own}, array_min({own})) - 1 AS nearest_{number}")
+        sums += [f"sum(if(nearest_{number} = {place}, amount, 0))" for place in range(len(fit))]
     carried = vector_of(f"max(weights[{center}])" for center in range(len(model.ids)))
-    return hold(
-        model.label(profiles)
-        .selectExpr("cluster_id", f"stack({len(amounts)}, {entries}) AS (feature, amount)")
+    totals = (
+        model.with_distances(model.encoder.impute_age(profiles))
+        .selectExpr(*profiles.columns, "age_value", *nearest)
+        .selectExpr("*", f"stack({len(amounts)}, {entries}) AS (feature, amount)")
         .where("feature IS NOT NULL")
         .unionByName(model.weights, allowMissingColumns=True)
         .groupBy("feature")
-        .agg(sums.alias("totals"), carried.alias("weights"))
+        .agg(vector_of(sums).alias("totals"), carried.alias("weights"))
     )
+    if model.encoder.salts:
+        return materialize(totals)
+    return totals.sparkSession.createDataFrame(totals.toArrow(), totals.schema)
 
 
 def _relocate(profiles: DataFrame, model: ClusterModel, cluster_id: int) -> DataFrame:
     """The model's centers, with one of them moved onto the worst-served profile."""
-    age, indicators = (
-        model.label(profiles)
-        .orderBy(F.desc("squared_distance"), "age_value", *CATEGORIES)
-        .selectExpr("age_value", _INDICATORS)
-        .first()
+    farthest_first = model.label(profiles).orderBy(
+        F.desc("squared_distance"), "age_value", *CATEGORIES
     )
-    rows = [(cluster_id, AGE, age), *((cluster_id, name, 1.0) for name in indicators if name)]
-    moved = literal_table(profiles.sparkSession, rows, SCHEMAS["cluster_centers"])
+    moved = _as_centers(profiles, {cluster_id: farthest_first.selectExpr(*_VECTOR).first()})
     return model.centers().where(f"cluster_id != {cluster_id}").union(moved)
 
 
-def _numbered_by_age(model: ClusterModel) -> ClusterModel:
-    order = sorted(range(len(model.ids)), key=model.ages.__getitem__)
+def _as_centers(profiles: DataFrame, vectors: dict[int, Vector]) -> DataFrame:
+    rows = []
+    for cluster_id, (age, *indicators) in vectors.items():
+        rows += [(cluster_id, AGE, age), *((cluster_id, name, 1.0) for name in indicators if name)]
+    return literal_table(profiles.sparkSession, rows, SCHEMAS["cluster_centers"])
+
+
+def _with_centers(model: ClusterModel, centers: Sequence[int]) -> ClusterModel:
+    """The model of just the centers at these places, numbered from 0 in that order."""
     return replace(
         model,
-        weights=model.weights.withColumn("weights", vector_of(f"weights[{c}]" for c in order)),
-        ages=[model.ages[center] for center in order],
-        indicator_energy=[model.indicator_energy[center] for center in order],
+        ids=list(range(len(centers))),
+        weights=model.weights.withColumn("weights", vector_of(f"weights[{c}]" for c in centers)),
+        ages=[model.ages[center] for center in centers],
+        indicator_energy=[model.indicator_energy[center] for center in centers],
     )
-
-
-@dataclass(frozen=True)
-class _ProfileSample:
-    """A bounded, weighted sample of the profiles. It only proposes where the centers start.
-
-    ``indicators`` holds each profile's two positions in ``features``, with 0 for an absent value.
-    A center is a row of weights for ``features``, the first of which is the age.
-    """
-
-    features: list[str]
-    ages: np.ndarray
-    indicators: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def draw(cls, profiles: DataFrame, encoder: Encoder, seed: int) -> _ProfileSample:
-        """Priority sampling (Duffield, Lund and Thorup, 2007), with hashes for random numbers."""
-        chance = f"(pmod(xxhash64(age, indicators, {seed}), {2**31}) + 1) / {2**31}"
-        drawn = (
-            encoder.impute_age(profiles)
-            .selectExpr("age", "age_value", "n_rows", _INDICATORS)
-            .selectExpr("age_value", "indicators", "n_rows", f"n_rows / ({chance}) AS priority")
-            .orderBy(F.desc("priority"), "age_value", "indicators")
-            .limit(SAMPLE_PROFILES + 1)
-            .toArrow()
-        )
-        cutoff = drawn["priority"][-1].as_py() if len(drawn) > SAMPLE_PROFILES else 0.0
-        kept = drawn.slice(0, SAMPLE_PROFILES)
-        pairs = kept["indicators"].to_pylist()
-        features = [AGE, *sorted({feature for pair in pairs for feature in pair if feature})]
-        position = {feature: index for index, feature in enumerate(features)}
-        return cls(
-            features,
-            kept["age_value"].to_numpy(),
-            np.array([[position.get(feature, 0) for feature in pair] for pair in pairs]).T,
-            np.maximum(kept["n_rows"].to_numpy(), cutoff),
-        )
-
-    def starting_centers(self, n_clusters: int, seed: int) -> list[tuple[int, str, float]]:
-        """The best of a few k-means fits to the sample, as rows of a centers table."""
-        if not len(self.ages):
-            return []
-        random = np.random.default_rng(seed)
-        fits = [self._settle(self._spread_out(n_clusters, random)) for _ in range(SEEDING_ATTEMPTS)]
-        best = min(fits, key=lambda centers: self._distances(centers).min(axis=0) @ self.weights)
-        return [
-            (cluster_id, feature, weight)
-            for cluster_id, center in enumerate(sorted(best.tolist()))
-            for feature, weight in zip(self.features, center)
-        ]
-
-    def _spread_out(self, n_clusters: int, random: np.random.Generator) -> np.ndarray:
-        """k-means++ (Arthur and Vassilvitskii, 2007); stops early if no distinct vector is left."""
-        centers, odds = [], self.weights
-        while len(centers) < n_clusters and odds.any():
-            chosen = np.argmax(odds / random.exponential(size=len(odds)))
-            centers.append(self._mean_of([chosen]))
-            odds = self.weights * self._distances(np.array(centers)).min(axis=0)
-        return np.array(centers)
-
-    def _settle(self, centers: np.ndarray) -> np.ndarray:
-        """Lloyd's algorithm on the sample."""
-        nearest = None
-        for _ in range(MAX_ITERATIONS):
-            previous, nearest = nearest, self._distances(centers).argmin(axis=0)
-            members = [np.flatnonzero(nearest == center) for center in range(len(centers))]
-            if np.array_equal(previous, nearest) or not all(map(len, members)):
-                break
-            centers = np.array([self._mean_of(own) for own in members])
-        return centers
-
-    def _mean_of(self, members: Sequence[int]) -> np.ndarray:
-        shares = self.weights[members] / self.weights[members].sum()
-        center = sum(np.bincount(at[members], shares, len(self.features)) for at in self.indicators)
-        center[0] = shares @ self.ages[members]
-        return center
-
-    def _distances(self, centers: np.ndarray) -> np.ndarray:
-        """Squared distances, with a row per center and a column per profile; inf if too large."""
-        flips = np.column_stack([np.zeros(len(centers)), 1 - 2 * centers[:, 1:]])
-        unset = np.square(centers[:, 1:]).sum(axis=1, keepdims=True)
-        from_indicators = unset + sum(flips[:, at] for at in self.indicators)
-        with np.errstate(over="ignore"):
-            return np.square(self.ages - centers[:, :1]) + from_indicators

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,6 @@ from earshot.operators import kmeans
 from earshot.operators.clusters import ClusterModel, describe_clusters
 from earshot.operators.features import Encoder, count_profiles
 from earshot.plans.inputs import fitted_encoder, stored_cluster_model
-from earshot.session import concurrently
 from earshot.sources.outputs import publish
 from earshot.sources.tables import literal_table, read_listens, read_new_users, read_table
 from earshot.sources.workspace import materialize
@@ -86,16 +85,14 @@ def cluster_count_sweep(
 ) -> DataFrame:
     """Fit 1 to ``max_clusters`` clusters, store all ``centers``, and compare the fits' spread."""
     profiles, encoder = profiles_and_encoder(read_listens(spark, data_dir))
-
-    def fit(n_clusters: int) -> tuple[DataFrame, DataFrame]:
-        model = kmeans.fit_clusters(profiles, encoder, n_clusters, seed)
-        enough_vectors = F.lit(len(model.ids) == n_clusters)
-        return tuple(
-            table.where(enough_vectors).selectExpr(f"{n_clusters} AS n_clusters", "*")
+    counts = range(1, max_clusters + 1)
+    fits = [
+        [
+            table.where(F.lit(len(model.ids) == count)).selectExpr(f"{count} AS n_clusters", "*")
             for table in (model.centers(), kmeans.cluster_spread(profiles, model))
-        )
-
-    fits = concurrently(spark, *(partial(fit, n) for n in range(1, max_clusters + 1)))
+        ]
+        for count, model in zip(counts, kmeans.fit_cluster_counts(profiles, encoder, counts, seed))
+    ]
     centers, spreads = (reduce(DataFrame.union, tables) for tables in zip(*fits))
     with publish(spark, output) as release:
         release.write("centers", centers)
