@@ -51,6 +51,20 @@ def best_artists(scores: DataFrame, by: str, n: int = POOL_SIZE) -> DataFrame:
     return pools.select(by, "place", "artist", "score", "n_ratings")
 
 
+def pool_contenders(pools: DataFrame, changed: DataFrame, scores: DataFrame, by: str) -> DataFrame:
+    """The current ``scores`` that can be in a pool, after some have ``changed`` since ``pools``.
+
+    These are the changed ones and the old members. Only in a group in which a member's score has
+    fallen can any other artist move up.
+    """
+    key = [by, "artist"]
+    earlier = broadcast_if_small(pools.select(*key, F.col("score").alias("earlier")))
+    fallen = changed.join(earlier, key).where("score < earlier").select(by).distinct()
+    is_open = F.col(by).isin([group for (group,) in fallen.collect()])
+    members = pools.select(*changed.columns).join(changed, key, "left_anti")
+    return changed.unionByName(members).where(~is_open).unionByName(scores.where(is_open))
+
+
 def draw_slates(
     requests: DataFrame, pools: DataFrame, size: int = SLATE_SIZE, seed: int = 0
 ) -> DataFrame:

@@ -18,7 +18,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -63,8 +63,12 @@ class Release:
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as the whole table ``name`` and return the stored table."""
         df.write.partitionBy(*partition_by).parquet(self.path(name))
-        self.tables[name] = {"schema": df.schema.jsonValue(), "parts": [f"{self.version}/{name}"]}
-        return self.read(name).select(*df.columns)
+        return self.adopt(name, name, df.schema)
+
+    def adopt(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        """Make the Parquet files in a ``folder`` of this release the table ``name``."""
+        self.tables[name] = {"schema": schema.jsonValue(), "parts": [f"{self.version}/{folder}"]}
+        return self.read(name).select(*schema.names)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the previous release's table and return just those rows, as stored."""
@@ -89,14 +93,21 @@ class Release:
 
 
 @contextmanager
-def publish(spark: SparkSession, output: str | None = None) -> Iterator[Release]:
+def publish(
+    spark: SparkSession, output: str | None = None, after: Release | None = None
+) -> Iterator[Release]:
     """Open the next release of ``output``; it becomes current if the block ends without error.
 
-    Without ``output``, a new folder in the shared checkpoint folder is used.
+    Without ``output``, a new folder in the shared checkpoint folder is used. A writer that has just
+    published a release may name it as ``after``, which spares listing all earlier ones.
     """
     output = output or fresh_folder(spark)
-    number = max(_version_numbers(spark, output), default=0) + 1
-    release = Release(spark, output, _version(number), previous=current_release(spark, output))
+    if after is None:
+        number = max(_version_numbers(spark, output), default=0) + 1
+        previous = current_release(spark, output)
+    else:
+        number, previous = int(after.version[1:]) + 1, replace(after, previous=None)
+    release = Release(spark, output, _version(number), previous=previous)
     yield release
     manifest = {"tables": release.tables, "notes": release.notes}
     files.write_text(spark, release.path(MANIFEST), json.dumps(manifest, indent=1))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import ages
-from earshot.operators.consensus import best_artists
+from earshot.operators.consensus import best_artists, pool_contenders
 from earshot.operators.updates import latest_versions
 from earshot.plans.pools import consensus_basis, score_in_clusters
 from earshot.sources import listen_csv
@@ -88,13 +88,17 @@ def stream_cluster_top_artists(
 
     The rating scale and the clusters are fixed from ``data_dir``. The rows arrive in the table
     ``listens`` of ``feed_dir``, by default that same folder. All ``scores`` are kept, because a
-    falling score can let any artist back into a pool.
+    falling score can let any artist back into a pool; only then are they read again.
     """
     listens = with_signup_day(stream_table(spark, feed_dir or data_dir, "listens", files_per_batch))
     scores = score_in_clusters(listens, *consensus_basis(spark, data_dir, age_group))
 
     def write(changed: DataFrame, release: Release) -> None:
-        current = release.upsert("scores", changed, ["cluster_id", "artist"])
-        release.write("pools", best_artists(current, "cluster_id"))
+        changed = materialize(changed)
+        contenders = release.upsert("scores", changed, ["cluster_id", "artist"])
+        if release.previous:
+            pools = release.previous.read("pools")
+            contenders = pool_contenders(pools, changed, contenders, "cluster_id")
+        release.write("pools", best_artists(contenders, "cluster_id"))
 
     return publish_batches(scores, write, output, "update").read("pools")

@@ -27,18 +27,21 @@ def publish_batches(
     """
     spark = stream.sparkSession
     output = output or fresh_folder(spark)
+    own: Release | None = None
 
     def publish_once(batch: DataFrame, number: int) -> None:
-        latest = current_release(spark, output)
+        nonlocal own
+        latest = own or current_release(spark, output)
         if latest and latest.notes["batch"] == number:
             # The batch must still run, or the stream's own state would not take it in.
             batch.write.format("noop").mode("append").save()
             return
         if latest and latest.notes["batch"] > number:
             raise RuntimeError(f"the tables in {output} are ahead of the stream's checkpoint")
-        with publish(spark, output) as release:
+        with publish(spark, output, after=own) as release:
             write(batch, release)
             release.notes["batch"] = number
+        own = release
 
     writer = (
         stream.writeStream.outputMode(mode)

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from earshot.operators import kmeans
+from earshot.operators import consensus, kmeans
 from earshot.operators.clusters import ClusterModel
 from earshot.operators.features import dense_vector
 from earshot.plans import clusters, clusters_sql, pools, recommendations
@@ -11,7 +11,7 @@ from earshot.plans.inputs import fitted_encoder
 from earshot.plans.pools_sql import CLUSTER_TOP_ARTISTS
 from earshot.sources import workspace
 from earshot.sources.outputs import current_release
-from earshot.sources.tables import read_listens
+from earshot.sources.tables import literal_table, read_listens
 from tests.checks import assert_same, rows_of, run_sql
 from tests.datasets import listen, messy_tables, write_tables
 
@@ -75,6 +75,13 @@ def test_no_more_clusters_than_distinct_vectors_and_none_empty(spark, tmp_path,
     assert Counter(row.n_clusters for row in sweep) == {n: n for n in range(1, 5)[:n_countries]}
 
 
+def test_every_one_of_many_profiles_can_start_a_cluster(spark, tmp_path):
+    ages = [[20, 40, 60, 80][n % 4] + n / 6000 for n in range(6000)] * 2 + [9000.0]
+    listens = [listen(n, "u", "a", 1, age=age) for n, age in enumerate(ages)]
+    result = clusters.demographic_clusters(spark, write_tables(tmp_path, listens=listens))
+    assert labels_of(result).tolist() == [0, 1, 2, 3] * 3000 + [4]
+
+
 def test_absurd_ages_get_clusters_of_their_own(spark, tmp_path):
     ages = [-1e30, 20.0, 20.5, 40.0, 1e9, 1e200]
     listens = [listen(n, "u", "a", 1, age=age) for n, age in enumerate(ages)]
@@ -85,8 +92,8 @@ def test_absurd_ages_get_clusters_of_their_own(spark, tmp_path):
 def test_a_cluster_that_runs_empty_is_moved_to_where_it_is_needed(spark, tmp_path, monkeypatch):
     ages = [20.0, 21.0, 40.0, 70.0]
     data_dir = write_tables(tmp_path, listens=[listen(int(a), "u", "a", 1, age=a) for a in ages])
-    bad_start = [(0, "age", -500.0), (1, "age", 20.0), (2, "age", 50.0)]
-    monkeypatch.setattr(kmeans._ProfileSample, "starting_centers", lambda *_: bad_start)
+    bad_start = [(age, None, None) for age in (-500.0, 20.0, 50.0)]
+    monkeypatch.setattr(kmeans, "_spread_out", lambda *_: bad_start)
     result = clusters.demographic_clusters(spark, data_dir, n_clusters=3)
     assert labels_of(result).tolist() == [0, 0, 1, 2]
 
@@ -191,3 +198,18 @@ def test_republished_pools_replace_the_previous_ones(spark, messy_dir, output):
     pools.cluster_top_artists(spark, messy_dir, output=output)
     pools.cluster_top_artists(spark, messy_dir, pool_size=1, output=output)
     assert {row.place for row in current_release(spark, output).read("pools").collect()} == {1}
+
+
+def test_all_scores_are_consulted_only_where_a_pool_member_has_fallen(spark):
+    def table(*rows):
+        return literal_table(spark, rows, "cluster_id bigint, artist string, score double")
+
+    pool = table((0, "member", 5.0), (1, "member", 5.0))
+    changed = table((0, "member", 1.0), (1, "riser", 4.0))
+    scores = changed.union(table((0, "outsider", 3.0), (1, "member", 5.0), (1, "outsider", 3.0)))
+    assert rows_of(consensus.pool_contenders(pool, changed, scores, "cluster_id")) == [
+        (0, "member", 1.0),
+        (0, "outsider", 3.0),
+        (1, "member", 5.0),
+        (1, "riser", 4.0),
+    ]
