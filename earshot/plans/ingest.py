@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.dates import date_key
 from earshot.session import concurrently
 from earshot.sources import listen_csv
 from earshot.sources.outputs import Release, publish
@@ -31,15 +32,29 @@ def csv_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ingested(release: Release, data_dir: str, csv_folder: str | None) -> DataFrame:
-    """Check every line once, write ``listens`` and ``quarantine``, and return the former."""
+    """Check every line once, write ``listens`` and ``quarantine``, and return the former.
+
+    The checked lines are written a single time, split by outcome. The accepted ones serve as the
+    table as they lie, unless some file's header looks like data and must be taken out.
+    """
     spark = release.spark
     if csv_folder is None:
         csv_folder = release.path("export")
         listen_csv.restore_export(read_table(spark, data_dir, "listen_lines"), csv_folder)
-    checked = listen_csv.read_export(spark, csv_folder)
-    listens, _ = concurrently(
+    lines = listen_csv.scan_export(spark, csv_folder).withColumns(
+        {
+            "raw_line": F.expr("if(outcome = 'accepted', NULL, raw_line)"),
+            "signup_key": date_key("signup_day"),
+        }
+    )
+    checked = listen_csv.with_files_named(release.write("lines", lines, ["outcome"]))
+    well_formed = checked.where("raw_line IS NULL")
+    outcomes, _ = concurrently(
         spark,
-        partial(release.write, "listens", listen_csv.accepted_rows(checked)),
+        well_formed.select("outcome").distinct().collect,
         partial(release.write, "quarantine", listen_csv.rejected_lines(checked)),
     )
-    return listens
+    listens = listen_csv.accepted_rows(well_formed)
+    if outcomes == [("accepted",)]:
+        return release.adopt("listens", "lines/outcome=accepted", listens.schema)
+    return release.write("listens", listens)

@@ -31,6 +31,7 @@ FIELDS = {
 REJECTIONS = ("encoding", "structure", "number", "date")
 LINES_PER_PIECE = 1_000_000
 
+_PIECE_PATH = r"/file_name=([^/]+)/piece=([^/]+)/[^/]+\z"
 _UNDEFINED = "\N{REPLACEMENT CHARACTER}"
 _NUMBER_SHAPES = {"bigint": r"\A-?[0-9]{1,18}\z", "double": r"\A-?[0-9]++(?:\.[0-9]++)?\z"}
 # One RFC 4180 field. Possessive quantifiers keep matching linear however long the line is.
@@ -41,19 +42,20 @@ def restore_export(lines: DataFrame, folder: str, lines_per_piece: int = LINES_P
     """Write archived lines (``listen_lines``) back out as CSV files, their bytes unchanged.
 
     Each file becomes a subfolder ``file_name=<name>``. A long file is cut into pieces so that no
-    task writes all of it, and every piece is a CSV file of its own that starts with a header.
+    task writes all of it. In their order, the pieces hold exactly the file's lines. Piece 0 begins
+    with line 1, so a file that lacks that line begins with piece 1.
     """
-    placed = lines.selectExpr(
-        "file_name", f"line_no div {lines_per_piece} AS piece", "line_no", "raw_line"
-    )
-    headers = placed.groupBy("file_name", "piece").agg(
-        F.expr(f"coalesce(min(if(line_no = 1, raw_line, NULL)), binary('{HEADER}')) AS raw_line")
+    headless = (
+        lines.groupBy("file_name")
+        .agg(F.expr("int(NOT bool_or(line_no = 1)) AS first_piece"))
+        .where("first_piece = 1")
     )
+    piece = f"floor((line_no - 1) / {lines_per_piece})"
     (
-        placed.where("line_no != 1")
-        .unionByName(headers, allowMissingColumns=True)
+        lines.join(broadcast_if_small(headless), "file_name", "left")
+        .selectExpr("*", f"{piece} + if(line_no > 0, coalesce(first_piece, 0), 0) AS piece")
         .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", F.asc_nulls_first("line_no"))
+        .sortWithinPartitions("file_name", "piece", "line_no")
         .selectExpr("file_name", "piece", "string(raw_line) AS value")
         .write.partitionBy("file_name", "piece")
         .text(folder)
@@ -63,28 +65,38 @@ def restore_export(lines: DataFrame, folder: str, lines_per_piece: int = LINES_P
 def read_export(spark: SparkSession, folder: str, encoding: str = ENCODING) -> DataFrame:
     """Every line of the CSV files under ``folder``, checked and with its ``file_name``.
 
-    The first line of each file gets the outcome 'header', whatever it holds.
+    The first line of each file gets the outcome 'header', whatever it holds. Of a file in pieces,
+    that is the first line of piece 0.
+    """
+    return with_files_named(materialize(scan_export(spark, folder, encoding)))
+
+
+def scan_export(spark: SparkSession, folder: str, encoding: str = ENCODING) -> DataFrame:
+    """Every line, checked, with its ``path`` and, near the start of a file, its ``position``.
+
+    Positions mean something only within one scan, so store the result before comparing them.
     """
     lines = (
         spark.read.schema("value string")
         .text(folder, recursiveFileLookup=True)
         .selectExpr(
             "_metadata.file_path AS path",
-            "_metadata.file_block_start = 0 AS in_first_split",
-            "monotonically_increasing_id() AS position",
+            "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position",
             "binary(value) AS raw_line",
         )
     )
-    # Positions mean something only within one scan, so they are fixed before they are compared.
-    checked = materialize(check_lines(lines, encoding))
-    files = (
-        checked.where("in_first_split")
-        .groupBy("path")
-        .agg(F.min("position").alias("first_position"))
-        .withColumn("file_name", _export_name(F.col("path")))
+    return check_lines(lines, encoding)
+
+
+def with_files_named(scanned: DataFrame) -> DataFrame:
+    """Give the stored result of :func:`scan_export` its ``file_name`` and mark its headers."""
+    piece = F.regexp_extract(_unescaped(F.col("path")), _PIECE_PATH, 2)
+    files = scanned.groupBy("path").agg(
+        F.when(piece.isin("", "0"), F.min("position")).alias("header_position"),
+        _export_name(F.col("path")).alias("file_name"),
     )
-    named = checked.join(broadcast_if_small(files), "path", "left")
-    return _with_headers_marked(named, "position = first_position")
+    named = scanned.join(broadcast_if_small(files), "path", "left")
+    return _with_headers_marked(named, "position = header_position")
 
 
 def check_archived_lines(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
@@ -179,10 +191,10 @@ def _typed(text: Column, kind: str) -> Column:
 
 def _export_name(path: Column) -> Column:
     """A file's own name or, for a piece written by :func:`restore_export`, its original's."""
+    original = F.regexp_extract(_unescaped(path), _PIECE_PATH, 1)
+    own = F.substring_index(_unescaped(path), "/", -1)
+    return F.when(original != "", _unescaped(original)).otherwise(own)
 
-    def unescaped(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    original = F.regexp_extract(unescaped(path), r"/file_name=([^/]+)/piece=[^/]+/[^/]+\z", 1)
-    own = F.substring_index(unescaped(path), "/", -1)
-    return F.when(original != "", unescaped(original)).otherwise(own)
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

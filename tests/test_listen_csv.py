@@ -85,6 +85,19 @@ def test_restored_files_hold_the_same_bytes_in_the_same_order(spark, tmp_path):
     assert file.read_bytes() == b"\n".join(lines) + b"\n"
 
 
+@pytest.mark.parametrize("first_line", [1, 2])
+def test_pieces_hold_just_the_lines_of_their_file(spark, tmp_path, first_line):
+    lines = [HEADER, *(line(b"%d" % n) for n in range(2, 9))]
+    table = arrow_table("listen_lines", archive({"f.csv": lines})[first_line - 1 :])
+    folder = tmp_path / "export"
+    listen_csv.restore_export(spark.createDataFrame(table), str(folder), lines_per_piece=3)
+    pieces = [piece.read_bytes() for piece in sorted(folder.rglob("part-*"))]
+    assert len(pieces) == 3
+    assert b"".join(pieces).splitlines() == lines[first_line - 1 :]
+    accepted = listen_csv.accepted_rows(listen_csv.read_export(spark, str(folder)))
+    assert sorted(row.row_id for row in accepted.collect()) == list(range(2, 9))
+
+
 def test_pieces_read_in_splits_lose_no_line(spark, messy_dir, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "3000"})
     lines = read_table(spark, messy_dir, "listen_lines")
