@@ -13,20 +13,46 @@ from earshot.functions.missing import nan_to_null
 from earshot.operators.ranking import number_rows, top_rows
 from earshot.sources.tables import literal_table
 
+_MEAN_PLAYS = "try_divide(sum(total_plays), sum(n_counted)) AS mean_plays"
 
-def summarize(listens: DataFrame) -> DataFrame:
-    """One row: the table's shape, its distinct counts and the ranges of plays, age and signup."""
-    max_plays = _max_of(listens, "plays")
-    figures = listens.withColumn("age", nan_to_null("age")).agg(
+
+def play_totals(listens: DataFrame) -> DataFrame:
+    """One pass that yields the summary's figures and the plays by age group and by gender.
+
+    The result has a row for each age group and gender, and one for each number of ``plays``;
+    ``by_plays`` tells the two kinds apart.
+    """
+    described = listens.withColumns({"age_group": age_group(), "amount": F.col("plays")})
+    keys = ["age_group", "gender", "plays"]
+    return described.groupingSets([keys[:2], keys[2:]], *keys).agg(
+        (F.grouping("plays") == 0).alias("by_plays"),
         F.count("*").alias("n_rows"),
-        F.min("plays").alias("min_plays"),
-        F.max("plays").alias("max_plays"),
-        F.avg("plays").alias("mean_plays"),
-        F.count_if(F.col("plays") == max_plays).alias("n_outlier_rows"),
-        F.max("age").alias("max_age"),
+        F.count("amount").alias("n_counted"),
+        F.sum(F.col("amount").cast("double")).alias("total_plays"),
+        F.max(nan_to_null("age")).alias("max_age"),
         F.min("signup_day").alias("first_signup"),
         F.max("signup_day").alias("last_signup"),
     )
+
+
+def mean_plays_from_totals(totals: DataFrame, column: str) -> DataFrame:
+    """:func:`mean_plays_by` for 'age_group' or 'gender', from :func:`play_totals`."""
+    per_value = totals.where(f"{column} IS NOT NULL").groupBy(column)
+    return per_value.agg(F.sum("n_rows").alias("n_rows"), F.expr(_MEAN_PLAYS))
+
+
+def summarize(listens: DataFrame, totals: DataFrame) -> DataFrame:
+    """One row: the table's shape, its distinct counts and the ranges of plays, age and signup."""
+    figures = totals.where("by_plays").selectExpr(
+        "coalesce(sum(n_rows), 0) AS n_rows",
+        "min(plays) AS min_plays",
+        "max(plays) AS max_plays",
+        _MEAN_PLAYS,
+        "coalesce(max_by(n_rows, plays), 0) AS n_outlier_rows",
+        "max(max_age) AS max_age",
+        "min(first_signup) AS first_signup",
+        "max(last_signup) AS last_signup",
+    )
     # Kept apart from the figures above, which would otherwise be shuffled with every label.
     distinct = listens.agg(
         F.struct(
@@ -113,7 +139,9 @@ def mean_plays_by_age_group(listens: DataFrame) -> DataFrame:
 def with_all_age_groups(per_group: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Add a row for each absent age group, with 0 in the ``counts`` columns and null elsewhere."""
     groups = literal_table(per_group.sparkSession, zip(AGE_GROUPS), "age_group string")
-    return groups.join(per_group, "age_group", "left").fillna(0, list(counts))
+    joined = groups.join(per_group.withColumn("_present", F.lit(True)), "age_group", "left")
+    filled = {count: F.expr(f"if(_present, {count}, 0)") for count in counts}
+    return joined.withColumns(filled).drop("_present")
 
 
 def user_profiles(listens: DataFrame) -> DataFrame:

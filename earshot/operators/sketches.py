@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 DISTINCT_PRECISION = 14
 # A percentile is off by at most one ten-thousandth of the rows.
 PERCENTILE_ACCURACY = 10_000
+EXACT_IN_DOUBLE = 2**53
 # Frequent values are hashed into this many sketches, so that many tasks share the merging.
 FREQUENCY_SKETCHES = 64
 
@@ -32,15 +33,26 @@ def estimate_distinct(df: DataFrame, by: str, columns: Mapping[str, str]) -> Dat
 
 
 def estimate_percentiles(df: DataFrame, by: str, column: str, percents: Sequence[int]) -> DataFrame:
-    """Per group and ``pct``, the exact ``n_rows`` and a value near that percentile."""
-    values = F.percentile_approx(column, [pct / 100 for pct in percents], PERCENTILE_ACCURACY)
+    """Per group and ``pct``, the exact ``n_rows`` and one of its integers near that percentile.
+
+    The sketch holds doubles, which round very large integers. Those estimates are traced back to
+    a real value by a second scan, which skips every file that has no such integer.
+    """
+    rows = df.where(f"{by} IS NOT NULL AND {column} IS NOT NULL")
+    rounded = F.col(column).cast("double")
+    values = F.percentile_approx(rounded, [pct / 100 for pct in percents], PERCENTILE_ACCURACY)
+    huge = (
+        rows.where(f"{column} >= {EXACT_IN_DOUBLE} OR {column} <= -{EXACT_IN_DOUBLE}")
+        .groupBy(by, rounded.alias("value"))
+        .agg(F.min(column).alias("real"))
+    )
     return (
-        df.where(f"{by} IS NOT NULL AND {column} IS NOT NULL")
-        .groupBy(by)
+        rows.groupBy(by)
         .agg(F.count("*").alias("n_rows"), values.alias("value"))
         .withColumn("pct", F.lit(list(percents)))
         .selectExpr(by, "n_rows", "inline(arrays_zip(pct, value))")
-        .selectExpr(by, "pct", "n_rows", f"value AS approx_{column}")
+        .join(huge, [by, "value"], "left")
+        .selectExpr(by, "pct", "n_rows", f"coalesce(real, bigint(value)) AS approx_{column}")
     )
 
 

@@ -9,7 +9,8 @@ from earshot.functions.dates import date_key
 from earshot.operators import profile, sketches, validation
 from earshot.session import concurrently
 from earshot.sources.outputs import Release, publish
-from earshot.sources.tables import read_listens, read_table
+from earshot.sources.tables import read_listens, read_table, with_signup_day
+from earshot.sources.workspace import materialize
 
 PLAY_COLUMNS = ("row_id", "user_id", "artist", "plays")
 
@@ -19,7 +20,8 @@ def listening_profile_report(
 ) -> DataFrame:
     """Publish a one-row summary of the table, a preview, and the tables behind its charts."""
     with publish(spark, output) as release:
-        return write_profile(release, read_listens(spark, data_dir))
+        raw = read_table(spark, data_dir, "listens")
+        return write_profile(release, with_signup_day(raw), as_given=raw)
 
 
 def signup_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +99,31 @@ def approx_frequent_artists(
     return sketches.frequent_values(read_listens(spark, data_dir), "artist", min_share)
 
 
-def write_profile(release: Release, listens: DataFrame) -> DataFrame:
-    """Write the five tables of the profile report and return its ``summary``."""
-    plays = listens.select(*PLAY_COLUMNS)
-    summary, *_ = concurrently(
+def write_profile(
+    release: Release, listens: DataFrame, as_given: DataFrame | None = None
+) -> DataFrame:
+    """Write the five tables of the profile report and return its ``summary``.
+
+    The preview shows the table ``as_given``, if that differs from the parsed ``listens``.
+    """
+
+    def write_figures() -> DataFrame:
+        totals = materialize(profile.play_totals(listens))
+        by_age, by_gender = (
+            profile.mean_plays_from_totals(totals, column) for column in ("age_group", "gender")
+        )
+        by_age = profile.with_all_age_groups(by_age, counts=["n_rows"])
+        return concurrently(
+            release.spark,
+            lambda: release.write("summary", profile.summarize(listens, totals)),
+            lambda: release.write("plays_by_age_group", by_age),
+            lambda: release.write("plays_by_gender", by_gender),
+        )[0]
+
+    preview = profile.first_rows(listens if as_given is None else as_given)
+    return concurrently(
         release.spark,
-        lambda: release.write("summary", profile.summarize(listens)),
-        lambda: release.write("preview", profile.first_rows(listens)),
-        lambda: release.write("top_play_rows", profile.top_plays(plays)),
-        lambda: release.write("plays_by_age_group", profile.mean_plays_by_age_group(listens)),
-        lambda: release.write("plays_by_gender", profile.mean_plays_by(listens, "gender")),
-    )
-    return summary
+        write_figures,
+        lambda: release.write("preview", preview),
+        lambda: release.write("top_play_rows", profile.top_plays(listens.select(*PLAY_COLUMNS))),
+    )[0]
