@@ -20,6 +20,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,12 @@ FEW_PAIRS = 64
 # Adaptive execution replans the whole chain after each stage, so chains are kept short.
 MAX_HALF_STEPS_PER_JOB = 28
 
+Fit = TypeVar("Fit")
+
+
+class NotConvergedError(RuntimeError):
+    """A model reached its iteration limit, in a job that has no output to record that in."""
+
 
 @dataclass(frozen=True)
 class Iteration:
@@ -217,6 +224,13 @@ class Trainer:
         return replace(self, latest=latest, resting=resting, last_totals=log[-1]), log
 
 
+def require_converged(fit: Fit) -> Fit:
+    """The ``fit`` itself, if it has ``converged``."""
+    if not fit.converged:
+        raise NotConvergedError(f"the {type(fit).__name__} did not converge in its iterations")
+    return fit
+
+
 def model_columns(ranks: Iterable[int]) -> list[slice]:
     """The columns of several models that share one wide vector, and so every shuffle."""
     edges = [0, *accumulate(ranks)]

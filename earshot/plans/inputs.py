@@ -53,6 +53,12 @@ def stored_factor_model(spark: SparkSession, data_dir: str) -> FactorModel:
     )
 
 
+def requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``score_requests``, each once."""
+    requests = read_table(spark, data_dir, "score_requests").drop("requested_at")
+    return materialize(requests.distinct())
+
+
 def fitted_encoder(spark: SparkSession, data_dir: str) -> Encoder:
     """The demographic encoder of the listening table."""
     return Encoder.fit(count_profiles(read_table(spark, data_dir, "listens")))

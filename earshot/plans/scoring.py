@@ -8,7 +8,7 @@ from earshot.functions.ages import DEFAULT_COHORT
 from earshot.functions.errors import error_terms
 from earshot.operators import scoring
 from earshot.operators.matrix import cells_of
-from earshot.plans.inputs import cohort_cells, cohort_matrix, stored_factor_model
+from earshot.plans.inputs import cohort_cells, cohort_matrix, requested_pairs, stored_factor_model
 from earshot.plans.ratings import cohort_user_profiles
 from earshot.sources.tables import read_table
 from earshot.sources.workspace import materialize
@@ -16,10 +16,8 @@ from earshot.sources.workspace import materialize
 
 def score_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted rating for each of the ``score_requests``, or the reason why there is none."""
-    requests = read_table(spark, data_dir, "score_requests").drop("requested_at")
-    return scoring.score_requests(
-        materialize(requests.distinct()), stored_factor_model(spark, data_dir)
-    )
+    model = stored_factor_model(spark, data_dir)
+    return scoring.score_requests(requested_pairs(spark, data_dir), model)
 
 
 def watched_user_predictions(

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from earshot.functions.ages import DEFAULT_COHORT
 from earshot.operators.factorization import svd
+from earshot.operators.factorization.alternating import require_converged
 from earshot.operators.factors import DEFAULT_RANK, FactorModel
 from earshot.operators.matrix import FilledMatrix
 from earshot.operators.reshape import BLOCK_SIZE, leading_block
-from earshot.operators.scoring import compare_predictions, predict
-from earshot.plans.inputs import cells_per_age_group, cohort_matrix
+from earshot.operators.scoring import compare_predictions, predict, score_requests
+from earshot.plans.inputs import cells_per_age_group, cohort_matrix, requested_pairs
 from earshot.session import concurrently
-from earshot.sources.outputs import Release, publish
+from earshot.sources.outputs import Release, current_release, publish
 from earshot.sources.tables import literal_table
 from earshot.sources.workspace import materialize
 
@@ -32,7 +33,8 @@ def svd_spectrum(
     spark: SparkSession, data_dir: str, *, age_group: str = DEFAULT_COHORT, max_rank: int = MAX_RANK
 ) -> DataFrame:
     """The leading singular values of the whole matrix, and the error left at each rank."""
-    spectrum = svd.decompose(cohort_matrix(spark, data_dir, age_group), max_rank).spectrum
+    matrix = cohort_matrix(spark, data_dir, age_group)
+    spectrum = require_converged(svd.decompose(matrix, max_rank)).spectrum
     return literal_table(spark, spectrum.components(), SPECTRUM_SCHEMA)
 
 
@@ -40,7 +42,8 @@ def svd_threshold_sweep(
     spark: SparkSession, data_dir: str, *, age_group: str = DEFAULT_COHORT, max_rank: int = MAX_RANK
 ) -> DataFrame:
     """The rank and the error that each of 39 thresholds on the singular values would give."""
-    spectrum = svd.decompose(cohort_matrix(spark, data_dir, age_group), max_rank).spectrum
+    matrix = cohort_matrix(spark, data_dir, age_group)
+    spectrum = require_converged(svd.decompose(matrix, max_rank)).spectrum
     return literal_table(spark, spectrum.sweep(scaled=True), SWEEP_SCHEMA)
 
 
@@ -63,7 +66,7 @@ def svd_observed_fit(
 ) -> DataFrame:
     """Every real rating beside its reconstruction from the decomposition of the whole matrix."""
     matrix = cohort_matrix(spark, data_dir, age_group)
-    return predict(matrix.cells, svd.decompose(matrix, rank).model).selectExpr(
+    return predict(matrix.cells, require_converged(svd.decompose(matrix, rank)).model).selectExpr(
         "artist",
         "user_id",
         "rating AS observed",
@@ -126,13 +129,26 @@ def leading_block_predictions(
     return stored
 
 
-def leading_block_threshold_sweep(
-    spark: SparkSession, data_dir: str, *, age_group: str = DEFAULT_COHORT, size: int = BLOCK_SIZE
+def threshold_rank_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    age_group: str = DEFAULT_COHORT,
+    threshold: float = svd.THRESHOLDS[svd.CHOSEN_TRIAL],
+    output: str | None = None,
 ) -> DataFrame:
-    """The exact rank and error of the leading block at each of the 39 thresholds."""
-    block = leading_block(cohort_matrix(spark, data_dir, age_group), size)
-    spectrum = svd.decompose_block(block, svd.THRESHOLDS[svd.CHOSEN_TRIAL]).spectrum
-    return literal_table(spark, spectrum.sweep(scaled=False), SWEEP_SCHEMA).drop("truncated")
+    """Store the model of all components above ``threshold``, and answer ``score_requests`` by it.
+
+    The threshold is meant for a 300 by 300 matrix, and grows with the root of the matrix's size.
+    """
+    decomposition = svd.decompose_above(cohort_matrix(spark, data_dir, age_group), threshold)
+    with publish(spark, output) as release:
+        write_decomposition(release, decomposition)
+        scaled = threshold * decomposition.spectrum.scale
+        release.notes.update(threshold=threshold, scaled_threshold=scaled)
+    model = FactorModel.load(current_release(spark, release.output))
+    answers = score_requests(requested_pairs(spark, data_dir), model)
+    return answers.select(*answers.columns[:-1], F.lit(model.rank).alias("n_factors"), "prediction")
 
 
 def write_decomposition(release: Release, decomposition: svd.Decomposition) -> FactorModel:

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -85,6 +86,39 @@ def test_each_age_group_gets_a_model_of_its_own_matrix(spark, data_dir, output):
         assert rms(artists @ users.T - dense.filled) == pytest.approx(fit.rmse, abs=1e-5)
 
 
+@pytest.mark.parametrize(("tables", "threshold"), [("sample_dir", 5 / 3), ("messy_dir", 30)])
+def test_the_threshold_chooses_the_rank_of_the_served_model(
+    spark, request, output, tables, threshold
+):
+    data_dir = request.getfixturevalue(tables)
+    dense = Dense.of_cohort(data_dir)
+    rank = np.sum(singular_values(dense) > threshold * math.sqrt(dense.filled.size) / 300)
+    best = dense.best_approximation(rank)
+    rows = svd.threshold_rank_model(spark, data_dir, threshold=threshold, output=output).collect()
+    requests = run_sql(data_dir, "SELECT DISTINCT request_id, user_id, artist FROM score_requests")
+    assert len(rows) == len(requests) and {row[:3] for row in rows} == set(rows_of(requests))
+    for _, user, artist, status, n_factors, prediction in rows:
+        assert n_factors == rank
+        if user in dense.users and artist in dense.artists:
+            assert status == "scored" and abs(prediction - best[dense.at(artist, user)]) < 0.01
+        else:
+            assert status == ("unknown_artist" if user in dense.users else "unknown_user")
+            assert prediction is None
+    release = current_release(spark, output)
+    assert release.read("singular_values").count() == rank
+    assert release.notes["rmse"] == pytest.approx(best_rmse(dense, rank), rel=1e-3, abs=1e-6)
+
+
+def test_a_decomposition_that_is_cut_short_is_refused_or_recorded(
+    spark, messy_dir, output, monkeypatch
+):
+    monkeypatch.setattr(svd.svd, "decompose", partial(decompose, max_iterations=1))
+    with pytest.raises(alternating.NotConvergedError):
+        svd.svd_spectrum(spark, messy_dir)
+    svd.svd_factors(spark, messy_dir, output=output)
+    assert current_release(spark, output).notes["converged"] is False
+
+
 def test_a_decomposition_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(layout, "MAX_LOAD", 10_000)
     monkeypatch.setattr(alternating, "FEW_PAIRS", 2)
@@ -144,8 +178,6 @@ def test_leading_block_is_cut_after_imputing_and_rebuilt_exactly(spark, messy_di
             assert abs(row.deviation - (rebuilt[at] - row.observed)) < 6e-7
 
     stored = sorted(current_release(spark, output).read("sweep").drop("truncated").collect())
-    sweep = svd.leading_block_threshold_sweep(spark, messy_dir, size=size)
-    assert stored == sorted(sweep.collect())
     assert [row.n_factors for row in stored] == [np.sum(sigma > 10 / t) for t in range(1, 40)]
     for row in stored:
         lost = np.sum(sigma[row.n_factors :] ** 2)
