@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,21 +14,34 @@ from earshot.operators.factors import to_numpy
 PICKS = "user_id string, factors array<double>, artists array<string>, predictions array<double>"
 
 # Users and artists that are scored against each other in one matrix product.
-USER_BATCH, ARTIST_BATCH = 1_024, 256
+USER_BATCH, ARTIST_BATCH = 512, 128
 # Allowance for rounding, as a share of the largest possible prediction.
 SLACK = 1e-12
 
 
 class Page:
-    """A bounded, non-empty set of artists, held in a task and searched longest first."""
-
-    def __init__(self, artists: pa.Table):
-        vectors = to_numpy(artists["factors"])
-        lengths = np.linalg.norm(vectors, axis=1)
-        order = np.argsort(-lengths)
-        self.vectors, self.lengths = vectors[order], lengths[order]
-        self.names = artists["artist"].take(order).combine_chunks()
+    """A bounded, non-empty set of artists, held in a task and searched by direction.
+
+    Users who point the same way form a bucket. Along the bucket's axis, a prediction is known from
+    one number per artist. Across it, it is at most the product of the two lengths, and the
+    user's is small. So artists are taken by their angle and length as seen from that axis,
+    and a batch of them is scored only for the users whose last pick it could beat.
+
+    Attributes:
+        tolerance: a bucket stops early once the later half of the artists taken so far holds less
+            than this share of its picks. At 0 the search is exact.
+        n_scored: how many pairs have been scored.
+    """
+
+    def __init__(self, artists: pa.Table, tolerance: float = 0.0):
+        self.vectors, self.tolerance, self.n_scored = to_numpy(artists["factors"]), tolerance, 0
+        self.names = artists["artist"].combine_chunks()
         self.name_rank = pc.rank(self.names).to_numpy()
+        self.longest = np.linalg.norm(self.vectors, axis=1).max()
+        # What all artists have in common adds the same to all of a user's predictions.
+        self.center = self.vectors.mean(axis=0)
+        self.offsets = self.vectors - self.center
+        self.energies = np.square(self.offsets).sum(axis=1)
 
     def search(self, users: pa.Table, n: int) -> pa.Table:
         """The best ``n`` artists of this page for rows of ``user_id``, ``factors``, ``heard``."""
@@ -34,12 +49,11 @@ class Page:
         heard = users["heard"].combine_chunks()
         listener = pc.list_parent_indices(heard).to_numpy()
         artist = pc.index_in(pc.list_flatten(heard), self.names).to_numpy()
-        found = []
-        for first in range(0, len(vectors), USER_BATCH):
-            own = slice(*np.searchsorted(listener, [first, first + USER_BATCH]))
-            batch = vectors[first : first + USER_BATCH]
-            found.append(self._best(batch, listener[own] - first, artist[own], n))
-        scores, picks = (np.vstack(part) for part in zip(*found))
+        scores, picks = np.empty((len(vectors), n)), np.empty((len(vectors), n), np.intp)
+        for bucket in _direction_buckets(vectors):
+            own = np.isin(listener, bucket)
+            places = np.searchsorted(bucket, listener[own])
+            scores[bucket], picks[bucket] = self._best(vectors[bucket], places, artist[own], n)
         real = scores > -np.inf
         offsets = np.append(0, real.sum(axis=1).cumsum()).astype(np.int32)
         return pa.table(
@@ -57,25 +71,54 @@ class Page:
         """Each user's ``n`` best scores in falling order, padded with -inf, and their artists."""
         best = np.full((len(users), n), -np.inf)
         picks = np.zeros((len(users), n), dtype=np.intp)
-        user_lengths = np.linalg.norm(users, axis=1)
-        for first in range(0, len(self.vectors), ARTIST_BATCH):
-            ceiling = user_lengths * self.lengths[first]
-            is_open = ceiling * (1 + SLACK) >= best[:, -1]
+        slack = SLACK * np.linalg.norm(users, axis=1) * self.longest
+        order, ceilings = self._ceilings(users)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        heard_batch, heard_column = np.divmod(places[heard], ARTIST_BATCH)
+        has_dried_up = False
+        for batch, ceiling in enumerate(ceilings + slack):
+            is_open = best[:, -1] <= (-np.inf if has_dried_up else ceiling)
             if not is_open.any():
-                break
+                continue
             active = np.flatnonzero(is_open)
-            scores = users[active] @ self.vectors[first : first + ARTIST_BATCH].T
-            here = is_open[listener] & (heard >= first) & (heard < first + ARTIST_BATCH)
-            scores[np.searchsorted(active, listener[here]), heard[here] - first] = -np.inf
+            artists = order[batch * ARTIST_BATCH : (batch + 1) * ARTIST_BATCH]
+            scores = users[active] @ self.vectors[artists].T
+            self.n_scored += scores.size
+            here = is_open[listener] & (heard_batch == batch)
+            scores[np.searchsorted(active, listener[here]), heard_column[here]] = -np.inf
 
             bar = best[active, -1]
-            if first == 0 and scores.shape[1] > n:
+            if batch == 0 and len(artists) > n:
                 bar = np.partition(scores, -n, axis=1)[:, -n]
-            bar = np.maximum(bar - SLACK * ceiling[active], np.finfo(float).min)
-            row, column = np.divmod(np.flatnonzero(scores >= bar[:, None]), scores.shape[1])
-            self._admit(users, active[row], first + column, best, picks)
+            bar = np.maximum(bar - slack[active], np.finfo(float).min)
+            row, column = np.divmod(np.flatnonzero(scores >= bar[:, None]), len(artists))
+            if len(row):
+                self._admit(users, active[row], artists[column], best, picks)
+            if self.tolerance and not has_dried_up:
+                recent = places[picks] >= (batch + 1) * ARTIST_BATCH // 2
+                has_dried_up = np.mean(recent | (best == -np.inf)) < self.tolerance
         return best, picks
 
+    def _ceilings(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The artists, most promising first, and the most that each batch can give each user."""
+        axis = _directions(_directions(users).sum(axis=0))
+        user_along, user_across = _split(users, np.square(users).sum(axis=1), axis)
+        along, across = _split(self.offsets, self.energies, axis)
+        # The ceiling for a user at the bucket's usual angle; the others deviate by their ``lean``.
+        tangent = user_across.sum() / (np.abs(user_along).sum() or 1)
+        promise, lean = along + tangent * across, user_across - tangent * user_along
+        order = np.argsort(-promise)
+        firsts = np.arange(0, len(order), ARTIST_BATCH)
+
+        def largest_product(of_artists: np.ndarray, of_users: np.ndarray) -> np.ndarray:
+            in_order = of_artists[order]
+            low, high = np.minimum.reduceat(in_order, firsts), np.maximum.reduceat(in_order, firsts)
+            return np.maximum(np.outer(low, of_users), np.outer(high, of_users))
+
+        varying = largest_product(promise, user_along) + largest_product(across, lean)
+        return order, users @ self.center + varying
+
     def _admit(
         self,
         users: np.ndarray,
@@ -94,3 +137,29 @@ class Page:
         order = np.lexsort((self.name_rank[artist], -score, user))
         winners = order[np.searchsorted(user[order], touched)[:, None] + np.arange(n)]
         best[touched], picks[touched] = score[winners], artist[winners]
+
+
+def _direction_buckets(vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """Sorted groups of at most ``USER_BATCH`` rows, halved along the way their directions vary."""
+    directions, pending = _directions(vectors), [np.arange(len(vectors))]
+    while pending:
+        rows = pending.pop()
+        if len(rows) <= USER_BATCH:
+            yield np.sort(rows)
+            continue
+        spread = directions[rows] - directions[rows].mean(axis=0)
+        widest = np.linalg.eigh(spread.T @ spread).eigenvectors[:, -1]
+        pending += np.array_split(rows[np.argsort(spread @ widest)], 2)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def _split(
+    vectors: np.ndarray, energies: np.ndarray, axis: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far each vector reaches along ``axis``, and its length across it, rounded up."""
+    along = vectors @ axis
+    return along, np.sqrt(np.maximum(energies * (1 + SLACK) - along**2, 0))

@@ -1,9 +1,9 @@
 """The best unheard artists for every user, without scoring every user against every artist.
 
-A prediction is at most the product of the two vectors' lengths. So artists are searched longest
-first, and a user is done once no shorter artist could beat their last pick (Teflioudi, Gemulla
-and Mykytiuk, 2015). The catalog is cut into *pages* of bounded size. The first is broadcast and
-settles most users; the others are shuffled to just the further pages that they still need.
+A prediction is at most the product of the two vectors' lengths (Teflioudi, Gemulla and Mykytiuk,
+2015). So the catalog is cut into *pages* of bounded size, longest vectors first. The first page is
+broadcast and settles most users; the others are shuffled to just the further pages that they still
+need. Within a page, the search also prunes by angle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +29,27 @@ LIST_LENGTH = 10
 PAGE_SIZE = 65_536
 USERS_PER_TASK = 50_000
 
-# The approximate search learns its shortlist from this many users' best SHORTLIST_DEPTH * n
-# artists, and is used only if that is expected to miss no more than MAX_MISS_RATE of the picks.
-SAMPLE_USERS = 2_000
-SHORTLIST_DEPTH = 3
-MAX_MISS_RATE = 0.03
+# With this tolerance, about 97 in 100 picks are those of the exact search.
+QUICK_TOLERANCE = 0.08
 
 
-def recommend_unheard(model: FactorModel, cells: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """For each user of the model, exactly the ``n`` best of its artists that are not in ``cells``.
+def recommend_unheard(
+    model: FactorModel, cells: DataFrame, n: int = LIST_LENGTH, tolerance: float = 0.0
+) -> DataFrame:
+    """For each user of the model, the ``n`` best of its artists that are not in ``cells``.
 
-    Returns ``user_id``, ``slot``, ``artist`` and ``prediction``; ties go to the first name.
+    Returns ``user_id``, ``slot``, ``artist`` and ``prediction``; ties go to the first name. With a
+    ``tolerance`` above 0, a page is left once further artists rarely win. The lists are then as
+    long and their predictions as exact, but some picks may differ.
     """
     first_page = model.artists.limit(PAGE_SIZE + 1).toArrow()
     if len(first_page) <= PAGE_SIZE:
-        return _slots(_search_page(_with_heard(model.users, cells, first_page), first_page, n))
+        users = _with_heard(model.users, cells, first_page)
+        return _slots(_search_page(users, first_page, n, tolerance))
 
     catalog, longest = _paginate(model)
     first_page = catalog.where("page = 0").toArrow()
-    picks = _search_page(_with_heard(model.users, cells, first_page), first_page, n)
+    picks = _search_page(_with_heard(model.users, cells, first_page), first_page, n, tolerance)
 
     # An artist shorter than min_length cannot displace the user's last pick.
     last_pick = F.expr(f"try_element_at(predictions, {n})") * (1 - SLACK)
@@ -62,68 +63,8 @@ def recommend_unheard(model: FactorModel, cells: DataFrame, n: int = LIST_LENGTH
     settled, unsettled = picks.where("last_page = 0"), picks.where("last_page > 0")
     if unsettled.isEmpty():
         return _slots(settled)
-    rivals = _slots(unsettled).union(_slots(_search_further_pages(unsettled, catalog, cells, n)))
-    return _slots(settled).union(_best_of(rivals, n))
-
-
-def recommend_from_shortlist(
-    model: FactorModel, cells: DataFrame, n: int = LIST_LENGTH, seed: int = 0
-) -> DataFrame:
-    """Nearly :func:`recommend_unheard`, at a cost that is linear in users plus artists.
-
-    Few artists are anybody's favourite. The whole catalog is searched for a sample of the users,
-    and everybody chooses among the artists found. Users who have heard too many of those are
-    searched exactly, and so is everyone if the sample shows that tastes differ too much.
-    """
-    model = model.materialized()
-    shortlist = learn_shortlist(model, n, seed)
-    if shortlist is None:
-        return recommend_unheard(model, cells, n)
-    users = materialize(_with_heard(model.users, cells, shortlist))
-    spare = min(len(shortlist), SHORTLIST_DEPTH * n) - n
-    well_served = F.expr(f"heard IS NULL OR size(heard) <= {spare}")
-    quick = _slots(_search_page(users.where(well_served), shortlist, n))
-    others = users.where(~well_served).drop("heard")
-    if others.isEmpty():
-        return quick
-    return quick.union(recommend_unheard(replace(model, users=others), cells, n))
-
-
-def learn_shortlist(model: FactorModel, n: int = LIST_LENGTH, seed: int = 0) -> pa.Table | None:
-    """The favourites of a sample of users, at most a page; None if they would not serve others."""
-    depth = SHORTLIST_DEPTH * n
-    size = min(SAMPLE_USERS, PAGE_SIZE // depth)
-    lot = F.expr(f"abs(double(xxhash64(user_id, {seed}L))) / {2.0**63}D")
-    sample = (
-        model.users.where(lot * model.users.count() < 2 * size)
-        .orderBy(lot, "user_id")
-        .limit(size)
-        .withColumn("heard", F.expr("CAST(array() AS array<string>)"))
-        .toArrow()
-    )
-    if not len(sample):
-        return None
-    shared = model.users.sparkSession.sparkContext.broadcast(sample)
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders, picks = [], pa.table({})
-        for batch in batches:
-            contenders = pa.Table.from_batches([*leaders, batch])
-            picks = Page(contenders).search(shared.value, depth)
-            picked = pc.is_in(contenders["artist"], pc.list_flatten(picks["artists"]))
-            leaders = contenders.filter(picked).to_batches()
-        yield from picks.to_batches()
-
-    favourites = (
-        _best_of(_slots(model.artists.mapInArrow(search, PICKS)), depth)
-        .groupBy("artist")
-        .agg(F.count("*").alias("n_fans"), F.expr(f"count_if(slot <= {n}) AS n_picks"))
-        .join(model.artists, "artist")
-        .toArrow()
-    )
-    # A pick that no other sampled user came close to would have been missed without that user.
-    n_fans, n_picks = favourites["n_fans"].to_numpy(), favourites["n_picks"].to_numpy()
-    return favourites if n_picks[n_fans == 1].sum() <= MAX_MISS_RATE * n_picks.sum() else None
+    further = _search_further_pages(unsettled, catalog, cells, n, tolerance)
+    return _slots(settled).union(_best_of(_slots(unsettled).union(_slots(further)), n))
 
 
 def within_matrix(model: FactorModel, cells: DataFrame) -> FactorModel:
@@ -157,7 +98,7 @@ def _with_heard(users: DataFrame, cells: DataFrame, artists: pa.Table) -> DataFr
     return users.join(heard, "user_id", "left")
 
 
-def _search_page(users: DataFrame, artists: pa.Table, n: int) -> DataFrame:
+def _search_page(users: DataFrame, artists: pa.Table, n: int, tolerance: float) -> DataFrame:
     """Broadcast one page and search it for all ``users`` where they are."""
     spark = users.sparkSession
     if not len(artists):
@@ -165,15 +106,21 @@ def _search_page(users: DataFrame, artists: pa.Table, n: int) -> DataFrame:
     shared = spark.sparkContext.broadcast(artists)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page = Page(shared.value)
+        # The more users are searched together, the narrower their buckets are.
+        page, waiting = Page(shared.value, tolerance), []
         for batch in batches:
-            yield from page.search(pa.table(batch), n).to_batches()
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= USERS_PER_TASK:
+                yield from page.search(pa.Table.from_batches(waiting), n).to_batches()
+                waiting = []
+        if waiting:
+            yield from page.search(pa.Table.from_batches(waiting), n).to_batches()
 
     return users.mapInArrow(search, PICKS)
 
 
 def _search_further_pages(
-    users: DataFrame, catalog: DataFrame, cells: DataFrame, n: int
+    users: DataFrame, catalog: DataFrame, cells: DataFrame, n: int, tolerance: float
 ) -> DataFrame:
     """Search the pages from 1 to each user's ``last_page``."""
     users = users.select("user_id", "factors", "last_page")
@@ -204,7 +151,7 @@ def _search_further_pages(
     )
 
     def search(visitors: pa.Table, artists: pa.Table) -> pa.Table:
-        return Page(artists).search(visitors, n) if len(visitors) else pa.table({})
+        return Page(artists, tolerance).search(visitors, n) if len(visitors) else pa.table({})
 
     meetings = visits.groupBy("page", "copy").cogroup(pages.groupBy("page_no", "copy"))
     return meetings.applyInArrow(search, PICKS)

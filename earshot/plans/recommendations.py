@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.functions.ages import DEFAULT_COHORT
-from earshot.operators import consensus, kmeans, retrieval
+from earshot.operators import consensus, kmeans, retrieval, similarity
 from earshot.operators.clusters import ClusterModel
 from earshot.operators.factorization import svd
 from earshot.operators.factors import DEFAULT_RANK
@@ -61,12 +61,12 @@ def approx_top_artists_per_user(
     *,
     age_group: str = DEFAULT_COHORT,
     n: int = retrieval.LIST_LENGTH,
-    seed: int = 0,
+    tolerance: float = retrieval.QUICK_TOLERANCE,
 ) -> DataFrame:
-    """Nearly the same lists from a shortlist of artists, for catalogs too large to search."""
+    """Nearly the same lists for a fraction of the scoring; exact with a ``tolerance`` of 0."""
     cells = materialize(cohort_cells(spark, data_dir, age_group))
     model = retrieval.within_matrix(stored_factor_model(spark, data_dir), cells)
-    return retrieval.recommend_from_shortlist(model, cells, n, seed)
+    return retrieval.recommend_unheard(model, cells, n, tolerance)
 
 
 def cold_start_recommendations(
@@ -125,6 +125,20 @@ def hybrid_recommendations(
     return consensus.blend_recommendations(placed, personal, pools, slate_size)
 
 
+def similar_artists(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    age_group: str = DEFAULT_COHORT,
+    n: int = similarity.NEIGHBOURS,
+    output: str | None = None,
+) -> DataFrame:
+    """Store ``neighbours``: for each artist, those that the same listeners rate most alike."""
+    neighbours = similarity.similar_artists(cohort_cells(spark, data_dir, age_group), n)
+    with publish(spark, output) as release:
+        return release.write("neighbours", neighbours)
+
+
 def write_personal_recommendations(
     release: Release, cells: DataFrame, rank: int = DEFAULT_RANK, seed: int = 0
 ) -> DataFrame:

@@ -24,3 +24,17 @@ UNION ALL
 SELECT row_id, place, user_id, 'demographic', artist
 FROM (SELECT * FROM requests ANTI JOIN personal USING (user_id)) JOIN pools USING (cluster_id)
 WHERE place <= 5"""
+
+SIMILAR_ARTISTS = f"""{CELLS},
+liked AS (
+    SELECT *, sqrt(sum(rating * rating) OVER (PARTITION BY artist)) AS length
+    FROM cells WHERE rating > 0),
+neighbours AS (
+    SELECT a.artist, b.artist AS similar_artist, count(*) AS n_shared,
+           sum(a.rating * b.rating) / max(a.length * b.length) AS similarity
+    FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.artist <> b.artist
+    GROUP BY ALL HAVING count(*) >= 2)
+SELECT artist, row_number()
+           OVER (PARTITION BY artist ORDER BY round(similarity, 9) DESC, similar_artist)::INT place,
+       similar_artist, n_shared, similarity
+FROM neighbours QUALIFY place <= 10"""

@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from earshot.operators import pages, retrieval
-from earshot.operators.factors import FactorModel
+from earshot.operators.factors import FactorModel, to_arrow, to_numpy
 from earshot.operators.scoring import predict
 from earshot.plans import recommendations
 from earshot.plans.recommendations_sql import TOP_ARTISTS_PER_USER
@@ -59,34 +60,26 @@ def test_further_pages_that_nobody_needs(spark, monkeypatch):
     assert_lists_equal(found, [("u", 1, "a9", 9.0), ("u", 2, "a8", 8.0)])
 
 
-def test_a_shortlist_learnt_from_few_users_serves_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(retrieval, "SAMPLE_USERS", 60)
-    random = np.random.default_rng(0)
-    users = {f"u{n:04d}": random.random(14) for n in range(400)}
-    artists = {f"a{n:04d}": random.random(14) for n in range(800)}
-    cells = random_cells(795, 400, 0.02)
-    model = factor_model(spark, users, artists)
-    assert len(retrieval.learn_shortlist(model)) < len(artists) / 3
-
-    found = sorted(retrieval.recommend_from_shortlist(model, cell_table(spark, cells)).collect())
-    exact = score_all_pairs(users, artists, cells, 10)
-    assert [row[:2] for row in found] == [row[:2] for row in exact]
-    picks = {(artist, user) for user, _, artist, _ in found}
-    assert not picks & {cell[:2] for cell in cells}
-    assert len(picks & {(artist, user) for user, _, artist, _ in exact}) > 0.97 * len(exact)
-    for user, _, artist, prediction in found:
-        assert prediction == pytest.approx(users[user] @ artists[artist])
-
-
-def test_the_shortlist_is_given_up_when_tastes_differ_too_much(spark, monkeypatch):
-    monkeypatch.setattr(retrieval, "SAMPLE_USERS", 10)
-    random = np.random.default_rng(0)
-    users = {f"u{n:04d}": random.normal(size=14) for n in range(50)}
-    artists = {f"a{n:04d}": random.normal(size=14) for n in range(600)}
-    model = factor_model(spark, users, artists)
-    assert retrieval.learn_shortlist(model) is None
-    found = retrieval.recommend_from_shortlist(model, cell_table(spark, []))
-    assert_lists_equal(found, score_all_pairs(users, artists, [], 10))
+@pytest.mark.parametrize("kind", ["random", "standard_normal"])
+def test_stopping_early_scores_fewer_artists_and_keeps_the_picks(kind):
+    draw = getattr(np.random.default_rng(0), kind)
+    tastes, vectors = draw((4000, 14)), draw((10_000, 14))
+    artists = pa.table({"artist": list(map(str, range(10_000))), "factors": to_arrow(vectors)})
+    nothing = pa.nulls(4000, pa.list_(pa.string()))
+    users = pa.table({"user_id": range(4000), "factors": to_arrow(tastes), "heard": nothing})
+    tenth = np.array([np.partition(vectors @ taste, -10)[-10] for taste in tastes])
+
+    def recall_and_share(tolerance: float) -> tuple[float, float]:
+        page = pages.Page(artists, tolerance)
+        found = to_numpy(page.search(users, 10)["predictions"])
+        return np.mean(found >= tenth[:, None] - 1e-12), page.n_scored / 4000 / 10_000
+
+    exact, share = recall_and_share(0.0)
+    recall, smaller_share = recall_and_share(retrieval.QUICK_TOLERANCE)
+    lengths = np.sort(np.linalg.norm(vectors, axis=1))
+    too_short = np.searchsorted(lengths, tenth / np.linalg.norm(tastes, axis=1))
+    assert exact == 1 and share < 1 - too_short.mean() / 10_000
+    assert recall > 0.9 and smaller_share < share / 2
 
 
 def test_approximate_job_gives_every_user_a_full_list(spark, data_dir):
