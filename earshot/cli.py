@@ -6,10 +6,12 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from earshot.plans import (
+    backtests,
     batch,
     clusters,
     comparison,
@@ -42,17 +44,18 @@ JOB_MODULES = (
     clusters,
     pools,
     recommendations,
+    backtests,
     updates,
     listens,
     requests,
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that need nothing but a session and the data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -61,11 +64,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="earshot", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -83,9 +86,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    """Run the job of ``modules`` that the arguments name."""
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     result = job(build_session(), **options)
     if save:

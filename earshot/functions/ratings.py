@@ -33,11 +33,16 @@ def implicit_rating(
     Halves round to even. The rating is null if either column is null.
     """
     enjoyment = F.least(F.lit(float(HIGHEST_RATING)), plays / mean_plays * HIGHEST_RATING)
-    head_start = tenure_weight * (last_signup_key - signup_key) / last_signup_key
+    head_start = tenure_correction(signup_key, last_signup_key, tenure_weight)
     rating = F.rint(F.greatest(F.lit(float(LOWEST_RATING)), enjoyment - head_start))
     return F.when(plays.isNotNull() & signup_key.isNotNull(), rating)
 
 
+def tenure_correction(signup_key: Column, last_signup_key: int, tenure_weight: float) -> Column:
+    """What is taken off a rating because an older account has had longer to gather plays."""
+    return tenure_weight * (last_signup_key - signup_key) / last_signup_key
+
+
 def fill_value(artist_mean: Column, overall_mean: Column, bias: float = FILL_BIAS) -> Column:
     """The stand-in for an artist's missing ratings: the overall mean, nudged to its side."""
     nudge = F.coalesce(F.try_divide(artist_mean, overall_mean * bias), F.lit(0.0))

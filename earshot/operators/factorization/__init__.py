@@ -2,6 +2,6 @@
 
 ``svd``, ``nmf``, ``descent`` and ``observed`` each supply a short update rule and decide when to
 stop. ``alternating`` applies such a rule across the cluster, to the blocks that ``layout`` cuts
-the matrix into; ``blocks`` is the NumPy code that runs in each task. ``gradient`` stands alone and
-takes single steps with plain joins.
+the matrix into; ``blocks`` is the NumPy code that runs in each task. ``gradient`` and ``refresh``
+stand alone, and move stored vectors once with plain joins.
 """

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions import ages
-from earshot.functions.dates import date_key
-from earshot.functions.ratings import RATINGS, TENURE_WEIGHT, implicit_rating
+from earshot.functions.dates import date_from_key, date_key
+from earshot.functions.ratings import RATINGS, TENURE_WEIGHT, implicit_rating, tenure_correction
 
 
 @dataclass(frozen=True)
@@ -79,3 +79,24 @@ def rating_shares(rated: DataFrame) -> DataFrame:
         .where("n_rows > 0")
         .selectExpr("rating", "n_rows", "n_rows / n_rated AS row_share")
     )
+
+
+def ratings_by_signup_month(listens: DataFrame, scale: RatingScale) -> DataFrame:
+    """Plays and ratings per ``signup_month``, and what the correction for tenure does to them."""
+    rated = replace(scale, tenure_weight=0.0).rate(scale.rate(listens), "uncorrected")
+    key = date_key("signup_day")
+    correction = tenure_correction(key, scale.last_signup_key or 1, scale.tenure_weight)
+    return (
+        rated.where("signup_day IS NOT NULL")
+        .groupBy(F.floor(key / 100).cast("int").alias("signup_month"))
+        .agg(
+            date_from_key(F.min(key)).alias("first_signup"),
+            date_from_key(F.max(key)).alias("last_signup"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.avg("plays").alias("mean_plays"),
+            F.avg("rating").alias("mean_rating"),
+            F.avg(correction).alias("mean_correction"),
+            F.expr("count_if(uncorrected > rating) AS n_lowered"),
+        )
+    )

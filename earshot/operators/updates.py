@@ -28,6 +28,12 @@ def latest_versions(updates: DataFrame, extra: Sequence[Column] = ()) -> DataFra
     return grouped.select("row_id", "newest.*", *grouped.columns[2:])
 
 
+def apply_updates(listens: DataFrame, updates: DataFrame) -> DataFrame:
+    """``listens`` with each changed row replaced by its newest version, and new rows added."""
+    untouched = listens.join(updates.select("row_id"), "row_id", "left_anti")
+    return untouched.unionByName(latest_versions(updates).select(*listens.columns))
+
+
 def as_update_target(listens: DataFrame) -> DataFrame:
     """``listens`` with room to record which version each row is and how it got there."""
     return listens.withColumn("age", nan_to_null("age")).selectExpr(

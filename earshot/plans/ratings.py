@@ -9,7 +9,13 @@ from earshot.functions.ages import DEFAULT_COHORT
 from earshot.functions.ratings import TENURE_WEIGHT
 from earshot.operators.profile import user_profiles
 from earshot.operators.ranking import number_rows
-from earshot.operators.ratings import rate_listens, rating_shares, select_cohort
+from earshot.operators.ratings import (
+    RatingScale,
+    rate_listens,
+    rating_shares,
+    ratings_by_signup_month,
+    select_cohort,
+)
 from earshot.plans.inputs import cohort_cells, rated_cohort
 from earshot.sources.outputs import Release, publish
 from earshot.sources.tables import read_listens
@@ -32,6 +38,14 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_shares(rate_listens(read_listens(spark, data_dir)))
 
 
+def signup_tenure_report(
+    spark: SparkSession, data_dir: str, *, tenure_weight: float = TENURE_WEIGHT
+) -> DataFrame:
+    """By signup month: do older accounts play more, and how many ratings does tenure lower?"""
+    listens = read_listens(spark, data_dir)
+    return ratings_by_signup_month(listens, RatingScale.fit(listens, tenure_weight))
+
+
 def cohort_listens_sorted(
     spark: SparkSession, data_dir: str, *, age_group: str = DEFAULT_COHORT
 ) -> DataFrame:

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.functions.ages import DEFAULT_COHORT
 from earshot.operators import updates
+from earshot.operators.factorization.gradient import PENALTY
+from earshot.operators.factorization.refresh import refresh_users
+from earshot.operators.factors import vector_entries
+from earshot.operators.ratings import rate_listens, rating_cells, select_cohort
+from earshot.plans.inputs import cohort_cells, stored_factor_model
 from earshot.sources.outputs import current_release, publish
 from earshot.sources.tables import read_listens, read_table, with_signup_day
-from earshot.sources.workspace import fresh_folder
+from earshot.sources.workspace import fresh_folder, materialize
+
+RATED_ON = ("row_id", "user_id", "artist", "plays", "age", "signup_day")
 
 
 def merge_listen_updates(
@@ -32,3 +40,28 @@ def rating_shift_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the updates would move the ratings, also those of rows that they do not touch."""
     feed = with_signup_day(read_table(spark, data_dir, "listen_updates"))
     return updates.rating_shift(read_listens(spark, data_dir), feed)
+
+
+def refresh_user_factors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    age_group: str = DEFAULT_COHORT,
+    penalty: float = PENALTY,
+    output: str | None = None,
+) -> DataFrame:
+    """Refit the users whose ratings the updates change, or who lack a vector; list all factors.
+
+    The stored table ``user_factors`` also holds the vectors of all users outside the cohort.
+    """
+    feed = with_signup_day(read_table(spark, data_dir, "listen_updates"))
+    listens = read_listens(spark, data_dir).select(*RATED_ON)
+    merged = materialize(updates.apply_updates(listens, feed))
+    new_cells = rating_cells(select_cohort(rate_listens(merged), age_group))
+    old_cells = cohort_cells(spark, data_dir, age_group)
+    model = stored_factor_model(spark, data_dir)
+    with publish(spark, output) as release:
+        users = release.write("outcomes", refresh_users(model, old_cells, new_cells, penalty))
+        moved = users.where("outcome != 'kept'").select("user_id", "factors")
+        release.write("user_factors", moved.union(model.users.join(moved, "user_id", "left_anti")))
+    return vector_entries(users).select("user_id", "component", "outcome", "n_cells", "factor")
