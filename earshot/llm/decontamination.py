@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.sieve import bit_words, unlisted_rows
+from earshot.llm.sieve import unlisted_rows
 from earshot.llm.string_tiling import Tile, greedy_tiles
 from earshot.llm.words import (
     bare_words,
@@ -26,6 +26,7 @@ from earshot.llm.words import (
     row_offsets,
     whole_text,
 )
+from earshot.operators.bitmaps import bit_words
 from earshot.sources.workspace import materialize
 
 BITMAP_WORDS_PER_SEED = 16

@@ -8,40 +8,18 @@ A long list fills the bitmap and sends more rows that way, with the same result.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-SIEVE_WORDS = 1 << 20
-
-
-def bit_words(keys: DataFrame, n_words: int) -> DataFrame:
-    """The non-zero 64-bit words (``word``, ``bits``) of a bitmap over one bigint column."""
-    key = keys[0]
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit_of(key))
-    return keys.groupBy(_word_of(key, n_words).alias("word")).agg(F.bit_or(bit).alias("bits"))
+from earshot.operators.bitmaps import sift
 
 
 def listed_rows(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose bigint ``key`` is in the one column of ``keys``, a materialized table."""
     listed = keys.toDF("listed")
-    return _sift(rows, key, listed, "left_semi").join(listed, key == listed[0], "left_semi")
+    return sift(rows, key, listed).join(listed, key == listed[0], "left_semi")
 
 
 def unlisted_rows(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """All rows that ``listed_rows`` leaves out, among them those with a null key."""
     listed = keys.toDF("listed")
-    doubtful = _sift(rows, key, listed, "left_semi").join(listed, key == listed[0], "left_anti")
-    return _sift(rows, key, listed, "left_anti").union(doubtful)
-
-
-def _sift(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    sieve = F.broadcast(bit_words(keys, SIEVE_WORDS))
-    same_word = _word_of(key, SIEVE_WORDS) == sieve["word"]
-    return rows.join(sieve, same_word & (F.bit_get(sieve["bits"], _bit_of(key)) == 1), how)
-
-
-def _word_of(key: Column, n_words: int) -> Column:
-    return F.pmod(F.shiftright(key, 6), F.lit(n_words))
-
-
-def _bit_of(key: Column) -> Column:
-    return key.bitwiseAND(63).cast("int")
+    doubtful = sift(rows, key, listed).join(listed, key == listed[0], "left_anti")
+    return sift(rows, key, listed, "left_anti").union(doubtful)

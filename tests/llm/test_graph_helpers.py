@@ -5,6 +5,7 @@ import pytest
 from earshot.llm import components, sieve
 from earshot.llm.components import connected_components
 from earshot.llm.counting import frequent_terms
+from earshot.operators import bitmaps
 from earshot.sources.tables import literal_table
 from tests.llm.corpus import bag, documents
 
@@ -35,9 +36,9 @@ def test_components_of_a_shuffled_chain_a_hub_and_random_links(
     assert sorted(roots.collect()) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
-@pytest.mark.parametrize("n_words", [1, sieve.SIEVE_WORDS])
+@pytest.mark.parametrize("n_words", [1, bitmaps.BITMAP_WORDS])
 def test_a_full_sieve_splits_rows_as_exactly_as_a_roomy_one(spark, monkeypatch, n_words):
-    monkeypatch.setattr(sieve, "SIEVE_WORDS", n_words)
+    monkeypatch.setattr(bitmaps, "BITMAP_WORDS", n_words)
     docs = documents(spark, [(doc_id, "text") for doc_id in [None, 6, *range(-200, 200)]])
     keys = literal_table(spark, [(key,) for key in range(-300, 300, 3)], "doc_id bigint")
     listed = sieve.listed_rows(docs, docs["doc_id"], keys)
