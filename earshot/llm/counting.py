@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,28 +10,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.words import chunk_batches
+from earshot.operators.factors import to_arrow, to_numpy
 from earshot.sources.workspace import materialize
 
+BLOCK_SLOTS = 1024
 LEVELS_PER_DOUBLING = 4
 
 
 def count_slots(
     docs: DataFrame, slots_of: Callable[[pa.RecordBatch], np.ndarray], n_slots: int
 ) -> np.ndarray:
-    """How often each of ``n_slots`` numbers is among the ``slots_of`` all chunks of ``docs``."""
+    """How often each of ``n_slots`` numbers is among the ``slots_of`` all chunks of ``docs``.
+
+    Tasks exchange their counters in blocks, and every block is added up in one place.
+    """
+    shape, schema = (n_slots // BLOCK_SLOTS + 1, BLOCK_SLOTS), "block bigint, counts array<bigint>"
+
+    def used_blocks(counts: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(counts.any(axis=1))
+        return pa.record_batch({"block": used, "counts": to_arrow(counts[used])})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_slots, np.int64)
+        counts = np.zeros(shape, np.int64)
         for chunk in chunk_batches(batches):
-            np.add.at(counts, slots_of(chunk), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": used, "n": counts[used]})
-
-    partial = docs.mapInArrow(count, "slot bigint, n bigint")
-    used = partial.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(n_slots, np.int64)
-    totals[used["slot"].to_numpy()] = used["n"].to_numpy()
-    return totals
+            np.add.at(counts.reshape(-1), slots_of(chunk), 1)
+        yield used_blocks(counts)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(shape, np.int64)
+        for batch in filter(len, batches):
+            for block, part in zip(batch["block"].to_numpy(), to_numpy(batch["counts"])):
+                counts[block] += part
+        return counts
+
+    partial = docs.mapInArrow(count, schema).repartition("block")
+    totals = partial.mapInArrow(lambda batches: iter([used_blocks(add_up(batches))]), schema)
+    return add_up(totals.toArrow().to_batches()).reshape(-1)[:n_slots]
 
 
 def frequent_terms(

@@ -41,6 +41,8 @@ MAX_FEATURES = 1 << 21
 # Feature counts are smoothed as if each feature had been in this many more average examples.
 PRIOR_EXAMPLES = 4
 SHARD_BYTES = 32 << 20
+# A shard's weight of zero has a say in the average only if its squared gradients add up to this.
+LEAST_EVIDENCE = 1.0
 FILTER_BITS = 18
 
 
@@ -121,7 +123,7 @@ def fit_toxicity(
     Null ids and labels are skipped, an id with both labels is toxic, and a repeated text counts
     once. Other columns are not read. Without examples, every text scores 0.5.
     """
-    examples = materialize(_examples(docs, labels, max_examples))
+    examples = _examples(docs, labels, max_examples)
     n_toxic, n_clean, n_bytes = examples.selectExpr(
         "count_if(toxic)", "count_if(NOT toxic)", "coalesce(sum(octet_length(text)), 0)"
     ).first()
@@ -143,7 +145,7 @@ def fit_toxicity(
             per_row = np.split(places, row_offsets(present.rows[found], len(chunk))[1:-1])
             encoded += [np.append(row, len(hashes)) for row in per_row]
         weights, squares = learner.train(encoded, shard["toxic"].to_numpy(), values, offset)
-        seen = np.flatnonzero(squares)
+        seen = np.flatnonzero((weights != 0) | (squares >= LEAST_EVIDENCE))
         return pa.table({"feature": seen, "weight": weights[seen], "seen": squares[seen]})
 
     shard = F.pmod("digest", F.lit(n_bytes // SHARD_BYTES + 1))
@@ -189,7 +191,14 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    return labelled.selectExpr("text", "toxic", "xxhash64(text, toxic) AS digest").distinct()
+    sample = materialize(
+        labelled.selectExpr(
+            "text", "toxic", "xxhash64(text, toxic) digest", "monotonically_increasing_id() AS row"
+        )
+    )
+    firsts = sample.groupBy("digest").agg(F.min("row").alias("row")).orderBy("digest")
+    distinct = F.broadcast(materialize(firsts.limit(max_examples).select("row")))
+    return sample.join(distinct, "row", "left_semi").drop("row")
 
 
 def _log_count_ratios(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
