@@ -123,7 +123,7 @@ def _spread_out(profiles: DataFrame, encoder: Encoder, n_centers: int, seed: int
 def _settle(
     profiles: DataFrame, model: ClusterModel, fits: Sequence[range], max_iterations: int
 ) -> tuple[ClusterModel, list[int]]:
-    """Lloyd's algorithm for each range of the model's centers, with one aggregation a round."""
+    """Lloyd's algorithm for each range of the model's centers, one aggregation per iteration."""
     membership, sizes = None, [0] * len(model.ids)
     for _ in range(max_iterations if model.ids else 0):
         totals = _cluster_totals(profiles, model, fits)

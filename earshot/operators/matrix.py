@@ -16,7 +16,7 @@ from earshot.functions.ratings import FILL_BIAS, fill_value
 from earshot.operators.joins import attach, pair_with, with_totals
 from earshot.operators.ranking import number_rows, top_per_group, top_rows
 from earshot.session import concurrently
-from earshot.sources.workspace import broadcast_if_small, materialize
+from earshot.sources.workspace import broadcast_if_small, hold, materialize
 
 
 @dataclass(frozen=True)
@@ -172,7 +172,9 @@ def dense_frame(labels: DataFrame, requested: DataFrame, cells: DataFrame, axis:
     """
     other_axis = "user_id" if axis == "artist" else "artist"
     rated = F.collect_list(F.struct(axis, "rating")).alias("rated")
-    ratings = cells_of(cells, requested, axis).groupBy(other_axis).agg(rated)
+    requested = hold(requested)
+    wanted = cells.join(broadcast_if_small(requested), axis, "left_semi")
+    ratings = wanted.groupBy(other_axis).agg(rated)
     grid = pair_with(labels.join(ratings, other_axis, "left"), requested)
     rating = F.try_element_at(F.map_from_entries("rated"), F.col(axis))
     return grid.withColumn("rating", rating).drop("rated")

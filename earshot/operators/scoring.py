@@ -84,7 +84,7 @@ def compare_predictions(matrix: FilledMatrix, model: FactorModel, users: DataFra
     listed = users.join(narrow_to(model.user_vectors, users, "user_id"), "user_id", "left")
     artists = matrix.artists.select("artist", "fill").join(model.artist_vectors, "artist", "left")
     return (
-        dense_frame(artists, hold(listed), matrix.cells, "user_id")
+        dense_frame(artists, listed, matrix.cells, "user_id")
         .withColumn("prediction", dot("u", "v", model.rank))
         .selectExpr(
             "user_id",

@@ -53,7 +53,7 @@ def collect_if_small(df: DataFrame) -> DataFrame | None:
 
 def hold(df: DataFrame) -> DataFrame:
     """Compute a table once, into a checkpoint, and fetch it from there if it proves small."""
-    stored = materialize(df)
+    stored = df if df.isLocal() else materialize(df)
     small = collect_if_small(stored)
     return stored if small is None else small
 
