@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -74,6 +76,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._skips_preparation = _leaves_plain_words_alone(self._tokenizer)
         self._forget()
         by_word, _ = self._encode_by_word(pa.array([PROBE]))
         self.caches_words = np.array_equal(by_word, self._encode_each([PROBE])[0])
@@ -91,6 +94,18 @@ class Encoder:
             sizes.append(len(encoding))
         return np.array(ids, np.uint32), np.array(sizes, np.int64)
 
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_each``. Words that need no preparation go straight to the model."""
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        encoded = [
+            [token.id for token in tokenize(word.decode())]
+            if self._skips_preparation and word.isalpha() and word.islower()
+            else encode(word.decode(), add_special_tokens=False).ids
+            for word in words
+        ]
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        return ids, np.fromiter(map(len, encoded), np.int64)
+
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8_bytes(texts)
         inside, is_letter = ~is_blank(data), (data | 0x20) - ord("a") < 26
@@ -114,7 +129,7 @@ class Encoder:
         new_slots, firsts = np.unique(slots[unknown], return_index=True)
         new = unknown[firsts]
         spans = zip(words.starts[new].tolist(), words.lengths[new].tolist())
-        ids, sizes = self._encode_each([raw[at : at + length].decode() for at, length in spans])
+        ids, sizes = self._encode_words([raw[at : at + length] for at, length in spans])
 
         if self._n_ids + len(ids) > len(self._ids):
             self._ids = np.append(self._ids, np.empty(len(ids), np.uint32))
@@ -143,3 +158,14 @@ class Encoder:
         self._ids = np.empty(CACHE_IDS, np.uint32)
         # No word's ids start at 0, which marks a word that has not been encoded yet.
         self._n_ids, self._n_words = 1, 0
+
+
+def _leaves_plain_words_alone(tokenizer: Tokenizer) -> bool:
+    """Whether a word of the letters a to z reaches the tokenizer's model whole and unchanged."""
+    word = 2 * string.ascii_lowercase
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    return (
+        (normalizer is None or normalizer.normalize_str(word) == word)
+        and (splitter is None or [part for part, _ in splitter.pre_tokenize_str(word)] == [word])
+        and not any(str(token).isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    )
