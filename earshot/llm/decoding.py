@@ -10,6 +10,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from bisect import bisect_right
@@ -39,10 +40,11 @@ BACKSLASH_LETTERS = {"n": "\n", "r": "\r", "t": "\t"}
 # Base64 in either alphabet, long enough for the shortest secret, and maybe wrapped in full lines.
 BASE64_RUN = re.compile(r"[\w+/-]{20,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*", re.ASCII)
 HEX_RUN = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})+)")
-# How gzip, zlib, bzip2, xz and Zstandard streams begin.
+# How gzip, zlib, bzip2, xz and Zstandard streams begin, and a deflated member of a ZIP archive.
 COMPRESSED = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY)"
-    r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
+    r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)|(?P<zip>PK\x03\x04.{4}\x08\x00.{20})",
+    re.DOTALL,
 )
 DECOMPRESSOR_MEMORY = 1 << 27
 # Input is fed in pieces so small that none can expand to more than a few megabytes.
@@ -117,6 +119,11 @@ def _inner_layers(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
             position = end if inflated else header.end()
             if inflated:
                 yield Layer(inflated, header.lastgroup, layer, _always((header.start(), end)))
+    # Bare deflate, as in sign-on redirects, has no header. Only a stream that fills its run counts.
+    if layer.encoding in ("base64", "hex"):
+        inflated, end = _inflate("deflate", content, 0, max(room(), 0) + 1)
+        if inflated and end == len(content):
+            yield Layer(inflated, "deflate", layer, _always((0, end)))
 
 
 def _unescaped(layer: Layer, start: int, end: int) -> Iterator[Layer]:
@@ -181,7 +188,8 @@ def _from_digits(layer: Layer, run: re.Match) -> Iterator[Layer]:
 def _inflate(kind: str, content: str, start: int, limit: int) -> tuple[str, int]:
     """What a stream holds before it ends or breaks off, up to about ``limit``, and its end.
 
-    A stream that reaches the limit is taken to last to the end of ``content``.
+    A stream that reaches the limit is taken to last to the end of ``content``. Bare deflate that
+    breaks off holds nothing, since almost any bytes begin like it.
     """
     if kind == "zstd":
         stream = zstandard.ZstdDecompressor(max_window_size=DECOMPRESSOR_MEMORY).decompressobj()
@@ -189,9 +197,11 @@ def _inflate(kind: str, content: str, start: int, limit: int) -> tuple[str, int]
         stream = lzma.LZMADecompressor(memlimit=DECOMPRESSOR_MEMORY)
     elif kind == "bzip2":
         stream = bz2.BZ2Decompressor()
+    elif kind in ("zip", "deflate"):
+        stream = zlib.decompressobj(-zlib.MAX_WBITS)
     else:
         stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    output, end = bytearray(), start
+    output, end = bytearray(), _zip_data_start(content, start) if kind == "zip" else start
     while end < len(content) and not stream.eof:
         piece = content[end : end + FEED_BYTES].encode("latin-1", "replace")
         bound = () if kind == "zstd" else (limit - len(output),)
@@ -201,8 +211,14 @@ def _inflate(kind: str, content: str, start: int, limit: int) -> tuple[str, int]
             break
         end += len(piece) - len(stream.unused_data)
         if len(output) >= limit:
-            end = len(content)
-    return output.decode("latin-1"), end
+            return output.decode("latin-1"), len(content)
+    return output.decode("latin-1") if stream.eof or kind != "deflate" else "", end
+
+
+def _zip_data_start(content: str, header: int) -> int:
+    """A member's header is 30 bytes, which end with the sizes of the name and extras after them."""
+    sizes = content[header + 26 : header + 30].encode("latin-1", "replace")
+    return header + 30 + sum(struct.unpack("<HH", sizes))
 
 
 def _always(span: Span) -> Callable[[int, int], Span]:

@@ -1,7 +1,10 @@
 import base64
 import bz2
 import gzip
+import io
 import lzma
+import random
+import zipfile
 import zlib
 from collections import Counter
 
@@ -18,6 +21,16 @@ from tests.llm.corpus import VERY_LONG, bag, documents, prose
 ACCESS_KEY = "AKIA" + "MADEUP4TESTS0000"
 ASSIGNMENT = "password = 'not-a-real-password'"
 
+
+def zipped(text: str) -> bytes:
+    """An archive whose second member holds the text."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, content in [("readme.txt", "nothing here"), ("settings", text)]:
+            archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+    return buffer.getvalue()
+
+
 WRAPPINGS = {
     "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "escapes": lambda text: "".join(f"\\u{ord(letter):04X}" for letter in text),
@@ -30,6 +43,8 @@ WRAPPINGS = {
     "hex": lambda text: text.encode().hex().upper(),
     "gzip": lambda text: base64.b64encode(gzip.compress(text.encode(), mtime=0)).decode(),
     "zlib": lambda text: base64.b64encode(zlib.compress(text.encode())).decode(),
+    "deflate": lambda text: base64.b64encode(zlib.compress(text.encode())[2:-4]).decode(),
+    "zip": lambda text: base64.b64encode(zipped(text)).decode(),
     "bzip2": lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
     "xz": lambda text: base64.b64encode(lzma.compress(text.encode(), preset=0)).decode(),
     "zstd": lambda text: base64.b64encode(zstandard.compress(text.encode())).decode(),
@@ -93,6 +108,19 @@ def test_a_decompression_bomb_is_reported_not_trusted(compress):
     assert "unread" in {found.kind for found in scan_text(bomb)}
 
 
+@pytest.mark.parametrize("wrapping", ["zip", "deflate"])
+def test_archives_and_bare_deflate_are_read_within_the_allowance(wrapping):
+    (found,) = scan_text(WRAPPINGS[wrapping](ASSIGNMENT))
+    assert (found.kind, found.encodings) == ("encoded_assign", ["base64", wrapping])
+    assert "unread" in {found.kind for found in scan_text(WRAPPINGS[wrapping](" " * 20_000_000))}
+
+
+def test_random_base64_holds_no_secret():
+    draw = random.Random(0)
+    runs = (base64.b64encode(draw.randbytes(draw.randrange(15, 200))) for _ in range(2000))
+    assert scan_text(b" ".join(runs).decode()) == []
+
+
 def test_odd_rows_are_scanned_and_redacted_one_by_one(spark):
     pairs = [
         (None, None),
