@@ -3,7 +3,8 @@
 A *seed* is a run of ``min_match`` words. One scan cuts each document down to its *excerpt*, the
 words in seeds that a fixed-size bitmap of the benchmark's seeds lets through; most documents have
 none. Excerpts are joined to items on their seeds, and each pair that shares enough is tiled.
-No text is shuffled, equal excerpts are tiled once, and the benchmark may be of any size.
+No text is shuffled, equal excerpts are tiled once, and the benchmark may be of any size. A page
+that holds a whole benchmark meets its items in bounded batches, not once for each of them.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.sieve import unlisted_rows
-from earshot.llm.string_tiling import Tile, greedy_tiles
+from earshot.llm.string_tiling import Tile, tile_each
 from earshot.llm.words import (
     bare_words,
     chunk_batches,
@@ -33,6 +34,8 @@ BITMAP_WORDS_PER_SEED = 16
 MAX_BITMAP_WORDS = 1 << 22
 # A seed in more items than this is a stock phrase, and is kept out of the join where possible.
 STOCK_PHRASE_ITEMS = 8
+# An excerpt is sent out and indexed once for candidate items of about this many words in all.
+BATCH_WORDS = 1 << 17
 
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 
@@ -62,20 +65,7 @@ class Contamination:
         rows = materialize(_excerpts(docs, items, min_match))
         excerpts = rows.where("excerpt IS NOT NULL").select("excerpt", "words", "seeds")
         excerpts = materialize(excerpts.dropDuplicates(["excerpt"]))
-
-        @F.arrow_udf(_TILES)
-        def tile(item_words: pa.Array, words: pa.Array) -> pa.Array:
-            pairs = zip(item_words, words)
-            tiles = [greedy_tiles(item.as_py(), doc.as_py(), min_match) for item, doc in pairs]
-            return pa.array(tiles, pa.list_(pa.struct([(name, "int32") for name in Tile._fields])))
-
-        tiled = materialize(
-            _candidates(excerpts, items, min_match)
-            .join(excerpts.drop("seeds"), "excerpt")
-            .join(items.selectExpr("item", "item_id", "needed", "words AS item_words"), "item")
-            .withColumn("tiles", tile("item_words", "words"))
-            .selectExpr("excerpt", "item_id", "needed", "size(item_words) AS n_words", "tiles")
-        )
+        tiled = materialize(_tiled(_candidates(excerpts, items, min_match), excerpts, min_match))
         covered = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["length"])
         coverage = (covered / F.col("n_words")).alias("coverage")
         matches = tiled.where(covered >= F.col("needed"))
@@ -198,7 +188,7 @@ def _excerpts(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
 
 
 def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
-    """The pairs of ``excerpt`` and ``item`` whose common seeds could cover enough of the item.
+    """Each ``excerpt`` with the items of which their common seeds could cover enough.
 
     Stock phrases would pair many documents with many items. If they cannot cover enough of an
     item alone, it is joined on its other seeds only, and their words count as ``granted``.
@@ -229,4 +219,29 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int) -> DataFr
         .agg(words_under(F.col("at")).alias("covered"))
         .where("covered + granted >= needed")
         .select("excerpt", "item")
+        .join(items.drop("seeds"), "item")
+    )
+
+
+def _tiled(candidates: DataFrame, excerpts: DataFrame, min_match: int) -> DataFrame:
+    """Per candidate: ``excerpt``, ``item_id``, its ``n_words``, those ``needed``, and ``tiles``."""
+    tile_type = pa.struct([(name, "int32") for name in Tile._fields])
+
+    @F.arrow_udf(f"array<{_TILES}>")
+    def tile(batches: pa.Array, words: pa.Array) -> pa.Array:
+        pairs = zip(batches, words)
+        tiles = [list(tile_each(items.as_py(), doc.as_py(), min_match)) for items, doc in pairs]
+        return pa.array(tiles, pa.list_(pa.list_(tile_type)))
+
+    words_so_far = F.sum(F.size("words")).over(Window.partitionBy("excerpt").orderBy("item"))
+    batches = (
+        candidates.withColumn("batch", F.floor(words_so_far / BATCH_WORDS))
+        .groupBy("excerpt", "batch")
+        .agg(F.collect_list(F.struct("item_id", "needed", "words")).alias("own"))
+    )
+    return (
+        batches.join(excerpts.drop("seeds"), "excerpt")
+        .withColumn("tiles", tile("own.words", "words"))
+        .selectExpr("excerpt", "inline(arrays_zip(own, tiles))")
+        .selectExpr("excerpt", "own.item_id", "own.needed", "size(own.words) AS n_words", "tiles")
     )

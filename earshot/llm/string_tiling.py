@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 _MODULUS = (1 << 61) - 1
@@ -39,6 +39,22 @@ def greedy_tiles(item: Sequence[int], doc: Sequence[int | None], min_match: int)
     return tiles
 
 
+def tile_each(items: Iterable[Tokens], doc: Tokens, min_match: int) -> Iterator[list[Tile]]:
+    """The :func:`greedy_tiles` of every item with one document, which is indexed only once.
+
+    A tile consists of windows that both sides have, so each item is tiled against just those.
+    """
+    starts_by_hash = _index(doc, min_match)
+    for item in items:
+        starts = (start for key in _index(item, min_match) for start in starts_by_hash.get(key, ()))
+        shared = {start + step for start in starts for step in range(min_match)}
+        # The place after each shared run is kept as a gap.
+        places = sorted(shared | {place + 1 for place in shared})
+        narrowed = [doc[place] if place in shared else None for place in places]
+        tiles = greedy_tiles(item, narrowed, min_match)
+        yield [tile._replace(doc_start=places[tile.doc_start]) for tile in tiles]
+
+
 def _longest_match(item: Tokens, doc: Tokens, at_least: int, at_most: int) -> int:
     """The length of the longest common unmarked run within the limits, by bisection; else 0."""
     longest, length = 0, at_most
@@ -53,9 +69,7 @@ def _longest_match(item: Tokens, doc: Tokens, at_least: int, at_most: int) -> in
 
 def _matches(item: Tokens, doc: Tokens, length: int) -> Iterator[Tile]:
     """Common runs of ``length`` tokens, each still unmarked at the moment when it is yielded."""
-    starts_by_hash = defaultdict(list)
-    for start, running_hash in _windows(item, length):
-        starts_by_hash[running_hash].append(start)
+    starts_by_hash = _index(item, length)
     for doc_start, running_hash in _windows(doc.copy(), length):
         starts = starts_by_hash.get(running_hash)
         if not starts or doc[doc_start] is None:
@@ -68,6 +82,14 @@ def _matches(item: Tokens, doc: Tokens, length: int) -> Iterator[Tile]:
             yield Tile(item_start, doc_start, length)
 
 
+def _index(tokens: Tokens, length: int) -> dict[int, list[int]]:
+    """Where the windows of ``length`` unmarked tokens start, by their hash."""
+    starts_by_hash = defaultdict(list)
+    for start, running_hash in _windows(tokens, length):
+        starts_by_hash[running_hash].append(start)
+    return starts_by_hash
+
+
 def _windows(tokens: Tokens, length: int) -> Iterator[tuple[int, int]]:
     """The start and the Karp-Rabin hash of each window of ``length`` unmarked tokens."""
     leading_power = pow(_BASE, length, _MODULUS)

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from earshot.llm import decontamination
 from earshot.llm.decontamination import Contamination
-from earshot.llm.string_tiling import greedy_tiles
+from earshot.llm.string_tiling import greedy_tiles, tile_each
 from tests.llm.corpus import VERY_LONG, bag, documents, prose, table
 
 ITEMS = "item_id bigint, text string"
@@ -34,7 +34,10 @@ def item(name: str, start: int = 0, stop: int = 20) -> str:
     st.integers(1, 4),
 )
 def test_tiles_are_those_of_an_exhaustive_search(item, doc, min_match):
-    assert greedy_tiles(item, doc, min_match) == tiles_by_trying_everything(item, doc, min_match)
+    items = [item, item[::-1], item]
+    expected = [tiles_by_trying_everything(one, doc, min_match) for one in items]
+    assert greedy_tiles(item, doc, min_match) == expected[0]
+    assert list(tile_each(items, doc, min_match)) == expected
 
 
 def test_tiling_copes_with_one_word_over_and_over():
@@ -84,6 +87,15 @@ def test_a_full_bitmap_and_stock_phrases_lose_no_leak(spark, monkeypatch):
     assert bag(found.leaks(), "doc_id", "item_id", "coverage") == Counter(expected)
 
 
+def test_a_page_that_holds_a_whole_benchmark_leaks_every_item(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BATCH_WORDS", 25_000)
+    benchmark = [(n, item(f"q{n}x")) for n in range(3000)]
+    page = documents(spark, [(1, " ".join(text for _, text in benchmark))])
+    leaks = Contamination.find(page, table(spark, benchmark, ITEMS)).leaks()
+    tiles = leaks.selectExpr("item_id", "inline(tiles)")
+    assert bag(tiles) == Counter((n, 0, 20 * n, 20) for n in range(3000))
+
+
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     found = Contamination.find(documents(spark, [(1, prose(1))]), table(spark, [], ITEMS))
     assert bag(found.report()) == Counter([(1, False, 0, None, 0)])
