@@ -33,6 +33,8 @@ MANIFEST = "_manifest.json"
 
 # An upserted table is rewritten in one piece once this many sets of changes lie on top of it.
 MAX_CHANGE_SETS = 8
+# This many parts of an appended table, each from equally many appends, are merged into one.
+PARTS_PER_MERGE = 16
 
 
 @dataclass
@@ -71,9 +73,22 @@ class Release:
         return self.read(name).select(*schema.names)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the previous release's table and return just those rows, as stored."""
-        added = self.write(name, rows)
-        self.tables[name]["parts"][:0] = self._previous_parts(name)
+        """Add ``rows`` to the previous release's table and return just those rows, as stored.
+
+        Parts are merged as the digits of a counter carry. So their number, and how often a row is
+        rewritten, grow only with the logarithm of the number of appends.
+        """
+        added, table = self._add_part(name, rows), self.tables[name]
+        earlier = self.previous.tables[name].get("n_appends", 0) if self.previous else 0
+        table["n_appends"] = counter = earlier + 1
+        n_merged = 1
+        while counter % PARTS_PER_MERGE == 0:
+            counter, n_merged = counter // PARTS_PER_MERGE, n_merged + PARTS_PER_MERGE - 1
+        if n_merged > 1:
+            paths = [f"{self.output}/{part}" for part in table["parts"][-n_merged:]]
+            merged = self.spark.read.schema(rows.schema).parquet(*paths)
+            merged.write.parquet(self.path(f"{name}.merged"))
+            table["parts"][-n_merged:] = [f"{self.version}/{name}.merged"]
         return added
 
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -84,10 +99,15 @@ class Release:
         older = self._previous_parts(name)
         if len(older) > MAX_CHANGE_SETS:
             return self.write(name, _overlay(changes, self.previous.read(name), key))
-        self.append(name, changes)
+        self._add_part(name, changes)
         self.tables[name]["key"] = list(key)
         return self.read(name)
 
+    def _add_part(self, name: str, rows: DataFrame) -> DataFrame:
+        added = self.write(name, rows)
+        self.tables[name]["parts"][:0] = self._previous_parts(name)
+        return added
+
     def _previous_parts(self, name: str) -> list[str]:
         return self.previous.tables[name]["parts"] if self.previous else []
 

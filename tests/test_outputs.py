@@ -54,6 +54,18 @@ def test_upserts_write_only_changes_until_the_table_is_rewritten(spark, output,
     assert n_parts == [1, 2, 3, 1, 2]
 
 
+def test_appended_parts_are_merged_without_losing_or_repeating_a_row(spark, output, monkeypatch):
+    monkeypatch.setattr(outputs, "PARTS_PER_MERGE", 2)
+    n_parts = []
+    for step in range(6):
+        with publish(spark, output) as release:
+            added = release.append("table", pairs(spark, [("row", step)]))
+        n_parts.append(len(release.tables["table"]["parts"]))
+    assert n_parts == [1, 1, 2, 1, 2, 2]
+    assert rows_of(added) == [("row", 5)]
+    assert rows_of(current_release(spark, output).read("table")) == [("row", n) for n in range(6)]
+
+
 def test_merging_is_atomic_and_older_versions_never_win(
     spark, messy_dir, tmp_path, output, monkeypatch
 ):
