@@ -5,8 +5,8 @@ that holds ``rating - fill`` at the cells. Hence ``A U = f (1'U) + S U`` and ``A
 S'V``. These products and the small Gram matrices are all that an update rule needs, so the work
 grows with the cells and the labels, never with artists times users.
 
-Moving one side, a *half-step*, is one shuffle and one Arrow task per pair of blocks. A block's
-packed cells travel with its vectors, which are several times their size; that saves a join.
+Moving one side, a *half-step*, is one shuffle and one Arrow task per pair of blocks. Only vectors
+are shuffled: the cells are cached in the partition of their pair, where the vectors meet them.
 
 With few blocks, many half-steps run as one Spark job and the blocks pass each other their totals
 directly. With many blocks that traffic would grow quadratically, so each half-step is a job of its
@@ -16,28 +16,39 @@ own and the totals are added up in a tree. Every job ends in a reliable checkpoi
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from earshot.operators.factorization import blocks
-from earshot.operators.factorization.blocks import ARTISTS, USERS, HalfStep, Rule, Totals, Update
+from earshot.operators.factorization.blocks import (
+    ARTISTS,
+    USERS,
+    HalfStep,
+    Rule,
+    Totals,
+    Update,
+    as_lists,
+)
 from earshot.operators.factorization.layout import Layout, MatrixKey, Shape
 from earshot.operators.factors import FactorModel
 from earshot.operators.matrix import FilledMatrix
+from earshot.session import planned_once
 from earshot.sources.workspace import materialize
 
 # Up to this many pairs of blocks per matrix count as few.
 FEW_PAIRS = 64
-# Adaptive execution replans the whole chain after each stage, so chains are kept short.
-MAX_HALF_STEPS_PER_JOB = 28
+# Analysing a chain, and sending it to the tasks, costs the square of its length.
+MAX_HALF_STEPS_PER_JOB = 14
+
+PAIR = "int(block div 2) AS pair"
 
 Fit = TypeVar("Fit")
 
@@ -78,13 +89,15 @@ class Trainer:
     """A point in training. :meth:`advance` returns a later one and leaves this one usable.
 
     Attributes:
-        latest: the blocks and relays that the last job produced.
+        cells: a row of ``BLOCK_SCHEMA`` per block.
+        latest: the vectors and relays that the last job produced.
         resting: with many blocks, those of the side that sat out the last job.
         last_totals: each matrix's totals of the side that moved last.
     """
 
     layout: Layout
     setup: blocks.Setup
+    cells: DataFrame
     latest: DataFrame
     resting: DataFrame | None = None
     last_totals: list[Totals] | None = None
@@ -110,8 +123,10 @@ class Trainer:
         cores = matrix.cells.sparkSession.sparkContext.defaultParallelism
         layout = Layout.of(matrix, width, filled, min(cores, FEW_PAIRS))
         setup = blocks.Setup(layout.numbering, width, filled, audit, precision)
-        packed = layout.pack(start)
-        return cls(layout, setup, packed if _has_few_blocks(layout) else materialize(packed))
+        packed = planned_once(materialize(layout.pack(start, precision)))
+        address = (PAIR, "block", f"{blocks.STATE} AS kind", "block AS tag")
+        state = packed.selectExpr(*address, "vectors", "CAST(NULL AS array<double>) AS figures")
+        return cls(layout, setup, packed.drop("vectors"), state)
 
     def advance(
         self, rule: Rule, iterations: int, incremental: bool = True
@@ -135,14 +150,16 @@ class Trainer:
 
         per_job = MAX_HALF_STEPS_PER_JOB if _has_few_blocks(self.layout) else 1
         trainer, log = self, []
-        for first in range(0, len(steps), per_job):
-            trainer, totals = trainer._run(steps[first : first + per_job])
-            log += totals
+        with self._cells_in_place() as sides:
+            for first in range(0, len(steps), per_job):
+                trainer, totals = trainer._run(steps[first : first + per_job], sides)
+                log += totals
 
         def report(matrix: int, shape: Shape, step: int) -> Iteration:
             users, artists = log[step][matrix], log[step + 1][matrix]
-            cells = artists + log[step + 2][matrix] if self.setup.audit else artists
-            return Iteration(shape, users, artists, cells.cell_error, cells.cell_drift)
+            audits = [artists, log[step + 2][matrix]] if self.setup.audit else [artists]
+            error, drift = sum(a.cell_error for a in audits), max(a.cell_drift for a in audits)
+            return Iteration(shape, users, artists, error, drift)
 
         user_moves = range(len(opening), len(opening) + len(moves), 2)
         return trainer, {
@@ -199,14 +216,37 @@ class Trainer:
     def _all_rows(self) -> DataFrame:
         return self.latest if self.resting is None else self.latest.union(self.resting)
 
-    def _run(self, steps: Sequence[HalfStep]) -> tuple[Trainer, list[list[Totals]]]:
+    @contextmanager
+    def _cells_in_place(self) -> Iterator[list[GroupedData]]:
+        """The blocks of each side, cached by pair. A lost copy is read from their checkpoint."""
+        paired = self.cells.selectExpr(PAIR, "struct(*) AS own")
+        sides = [
+            self._by_pair(paired.where(f"own.block % 2 = {side}")).persist()
+            for side in (USERS, ARTISTS)
+        ]
+        try:
+            yield [side.groupBy("pair") for side in sides]
+        finally:
+            for side in sides:
+                side.unpersist()
+
+    def _by_pair(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.layout.numbering.n_pairs, "pair")
+
+    def _half_step(self, rows: DataFrame, step: HalfStep, cells: GroupedData) -> DataFrame:
+        per_pair = self._by_pair(rows).groupBy("pair").cogroup(cells)
+        schema = self.latest.schema.toNullable()
+        return per_pair.applyInArrow(lambda arrived, kept: step.apply(arrived, kept["own"]), schema)
+
+    def _run(
+        self, steps: Sequence[HalfStep], sides: Sequence[GroupedData]
+    ) -> tuple[Trainer, list[list[Totals]]]:
         """Run half-steps as one job; return the totals of each half-step and matrix."""
         rows, resting = self._all_rows(), None
         if len(steps) == 1:
             moving = F.expr(f"block % 2 = {steps[0].side}")
             rows, resting = rows.where(moving), self.latest.where(~moving)
 
-        numbering, pair, schema = self.layout.numbering, F.expr("int(block div 2)"), rows.schema
         for position, step in enumerate(steps):
             task = replace(
                 step,
@@ -214,10 +254,10 @@ class Trainer:
                 known_totals=self.last_totals if position == 0 else None,
                 share_totals=position + 1 < len(steps),
             )
-            rows = rows.repartitionById(numbering.n_pairs, pair).mapInArrow(task, schema)
+            rows = self._half_step(rows, task, sides[step.side])
         rows = materialize(rows)
 
-        log = _read_log(rows, numbering, len(steps))
+        log = _read_log(rows, self.setup, len(steps))
         if not all(np.isfinite(totals.gram).all() for step in log for totals in step):
             raise FloatingPointError("training diverged: the loss is no longer finite")
         latest = rows.where(f"kind != {blocks.LOG}")
@@ -250,24 +290,28 @@ def _has_few_blocks(layout: Layout) -> bool:
     return all(len(numbers) <= 2 * FEW_PAIRS for numbers in layout.numbering.matrices)
 
 
-def _read_log(rows: DataFrame, numbering: blocks.Numbering, n_steps: int) -> list[list[Totals]]:
+def _read_log(rows: DataFrame, setup: blocks.Setup, n_steps: int) -> list[list[Totals]]:
     """Add up the blocks' logged totals for each half-step and matrix."""
+    firsts = np.array([numbers.start for numbers in setup.numbering.matrices])
+
+    def added(log: pa.Table) -> dict[tuple[int, int], Totals]:
+        log = log.sort_by("block")
+        steps, matrices = log["tag"].to_numpy(), np.searchsorted(firsts, log["block"], "right") - 1
+        return {
+            key: Totals.added(log.filter((steps == key[0]) & (matrices == key[1])), setup.width)
+            for key in set(zip(steps.tolist(), matrices.tolist()))
+        }
 
-    def added(entries: Iterable[tuple]) -> dict[tuple[int, int], Totals]:
-        parts = defaultdict(list)
-        for number, _, position, data in sorted(entries):
-            parts[position, numbering.matrix_of(number)].append(data)
-        return {key: blocks.add_totals(encoded) for key, encoded in parts.items()}
-
-    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (position, matrix), totals in added(entries).items():
-            number = numbering.matrices[matrix].start
-            yield blocks.to_batch([(number, blocks.LOG, position, blocks.encode(totals))])
-
-    log = rows.where(f"kind = {blocks.LOG}")
-    if numbering.n_pairs > FEW_PAIRS:
-        branches = math.isqrt(numbering.n_pairs)
-        log = log.repartition(branches, "block").mapInArrow(combine, rows.schema)
-    totals, matrices = added(log.collect()), range(len(numbering.matrices))
-    return [[totals[step, matrix] for matrix in matrices] for step in range(n_steps)]
+    def combine(log: pa.Table) -> pa.Table:
+        lowest = np.maximum(firsts, log["block"].to_numpy().min())
+        return pa.concat_tables(
+            blocks.addressed([lowest[matrix]], blocks.LOG, step, figures=as_lists(sums.figures()))
+            for (step, matrix), sums in added(log).items()
+        )
+
+    log = rows.where(f"kind = {blocks.LOG}").drop("vectors")
+    if setup.numbering.n_pairs > FEW_PAIRS:
+        branch = F.expr(f"block div {2 * math.isqrt(setup.numbering.n_pairs)}")
+        log = log.groupBy(branch).applyInArrow(combine, log.schema)
+    totals = added(log.toArrow())
+    return [[totals[step, matrix] for matrix in range(len(firsts))] for step in range(n_steps)]

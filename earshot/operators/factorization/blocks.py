@@ -4,16 +4,13 @@ Two blocks that share cells exchange one vector per *relay*. A relay stands for
 (the *hub*) and those of its cells that the other block keeps. Towards the cells it carries the
 hub's vector; towards the hub it carries the cells' contributions, already added up.
 
-Arrays have a row per label or relay, and are stored column by column, the order they are read in.
+Arrays have a row per label or relay.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +19,17 @@ import pyarrow.compute as pc
 # Even block numbers hold users and odd ones artists.
 USERS, ARTISTS = 0, 1
 
-# Every shuffled row is addressed to a block. It holds that block itself, relays or totals from the
-# block named by its tag, or the totals that the block logged at the half-step named by its tag.
+BLOCK_SCHEMA = (
+    "block int, base array<double>, link_row array<int>, link_relay array<int>, "
+    "values array<double>, peers array<int>, bounds array<int>"
+)
+
+# Every shuffled row goes to a ``block`` of a ``pair``, and has a ``kind``, a ``tag`` and arrays:
+#   STATE   the block's own ``vectors``; ``figures`` holds its cells' last audited predictions.
+#   RELAYS  the ``vectors`` from the block named by the tag.
+#   TOTALS  the totals of the block named by the tag, as ``figures``.
+#   LOG     the block's own totals at the half-step named by the tag.
 STATE, RELAYS, TOTALS, LOG = range(4)
-ROW_SCHEMA = "block int, kind int, tag int, data binary"
 
 # Keeps the relative change of a factor finite when it starts from zero.
 EPSILON = 1e-10
@@ -89,37 +93,37 @@ class Totals:
     cell_error: float
     cell_drift: float
 
-    def __add__(self, other: Totals) -> Totals:
-        return Totals(
-            self.gram + other.gram,
-            self.weighted_sum + other.weighted_sum,
-            self.overlap + other.overlap,
-            max(self.max_update, other.max_update),
-            self.cell_error + other.cell_error,
-            max(self.cell_drift, other.cell_drift),
-        )
+    @classmethod
+    def added(cls, rows: pa.Table, width: int) -> Totals:
+        """The totals of all blocks whose :meth:`figures` are in ``rows``."""
+        parts = flatten(rows["figures"]).reshape(len(rows), -1)
+        sums, (max_update, _, cell_drift) = parts.sum(axis=0), parts[:, -3:].max(axis=0).tolist()
+        matrix = sums[:-3].reshape(width + 2, width)
+        return cls(matrix[:-2], matrix[-2], matrix[-1], max_update, float(sums[-2]), cell_drift)
+
+    def figures(self) -> np.ndarray:
+        """All the numbers in one array."""
+        return np.concatenate([np.ravel(value) for value in vars(self).values()])
 
 
-@dataclass
+@dataclass(frozen=True)
 class Block:
-    """Some labels of one side in sorted order, with their vectors and their links to relays.
+    """What never changes about some labels of one side, in sorted order: their links to relays.
 
     An entry of the filled matrix is the artist's ``base`` times the user's, plus the cell's value
     if there is a cell. Links ``0 .. len(values)`` are the cells kept here; the rest tie this
     block's hubs to their relays. Relays ``bounds[i] .. bounds[i + 1]`` go to ``peers[i]``.
     """
 
-    vectors: np.ndarray
     base: np.ndarray
     link_row: np.ndarray
     link_relay: np.ndarray
     values: np.ndarray
     peers: np.ndarray
     bounds: np.ndarray
-    audited: np.ndarray | None = None
 
     @classmethod
-    def build(cls, number: int, labels: pa.Table, links: pa.Table, start: Start) -> Block:
+    def build(cls, number: int, labels: pa.Table, links: pa.Table) -> Block:
         """Index a block from its label rows and its link rows, whatever order they come in."""
         labels = labels.sort_by("label")
         side = number % 2
@@ -137,16 +141,22 @@ class Block:
 
         order = np.lexsort((relay, row, ~is_cell))
         return cls(
-            vectors=np.asfortranarray(start(side, labels)),
             base=labels["base"].to_numpy(),
             link_row=row[order].astype(np.int32),
             link_relay=relay[order].astype(np.int32),
             values=links["value"].to_numpy()[order][: is_cell.sum()],
-            peers=peers,
-            bounds=np.append(firsts, len(relays)),
+            peers=peers.astype(np.int32),
+            bounds=np.append(firsts, len(relays)).astype(np.int32),
         )
 
-    def receive(self, side: int, relays: np.ndarray, other: Totals, filled: bool) -> Update:
+    @classmethod
+    def read(cls, stored: pa.StructScalar) -> Block:
+        """The block in a struct of ``BLOCK_SCHEMA``."""
+        return cls(*(stored[field.name].values.to_numpy() for field in fields(cls)))
+
+    def receive(
+        self, side: int, vectors: np.ndarray, relays: np.ndarray, other: Totals, filled: bool
+    ) -> Update:
         """Combine the other side's relays and totals into what a rule needs."""
 
         def gather(columns: np.ndarray, weights: Sequence[float] = ()) -> np.ndarray:
@@ -156,11 +166,11 @@ class Block:
             product = gather(relays, self.values)
             for column, weighted_sum in zip(product.T, other.weighted_sum):
                 column += weighted_sum * self.base
-            return Update(side, self.vectors, product, other.gram)
-        product = gather(relays[:, :-1], self.values - self.predict(relays))
-        return Update(side, self.vectors, product, other.gram, curvature=gather(relays[:, -1:]))
+            return Update(side, vectors, product, other.gram)
+        product = gather(relays[:, :-1], self.values - self.predict(vectors, relays))
+        return Update(side, vectors, product, other.gram, curvature=gather(relays[:, -1:]))
 
-    def send(self, relays: np.ndarray, filled: bool) -> np.ndarray:
+    def send(self, vectors: np.ndarray, relays: np.ndarray, filled: bool) -> np.ndarray:
         """The relays for the other side, given those that it sent last.
 
         When only real ratings are fitted, cells weigh in by their residuals, and one more column
@@ -171,21 +181,15 @@ class Block:
             return _weighted_sums(columns, self.link_row, weights, self.link_relay, self.bounds[-1])
 
         if filled:
-            return scatter(self.vectors, self.values)
-        pulls = scatter(self.vectors, self.values - self.predict(relays))
-        return np.hstack([pulls, scatter(np.square(self.vectors).sum(axis=1, keepdims=True))])
+            return scatter(vectors, self.values)
+        pulls = scatter(vectors, self.values - self.predict(vectors, relays))
+        return np.hstack([pulls, scatter(np.square(vectors).sum(axis=1, keepdims=True))])
 
-    def predict(self, relays: np.ndarray) -> np.ndarray:
+    def predict(self, vectors: np.ndarray, relays: np.ndarray) -> np.ndarray:
         """The inner product of the two vectors of each cell kept here."""
         row = self.link_row[: len(self.values)].astype(np.intp)
         relay = self.link_relay[: len(self.values)].astype(np.intp)
-        return sum(own[row] * hub[relay] for own, hub in zip(self.vectors.T, relays.T))
-
-    def audit(self, relays: np.ndarray) -> tuple[float, float]:
-        """The ``cell_error`` and ``cell_drift`` of the cells kept here."""
-        before, self.audited = self.audited, self.predict(relays)
-        drift = 0.0 if before is None else np.abs(self.audited - before).max(initial=0.0)
-        return float(np.sum((self.values - self.audited) ** 2)), float(drift)
+        return sum(own[row] * hub[relay] for own, hub in zip(vectors.T, relays.T))
 
 
 @dataclass(frozen=True)
@@ -224,7 +228,7 @@ class Setup:
 
 @dataclass(frozen=True)
 class HalfStep:
-    """The task function that moves all blocks of one side once.
+    """One move of all blocks of one side.
 
     Attributes:
         side: whose turn it is.
@@ -243,58 +247,63 @@ class HalfStep:
     known_totals: Sequence[Totals] | None = None
     share_totals: bool = False
 
-    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrived = defaultdict(lambda: defaultdict(dict))
-        for batch in batches:
-            numbers, kinds, tags = (batch[name].to_numpy() for name in ("block", "kind", "tag"))
-            due = (numbers % 2 == self.side) & (kinds != LOG)
-            yield pa.record_batch(batch.filter(~due).columns, names=batch.schema.names)
-            for at in np.flatnonzero(due):
-                arrived[int(numbers[at])][kinds[at]][tags[at]] = batch["data"][at].as_buffer()
-        for number, inbox in arrived.items():
-            if inbox[STATE]:
-                yield to_batch(self._move(number, inbox))
-
-    def _move(self, number: int, inbox: dict[int, dict[int, bytes]]) -> Iterator[tuple]:
-        setup, block = self.setup, decode(Block, inbox[STATE][number])
-        matrix = setup.numbering.matrix_of(number)
-        relays = self._read_relays(block, _by_sender(inbox[RELAYS]))
-        overlap, max_update, cells = np.zeros(setup.width), 0.0, (0.0, 0.0)
-
-        # An iteration ends with the artists' move, so the users see its result before their next.
-        if setup.audit and self.side == USERS:
-            cells = block.audit(relays)
+    def apply(self, rows: pa.Table, own: pa.ChunkedArray) -> pa.Table:
+        """Move the block ``own``, unless it has no labels; its pair's other ``rows`` pass on."""
+        if not len(own):
+            return rows
+        (stored,) = own
+        number = stored["block"].as_py()
+        due = (rows["block"].to_numpy() == number) & (rows["kind"].to_numpy() != LOG)
+        sent = self._move(number, Block.read(stored), rows, due)
+        return pa.concat_tables([rows.filter(~due), *sent], promote_options="default")
+
+    def _move(
+        self, number: int, block: Block, rows: pa.Table, due: np.ndarray
+    ) -> Iterator[pa.Table]:
+        def received(kind: int) -> pa.Table:
+            # A fixed order makes sums, and so a recomputed task's output, the same to the last bit.
+            places = np.flatnonzero(due & (rows["kind"].to_numpy() == kind))
+            return rows.take(places[np.argsort(rows["tag"].to_numpy()[places])])
+
+        setup, matrix = self.setup, self.setup.numbering.matrix_of(number)
+        state, shared = received(STATE), received(TOTALS)
+        before = vectors = flatten(state["vectors"]).reshape(setup.width, -1).T
+        relays = self._read_relays(block, flatten(received(RELAYS)["vectors"]))
+        overlap, audit, predictions = np.zeros(setup.width), (0.0, 0.0, 0.0), np.zeros(0)
         if self.rule:
-            shared = _by_sender(inbox[TOTALS])
-            other = add_totals(shared) if shared else self.known_totals[matrix]
-            update = block.receive(self.side, relays, other, setup.filled)
-            block.vectors = np.asfortranarray(self.rule(update), setup.precision)
-            overlap = np.einsum("ij,ij->j", block.vectors, update.product)
-            if setup.audit:
-                max_update = _max_relative_change(update.vectors, block.vectors)
-        if setup.audit and self.side == ARTISTS:
-            cells = block.audit(relays)
-
-        outgoing = block.send(relays, setup.filled).astype(setup.precision, copy=False)
-        for peer, first, end in zip(block.peers.tolist(), block.bounds, block.bounds[1:]):
-            yield peer, RELAYS, number, outgoing[first:end].T.tobytes()
-        vectors = block.vectors.astype(float, copy=False)
-        totals = Totals(vectors.T @ vectors, block.base @ vectors, overlap, max_update, *cells)
-        yield number, LOG, self.position, encode(totals)
+            other = Totals.added(shared, setup.width) if len(shared) else self.known_totals[matrix]
+            update = block.receive(self.side, before, relays, other, setup.filled)
+            vectors = np.asfortranarray(self.rule(update), setup.precision)
+            overlap = np.einsum("ij,ij->j", vectors, update.product)
+        if setup.audit:
+            # An iteration ends with the artists' move, so the users see its result before theirs.
+            predictions = block.predict(before if self.side == USERS else vectors, relays)
+            earlier = flatten(state["figures"])
+            audit = (
+                _max_relative_change(before, vectors),
+                np.sum((block.values - predictions) ** 2),
+                np.abs(predictions - earlier).max() if len(earlier) else 0.0,
+            )
+
+        outgoing = block.send(vectors, relays, setup.filled).astype(setup.precision, order="C")
+        per_peer = pa.ListArray.from_arrays(block.bounds * outgoing.shape[1], outgoing.ravel())
+        yield addressed(block.peers, RELAYS, number, vectors=per_peer)
+        kept = vectors if self.keep_vectors else vectors[:0]
+        audited = as_lists(predictions.astype(float))
+        yield addressed([number], STATE, number, vectors=as_lists(kept.T), figures=audited)
+
+        vectors = vectors.astype(float, copy=False)
+        figures = Totals(vectors.T @ vectors, block.base @ vectors, overlap, *audit).figures()
+        yield addressed([number], LOG, self.position, figures=as_lists(figures))
         if self.share_totals:
-            for peer in setup.numbering.matrices[matrix][1 - self.side :: 2]:
-                yield peer, TOTALS, number, encode(totals)
-        if not self.keep_vectors:
-            block.vectors = vectors[:0]
-        yield number, STATE, number, encode(block)
+            peers = setup.numbering.matrices[matrix][1 - self.side :: 2]
+            yield addressed(peers, TOTALS, number, figures=as_lists(figures, len(peers)))
 
-    def _read_relays(self, block: Block, received: list[bytes]) -> np.ndarray:
+    def _read_relays(self, block: Block, entries: np.ndarray) -> np.ndarray:
         """The relays from all peers in one array; zeros before the other side has sent any."""
-        if not received:
+        if not len(entries):
             return np.zeros((block.bounds[-1], self.setup.width), order="F")
-        parts = (np.frombuffer(data, self.setup.precision) for data in received)
-        counts = np.diff(block.bounds)
-        return np.hstack([part.reshape(-1, n) for part, n in zip(parts, counts, strict=True)]).T
+        return np.asfortranarray(entries.reshape(block.bounds[-1], -1))
 
 
 def label_noise(labels: pa.Table, width: int, seed: int) -> np.ndarray:
@@ -307,34 +316,21 @@ def label_noise(labels: pa.Table, width: int, seed: int) -> np.ndarray:
     return ((bits ^ bits >> 31) >> 11) / 2.0**52 - 1
 
 
-def add_totals(encoded: Iterable[bytes]) -> Totals:
-    """The totals of several blocks together."""
-    return reduce(Totals.__add__, (decode(Totals, data) for data in encoded))
-
-
-def to_batch(rows: Iterable[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-    """One or more rows of ``ROW_SCHEMA`` as a batch."""
-    *numbers, data = zip(*rows)
-    offsets = np.cumsum([0, *map(len, data)], dtype=np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(data))]
-    columns = [pa.array(column, pa.int32()) for column in numbers]
-    columns.append(pa.Array.from_buffers(pa.binary(), len(data), buffers))
-    return pa.record_batch(columns, names=["block", "kind", "tag", "data"])
-
-
-def encode(record: Block | Totals) -> bytes:
-    """A record as the ``data`` of a row."""
-    return pickle.dumps(vars(record), pickle.HIGHEST_PROTOCOL)
+def addressed(numbers: Sequence[int], kind: int, tag: int, **arrays: pa.Array) -> pa.Table:
+    """A row for each of the blocks ``numbers``."""
+    address = {"pair": np.asarray(numbers) // 2, "block": numbers, "kind": kind, "tag": tag}
+    return pa.table({k: np.full(len(numbers), v, np.int32) for k, v in address.items()} | arrays)
 
 
-def decode(kind: type, data: bytes):
-    """The inverse of :func:`encode`."""
-    return kind(**pickle.loads(data))
+def as_lists(values: np.ndarray, n_rows: int = 1) -> pa.Array:
+    """An array column in which each row holds all ``values``."""
+    offsets = np.arange(n_rows + 1, dtype=np.int32) * values.size
+    return pa.ListArray.from_arrays(offsets, np.tile(values.ravel(), n_rows))
 
 
-def _by_sender(received: dict[int, bytes]) -> list[bytes]:
-    """A fixed order makes sums, and so a recomputed task's output, the same to the last bit."""
-    return [received[sender] for sender in sorted(received)]
+def flatten(lists: pa.ChunkedArray) -> np.ndarray:
+    """The values of an array column, end to end."""
+    return pc.list_flatten(lists).to_numpy()
 
 
 def _weighted_sums(

@@ -80,8 +80,8 @@ class Layout:
         artists = _label_rows(matrix, ARTISTS, "fill" if filled else "0D", numbers)
         return cls(matrix.by, width, shapes, numbering, matrix.cells, users, artists)
 
-    def pack(self, start: FactorModel | Start) -> DataFrame:
-        """One row per block, holding its cells and its starting vectors.
+    def pack(self, start: FactorModel | Start, precision: type[np.floating]) -> DataFrame:
+        """One row of ``BLOCK_SCHEMA`` per block, with its starting ``vectors``.
 
         ``start`` is a function, or a stored model with a default for labels that it lacks.
         """
@@ -93,19 +93,22 @@ class Layout:
 
         def build(key: tuple, labels: pa.Table, links: pa.Table) -> pa.Table:
             number = key[0].as_py()
-            state = blocks.encode(Block.build(number, labels, links, start))
-            return pa.table(blocks.to_batch([(number, blocks.STATE, number, state)]))
+            vectors = start(number % 2, labels.sort_by("label")).astype(precision)
+            arrays = vars(Block.build(number, labels, links)) | {"vectors": vectors.T}
+            columns = {name: blocks.as_lists(values) for name, values in arrays.items()}
+            return pa.table({"block": np.int32([number]), **columns})
 
+        entry = "float" if precision is np.float32 else "double"
         per_block = self._cogroup(users.unionByName(artists), self._links())
-        return per_block.applyInArrow(build, blocks.ROW_SCHEMA)
+        return per_block.applyInArrow(build, f"{blocks.BLOCK_SCHEMA}, vectors array<{entry}>")
 
     def unpack(self, rows: DataFrame, mixes: Sequence[Sequence[np.ndarray]]) -> FactorModel:
         """The blocks' vectors by label, each times its matrix's user or artist mix."""
-        by, numbering = self.by, self.numbering
+        by, numbering, width = self.by, self.numbering, self.width
 
         def vectors_of(key: tuple, labels: pa.Table, state: pa.Table) -> pa.Table:
             number = key[0].as_py()
-            vectors = blocks.decode(Block, state["data"][0].as_buffer()).vectors
+            vectors = blocks.flatten(state["vectors"]).reshape(width, -1).T
             mixed = vectors @ mixes[numbering.matrix_of(number)][number % 2]
             in_order = labels.sort_by("label").select([*by, "label"])
             return in_order.append_column("factors", to_arrow(mixed))
