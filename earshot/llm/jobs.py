@@ -116,7 +116,10 @@ def length_bucket_batches(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ``spans`` of every document's secrets; count and digest those in plain sight."""
+    """List the ``spans`` of every document's secrets; count and digest those in plain sight.
+
+    A span is a whole match, so that of an assignment begins with the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

@@ -34,14 +34,21 @@ BASE_ALLOWANCE = 1 << 23
 ALLOWANCE_PER_CHARACTER = 32
 PLACEHOLDER = "[SECRET]"
 
-_FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, encodings: array<string>>>"
+_FINDINGS = (
+    "array<struct<kind: string, start: bigint, value_start: bigint, end: bigint, "
+    "encodings: array<string>>>"
+)
 
 
 class Finding(NamedTuple):
-    """A secret between two code points of the original text, and the encodings around it."""
+    """A match between two code points of the original text, and the encodings around it.
+
+    The secret itself runs from ``value_start`` to ``end``. In an assignment, its name comes first.
+    """
 
     kind: str
     start: int
+    value_start: int
     end: int
     encodings: list[str]
 
@@ -51,7 +58,7 @@ def find_secrets(text: Column | str) -> Column:
 
     Each row is scanned on its own, whatever other rows and columns hold.
     """
-    types = (pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string()))
+    types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()))
     findings = pa.list_(pa.struct(zip(Finding._fields, types)))
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -63,7 +70,8 @@ def find_secrets(text: Column | str) -> Column:
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """Replace each secret in ``text`` by ``PLACEHOLDER``, and overlapping ones by a single one.
 
-    All rows and all other columns stay. A text without secrets, also a null one, is unchanged.
+    The name in an assignment stays, as do all rows and all other columns. A text without secrets,
+    also a null one, is unchanged.
     """
 
     def redact_chunk(texts: pa.Array) -> pa.Array:
@@ -82,29 +90,29 @@ def scan_text(text: str) -> list[Finding]:
     """
     found: dict[tuple[str, int, int], Finding] = {}
     for layer in unwrap(text, BASE_ALLOWANCE + ALLOWANCE_PER_CHARACTER * len(text)):
-        matches = [(UNREAD, 0, 1)] if layer.content is None else _matches(layer.content)
-        for kind, start, end in matches:
-            span = layer.origin(start, end)
+        matches = [(UNREAD, 0, 0, 1)] if layer.content is None else _matches(layer.content)
+        for kind, start, value_start, end in matches:
+            (first, _), value = layer.origin(start, end), layer.origin(value_start, end)
             name = kind if layer.parent is None or kind == UNREAD else f"encoded_{kind}"
-            found.setdefault((kind, *span), Finding(name, *span, layer.encodings()))
+            found.setdefault((kind, *value), Finding(name, first, *value, layer.encodings()))
     return sorted(found.values(), key=lambda one: (one.start, KINDS.index(one.kind), one.end))
 
 
-def _matches(content: str) -> Iterator[tuple[str, int, int]]:
+def _matches(content: str) -> Iterator[tuple[str, int, int, int]]:
     for kind, (pattern, min_length) in RULES.items():
         if kind == "assign" and ":" not in content and "=" not in content:
             continue
         for match in pattern.finditer(content):
-            start, end = match.span(pattern.groups)
-            if end - start >= min_length:
-                yield kind, start, end
+            value_start, end = match.span(pattern.groups)
+            if end - value_start >= min_length:
+                yield kind, match.start(), value_start, end
 
 
 def _redacted(text: str) -> str | None:
     """The text without its secrets; None if it has none."""
     kept, covered = [], None
-    for finding in scan_text(text):
-        if covered is None or finding.start > covered:
-            kept.append(text[covered : finding.start])
-        covered = max(covered or 0, finding.end)
+    for start, end in sorted((found.value_start, found.end) for found in scan_text(text)):
+        if covered is None or start > covered:
+            kept.append(text[covered:start])
+        covered = max(covered or 0, end)
     return PLACEHOLDER.join([*kept, text[covered:]]) if kept else None

@@ -104,7 +104,7 @@ def test_secret_digests_match_the_plain_patterns(spark, corpus_dir, texts):
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
         found = sorted(
-            (match.start(1), place, kind, match.end(1))
+            (match.start(), place, kind, match.end())
             for place, (kind, pattern, least) in enumerate(rules)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least

@@ -53,7 +53,7 @@ ASCII_WRAPPINGS = sorted(set(WRAPPINGS) - {"full width"})
 
 
 def secrets_in(text: str) -> list[tuple[str, str]]:
-    return [(found.kind, text[found.start : found.end]) for found in scan_text(text)]
+    return [(found.kind, text[found.value_start : found.end]) for found in scan_text(text)]
 
 
 @pytest.mark.parametrize(
@@ -92,6 +92,12 @@ def test_spans_cover_just_the_characters_that_encode_the_secret():
     assert scan_text(nested)[0].encodings == ["url", "base64", "gzip"]
 
 
+@pytest.mark.parametrize("name", ["token = '", "%74oken%3D"])
+def test_the_span_of_an_assignment_begins_with_its_name(name):
+    (found,) = scan_text(f"é {name}not-a-real-token")
+    assert (found.start, found.value_start, found.end) == (2, 2 + len(name), 18 + len(name))
+
+
 def test_a_plain_secret_beside_an_escape_is_reported_once():
     assert secrets_in(f"a%20b {ACCESS_KEY}") == [("access", ACCESS_KEY)]
 
