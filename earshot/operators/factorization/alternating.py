@@ -198,7 +198,7 @@ class Trainer:
         """The current vectors by label, each times its matrix's (user, artist) mix if given."""
         unchanged = [np.eye(self.setup.width)] * 2
         in_order = [mixes[key] if mixes else unchanged for key in self.layout.shapes]
-        return self.layout.unpack(self._all_rows(), in_order)
+        return self.layout.unpack(self._all_rows(), self.setup.precision, in_order)
 
     def _idle_steps(self) -> tuple[list[HalfStep], list[HalfStep]]:
         """The half-steps before and after the moves that only show a side's vectors to the other.

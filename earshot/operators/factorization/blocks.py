@@ -29,6 +29,8 @@ BLOCK_SCHEMA = (
 #   RELAYS  the ``vectors`` from the block named by the tag.
 #   TOTALS  the totals of the block named by the tag, as ``figures``.
 #   LOG     the block's own totals at the half-step named by the tag.
+# Vectors are the raw bytes of floats in the training's precision. Spark hands bytes to and from
+# Arrow in one copy, whereas it would convert an array entry by entry, in every half-step.
 STATE, RELAYS, TOTALS, LOG = range(4)
 
 # Keeps the relative change of a factor finite when it starts from zero.
@@ -267,8 +269,8 @@ class HalfStep:
 
         setup, matrix = self.setup, self.setup.numbering.matrix_of(number)
         state, shared = received(STATE), received(TOTALS)
-        before = vectors = flatten(state["vectors"]).reshape(setup.width, -1).T
-        relays = self._read_relays(block, flatten(received(RELAYS)["vectors"]))
+        before = vectors = from_bytes(state["vectors"], setup.precision).reshape(setup.width, -1).T
+        relays = self._read_relays(block, from_bytes(received(RELAYS)["vectors"], setup.precision))
         overlap, audit, predictions = np.zeros(setup.width), (0.0, 0.0, 0.0), np.zeros(0)
         if self.rule:
             other = Totals.added(shared, setup.width) if len(shared) else self.known_totals[matrix]
@@ -286,11 +288,10 @@ class HalfStep:
             )
 
         outgoing = block.send(vectors, relays, setup.filled).astype(setup.precision, order="C")
-        per_peer = pa.ListArray.from_arrays(block.bounds * outgoing.shape[1], outgoing.ravel())
-        yield addressed(block.peers, RELAYS, number, vectors=per_peer)
+        yield addressed(block.peers, RELAYS, number, vectors=as_bytes(outgoing, block.bounds))
         kept = vectors if self.keep_vectors else vectors[:0]
         audited = as_lists(predictions.astype(float))
-        yield addressed([number], STATE, number, vectors=as_lists(kept.T), figures=audited)
+        yield addressed([number], STATE, number, vectors=as_bytes(kept.T), figures=audited)
 
         vectors = vectors.astype(float, copy=False)
         figures = Totals(vectors.T @ vectors, block.base @ vectors, overlap, *audit).figures()
@@ -333,6 +334,19 @@ def flatten(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def as_bytes(matrix: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """A binary column of the rows between each two ``bounds``; by default, one value for all."""
+    edges = np.array([0, len(matrix)] if bounds is None else bounds, np.int64)
+    offsets = pa.array(edges * matrix.shape[1] * matrix.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def from_bytes(column: pa.ChunkedArray, precision: type[np.floating]) -> np.ndarray:
+    """The floats of a binary column, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), precision)
+
+
 def _weighted_sums(
     vectors: np.ndarray, source: np.ndarray, values: Sequence[float], target: np.ndarray, size: int
 ) -> np.ndarray:

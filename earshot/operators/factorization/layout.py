@@ -94,21 +94,23 @@ class Layout:
         def build(key: tuple, labels: pa.Table, links: pa.Table) -> pa.Table:
             number = key[0].as_py()
             vectors = start(number % 2, labels.sort_by("label")).astype(precision)
-            arrays = vars(Block.build(number, labels, links)) | {"vectors": vectors.T}
+            arrays = vars(Block.build(number, labels, links))
             columns = {name: blocks.as_lists(values) for name, values in arrays.items()}
+            columns["vectors"] = blocks.as_bytes(vectors.T)
             return pa.table({"block": np.int32([number]), **columns})
 
-        entry = "float" if precision is np.float32 else "double"
         per_block = self._cogroup(users.unionByName(artists), self._links())
-        return per_block.applyInArrow(build, f"{blocks.BLOCK_SCHEMA}, vectors array<{entry}>")
+        return per_block.applyInArrow(build, f"{blocks.BLOCK_SCHEMA}, vectors binary")
 
-    def unpack(self, rows: DataFrame, mixes: Sequence[Sequence[np.ndarray]]) -> FactorModel:
+    def unpack(
+        self, rows: DataFrame, precision: type[np.floating], mixes: Sequence[Sequence[np.ndarray]]
+    ) -> FactorModel:
         """The blocks' vectors by label, each times its matrix's user or artist mix."""
         by, numbering, width = self.by, self.numbering, self.width
 
         def vectors_of(key: tuple, labels: pa.Table, state: pa.Table) -> pa.Table:
             number = key[0].as_py()
-            vectors = blocks.flatten(state["vectors"]).reshape(width, -1).T
+            vectors = blocks.from_bytes(state["vectors"], precision).reshape(width, -1).T
             mixed = vectors @ mixes[numbering.matrix_of(number)][number % 2]
             in_order = labels.sort_by("label").select([*by, "label"])
             return in_order.append_column("factors", to_arrow(mixed))

@@ -21,6 +21,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A long chain of shuffles with fixed partitions gains nothing from these passes over its plan.
+FIXED_CHAIN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.exchange.reuse": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results in any session."""
@@ -66,5 +73,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 @lru_cache(maxsize=1)
 def _sibling_without_replanning(spark: SparkSession) -> SparkSession:
     sibling = spark.newSession()
-    sibling.conf.set("spark.sql.adaptive.enabled", "false")
+    for key, value in FIXED_CHAIN_SETTINGS.items():
+        sibling.conf.set(key, value)
     return sibling
