@@ -7,12 +7,15 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.llm.chat import expand_replies
+from earshot.llm.collocations import mine_collocations
 from earshot.llm.decontamination import Contamination
 from earshot.llm.extraction import extract_main_text
 from earshot.llm.jaccard import JaccardJoin, Similarity
 from earshot.llm.language import fit_languages
 from earshot.llm.packing import pack_batches
 from earshot.llm.quality import QualityModel, fit_quality
+from earshot.llm.search import search
 from earshot.llm.secret_scan import RULES, find_secrets
 from earshot.llm.simhash import HammingJoin, fingerprint
 from earshot.llm.tables import in_fold, read_corpus_table
@@ -137,6 +140,25 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reply_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every assistant turn into a training example, with the turns before it as context."""
+    return expand_replies(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+    """Rank all documents for every benchmark item by BM25, and list each item's best ``n``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return search(docs, read_corpus_table(spark, data_dir, "benchmark"), n)
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, *, n: int = 2000, max_words: int = 4, min_count: int = 30
+) -> DataFrame:
+    """List for every language the ``n`` phrases whose words stick together most."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mine_collocations(docs, n, max_words, min_count)
+
+
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and the ``stats`` of its text, computed once for several uses."""
     return materialize(docs.select("doc_id", text_stats("text").alias("stats")))

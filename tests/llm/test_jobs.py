@@ -28,6 +28,9 @@ JOBS = [
     jobs.quality_scores,
     jobs.length_bucket_batches,
     jobs.secret_findings,
+    jobs.reply_examples,
+    jobs.best_matching_documents,
+    jobs.phrase_collocations,
     corpus_pipeline.run,
 ]
 
@@ -78,11 +81,15 @@ def test_held_out_accuracy(
     assert np.mean(hits) >= accuracy
 
 
-def test_components_match_their_sql(spark, corpus_dir):
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_components", "best_matching_documents", "phrase_collocations"]
+)
+def test_exact_jobs_match_their_sql(spark, corpus_dir, name):
     connection = duckdb.connect()
-    connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
-    expected = Counter(connection.sql(jobs_sql.NEAR_DUPLICATE_COMPONENTS).fetchall())
-    assert bag(jobs.near_duplicate_components(spark, corpus_dir)) == expected
+    for view in ("documents", "benchmark"):
+        connection.read_parquet(f"{corpus_dir}/{view}.parquet").create_view(view)
+    expected = Counter(connection.sql(getattr(jobs_sql, name.upper())).fetchall())
+    assert expected and bag(getattr(jobs, name)(spark, corpus_dir)) == expected
 
 
 def test_token_digests_match_the_tokenizer(spark, corpus_dir, texts):
