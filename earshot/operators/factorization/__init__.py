@@ -1,7 +1,9 @@
 """Fitting factor models to a rating matrix.
 
-``svd``, ``nmf``, ``descent`` and ``observed`` each supply a short update rule and decide when to
-stop. ``alternating`` applies such a rule across the cluster, to the blocks that ``layout`` cuts
-the matrix into; ``blocks`` is the NumPy code that runs in each task. ``gradient`` and ``refresh``
-stand alone, and move stored vectors once with plain joins.
+``svd``, ``nmf``, ``observed_nmf``, ``descent`` and ``observed`` each supply a short update rule and
+decide when to stop. ``alternating`` applies such a rule in ``half_steps``, to the ``blocks`` that
+``layout`` cuts the matrix into and ``resident`` keeps in place. ``lanczos`` takes its own turns on
+those blocks, and ``peaks`` searches the vectors that a training has cached.
+
+``gradient``, ``refresh`` and ``leverage`` stand alone, and work on stored vectors with plain joins.
 """

@@ -5,50 +5,29 @@ that holds ``rating - fill`` at the cells. Hence ``A U = f (1'U) + S U`` and ``A
 S'V``. These products and the small Gram matrices are all that an update rule needs, so the work
 grows with the cells and the labels, never with artists times users.
 
-Moving one side, a *half-step*, is one shuffle and one Arrow task per pair of blocks. Only vectors
-are shuffled: the cells are cached in the partition of their pair, where the vectors meet them.
-
-With few blocks, many half-steps run as one Spark job and the blocks pass each other their totals
-directly. With many blocks that traffic would grow quadratically, so each half-step is a job of its
-own and the totals are added up in a tree. Every job ends in a reliable checkpoint.
+Moving one side, a *half-step*, is one task per block and one shuffle of relays. Cells and vectors
+stay where they are; see :mod:`resident`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import TypeVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-
-from earshot.operators.factorization import blocks
-from earshot.operators.factorization.blocks import (
-    ARTISTS,
-    USERS,
-    HalfStep,
-    Rule,
-    Totals,
-    Update,
-    as_lists,
-)
-from earshot.operators.factorization.layout import Layout, MatrixKey, Shape
+
+from earshot.operators.factorization.blocks import ARTISTS, USERS
+from earshot.operators.factorization.half_steps import HalfStep, Rule, Setup, Target, Totals, Update
+from earshot.operators.factorization.layout import Layout, MatrixKey, Shape, Start
+from earshot.operators.factorization.resident import Report, Resident
 from earshot.operators.factors import FactorModel
 from earshot.operators.matrix import FilledMatrix
-from earshot.session import planned_once
-from earshot.sources.workspace import materialize
 
-# Up to this many pairs of blocks per matrix count as few.
-FEW_PAIRS = 64
-# Analysing a chain, and sending it to the tasks, costs the square of its length.
-MAX_HALF_STEPS_PER_JOB = 14
-
-PAIR = "int(block div 2) AS pair"
+# The vectors of all of a job's iterations stay cached until the next job begins.
+ITERATIONS_PER_JOB = 13
 
 Fit = TypeVar("Fit")
 
@@ -88,72 +67,42 @@ class Iteration:
 class Trainer:
     """A point in training. :meth:`advance` returns a later one and leaves this one usable.
 
-    Attributes:
-        cells: a row of ``BLOCK_SCHEMA`` per block.
-        latest: the vectors and relays that the last job produced.
-        resting: with many blocks, those of the side that sat out the last job.
-        last_totals: each matrix's totals of the side that moved last.
+    A layout without entries has no ``blocks``.
     """
 
     layout: Layout
-    setup: blocks.Setup
-    cells: DataFrame
-    latest: DataFrame
-    resting: DataFrame | None = None
-    last_totals: list[Totals] | None = None
+    setup: Setup
+    blocks: Resident | None
 
     @classmethod
     def begin(
-        cls,
-        matrix: FilledMatrix,
-        width: int,
-        start: FactorModel | blocks.Start,
-        filled: bool = True,
-        audit: bool = False,
-        precision: type[np.floating] = np.float64,
+        cls, matrix: FilledMatrix, width: int, start: FactorModel | Start, setup: Setup = Setup()
     ) -> Trainer:
         """Lay a matrix out in blocks, with starting vectors of ``width`` components.
 
-        Args:
-            start: stored vectors, with a default for labels that have none, or a function.
-            filled: fit all entries of the filled matrix; if false, only the real ratings.
-            audit: also follow how factors and predictions change, at some extra cost.
-            precision: ``np.float32`` halves the shuffles where seven digits are enough.
+        ``start`` is a function, or stored vectors with a default for labels that have none.
         """
-        cores = matrix.cells.sparkSession.sparkContext.defaultParallelism
-        layout = Layout.of(matrix, width, filled, min(cores, FEW_PAIRS))
-        setup = blocks.Setup(layout.numbering, width, filled, audit, precision)
-        packed = planned_once(materialize(layout.pack(start, precision)))
-        address = (PAIR, "block", f"{blocks.STATE} AS kind", "block AS tag")
-        state = packed.selectExpr(*address, "vectors", "CAST(NULL AS array<double>) AS figures")
-        return cls(layout, setup, packed.drop("vectors"), state)
+        layout = Layout.of(matrix, width, setup.target)
+        return cls(layout, setup, layout.settle(start, setup.precision) if layout.shapes else None)
 
     def advance(
-        self, rule: Rule, iterations: int, incremental: bool = True
+        self, rule: Rule, iterations: int
     ) -> tuple[Trainer, dict[MatrixKey, list[Iteration]]]:
         """Move users and artists in turn by ``rule``, and report on each iteration.
 
-        A rule that is not ``incremental`` ignores the present vectors, so they need not be kept.
-
         Raises:
             FloatingPointError: if the loss stops being finite.
         """
-        if not self.layout.shapes:
+        if self.blocks is None:
             return self, {}
-        moves = [
-            HalfStep(self.setup, side, rule, keep_vectors=incremental or remaining == 1)
-            for remaining in range(iterations, 0, -1)
-            for side in (USERS, ARTISTS)
-        ]
-        opening, closing = self._idle_steps()
-        steps = opening + moves + closing
-
-        per_job = MAX_HALF_STEPS_PER_JOB if _has_few_blocks(self.layout) else 1
-        trainer, log = self, []
-        with self._cells_in_place() as sides:
-            for first in range(0, len(steps), per_job):
-                trainer, totals = trainer._run(steps[first : first + per_job], sides)
-                log += totals
+        blocks, log = self.blocks, []
+        for remaining in range(iterations, 0, -ITERATIONS_PER_JOB):
+            opening = self._opening() if blocks.sender is None else []
+            moves = self._turns(rule) * min(remaining, ITERATIONS_PER_JOB)
+            # The cells that the users keep are audited when they next see the artists.
+            is_closing = self.setup.audit and remaining <= ITERATIONS_PER_JOB
+            blocks, reports = blocks.run(opening + moves, self._turns()[0] if is_closing else None)
+            log += map(self._totals, reports[len(opening) :])
 
         def report(matrix: int, shape: Shape, step: int) -> Iteration:
             users, artists = log[step][matrix], log[step + 1][matrix]
@@ -161,9 +110,8 @@ class Trainer:
             error, drift = sum(a.cell_error for a in audits), max(a.cell_drift for a in audits)
             return Iteration(shape, users, artists, error, drift)
 
-        user_moves = range(len(opening), len(opening) + len(moves), 2)
-        return trainer, {
-            key: [report(matrix, shape, step) for step in user_moves]
+        return replace(self, blocks=blocks), {
+            key: [report(matrix, shape, 2 * number) for number in range(iterations)]
             for matrix, (key, shape) in enumerate(self.layout.shapes.items())
         }
 
@@ -173,7 +121,6 @@ class Trainer:
         settled: Callable[[Iteration, Iteration], bool],
         stretches: Iterable[int],
         max_iterations: int,
-        incremental: bool = True,
     ) -> tuple[Trainer, dict[MatrixKey, list[Iteration]], bool]:
         """Advance by ``stretches`` of iterations until every matrix's last two are ``settled``.
 
@@ -184,7 +131,7 @@ class Trainer:
         trainer, done = self, 0
         histories: dict[MatrixKey, list[Iteration]] = {key: [] for key in self.layout.shapes}
         for stretch in stretches:
-            trainer, log = trainer.advance(rule, min(stretch, max_iterations - done), incremental)
+            trainer, log = trainer.advance(rule, min(stretch, max_iterations - done))
             done += stretch
             for key, iterations in log.items():
                 histories[key] += iterations
@@ -196,72 +143,28 @@ class Trainer:
 
     def model(self, mixes: Mapping[MatrixKey, Sequence[np.ndarray]] | None = None) -> FactorModel:
         """The current vectors by label, each times its matrix's (user, artist) mix if given."""
-        unchanged = [np.eye(self.setup.width)] * 2
+        unchanged = [np.eye(self.layout.width)] * 2
         in_order = [mixes[key] if mixes else unchanged for key in self.layout.shapes]
-        return self.layout.unpack(self._all_rows(), self.setup.precision, in_order)
+        return self.layout.unpack(self.blocks, in_order)
 
-    def _idle_steps(self) -> tuple[list[HalfStep], list[HalfStep]]:
-        """The half-steps before and after the moves that only show a side's vectors to the other.
+    def _turns(self, rule: Rule | None = None) -> list[tuple[int, HalfStep]]:
+        return [(side, HalfStep(self.setup, side, rule)) for side in (USERS, ARTISTS)]
 
-        The users need the artists' before their first move. Predictions for all cells, which an
-        audit and a fit to real ratings alone call for, need both sides' current ones.
+    def _opening(self) -> list[tuple[int, HalfStep]]:
+        """The turns before the first move, which only show a side's vectors to the other.
+
+        The users need the artists'. Predictions for all cells, which an audit and steps along the
+        residuals call for, need both sides'.
         """
-        both = [HalfStep(self.setup, USERS), HalfStep(self.setup, ARTISTS)]
-        closing = both if self.setup.audit else []
-        if self.last_totals:
-            return [], closing
-        predicts_cells = self.setup.audit or not self.setup.filled
-        return both if predicts_cells else both[1:], closing
-
-    def _all_rows(self) -> DataFrame:
-        return self.latest if self.resting is None else self.latest.union(self.resting)
-
-    @contextmanager
-    def _cells_in_place(self) -> Iterator[list[GroupedData]]:
-        """The blocks of each side, cached by pair. A lost copy is read from their checkpoint."""
-        paired = self.cells.selectExpr(PAIR, "struct(*) AS own")
-        sides = [
-            self._by_pair(paired.where(f"own.block % 2 = {side}")).persist()
-            for side in (USERS, ARTISTS)
-        ]
-        try:
-            yield [side.groupBy("pair") for side in sides]
-        finally:
-            for side in sides:
-                side.unpersist()
-
-    def _by_pair(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.layout.numbering.n_pairs, "pair")
-
-    def _half_step(self, rows: DataFrame, step: HalfStep, cells: GroupedData) -> DataFrame:
-        per_pair = self._by_pair(rows).groupBy("pair").cogroup(cells)
-        schema = self.latest.schema.toNullable()
-        return per_pair.applyInArrow(lambda arrived, kept: step.apply(arrived, kept["own"]), schema)
-
-    def _run(
-        self, steps: Sequence[HalfStep], sides: Sequence[GroupedData]
-    ) -> tuple[Trainer, list[list[Totals]]]:
-        """Run half-steps as one job; return the totals of each half-step and matrix."""
-        rows, resting = self._all_rows(), None
-        if len(steps) == 1:
-            moving = F.expr(f"block % 2 = {steps[0].side}")
-            rows, resting = rows.where(moving), self.latest.where(~moving)
-
-        for position, step in enumerate(steps):
-            task = replace(
-                step,
-                position=position,
-                known_totals=self.last_totals if position == 0 else None,
-                share_totals=position + 1 < len(steps),
-            )
-            rows = self._half_step(rows, task, sides[step.side])
-        rows = materialize(rows)
-
-        log = _read_log(rows, self.setup, len(steps))
-        if not all(np.isfinite(totals.gram).all() for step in log for totals in step):
+        predicts_cells = self.setup.audit or self.setup.target is Target.CELL_GRADIENTS
+        return self._turns() if predicts_cells else self._turns()[1:]
+
+    def _totals(self, report: Report) -> list[Totals]:
+        """One half-step's totals for each matrix."""
+        totals = [Totals.read(*own, self.layout.width) for grid in report for own in zip(*grid)]
+        if not all(np.isfinite(each.gram).all() for each in totals):
             raise FloatingPointError("training diverged: the loss is no longer finite")
-        latest = rows.where(f"kind != {blocks.LOG}")
-        return replace(self, latest=latest, resting=resting, last_totals=log[-1]), log
+        return totals
 
 
 def require_converged(fit: Fit) -> Fit:
@@ -284,34 +187,3 @@ def side_by_side(rules: Sequence[Rule], columns: Sequence[slice]) -> Rule:
         return np.hstack([rule(update.of_model(own)) for rule, own in zip(rules, columns)])
 
     return move
-
-
-def _has_few_blocks(layout: Layout) -> bool:
-    return all(len(numbers) <= 2 * FEW_PAIRS for numbers in layout.numbering.matrices)
-
-
-def _read_log(rows: DataFrame, setup: blocks.Setup, n_steps: int) -> list[list[Totals]]:
-    """Add up the blocks' logged totals for each half-step and matrix."""
-    firsts = np.array([numbers.start for numbers in setup.numbering.matrices])
-
-    def added(log: pa.Table) -> dict[tuple[int, int], Totals]:
-        log = log.sort_by("block")
-        steps, matrices = log["tag"].to_numpy(), np.searchsorted(firsts, log["block"], "right") - 1
-        return {
-            key: Totals.added(log.filter((steps == key[0]) & (matrices == key[1])), setup.width)
-            for key in set(zip(steps.tolist(), matrices.tolist()))
-        }
-
-    def combine(log: pa.Table) -> pa.Table:
-        lowest = np.maximum(firsts, log["block"].to_numpy().min())
-        return pa.concat_tables(
-            blocks.addressed([lowest[matrix]], blocks.LOG, step, figures=as_lists(sums.figures()))
-            for (step, matrix), sums in added(log).items()
-        )
-
-    log = rows.where(f"kind = {blocks.LOG}").drop("vectors")
-    if setup.numbering.n_pairs > FEW_PAIRS:
-        branch = F.expr(f"block div {2 * math.isqrt(setup.numbering.n_pairs)}")
-        log = log.groupBy(branch).applyInArrow(combine, log.schema)
-    totals = added(log.toArrow())
-    return [[totals[step, matrix] for matrix in range(len(firsts))] for step in range(n_steps)]

@@ -1,4 +1,4 @@
-"""What one task does with one block of users or artists; see :mod:`alternating` for the whole.
+"""One block of users or artists, and the sparse products that a task computes with it.
 
 Two blocks that share cells exchange one vector per *relay*. A relay stands for one popular label
 (the *hub*) and those of its cells that the other block keeps. Towards the cells it carries the
@@ -9,104 +9,16 @@ Arrays have a row per label or relay.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, fields, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Even block numbers hold users and odd ones artists.
+# Even block numbers hold users and odd ones artists. Blocks 2n and 2n + 1 form the pair n.
 USERS, ARTISTS = 0, 1
 
-BLOCK_SCHEMA = (
-    "block int, base array<double>, link_row array<int>, link_relay array<int>, "
-    "values array<double>, peers array<int>, bounds array<int>"
-)
-
-# Every shuffled row goes to a ``block`` of a ``pair``, and has a ``kind``, a ``tag`` and arrays:
-#   STATE   the block's own ``vectors``; ``figures`` holds its cells' last audited predictions.
-#   RELAYS  the ``vectors`` from the block named by the tag.
-#   TOTALS  the totals of the block named by the tag, as ``figures``.
-#   LOG     the block's own totals at the half-step named by the tag.
-# Vectors are the raw bytes of floats in the training's precision. Spark hands bytes to and from
-# Arrow in one copy, whereas it would convert an array entry by entry, in every half-step.
-STATE, RELAYS, TOTALS, LOG = range(4)
-
-# Keeps the relative change of a factor finite when it starts from zero.
-EPSILON = 1e-10
-
-
-@dataclass(frozen=True)
-class Update:
-    """What a rule knows when it moves the vectors X of one block, with the other side Y fixed.
-
-    Attributes:
-        side: ``USERS`` or ``ARTISTS``.
-        vectors: X, one row per label.
-        product: the block's rows of the matrix, times Y.
-        gram: Y'Y over the whole other side.
-        curvature: given when only real ratings are fitted. For each label, the summed squared
-            lengths of the vectors that it shares a cell with; ``product`` then holds the cells'
-            residuals times Y.
-    """
-
-    side: int
-    vectors: np.ndarray
-    product: np.ndarray
-    gram: np.ndarray
-    curvature: np.ndarray | None = None
-
-    @property
-    def pull(self) -> np.ndarray:
-        """The residuals times Y: the direction in which the squared error falls fastest."""
-        if self.curvature is not None:
-            return self.product
-        return self.product - (self.gram @ self.vectors.T).T
-
-    def of_model(self, columns: slice) -> Update:
-        """The part that concerns one of several models trained side by side."""
-        vectors, product = self.vectors[:, columns], self.product[:, columns]
-        return replace(self, vectors=vectors, product=product, gram=self.gram[columns, columns])
-
-
-# A rule returns a block's new vectors. A start returns its first ones, given its side and labels.
-Rule = Callable[[Update], np.ndarray]
-Start = Callable[[int, pa.Table], np.ndarray]
-
-
-@dataclass(frozen=True)
-class Totals:
-    """Sums and maxima over the vectors X of one side; their size does not depend on the data.
-
-    Attributes:
-        gram: X'X.
-        weighted_sum: the sum of the vectors, each times its label's ``base``.
-        overlap: for each column, the inner product of X with :attr:`Update.product`.
-        max_update: if audited, the largest relative change of a factor.
-        cell_error: if audited, the squared error on the cells that this side keeps.
-        cell_drift: if audited, the largest change of their predictions since the audit before.
-    """
-
-    gram: np.ndarray
-    weighted_sum: np.ndarray
-    overlap: np.ndarray
-    max_update: float
-    cell_error: float
-    cell_drift: float
-
-    @classmethod
-    def added(cls, rows: pa.Table, width: int) -> Totals:
-        """The totals of all blocks whose :meth:`figures` are in ``rows``."""
-        parts = flatten(rows["figures"]).reshape(len(rows), -1)
-        sums, (max_update, _, cell_drift) = parts.sum(axis=0), parts[:, -3:].max(axis=0).tolist()
-        matrix = sums[:-3].reshape(width + 2, width)
-        return cls(matrix[:-2], matrix[-2], matrix[-1], max_update, float(sums[-2]), cell_drift)
-
-    def figures(self) -> np.ndarray:
-        """All the numbers in one array."""
-        return np.concatenate([np.ravel(value) for value in vars(self).values()])
-
 
 @dataclass(frozen=True)
 class Block:
@@ -114,9 +26,13 @@ class Block:
 
     An entry of the filled matrix is the artist's ``base`` times the user's, plus the cell's value
     if there is a cell. Links ``0 .. len(values)`` are the cells kept here; the rest tie this
-    block's hubs to their relays. Relays ``bounds[i] .. bounds[i + 1]`` go to ``peers[i]``.
+    block's hubs to their relays. Relays ``bounds[i] .. bounds[i + 1]`` go to the pair ``peers[i]``.
+
+    As built, ``base`` and ``values`` have a column for each matrix that shares these links. The
+    products need a block from :meth:`of_matrix`.
     """
 
+    hashes: np.ndarray
     base: np.ndarray
     link_row: np.ndarray
     link_relay: np.ndarray
@@ -125,67 +41,53 @@ class Block:
     bounds: np.ndarray
 
     @classmethod
-    def build(cls, number: int, labels: pa.Table, links: pa.Table) -> Block:
-        """Index a block from its label rows and its link rows, whatever order they come in."""
-        labels = labels.sort_by("label")
-        side = number % 2
+    def build(cls, side: int, labels: pa.Table, links: pa.Table, n_matrices: int) -> Block:
+        """Index a block from its sorted label rows and its link rows, which come in any order."""
         is_cell = links["value"].is_valid().to_numpy()
         row = pc.index_in(links["label"], labels["label"]).to_numpy()
 
         # Both ends of an exchange must list its relays alike: by the hub's side, then its label.
         hub_rank = pc.rank(links["hub"], tiebreaker="dense").to_numpy().astype(np.int64)
         stride = len(links) + 1
-        peer = links["peer"].to_numpy().astype(np.int64)
+        peer = links["peer"].to_numpy().astype(np.int64) // 2
         relays, relay = np.unique(
             (peer * 2 + (is_cell ^ side)) * stride + hub_rank, return_inverse=True
         )
         peers, firsts = np.unique(relays // (2 * stride), return_index=True)
 
+        def per_matrix(column: pa.ChunkedArray) -> np.ndarray:
+            numbers = pc.list_flatten(column) if pa.types.is_list(column.type) else column
+            return np.asfortranarray(numbers.to_numpy().reshape(-1, n_matrices))
+
         order = np.lexsort((relay, row, ~is_cell))
         return cls(
-            base=labels["base"].to_numpy(),
+            hashes=labels["hash"].to_numpy(),
+            base=per_matrix(labels["base"]),
             link_row=row[order].astype(np.int32),
             link_relay=relay[order].astype(np.int32),
-            values=links["value"].to_numpy()[order][: is_cell.sum()],
-            peers=peers.astype(np.int32),
-            bounds=np.append(firsts, len(relays)).astype(np.int32),
+            values=per_matrix(links["value"].take(order[: is_cell.sum()])),
+            peers=peers,
+            bounds=np.append(firsts, len(relays)),
         )
 
-    @classmethod
-    def read(cls, stored: pa.StructScalar) -> Block:
-        """The block in a struct of ``BLOCK_SCHEMA``."""
-        return cls(*(stored[field.name].values.to_numpy() for field in fields(cls)))
-
-    def receive(
-        self, side: int, vectors: np.ndarray, relays: np.ndarray, other: Totals, filled: bool
-    ) -> Update:
-        """Combine the other side's relays and totals into what a rule needs."""
-
-        def gather(columns: np.ndarray, weights: Sequence[float] = ()) -> np.ndarray:
-            return _weighted_sums(columns, self.link_relay, weights, self.link_row, len(self.base))
-
-        if filled:
-            product = gather(relays, self.values)
-            for column, weighted_sum in zip(product.T, other.weighted_sum):
-                column += weighted_sum * self.base
-            return Update(side, vectors, product, other.gram)
-        product = gather(relays[:, :-1], self.values - self.predict(vectors, relays))
-        return Update(side, vectors, product, other.gram, curvature=gather(relays[:, -1:]))
-
-    def send(self, vectors: np.ndarray, relays: np.ndarray, filled: bool) -> np.ndarray:
-        """The relays for the other side, given those that it sent last.
+    def of_matrix(self, matrix: int) -> Block:
+        """The block with the fills and values of just one of its matrices."""
+        return replace(self, base=self.base[:, matrix], values=self.values[:, matrix])
 
-        When only real ratings are fitted, cells weigh in by their residuals, and one more column
-        carries squared lengths.
-        """
+    def gather(self, relays: np.ndarray, weights: Sequence[float] = ()) -> np.ndarray:
+        """Add up each label's relays. Its cells count by their ``weights``, or else once."""
+        return _weighted_sums(relays, self.link_relay, weights, self.link_row, len(self.base))
 
-        def scatter(columns: np.ndarray, weights: Sequence[float] = ()) -> np.ndarray:
-            return _weighted_sums(columns, self.link_row, weights, self.link_relay, self.bounds[-1])
+    def scatter(self, vectors: np.ndarray, weights: Sequence[float] = ()) -> np.ndarray:
+        """Fill the relays from the labels' vectors; the transpose of :meth:`gather`."""
+        return _weighted_sums(vectors, self.link_row, weights, self.link_relay, self.bounds[-1])
 
-        if filled:
-            return scatter(vectors, self.values)
-        pulls = scatter(vectors, self.values - self.predict(vectors, relays))
-        return np.hstack([pulls, scatter(np.square(vectors).sum(axis=1, keepdims=True))])
+    def multiply(self, relays: np.ndarray, weighted_sum: np.ndarray) -> np.ndarray:
+        """The block's rows of the filled matrix times Y, given Y's relays and its sum by base."""
+        product = self.gather(relays, self.values)
+        for column, total in zip(product.T, weighted_sum):
+            column += total * self.base
+        return product
 
     def predict(self, vectors: np.ndarray, relays: np.ndarray) -> np.ndarray:
         """The inner product of the two vectors of each cell kept here."""
@@ -194,159 +96,16 @@ class Block:
         return sum(own[row] * hub[relay] for own, hub in zip(vectors.T, relays.T))
 
 
-@dataclass(frozen=True)
-class Numbering:
-    """The block numbers of each of the matrices that are trained together."""
-
-    matrices: Sequence[range]
-
-    @property
-    def n_pairs(self) -> int:
-        """How many user blocks there are, and so how many artist blocks."""
-        return self.matrices[-1].stop // 2 if self.matrices else 1
-
-    def matrix_of(self, number: int) -> int:
-        """The index of the matrix that a block belongs to."""
-        return next(index for index, numbers in enumerate(self.matrices) if number in numbers)
-
-
-@dataclass(frozen=True)
-class Setup:
-    """What stays the same throughout a training.
-
-    Attributes:
-        width: the number of components of a vector.
-        filled: whether all entries are fitted, or the cells alone.
-        audit: whether to measure ``max_update``, ``cell_error`` and ``cell_drift``.
-        precision: the type in which vectors are kept and sent. Sums are always in doubles.
-    """
-
-    numbering: Numbering
-    width: int
-    filled: bool
-    audit: bool
-    precision: type[np.floating]
-
-
-@dataclass(frozen=True)
-class HalfStep:
-    """One move of all blocks of one side.
-
-    Attributes:
-        side: whose turn it is.
-        rule: how the vectors move; with None they stay, and are only announced.
-        keep_vectors: whether the block will need its new vectors once it has sent its relays.
-        position: the half-step's number within its Spark job, which tags its log rows.
-        known_totals: each matrix's totals of the other side, unless they come with the shuffle.
-        share_totals: whether to send this side's totals to the blocks of the other.
-    """
-
-    setup: Setup
-    side: int
-    rule: Rule | None = None
-    keep_vectors: bool = True
-    position: int = 0
-    known_totals: Sequence[Totals] | None = None
-    share_totals: bool = False
-
-    def apply(self, rows: pa.Table, own: pa.ChunkedArray) -> pa.Table:
-        """Move the block ``own``, unless it has no labels; its pair's other ``rows`` pass on."""
-        if not len(own):
-            return rows
-        (stored,) = own
-        number = stored["block"].as_py()
-        due = (rows["block"].to_numpy() == number) & (rows["kind"].to_numpy() != LOG)
-        sent = self._move(number, Block.read(stored), rows, due)
-        return pa.concat_tables([rows.filter(~due), *sent], promote_options="default")
-
-    def _move(
-        self, number: int, block: Block, rows: pa.Table, due: np.ndarray
-    ) -> Iterator[pa.Table]:
-        def received(kind: int) -> pa.Table:
-            # A fixed order makes sums, and so a recomputed task's output, the same to the last bit.
-            places = np.flatnonzero(due & (rows["kind"].to_numpy() == kind))
-            return rows.take(places[np.argsort(rows["tag"].to_numpy()[places])])
-
-        setup, matrix = self.setup, self.setup.numbering.matrix_of(number)
-        state, shared = received(STATE), received(TOTALS)
-        before = vectors = from_bytes(state["vectors"], setup.precision).reshape(setup.width, -1).T
-        relays = self._read_relays(block, from_bytes(received(RELAYS)["vectors"], setup.precision))
-        overlap, audit, predictions = np.zeros(setup.width), (0.0, 0.0, 0.0), np.zeros(0)
-        if self.rule:
-            other = Totals.added(shared, setup.width) if len(shared) else self.known_totals[matrix]
-            update = block.receive(self.side, before, relays, other, setup.filled)
-            vectors = np.asfortranarray(self.rule(update), setup.precision)
-            overlap = np.einsum("ij,ij->j", vectors, update.product)
-        if setup.audit:
-            # An iteration ends with the artists' move, so the users see its result before theirs.
-            predictions = block.predict(before if self.side == USERS else vectors, relays)
-            earlier = flatten(state["figures"])
-            audit = (
-                _max_relative_change(before, vectors),
-                np.sum((block.values - predictions) ** 2),
-                np.abs(predictions - earlier).max() if len(earlier) else 0.0,
-            )
-
-        outgoing = block.send(vectors, relays, setup.filled).astype(setup.precision, order="C")
-        yield addressed(block.peers, RELAYS, number, vectors=as_bytes(outgoing, block.bounds))
-        kept = vectors if self.keep_vectors else vectors[:0]
-        audited = as_lists(predictions.astype(float))
-        yield addressed([number], STATE, number, vectors=as_bytes(kept.T), figures=audited)
-
-        vectors = vectors.astype(float, copy=False)
-        figures = Totals(vectors.T @ vectors, block.base @ vectors, overlap, *audit).figures()
-        yield addressed([number], LOG, self.position, figures=as_lists(figures))
-        if self.share_totals:
-            peers = setup.numbering.matrices[matrix][1 - self.side :: 2]
-            yield addressed(peers, TOTALS, number, figures=as_lists(figures, len(peers)))
-
-    def _read_relays(self, block: Block, entries: np.ndarray) -> np.ndarray:
-        """The relays from all peers in one array; zeros before the other side has sent any."""
-        if not len(entries):
-            return np.zeros((block.bounds[-1], self.setup.width), order="F")
-        return np.asfortranarray(entries.reshape(block.bounds[-1], -1))
-
-
-def label_noise(labels: pa.Table, width: int, seed: int) -> np.ndarray:
+def label_noise(hashes: np.ndarray | pa.ChunkedArray, width: int, seed: int) -> np.ndarray:
     """Uniform numbers in [-1, 1) that depend on label and seed alone, not on the partitioning."""
     salts = np.random.default_rng(seed).integers(2**64, size=width, dtype=np.uint64)
-    bits = labels["hash"].to_numpy().view(np.uint64)[:, None] + salts
+    bits = np.asarray(hashes).view(np.uint64)[:, None] + salts
     # The SplitMix64 finalizer (Steele, Lea and Flood, 2014).
     bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
     bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
     return ((bits ^ bits >> 31) >> 11) / 2.0**52 - 1
 
 
-def addressed(numbers: Sequence[int], kind: int, tag: int, **arrays: pa.Array) -> pa.Table:
-    """A row for each of the blocks ``numbers``."""
-    address = {"pair": np.asarray(numbers) // 2, "block": numbers, "kind": kind, "tag": tag}
-    return pa.table({k: np.full(len(numbers), v, np.int32) for k, v in address.items()} | arrays)
-
-
-def as_lists(values: np.ndarray, n_rows: int = 1) -> pa.Array:
-    """An array column in which each row holds all ``values``."""
-    offsets = np.arange(n_rows + 1, dtype=np.int32) * values.size
-    return pa.ListArray.from_arrays(offsets, np.tile(values.ravel(), n_rows))
-
-
-def flatten(lists: pa.ChunkedArray) -> np.ndarray:
-    """The values of an array column, end to end."""
-    return pc.list_flatten(lists).to_numpy()
-
-
-def as_bytes(matrix: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
-    """A binary column of the rows between each two ``bounds``; by default, one value for all."""
-    edges = np.array([0, len(matrix)] if bounds is None else bounds, np.int64)
-    offsets = pa.array(edges * matrix.shape[1] * matrix.itemsize, pa.int32())
-    buffers = [None, offsets.buffers()[1], pa.py_buffer(matrix.ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
-
-
-def from_bytes(column: pa.ChunkedArray, precision: type[np.floating]) -> np.ndarray:
-    """The floats of a binary column, end to end."""
-    return np.frombuffer(b"".join(column.to_pylist()), precision)
-
-
 def _weighted_sums(
     vectors: np.ndarray, source: np.ndarray, values: Sequence[float], target: np.ndarray, size: int
 ) -> np.ndarray:
@@ -357,9 +116,3 @@ def _weighted_sums(
     for k, column in enumerate(vectors.T):
         sums[:, k] = np.bincount(target, column[source] * weights, size)
     return sums
-
-
-def _max_relative_change(before: np.ndarray, after: np.ndarray) -> float:
-    scale = before + EPSILON
-    change = np.divide(after - before, scale, out=np.zeros_like(scale), where=scale != 0)
-    return float(np.abs(change).max(initial=0.0))

@@ -9,17 +9,20 @@ Labels are joined to cells only here; training itself works on integer positions
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
-from earshot.operators.factorization import blocks
-from earshot.operators.factorization.blocks import ARTISTS, USERS, Block, Numbering, Start
+from earshot.operators.factorization.blocks import ARTISTS, USERS, Block
+from earshot.operators.factorization.half_steps import Target
+from earshot.operators.factorization.resident import FEW_PAIRS, Grid, Resident, in_step
 from earshot.operators.factors import FactorModel, or_default, to_arrow, to_numpy
 from earshot.operators.joins import attach
 from earshot.operators.matrix import FilledMatrix
@@ -32,19 +35,28 @@ MAX_LOAD = 16_000_000
 MIN_LOAD = 500_000
 # However narrow the vectors, a pair gets no more cells and labels, whose names it must first index.
 MAX_ROWS = 1_200_000
+ROWS_PER_BATCH = 10_000
 
 # The values of a matrix's ``by`` columns; empty when there is only one matrix.
 MatrixKey = tuple
+# A start returns a block's first vectors, given its side and its labels' ``hash`` and ``base``.
+Start = Callable[[int, pa.Table], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of one matrix; ``energy`` is the sum of its squared entries once filled."""
+    """The size of one matrix.
+
+    Attributes:
+        energy: the sum of its squared entries once filled.
+        cell_energy: the sum, over its cells, of the squared rating and the squared fill.
+    """
 
     n_artists: int
     n_users: int
     n_cells: int
     energy: float
+    cell_energy: float
 
     @property
     def n_entries(self) -> int:
@@ -56,73 +68,108 @@ class Layout:
     """The assignment of a matrix's labels, or several matrices', to blocks.
 
     Attributes:
+        keys: the columns that tell the matrices apart.
         width: the number of components of a vector.
-        shapes: every matrix that has entries, in the order of ``numbering``.
+        shapes: every matrix that has entries.
+        grids: the blocks of each of those in turn, or one set of blocks that they all share.
+        by: the columns that tell the grids apart.
         users, artists: each ``label`` with its ``block``, ``hash``, ``base`` and ``n_cells``.
+        value: SQL for a cell's value, given its artist ``a``. In shared blocks, this and ``base``
+            are arrays with an entry per matrix.
     """
 
-    by: tuple[str, ...]
+    keys: StructType
     width: int
     shapes: dict[MatrixKey, Shape]
-    numbering: Numbering
+    grids: list[Grid]
+    by: tuple[str, ...]
     cells: DataFrame
     users: DataFrame
     artists: DataFrame
+    value: str
 
     @classmethod
-    def of(cls, matrix: FilledMatrix, width: int, filled: bool, cores: int) -> Layout:
-        """Measure the matrix and choose its blocks; unless ``filled``, the fills count as 0."""
-        matrix = replace(matrix, users=materialize(matrix.users))
-        shapes = _measure(matrix)
-        numbering = _allot_blocks(list(shapes.values()), width, cores)
-        numbers = dict(zip(shapes, numbering.matrices))
-        users = _label_rows(matrix, USERS, "1D" if filled else "0D", numbers)
-        artists = _label_rows(matrix, ARTISTS, "fill" if filled else "0D", numbers)
-        return cls(matrix.by, width, shapes, numbering, matrix.cells, users, artists)
-
-    def pack(self, start: FactorModel | Start, precision: type[np.floating]) -> DataFrame:
-        """One row of ``BLOCK_SCHEMA`` per block, with its starting ``vectors``.
+    def of(cls, matrix: FilledMatrix, width: int, target: Target = Target.FILLED_MATRIX) -> Layout:
+        """Measure the matrix and choose its blocks. Fills count as 0 unless they are fitted."""
+        keys, is_filled = matrix.cells.select(*matrix.by).schema, target is Target.FILLED_MATRIX
+        if is_filled and matrix.shared:
+            shapes, matrix = measure(matrix), matrix.shared
+            sizes, load = list(shapes.values())[:1], width * len(shapes)
+            bases = f"array_repeat(1D, {len(shapes)})", "fills"
+            value = "transform(a.base, (fill, k) -> if(hidden_in <=> k + 1, 0D, rating - fill))"
+        else:
+            matrix = replace(matrix, users=materialize(matrix.users))
+            shapes = measure(matrix)
+            n_squares = width * (width + 1) // 2 if target is Target.CELL_EQUATIONS else 0
+            sizes, load = list(shapes.values()), width + n_squares
+            bases, value = ("1D", "fill") if is_filled else ("0D", "0D"), "rating - a.base"
+        cores = matrix.cells.sparkSession.sparkContext.defaultParallelism
+        grids = _allot_blocks(sizes, load, min(cores, FEW_PAIRS))
+        users, artists = (
+            _label_rows(matrix, side, bases[side], dict(zip(shapes, grids)))
+            for side in (USERS, ARTISTS)
+        )
+        return cls(keys, width, shapes, grids, matrix.by, matrix.cells, users, artists, value)
+
+    def settle(self, start: FactorModel | Start, precision: type[np.floating] = float) -> Resident:
+        """Build the blocks of a layout that has entries, and give them their starting vectors.
 
         ``start`` is a function, or a stored model with a default for labels that it lacks.
         """
-        users, artists = self.users, self.artists
+        users, artists, n_matrices = self.users, self.artists, len(self.shapes) // len(self.grids)
         if isinstance(start, FactorModel):
             users = self._with_vectors(users, start.users, "user_id")
             artists = self._with_vectors(artists, start.artists, "artist")
             start = _stored_vectors
 
         def build(key: tuple, labels: pa.Table, links: pa.Table) -> pa.Table:
-            number = key[0].as_py()
-            vectors = start(number % 2, labels.sort_by("label")).astype(precision)
-            arrays = vars(Block.build(number, labels, links))
-            columns = {name: blocks.as_lists(values) for name, values in arrays.items()}
-            columns["vectors"] = blocks.as_bytes(vectors.T)
-            return pa.table({"block": np.int32([number]), **columns})
-
-        per_block = self._cogroup(users.unionByName(artists), self._links())
-        return per_block.applyInArrow(build, f"{blocks.BLOCK_SCHEMA}, vectors binary")
-
-    def unpack(
-        self, rows: DataFrame, precision: type[np.floating], mixes: Sequence[Sequence[np.ndarray]]
-    ) -> FactorModel:
-        """The blocks' vectors by label, each times its matrix's user or artist mix."""
-        by, numbering, width = self.by, self.numbering, self.width
-
-        def vectors_of(key: tuple, labels: pa.Table, state: pa.Table) -> pa.Table:
-            number = key[0].as_py()
-            vectors = blocks.from_bytes(state["vectors"], precision).reshape(width, -1).T
-            mixed = vectors @ mixes[numbering.matrix_of(number)][number % 2]
-            in_order = labels.sort_by("label").select([*by, "label"])
-            return in_order.append_column("factors", to_arrow(mixed))
-
-        def table(labels: DataFrame, side: int, axis: str) -> DataFrame:
-            states = rows.where(f"kind = {blocks.STATE} AND block % 2 = {side}")
-            schema = labels.selectExpr(*by, "label", "CAST(NULL AS array<double>) factors").schema
-            per_block = self._cogroup(labels.select("block", *by, "label"), states)
-            return per_block.applyInArrow(vectors_of, schema).withColumnRenamed("label", axis)
+            number, labels = key[0].as_py(), labels.sort_by("label")
+            block, others = Block.build(number % 2, labels, links, n_matrices), labels.drop("base")
+            each = [start(number % 2, others.append_column("base", [own])) for own in block.base.T]
+            state = {"vectors": np.asfortranarray(np.hstack(each, dtype=precision))}
+            names = labels["label"].combine_chunks()
+            parts = {"labels": names, "cells": vars(block), "state": state}
+            return pa.table({"block": np.int32([number]), "parts": [pickle.dumps(parts)]})
+
+        labels, links = (
+            rows.repartitionById(2 * self.grids[-1].pairs.stop, "block").groupBy("block")
+            for rows in (users.unionByName(artists), self._links())
+        )
+        built = labels.cogroup(links).applyInArrow(build, "block int, parts binary")
+        return Resident.settle(built.rdd.mapValues(pickle.loads), self.grids)
 
-        users, artists = table(self.users, USERS, "user_id"), table(self.artists, ARTISTS, "artist")
-        return FactorModel(users, artists, mixes[0][USERS].shape[1] if mixes else self.width, by)
+    def unpack(self, blocks: Resident | None, mixes: Sequence[Sequence[np.ndarray]]) -> FactorModel:
+        """The blocks' vectors by label, each times its matrix's user or artist mix."""
+        users = self._vector_table(blocks, USERS, "user_id", [mix[USERS] for mix in mixes])
+        artists = self._vector_table(blocks, ARTISTS, "artist", [mix[ARTISTS] for mix in mixes])
+        rank = mixes[0][USERS].shape[1] if mixes else self.width
+        return FactorModel(users, artists, rank, tuple(self.keys.names))
+
+    def _vector_table(
+        self, blocks: Resident | None, side: int, axis: str, mixes: Sequence[np.ndarray]
+    ) -> DataFrame:
+        spark, grids, matrices = self.cells.sparkSession, self.grids, [*zip(self.shapes, mixes)]
+        schema = StructType([*self.keys]).add(axis, StringType())
+        schema.add("factors", ArrayType(DoubleType()))
+        arrow_schema = to_arrow_schema(schema)
+        if blocks is None:
+            return spark.createDataFrame(arrow_schema.empty_table(), schema)
+
+        def label(pair: int, records: Iterable[tuple]) -> Iterator[tuple[bytes]]:
+            (_, labels), (_, state) = records
+            own = [each for each, grid in zip(matrices, grids) if pair in grid.pairs]
+            own = matrices if len(grids) == 1 else own
+            per_matrix = np.hsplit(state["vectors"], len(own)) if state else ()
+            for (key, mix), vectors in zip(own, per_matrix):
+                columns = [*([part] * len(labels) for part in key), labels, to_arrow(vectors @ mix)]
+                yield (pickle.dumps(pa.table(columns, arrow_schema)),)
+
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packed in (packed for batch in batches for packed in batch["rows"]):
+                yield from pickle.loads(packed.as_buffer()).to_batches(ROWS_PER_BATCH)
+
+        tables = in_step(blocks.labels[side], blocks.states[side]).mapPartitionsWithIndex(label)
+        return spark.createDataFrame(tables, "rows binary").mapInArrow(spread, schema)
 
     def _links(self) -> DataFrame:
         """A row per cell for the block that keeps it, and a row per relay for its hub's block."""
@@ -136,7 +183,7 @@ class Layout:
             .selectExpr(
                 "if(u.n_cells <= a.n_cells, u, a) AS keeper",
                 "if(u.n_cells <= a.n_cells, a, u) AS hub",
-                "rating - a.base AS value",
+                f"{self.value} AS value",
             )
             .selectExpr(
                 "keeper.block", "keeper.label", "hub.block AS peer", "hub.label AS hub", "value"
@@ -154,14 +201,9 @@ class Layout:
             *labels.columns, or_default("factors", self.width)
         )
 
-    def _cogroup(self, *tables: DataFrame) -> PandasCogroupedOps:
-        """Cogroup two tables by ``block``, one block to a task."""
-        n_blocks = 2 * self.numbering.n_pairs
-        left, right = (df.repartitionById(n_blocks, "block").groupBy("block") for df in tables)
-        return left.cogroup(right)
-
 
-def _measure(matrix: FilledMatrix) -> dict[MatrixKey, Shape]:
+def measure(matrix: FilledMatrix) -> dict[MatrixKey, Shape]:
+    """The shape of each matrix that has entries."""
     by = matrix.by
     artists = matrix.artists.selectExpr(
         *by, "1 AS is_artist", "fill * fill AS fill_energy", "-n_cells * fill * fill AS energy"
@@ -170,7 +212,7 @@ def _measure(matrix: FilledMatrix) -> dict[MatrixKey, Shape]:
     cells = matrix.cells.selectExpr(*by, "1 AS is_cell", "rating * rating AS energy")
     shape = (
         "struct(count(is_artist), count(is_user), count(is_cell),"
-        " count(is_user) * sum(fill_energy) + sum(energy))"
+        " count(is_user) * sum(fill_energy) + sum(energy), sum(abs(energy)))"
     )
     rows = (
         artists.unionByName(users, allowMissingColumns=True)
@@ -183,16 +225,19 @@ def _measure(matrix: FilledMatrix) -> dict[MatrixKey, Shape]:
     return {key: shape for key, shape in shapes.items() if shape.n_entries}
 
 
-def _allot_blocks(shapes: Sequence[Shape], width: int, cores: int) -> Numbering:
-    """Give each matrix its own block numbers, in proportion to its load."""
+def _allot_blocks(shapes: Sequence[Shape], width: int, cores: int) -> list[Grid]:
+    """Give each matrix its own pairs of blocks, in proportion to its load."""
     loads = [(shape.n_cells + shape.n_artists + shape.n_users) * width for shape in shapes]
     per_pair = min(max(sum(loads) / cores, MIN_LOAD), MAX_LOAD, MAX_ROWS * width, sum(loads) / 2)
-    counts = [2 * math.ceil(load / math.ceil(per_pair)) for load in loads]
-    return Numbering([range(end - count, end) for count, end in zip(counts, accumulate(counts))])
+    grids: list[Grid] = []
+    for load in loads:
+        first = grids[-1].pairs.stop if grids else 0
+        grids.append(Grid.of(first, math.ceil(load / math.ceil(per_pair))))
+    return grids
 
 
 def _label_rows(
-    matrix: FilledMatrix, side: int, base: str, numbers: Mapping[MatrixKey, range]
+    matrix: FilledMatrix, side: int, base: str, grids: Mapping[MatrixKey, Grid]
 ) -> DataFrame:
     """One side's labels with their ``block``, ``hash``, ``base`` and ``n_cells``."""
     labels, axis = (matrix.users, "user_id") if side == USERS else (matrix.artists, "artist")
@@ -200,17 +245,17 @@ def _label_rows(
         key_schema = labels.select(*matrix.by).schema.toDDL()
         allotment = literal_table(
             labels.sparkSession,
-            [(*key, own.start, len(own) // 2) for key, own in numbers.items()],
-            f"{key_schema}, first_block int, n_pairs int",
+            [(*key, grid.pairs.start, len(grid.pairs)) for key, grid in grids.items()],
+            f"{key_schema}, first_pair int, n_pairs int",
         )
         labels = labels.join(F.broadcast(allotment), list(matrix.by))
     else:
-        own = numbers.get((), range(2))
-        labels = labels.selectExpr("*", "0 AS first_block", f"{len(own) // 2} AS n_pairs")
+        n_pairs = max((len(grid.pairs) for grid in grids.values()), default=1)
+        labels = labels.selectExpr("*", "0 AS first_pair", f"{n_pairs} AS n_pairs")
     return labels.selectExpr(
         *matrix.by,
         f"{axis} AS label",
-        f"int(first_block + 2 * pmod(xxhash64({axis}), n_pairs) + {side}) AS block",
+        f"int(2 * (first_pair + pmod(xxhash64({axis}), n_pairs)) + {side}) AS block",
         f"xxhash64({side}, {axis}) AS hash",
         f"{base} AS base",
         "n_cells",

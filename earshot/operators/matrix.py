@@ -30,12 +30,16 @@ class FilledMatrix:
         cells: ``artist``, ``user_id``, ``rating``.
         artists: ``artist``, ``n_cells``, ``fill``.
         users: ``user_id``, ``n_cells``.
+        shared: if the matrices differ only in the cells that they hide, all of them in one. There
+            each cell says which matrix, counted from 1, it is ``hidden_in``, and each artist has
+            the ``fills`` of all. Training then lays the cells out just once.
     """
 
     cells: DataFrame
     artists: DataFrame
     users: DataFrame
     by: tuple[str, ...] = ()
+    shared: FilledMatrix | None = None
 
     @classmethod
     def impute(

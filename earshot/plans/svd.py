@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earshot.functions.ages import DEFAULT_COHORT
 from earshot.operators.factorization import svd
 from earshot.operators.factorization.alternating import require_converged
+from earshot.operators.factorization.lanczos import decompose_above
 from earshot.operators.factors import DEFAULT_RANK, FactorModel
 from earshot.operators.matrix import FilledMatrix
 from earshot.operators.reshape import BLOCK_SIZE, leading_block
@@ -141,7 +142,7 @@ def threshold_rank_model(
 
     The threshold is meant for a 300 by 300 matrix, and grows with the root of the matrix's size.
     """
-    decomposition = svd.decompose_above(cohort_matrix(spark, data_dir, age_group), threshold)
+    decomposition = decompose_above(cohort_matrix(spark, data_dir, age_group), threshold)
     with publish(spark, output) as release:
         write_decomposition(release, decomposition)
         scaled = threshold * decomposition.spectrum.scale

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -21,12 +20,18 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# A long chain of shuffles with fixed partitions gains nothing from these passes over its plan.
-FIXED_CHAIN_SETTINGS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.exchange.reuse": "false",
-}
+
+class ByValue:
+    """A value that is pickled once, with the code of its classes, and arrives as itself.
+
+    A broadcast would only name those classes, and so need this package on the executors.
+    """
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,26 +58,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def planned_once(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, such that queries that start from them run without adaptive execution.
-
-    That would replan a whole chain of shuffles after each of them, in vain if their partitions are
-    fixed. The result belongs to a sibling session, so queries that run meanwhile are unaffected.
-    """
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema)
-    return _sibling_without_replanning(df.sparkSession).range(0).select(*nulls).limit(0).union(df)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-@lru_cache(maxsize=1)
-def _sibling_without_replanning(spark: SparkSession) -> SparkSession:
-    sibling = spark.newSession()
-    for key, value in FIXED_CHAIN_SETTINGS.items():
-        sibling.conf.set(key, value)
-    return sibling

@@ -46,6 +46,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the generated data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -4,7 +4,8 @@ from functools import partial
 import numpy as np
 import pytest
 
-from earshot.operators.factorization import alternating, layout
+from earshot.operators.factorization import alternating, layout, resident
+from earshot.operators.factorization.lanczos import decompose_above
 from earshot.operators.factorization.svd import decompose
 from earshot.operators.factors import FactorModel
 from earshot.operators.matrix import FilledMatrix
@@ -109,6 +110,35 @@ def test_the_threshold_chooses_the_rank_of_the_served_model(
     assert release.notes["rmse"] == pytest.approx(best_rmse(dense, rank), rel=1e-3, abs=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("cells", "bar", "rank"),
+    [
+        ([(f"a{n // 2}", f"u{n}", 1.0 + 4 * (n % 2)) for n in range(80)], 1, 40),
+        ([("a", "u", 4.0)], 1, 1),
+        ([("a", "u", 0.0), ("b", "v", 0.0)], 1, 0),
+        ([("a", "u", 3.0), ("a", "v", 1.0), ("b", "u", 1.0), ("b", "v", 3.0)], 3, 1),
+    ],
+    ids=["one value 39 times", "one cell", "all zero", "full"],
+)
+def test_every_copy_of_a_value_above_the_threshold_is_found_in_one_layout(
+    spark, monkeypatch, cells, bar, rank
+):
+    settle, layouts = layout.Layout.settle, []
+    monkeypatch.setattr(layout.Layout, "settle", lambda *given: layouts.append(1) or settle(*given))
+    dense, matrix = Dense.of_cells(cells), FilledMatrix.impute(cell_table(spark, cells))
+    found = decompose_above(matrix, bar * 300 / math.sqrt(dense.filled.size))
+    assert found.converged and len(layouts) == 1 and np.sum(singular_values(dense) > bar) == rank
+    assert found.spectrum.sigma == pytest.approx(singular_values(dense)[:rank])
+    if rank:
+        users, artists = dense.factors(found.model.entries())
+        np.testing.assert_allclose(artists @ users.T, dense.best_approximation(rank), atol=1e-6)
+
+
+def test_a_search_by_threshold_that_is_cut_short_says_so(spark):
+    matrix = FilledMatrix.impute(cell_table(spark, random_cells(60, 70, 0.2)))
+    assert not decompose_above(matrix, 1, max_steps=1).converged
+
+
 def test_a_decomposition_that_is_cut_short_is_refused_or_recorded(
     spark, messy_dir, output, monkeypatch
 ):
@@ -121,7 +151,7 @@ def test_a_decomposition_that_is_cut_short_is_refused_or_recorded(
 
 def test_a_decomposition_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(layout, "MAX_LOAD", 10_000)
-    monkeypatch.setattr(alternating, "FEW_PAIRS", 2)
+    monkeypatch.setattr(resident, "FEW_PAIRS", 2)
     cells = random_cells(60, 70, 0.2)
     dense = Dense.of_cells(cells)
     model = decompose(FilledMatrix.impute(cell_table(spark, cells)), rank=3).model
