@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import vector_of
@@ -50,6 +50,12 @@ def refresh_users(
     return kept.union(stale.join(fitted, "user_id", "left").withColumn("factors", factors))
 
 
+def normal_equations(rank: int) -> tuple[Column, Column]:
+    """Aggregates over cells with a vector ``v``: the upper triangle of V'V, and V'ratings."""
+    triangle = vector_of(f"sum(v[{j}] * v[{k}])" for j, k in zip(*np.triu_indices(rank)))
+    return triangle, vector_of(f"sum(rating * v[{k}])" for k in range(rank))
+
+
 def _ridge_fits(cells: DataFrame, rank: int, penalty: float) -> DataFrame:
     """Each user's penalized least-squares ``factors`` for cells with an artist vector ``v``.
 
@@ -64,8 +70,6 @@ def _ridge_fits(cells: DataFrame, rank: int, penalty: float) -> DataFrame:
         solved = np.linalg.solve(grams + penalty * np.eye(rank), to_numpy(targets)[..., None])
         return to_arrow(solved[..., 0])
 
-    sums = cells.groupBy("user_id").agg(
-        vector_of(f"sum(v[{j}] * v[{k}])" for j, k in zip(rows, columns)).alias("triangle"),
-        vector_of(f"sum(rating * v[{k}])" for k in range(rank)).alias("target"),
-    )
+    triangle, target = normal_equations(rank)
+    sums = cells.groupBy("user_id").agg(triangle.alias("triangle"), target.alias("target"))
     return sums.select("user_id", solve("triangle", "target").alias("factors"))
