@@ -17,6 +17,7 @@ from earshot.plans import (
     comparison,
     descent,
     ingest,
+    lookups,
     matrix,
     nmf,
     pools,
@@ -41,6 +42,7 @@ JOB_MODULES = (
     descent,
     comparison,
     scoring,
+    lookups,
     clusters,
     pools,
     recommendations,

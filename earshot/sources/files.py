@@ -54,6 +54,12 @@ def qualified_uri(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """A location with its file system and root, for places where a relative one means otherwise."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
