@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import vector_of
@@ -94,6 +94,11 @@ class ClusterModel:
         weighted = self.encoder.look_up(people, self.weights, "weights")
         return weighted.withColumn("distances", distances)
 
+    def nearest_id(self) -> Column:
+        """The lowest id among the centers at the least of the ``distances``; null without any."""
+        nearest = "int(array_position(distances, array_min(distances))) - 1"
+        return F.expr(f"get({self._id_list()}, {nearest})")
+
     def label(self, people: DataFrame) -> DataFrame:
         """Place each row of a table or stream with its nearest center; ties go to the lowest id.
 
@@ -101,16 +106,15 @@ class ClusterModel:
         for a gender or country that the encoder does not know. Without centers nobody is placed.
         """
         unseen = " OR ".join(f"isnotnull({name}) AND isnull({name}_weights)" for name in CATEGORIES)
-        nearest = "int(array_position(distances, array_min(distances))) - 1"
         described = self.encoder.impute_age(people)
         return (
             self.with_distances(described)
             .where(F.lit(bool(self.ids)))
-            .selectExpr(
+            .select(
                 *described.columns,
-                f"get({self._id_list()}, {nearest}) AS cluster_id",
-                "array_min(distances) AS squared_distance",
-                f"{unseen} AS unseen",
+                self.nearest_id().alias("cluster_id"),
+                F.expr("array_min(distances) AS squared_distance"),
+                F.expr(f"{unseen} AS unseen"),
             )
         )
 

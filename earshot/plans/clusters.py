@@ -6,12 +6,15 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import kmeans
 from earshot.operators.clusters import ClusterModel, describe_clusters
 from earshot.operators.features import Encoder, count_profiles
+from earshot.operators.joins import attach
+from earshot.operators.stages import demographic_pipeline, listed_entries
 from earshot.plans.inputs import fitted_encoder, stored_cluster_model
 from earshot.sources.outputs import publish
 from earshot.sources.tables import literal_table, read_listens, read_new_users, read_table
@@ -113,6 +116,35 @@ def new_user_clusters(
     return labelled.select("row_id", "user_id", "cluster_id", "squared_distance")
 
 
+def saved_demographic_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rows: Iterable[Mapping[str, Any]] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Save imputation, encoding and the stored centers as one Spark ML model, and apply it anew.
+
+    The reloaded ``pipeline`` turns each new user into a sparse vector with a cluster. Those are
+    stored as ``vectors`` for other learners; returned is a row for each of their listed entries.
+    """
+    profiles = materialize(count_profiles(read_table(spark, data_dir, "listens")))
+    centers = read_table(spark, data_dir, "cluster_centers")
+    with publish(spark, output) as release:
+        folder = release.path("pipeline")
+        demographic_pipeline(centers, weightCol="n_rows").fit(profiles).save(folder)
+        model = PipelineModel.load(folder)
+        served = model.transform(read_new_users(spark, data_dir, rows))
+        vectors = release.write("vectors", served.select("row_id", "features", "cluster_id"))
+    _, encoder, _ = model.stages
+    listed = listed_entries("features").alias("feature_pos", "feature_value")
+    entries = vectors.select("row_id", "cluster_id", listed)
+    n_features = F.lit(encoder.n_features).alias("n_features")
+    return attach(entries, {"feature_pos": encoder.tables["vocabulary"]}).select(
+        "row_id", "feature_pos", "feature", "feature_value", n_features, "cluster_id"
+    )
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, mean age and main country of each stored cluster."""
     return describe_clusters(stored_cluster_model(spark, data_dir), read_listens(spark, data_dir))

@@ -20,6 +20,12 @@ SELECT row_id, cluster_id, squared_distance FROM labels WHERE NOT is_new"""
 NEW_USER_CLUSTERS = f"""{LABELS}
 SELECT row_id, user_id, cluster_id, squared_distance FROM labels WHERE is_new"""
 
+SAVED_DEMOGRAPHIC_MODEL = f"""{LABELS}
+SELECT row_id, feature_pos, feature, if(feature = 'age', age_value, 1) AS feature_value,
+       (SELECT count(*) FROM vocabulary)::INT AS n_features, cluster_id
+FROM labels JOIN vocabulary ON feature IN ('age', 'gender=' || gender, 'country=' || country)
+WHERE is_new"""
+
 CLUSTER_PROFILES = f"""{LABELS}
 SELECT cluster_id, count(row_id) AS n_rows, count(DISTINCT user_id) AS n_users,
        avg(age_value) AS mean_age, any_value(top_country) AS top_country
