@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,12 @@ class Page:
     and a batch of them is scored only for the users whose last pick it could beat.
 
     Attributes:
-        tolerance: a bucket stops early once the later half of the artists taken so far holds less
-            than this share of its picks. At 0 the search is exact.
+        decimals: if given, predictions that agree to this many decimals are ties.
         n_scored: how many pairs have been scored.
     """
 
-    def __init__(self, artists: pa.Table, tolerance: float = 0.0):
-        self.vectors, self.tolerance, self.n_scored = to_numpy(artists["factors"]), tolerance, 0
+    def __init__(self, artists: pa.Table, decimals: int | None = None):
+        self.vectors, self.decimals, self.n_scored = to_numpy(artists["factors"]), decimals, 0
         self.names = artists["artist"].combine_chunks()
         self.name_rank = pc.rank(self.names).to_numpy()
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
@@ -44,16 +43,21 @@ class Page:
         self.energies = np.square(self.offsets).sum(axis=1)
 
     def search(self, users: pa.Table, n: int) -> pa.Table:
-        """The best ``n`` artists of this page for rows of ``user_id``, ``factors``, ``heard``."""
+        """The best ``n`` artists of this page for rows of ``user_id``, ``factors``, ``heard``.
+
+        Artists that fall short of a user's ``floor``, if there is such a column, may be left out.
+        """
         vectors = to_numpy(users["factors"])
+        has_floor = "floor" in users.column_names
+        floors = users["floor"].to_numpy() if has_floor else np.full(len(users), -np.inf)
         heard = users["heard"].combine_chunks()
         listener = pc.list_parent_indices(heard).to_numpy()
         artist = pc.index_in(pc.list_flatten(heard), self.names).to_numpy()
         scores, picks = np.empty((len(vectors), n)), np.empty((len(vectors), n), np.intp)
-        for bucket in _direction_buckets(vectors):
-            own = np.isin(listener, bucket)
-            places = np.searchsorted(bucket, listener[own])
-            scores[bucket], picks[bucket] = self._best(vectors[bucket], places, artist[own], n)
+        for rows in self._batches(vectors):
+            own = np.isin(listener, rows)
+            places, known = np.searchsorted(rows, listener[own]), artist[own]
+            scores[rows], picks[rows] = self._best(vectors[rows], floors[rows], places, known, n)
         real = scores > -np.inf
         offsets = np.append(0, real.sum(axis=1).cumsum()).astype(np.int32)
         return pa.table(
@@ -65,20 +69,27 @@ class Page:
             }
         )
 
+    def _slack(self, users: np.ndarray) -> np.ndarray:
+        """By how much an artist may fall short of each user's last pick and still contend."""
+        return SLACK * np.linalg.norm(users, axis=1) * self.longest + tie_width(self.decimals)
+
+    def _batches(self, users: np.ndarray) -> Iterable[np.ndarray]:
+        """The sorted groups of users that are searched together."""
+        return halve(_directions(users), USER_BATCH)
+
     def _best(
-        self, users: np.ndarray, listener: np.ndarray, heard: np.ndarray, n: int
+        self, users: np.ndarray, floors: np.ndarray, listener: np.ndarray, heard: np.ndarray, n: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each user's ``n`` best scores in falling order, padded with -inf, and their artists."""
         best = np.full((len(users), n), -np.inf)
         picks = np.zeros((len(users), n), dtype=np.intp)
-        slack = SLACK * np.linalg.norm(users, axis=1) * self.longest
+        slack = self._slack(users)
         order, ceilings = self._ceilings(users)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         heard_batch, heard_column = np.divmod(places[heard], ARTIST_BATCH)
-        has_dried_up = False
         for batch, ceiling in enumerate(ceilings + slack):
-            is_open = best[:, -1] <= (-np.inf if has_dried_up else ceiling)
+            is_open = np.maximum(best[:, -1], floors) <= ceiling
             if not is_open.any():
                 continue
             active = np.flatnonzero(is_open)
@@ -91,13 +102,10 @@ class Page:
             bar = best[active, -1]
             if batch == 0 and len(artists) > n:
                 bar = np.partition(scores, -n, axis=1)[:, -n]
-            bar = np.maximum(bar - slack[active], np.finfo(float).min)
+            bar = np.maximum(np.maximum(bar, floors[active]) - slack[active], np.finfo(float).min)
             row, column = np.divmod(np.flatnonzero(scores >= bar[:, None]), len(artists))
             if len(row):
                 self._admit(users, active[row], artists[column], best, picks)
-            if self.tolerance and not has_dried_up:
-                recent = places[picks] >= (batch + 1) * ARTIST_BATCH // 2
-                has_dried_up = np.mean(recent | (best == -np.inf)) < self.tolerance
         return best, picks
 
     def _ceilings(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,20 +142,26 @@ class Page:
         touched, n = np.unique(user), best.shape[1]
         user = np.append(user, np.repeat(touched, n))
         score, artist = np.append(score, best[touched]), np.append(artist, picks[touched])
-        order = np.lexsort((self.name_rank[artist], -score, user))
+        merit = score if self.decimals is None else np.round(score, self.decimals)
+        order = np.lexsort((self.name_rank[artist], -merit, user))
         winners = order[np.searchsorted(user[order], touched)[:, None] + np.arange(n)]
         best[touched], picks[touched] = score[winners], artist[winners]
 
 
-def _direction_buckets(vectors: np.ndarray) -> Iterator[np.ndarray]:
-    """Sorted groups of at most ``USER_BATCH`` rows, halved along the way their directions vary."""
-    directions, pending = _directions(vectors), [np.arange(len(vectors))]
+def tie_width(decimals: int | None) -> float:
+    """How far apart two predictions can be that agree to so many decimals."""
+    return 0.0 if decimals is None else 10.0**-decimals
+
+
+def halve(points: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Sorted groups of at most ``size`` rows, halved along the way that the points vary most."""
+    pending = [np.arange(len(points))]
     while pending:
         rows = pending.pop()
-        if len(rows) <= USER_BATCH:
+        if len(rows) <= size:
             yield np.sort(rows)
             continue
-        spread = directions[rows] - directions[rows].mean(axis=0)
+        spread = points[rows] - points[rows].mean(axis=0)
         widest = np.linalg.eigh(spread.T @ spread).eigenvectors[:, -1]
         pending += np.array_split(rows[np.argsort(spread @ widest)], 2)
 

@@ -3,68 +3,151 @@
 A prediction is at most the product of the two vectors' lengths (Teflioudi, Gemulla and Mykytiuk,
 2015). So the catalog is cut into *pages* of bounded size, longest vectors first. The first page is
 broadcast and settles most users; the others are shuffled to just the further pages that they still
-need. Within a page, the search also prunes by angle.
+need. Within a page, the exact search also prunes by angle, and the quick one opens only the
+sectors that lie in the user's direction.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import norm
-from earshot.operators.factors import FactorModel
+from earshot.operators.factors import FactorModel, to_numpy
 from earshot.operators.joins import attach, narrow_to
-from earshot.operators.pages import PICKS, SLACK, Page
+from earshot.operators.pages import PICKS, SLACK, Page, tie_width
 from earshot.operators.ranking import number_rows, top_per_group
-from earshot.sources.workspace import materialize
+from earshot.operators.sectors import SectorPage, assign_sectors, taste_axes
+from earshot.session import concurrently
+from earshot.sources.outputs import Release
+from earshot.sources.workspace import hold, materialize
 
 LIST_LENGTH = 10
 
 PAGE_SIZE = 65_536
 USERS_PER_TASK = 50_000
 
-# With this tolerance, about 97 in 100 picks are those of the exact search.
-QUICK_TOLERANCE = 0.08
+# An index is fitted to this many users, and tuned to find this share of their exact picks.
+SAMPLE_USERS = 512
+RECALL = 0.96
+
+PageReader = Callable[[pa.Table], Page]
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """A model's ``artists`` with their ``page``; and the ``longest`` of each page but the first."""
+
+    artists: DataFrame
+    longest: list[float]
+    rank: int
+
+    @classmethod
+    def of(cls, model: FactorModel) -> Catalog:
+        artists = model.artists.selectExpr("artist", "factors", "0 AS page")
+        head = artists.limit(PAGE_SIZE + 1).toArrow()
+        if len(head) <= PAGE_SIZE:
+            return cls(artists.sparkSession.createDataFrame(head, artists.schema), [], model.rank)
+        measured = artists.withColumn("length", norm("factors", model.rank))
+        numbered = number_rows(measured, [F.desc("length"), "artist"], "position")
+        paged = numbered.withColumn("page", F.expr(f"int(position div {PAGE_SIZE})"))
+        longest = [length for _, length in sorted(paged.groupBy("page").max("length").collect())]
+        return cls(paged.select(artists.columns), longest[1:], model.rank)
+
+
+@dataclass(frozen=True)
+class ArtistIndex:
+    """A catalog whose artists also have a ``sector``. It serves until their vectors move.
+
+    Attributes:
+        axes: the users' main directions, along which the sectors were formed.
+        reach: how far a search looks; see :class:`SectorPage`.
+    """
+
+    catalog: Catalog
+    axes: np.ndarray
+    reach: float
+
+    @classmethod
+    def build(
+        cls, model: FactorModel, cells: DataFrame, n: int = LIST_LENGTH, recall: float = RECALL
+    ) -> ArtistIndex:
+        """Index all artists, with the reach that finds the share ``recall`` of the exact picks.
+
+        Axes and reach come from ``SAMPLE_USERS`` users, who are drawn by a hash of their id.
+        """
+        sample = hold(model.users.orderBy(F.xxhash64("user_id"), "user_id").limit(SAMPLE_USERS))
+        tastes = dict(sample.select("user_id", "factors").collect())
+        axes = taste_axes(np.reshape([tastes[user] for user in sorted(tastes)], (-1, model.rank)))
+
+        def cluster(page: pa.Table) -> pa.Table:
+            page = page.sort_by("artist")
+            return page.append_column("sector", [assign_sectors(to_numpy(page["factors"]), axes)])
+
+        def by_page(artists: DataFrame) -> GroupedData:
+            return artists.repartitionById(len(catalog.longest) + 1, "page").groupBy("page")
+
+        catalog, heard = Catalog.of(model), narrow_to(cells, sample, "user_id")
+        schema = "artist string, factors array<double>, page int, sector int"
+        artists, exact = concurrently(
+            cells.sparkSession,
+            lambda: materialize(by_page(catalog.artists).applyInArrow(cluster, schema)),
+            lambda: sorted(_search(catalog, sample, heard, n, Page).collect()),
+        )
+        floors = {pick.user_id: pick.prediction for pick in exact}
+        rows = [{"artist": a, "factors": tastes[u], "floor": floors[u]} for u, _, a, _ in exact]
+        picks, index = pa.Table.from_pylist(rows), cls(replace(catalog, artists=artists), axes, 0.0)
+        if not exact:
+            return index
+
+        def measure(page: pa.Table) -> pa.Table:
+            return pa.table({"reach": SectorPage(page, axes, 0.0).reach_needed(picks)})
+
+        needed = by_page(artists).applyInArrow(measure, "reach double").toArrow()["reach"]
+        return replace(index, reach=float(np.quantile(needed, recall, method="higher")))
+
+    def save(self, release: Release) -> ArtistIndex:
+        """Write ``artist_index`` and return the index as stored."""
+        release.write("artist_index", self.catalog.artists)
+        release.notes["catalog"] = {"longest": self.catalog.longest, "rank": self.catalog.rank}
+        release.notes.update(axes=self.axes.tolist(), reach=self.reach)
+        return self.load(release)
+
+    @classmethod
+    def load(cls, release: Release) -> ArtistIndex:
+        """The index that :meth:`save` wrote."""
+        catalog = Catalog(release.read("artist_index"), **release.notes["catalog"])
+        return cls(catalog, np.array(release.notes["axes"]), release.notes["reach"])
+
+    def recommend(self, users: DataFrame, cells: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+        """Full lists with exact predictions, as from :func:`recommend_unheard`; picks may vary."""
+        read_page = partial(SectorPage, axes=self.axes, reach=self.reach)
+        return _search(self.catalog, users, cells, n, read_page)
 
 
 def recommend_unheard(
-    model: FactorModel, cells: DataFrame, n: int = LIST_LENGTH, tolerance: float = 0.0
+    model: FactorModel, cells: DataFrame, n: int = LIST_LENGTH, decimals: int | None = None
 ) -> DataFrame:
     """For each user of the model, the ``n`` best of its artists that are not in ``cells``.
 
-    Returns ``user_id``, ``slot``, ``artist`` and ``prediction``; ties go to the first name. With a
-    ``tolerance`` above 0, a page is left once further artists rarely win. The lists are then as
-    long and their predictions as exact, but some picks may differ.
+    Returns ``user_id``, ``slot``, ``artist`` and ``prediction``. Ties go to the first name; if
+    ``decimals`` are given, so do predictions that agree to that many.
     """
-    first_page = model.artists.limit(PAGE_SIZE + 1).toArrow()
-    if len(first_page) <= PAGE_SIZE:
-        users = _with_heard(model.users, cells, first_page)
-        return _slots(_search_page(users, first_page, n, tolerance))
+    read_page = partial(Page, decimals=decimals)
+    return _search(Catalog.of(model), model.users, cells, n, read_page, decimals)
 
-    catalog, longest = _paginate(model)
-    first_page = catalog.where("page = 0").toArrow()
-    picks = _search_page(_with_heard(model.users, cells, first_page), first_page, n, tolerance)
 
-    # An artist shorter than min_length cannot displace the user's last pick.
-    last_pick = F.expr(f"try_element_at(predictions, {n})") * (1 - SLACK)
-    min_length = F.coalesce(F.try_divide(last_pick, norm("factors", model.rank)), F.lit(0.0))
-    tops = ", ".join(f"{length}D" for length in longest[1:])
-    picks = materialize(
-        picks.withColumn("min_length", min_length).selectExpr(
-            "*", f"size(filter(array({tops}), top -> top >= min_length)) AS last_page"
-        )
-    )
-    settled, unsettled = picks.where("last_page = 0"), picks.where("last_page > 0")
-    if unsettled.isEmpty():
-        return _slots(settled)
-    further = _search_further_pages(unsettled, catalog, cells, n, tolerance)
-    return _slots(settled).union(_best_of(_slots(unsettled).union(_slots(further)), n))
+def best_of(rivals: DataFrame, n: int, decimals: int | None = None) -> DataFrame:
+    """One list of ``n`` per user, from several lists of different artists."""
+    merit = F.col("prediction") if decimals is None else F.bround("prediction", decimals)
+    return top_per_group(rivals.drop("slot"), ["user_id"], [merit.desc(), "artist"], n, "slot")
 
 
 def within_matrix(model: FactorModel, cells: DataFrame) -> FactorModel:
@@ -78,13 +161,34 @@ def within_matrix(model: FactorModel, cells: DataFrame) -> FactorModel:
     )
 
 
-def _paginate(model: FactorModel) -> tuple[DataFrame, list[float]]:
-    """The artists with their ``page``, longest vectors first; and each page's greatest length."""
-    measured = model.artists.withColumn("length", norm("factors", model.rank))
-    numbered = number_rows(measured, [F.desc("length"), "artist"], "position")
-    paged = numbered.withColumn("page", F.expr(f"int(position div {PAGE_SIZE})"))
-    longest = [length for _, length in sorted(paged.groupBy("page").max("length").collect())]
-    return paged.select("artist", "factors", "page"), longest
+def _search(
+    catalog: Catalog,
+    users: DataFrame,
+    cells: DataFrame,
+    n: int,
+    read_page: PageReader,
+    decimals: int | None = None,
+) -> DataFrame:
+    first_page = catalog.artists.where("page = 0").toArrow()
+    picks = _search_page(_with_heard(users, cells, first_page), first_page, n, read_page)
+    if not catalog.longest:
+        return _slots(picks)
+
+    # An artist shorter than min_length cannot displace the user's last pick.
+    floor = F.expr(f"coalesce(try_element_at(predictions, {n}), double('-inf'))")
+    lowest = floor * (1 - SLACK) - tie_width(decimals)
+    min_length = F.coalesce(F.try_divide(lowest, norm("factors", catalog.rank)), F.lit(0.0))
+    tops = ", ".join(f"{length}D" for length in catalog.longest)
+    picks = materialize(
+        picks.withColumns({"floor": floor, "min_length": min_length}).selectExpr(
+            "*", f"size(filter(array({tops}), top -> top >= min_length)) AS last_page"
+        )
+    )
+    settled, unsettled = picks.where("last_page = 0"), picks.where("last_page > 0")
+    if unsettled.isEmpty():
+        return _slots(settled)
+    further = _search_further_pages(unsettled, catalog.artists, cells, n, read_page)
+    return _slots(settled).union(best_of(_slots(unsettled).union(_slots(further)), n, decimals))
 
 
 def _with_heard(users: DataFrame, cells: DataFrame, artists: pa.Table) -> DataFrame:
@@ -98,7 +202,7 @@ def _with_heard(users: DataFrame, cells: DataFrame, artists: pa.Table) -> DataFr
     return users.join(heard, "user_id", "left")
 
 
-def _search_page(users: DataFrame, artists: pa.Table, n: int, tolerance: float) -> DataFrame:
+def _search_page(users: DataFrame, artists: pa.Table, n: int, read_page: PageReader) -> DataFrame:
     """Broadcast one page and search it for all ``users`` where they are."""
     spark = users.sparkSession
     if not len(artists):
@@ -107,7 +211,7 @@ def _search_page(users: DataFrame, artists: pa.Table, n: int, tolerance: float)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The more users are searched together, the narrower their buckets are.
-        page, waiting = Page(shared.value, tolerance), []
+        page, waiting = read_page(shared.value), []
         for batch in batches:
             waiting.append(batch)
             if sum(map(len, waiting)) >= USERS_PER_TASK:
@@ -120,10 +224,10 @@ def _search_page(users: DataFrame, artists: pa.Table, n: int, tolerance: float)
 
 
 def _search_further_pages(
-    users: DataFrame, catalog: DataFrame, cells: DataFrame, n: int, tolerance: float
+    users: DataFrame, catalog: DataFrame, cells: DataFrame, n: int, read_page: PageReader
 ) -> DataFrame:
     """Search the pages from 1 to each user's ``last_page``."""
-    users = users.select("user_id", "factors", "last_page")
+    users = users.select("user_id", "factors", "floor", "last_page")
 
     # A page is copied once for every USERS_PER_TASK users who need it.
     stops = dict(users.groupBy("last_page").count().collect())
@@ -134,7 +238,7 @@ def _search_further_pages(
     heard = (
         attach(
             narrow_to(cells, users, "user_id").select("user_id", "artist"),
-            {"user_id": users.drop("factors"), "artist": paged.select("artist", "page")},
+            {"user_id": users.drop("factors", "floor"), "artist": paged.select("artist", "page")},
             "inner",
         )
         .where("page <= last_page")
@@ -142,16 +246,16 @@ def _search_further_pages(
         .agg(F.collect_list("artist").alias("heard"))
     )
     visits = (
-        users.selectExpr("user_id", "factors", "explode(sequence(1, last_page)) AS page")
+        users.selectExpr("user_id", "factors", "floor", "explode(sequence(1, last_page)) AS page")
         .join(heard, ["user_id", "page"], "left")
         .selectExpr("*", f"int(pmod(xxhash64(user_id), {copies})) AS copy")
     )
     pages = paged.selectExpr(
-        "artist", "factors", "page AS page_no", f"explode(sequence(0, {copies} - 1)) AS copy"
+        "* EXCEPT (page)", "page AS page_no", f"explode(sequence(0, {copies} - 1)) AS copy"
     )
 
     def search(visitors: pa.Table, artists: pa.Table) -> pa.Table:
-        return Page(artists, tolerance).search(visitors, n) if len(visitors) else pa.table({})
+        return read_page(artists).search(visitors, n) if len(visitors) else pa.table({})
 
     meetings = visits.groupBy("page", "copy").cogroup(pages.groupBy("page_no", "copy"))
     return meetings.applyInArrow(search, PICKS)
@@ -161,8 +265,3 @@ def _slots(picks: DataFrame) -> DataFrame:
     return picks.selectExpr("user_id", "posexplode(arrays_zip(artists, predictions))").selectExpr(
         "user_id", "pos + 1 AS slot", "col.artists AS artist", "col.predictions AS prediction"
     )
-
-
-def _best_of(rivals: DataFrame, n: int) -> DataFrame:
-    order = [F.desc("prediction"), "artist"]
-    return top_per_group(rivals.drop("slot"), ["user_id"], order, n, "slot")

@@ -50,6 +50,32 @@ def similar_artists(cells: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     return named.select("artist", "place", "similar_artist", "n_shared", "similarity")
 
 
+def recommend_neighbours(cells: DataFrame, neighbours: DataFrame, n: int) -> DataFrame:
+    """For each user of the stored ``cells``, the ``n`` unheard artists nearest to those they like.
+
+    Every artist that a user rates above 0 gives each of its ``neighbours`` that rating times their
+    similarity. Returns ``user_id``, ``slot``, ``artist``, the summed ``score``, ``n_sources``, and
+    the source that gave most as ``because_of``. All ties go by name.
+
+    A cell makes only as many rows as an artist has neighbours, and sums and cuts begin in the
+    tasks that make them, so neither a popular artist nor a large account fills one task.
+    """
+    lists = neighbours.groupBy("artist").agg(
+        F.expr("collect_list(struct(similar_artist, similarity)) AS nearest")
+    )
+    gifts = attach(cells.where("rating > 0"), {"artist": lists}, "inner").selectExpr(
+        "user_id", "artist AS source", "rating", "inline(nearest) AS (artist, similarity)"
+    )
+    scored = gifts.groupBy("user_id", "artist").agg(
+        F.expr("sum(rating * similarity) AS score"),
+        F.expr("count(*) AS n_sources"),
+        F.expr(f"min(struct(-round(rating * similarity, {DECIMALS}), source)).source because_of"),
+    )
+    unheard = scored.join(cells, ["user_id", "artist"], "left_anti")
+    order = [F.round("score", DECIMALS).desc(), "artist"]
+    return top_per_group(unheard, ["user_id"], order, n, "slot")
+
+
 def _shared_listeners(cells: DataFrame) -> DataFrame:
     """``n_shared`` and ``similarity`` of artists ``a`` < ``b``, given users numbered by size."""
     busiest = cells.groupBy("a").agg(

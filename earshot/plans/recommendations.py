@@ -61,12 +61,18 @@ def approx_top_artists_per_user(
     *,
     age_group: str = DEFAULT_COHORT,
     n: int = retrieval.LIST_LENGTH,
-    tolerance: float = retrieval.QUICK_TOLERANCE,
+    recall: float = retrieval.RECALL,
+    output: str | None = None,
 ) -> DataFrame:
-    """Nearly the same lists for a fraction of the scoring; exact with a ``tolerance`` of 0."""
+    """Nearly the same lists for a fraction of the scoring; about ``recall`` of the picks agree.
+
+    The ``artist_index`` that they come from is stored, and can serve further users later.
+    """
     cells = materialize(cohort_cells(spark, data_dir, age_group))
     model = retrieval.within_matrix(stored_factor_model(spark, data_dir), cells)
-    return retrieval.recommend_unheard(model, cells, n, tolerance)
+    with publish(spark, output) as release:
+        index = retrieval.ArtistIndex.build(model, cells, n, recall).save(release)
+    return index.recommend(model.users, cells, n)
 
 
 def cold_start_recommendations(
@@ -139,6 +145,26 @@ def similar_artists(
         return release.write("neighbours", neighbours)
 
 
+def neighbour_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    age_group: str = DEFAULT_COHORT,
+    n: int = retrieval.LIST_LENGTH,
+    n_neighbours: int = similarity.NEIGHBOURS,
+    output: str | None = None,
+) -> DataFrame:
+    """Store ``recommendations`` of artists like those each user rates highly, with the reason.
+
+    They come from real ratings alone, and each names the heard artist that explains it best.
+    """
+    cells = materialize(cohort_cells(spark, data_dir, age_group))
+    neighbours = similarity.similar_artists(cells, n_neighbours)
+    lists = similarity.recommend_neighbours(cells, neighbours, n)
+    with publish(spark, output) as release:
+        return release.write("recommendations", lists)
+
+
 def write_personal_recommendations(
     release: Release, cells: DataFrame, rank: int = DEFAULT_RANK, seed: int = 0
 ) -> DataFrame:

@@ -38,3 +38,15 @@ SELECT artist, row_number()
            OVER (PARTITION BY artist ORDER BY round(similarity, 9) DESC, similar_artist)::INT place,
        similar_artist, n_shared, similarity
 FROM neighbours QUALIFY place <= 10"""
+
+NEIGHBOUR_RECOMMENDATIONS = f"""{CELLS},
+candidates AS (
+    SELECT user_id, similar_artist AS artist, sum(rating * similarity) AS score,
+           count(*) AS n_sources,
+           first(cells.artist ORDER BY round(rating * similarity, 9) DESC, cells.artist) because_of
+    FROM cells JOIN ({SIMILAR_ARTISTS}) USING (artist) WHERE rating > 0
+    GROUP BY user_id, similar_artist)
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, artist)::INT AS slot,
+       artist, score, n_sources, because_of
+FROM candidates ANTI JOIN cells USING (user_id, artist) QUALIFY slot <= 10"""

@@ -2,12 +2,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from earshot.operators import pages, retrieval
+from earshot.operators import pages, retrieval, sectors
 from earshot.operators.factors import FactorModel, to_arrow, to_numpy
 from earshot.operators.scoring import predict
 from earshot.plans import recommendations
 from earshot.plans.recommendations_sql import TOP_ARTISTS_PER_USER
-from earshot.sources.outputs import current_release
+from earshot.sources.outputs import current_release, publish
 from tests.checks import Dense, assert_same, rms, rows_of, run_sql
 from tests.datasets import cell_table, factor_model, random_cells
 
@@ -61,7 +61,7 @@ def test_further_pages_that_nobody_needs(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("kind", ["random", "standard_normal"])
-def test_stopping_early_scores_fewer_artists_and_keeps_the_picks(kind):
+def test_searching_by_sectors_scores_fewer_artists_and_keeps_the_picks(kind):
     draw = getattr(np.random.default_rng(0), kind)
     tastes, vectors = draw((4000, 14)), draw((10_000, 14))
     artists = pa.table({"artist": list(map(str, range(10_000))), "factors": to_arrow(vectors)})
@@ -69,19 +69,48 @@ def test_stopping_early_scores_fewer_artists_and_keeps_the_picks(kind):
     users = pa.table({"user_id": range(4000), "factors": to_arrow(tastes), "heard": nothing})
     tenth = np.array([np.partition(vectors @ taste, -10)[-10] for taste in tastes])
 
-    def recall_and_share(tolerance: float) -> tuple[float, float]:
-        page = pages.Page(artists, tolerance)
+    def recall_and_share(page: pages.Page) -> tuple[float, float]:
         found = to_numpy(page.search(users, 10)["predictions"])
         return np.mean(found >= tenth[:, None] - 1e-12), page.n_scored / 4000 / 10_000
 
-    exact, share = recall_and_share(0.0)
-    recall, smaller_share = recall_and_share(retrieval.QUICK_TOLERANCE)
+    axes = sectors.taste_axes(tastes[:200])
+    indexed = artists.append_column("sector", [sectors.assign_sectors(vectors, axes)])
+    user, artist = np.nonzero(tastes[:200] @ vectors.T >= tenth[:200, None] - 1e-12)
+    picks = {"artist": artist.astype(str), "factors": to_arrow(tastes[user]), "floor": tenth[user]}
+    needed = sectors.SectorPage(indexed, axes, 0).reach_needed(pa.table(picks))
+    quick = sectors.SectorPage(indexed, axes, np.quantile(needed, retrieval.RECALL))
+
+    exact, share = recall_and_share(pages.Page(artists))
+    recall, smaller_share = recall_and_share(quick)
     lengths = np.sort(np.linalg.norm(vectors, axis=1))
     too_short = np.searchsorted(lengths, tenth / np.linalg.norm(tastes, axis=1))
     assert exact == 1 and share < 1 - too_short.mean() / 10_000
     assert recall > 0.9 and smaller_share < share / 2
 
 
+def test_a_stored_index_tuned_to_miss_nothing_finds_the_exact_lists(spark, monkeypatch, output):
+    monkeypatch.setattr(retrieval, "PAGE_SIZE", 40)
+    monkeypatch.setattr(sectors, "SECTOR_SIZE", 4)
+    monkeypatch.setattr(sectors, "ROWS_AT_ONCE", 7)
+    users, artists, cells = awkward_model(-3)
+    model, heard = factor_model(spark, users, artists), cell_table(spark, cells)
+    with publish(spark, output) as release:
+        retrieval.ArtistIndex.build(model, heard, n=5, recall=1.0).save(release)
+    index = retrieval.ArtistIndex.load(current_release(spark, output))
+    assert sorted(row.artist for row in index.catalog.artists.collect()) == sorted(artists)
+    found = index.recommend(model.users, heard, n=5)
+    assert_lists_equal(found, score_all_pairs(users, artists, cells, 5))
+
+
+@pytest.mark.parametrize("page_size", [retrieval.PAGE_SIZE, 3])
+def test_predictions_that_agree_to_the_given_decimals_tie(spark, monkeypatch, page_size):
+    monkeypatch.setattr(retrieval, "PAGE_SIZE", page_size)
+    monkeypatch.setattr(pages, "ARTIST_BATCH", 2)
+    model = factor_model(spark, {"u": [1]}, {f"a{n}": [1 + n * 4e-11] for n in range(10)})
+    found = retrieval.recommend_unheard(model, cell_table(spark, []), n=2, decimals=9)
+    assert [row.artist for row in sorted(found.collect())] == ["a0", "a1"]
+
+
 def test_approximate_job_gives_every_user_a_full_list(spark, data_dir):
     exact = rows_of(run_sql(data_dir, TOP_ARTISTS_PER_USER))
     found = rows_of(recommendations.approx_top_artists_per_user(spark, data_dir))
