@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.functions.ages import DEFAULT_COHORT
-from earshot.operators import updates
+from earshot.operators import relisting, updates
 from earshot.operators.factorization.gradient import PENALTY
 from earshot.operators.factorization.refresh import refresh_users
-from earshot.operators.factors import vector_entries
+from earshot.operators.factors import FactorModel, vector_entries
 from earshot.operators.ratings import rate_listens, rating_cells, select_cohort
+from earshot.operators.retrieval import LIST_LENGTH, within_matrix
 from earshot.plans.inputs import cohort_cells, stored_factor_model
-from earshot.sources.outputs import current_release, publish
+from earshot.session import concurrently
+from earshot.sources.outputs import Release, current_release, publish
 from earshot.sources.tables import read_listens, read_table, with_signup_day
 from earshot.sources.workspace import fresh_folder, materialize
 
@@ -54,14 +59,60 @@ def refresh_user_factors(
 
     The stored table ``user_factors`` also holds the vectors of all users outside the cohort.
     """
+    old_cells, new_cells = _cells_before_and_after(spark, data_dir, age_group)
+    model = stored_factor_model(spark, data_dir)
+    with publish(spark, output) as release:
+        users = _write_refreshed_users(release, model, old_cells, new_cells, penalty)
+    return vector_entries(users).select("user_id", "component", "outcome", "n_cells", "factor")
+
+
+def refresh_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    age_group: str = DEFAULT_COHORT,
+    penalty: float = PENALTY,
+    n: int = LIST_LENGTH,
+    output: str | None = None,
+) -> DataFrame:
+    """Carry the updates through to new top lists, and say what became of every listed pair.
+
+    One release replaces the ``user_factors`` and the ``recommendations`` together. Its ``changes``
+    are the pairs that entered a list, left it or moved within it.
+    """
+    both = _cells_before_and_after(spark, data_dir, age_group)
+    old_cells, new_cells = concurrently(spark, *(partial(materialize, cells) for cells in both))
+    model = stored_factor_model(spark, data_dir)
+    before = within_matrix(model, old_cells)
+    with publish(spark, output) as release:
+        old_lists, users = concurrently(
+            spark,
+            lambda: materialize(relisting.top_lists(before, old_cells, n)),
+            partial(_write_refreshed_users, release, model, old_cells, new_cells, penalty),
+        )
+        after = replace(within_matrix(model, new_cells), users=users)
+        relisted = relisting.relist(old_lists, before.artists, after, new_cells, n)
+        pairs = relisting.compare_lists(old_lists, release.write("recommendations", relisted))
+        pairs = materialize(pairs)
+        release.write("changes", pairs.where("outcome != 'kept'"))
+    return pairs
+
+
+def _cells_before_and_after(
+    spark: SparkSession, data_dir: str, age_group: str
+) -> tuple[DataFrame, DataFrame]:
     feed = with_signup_day(read_table(spark, data_dir, "listen_updates"))
     listens = read_listens(spark, data_dir).select(*RATED_ON)
     merged = materialize(updates.apply_updates(listens, feed))
     new_cells = rating_cells(select_cohort(rate_listens(merged), age_group))
-    old_cells = cohort_cells(spark, data_dir, age_group)
-    model = stored_factor_model(spark, data_dir)
-    with publish(spark, output) as release:
-        users = release.write("outcomes", refresh_users(model, old_cells, new_cells, penalty))
-        moved = users.where("outcome != 'kept'").select("user_id", "factors")
-        release.write("user_factors", moved.union(model.users.join(moved, "user_id", "left_anti")))
-    return vector_entries(users).select("user_id", "component", "outcome", "n_cells", "factor")
+    return cohort_cells(spark, data_dir, age_group), new_cells
+
+
+def _write_refreshed_users(
+    release: Release, model: FactorModel, old_cells: DataFrame, new_cells: DataFrame, penalty: float
+) -> DataFrame:
+    """Write all ``user_factors``, and return the stored ``outcomes`` of the cohort's users."""
+    users = release.write("outcomes", refresh_users(model, old_cells, new_cells, penalty))
+    moved = users.where("outcome != 'kept'").select("user_id", "factors")
+    release.write("user_factors", moved.union(model.users.join(moved, "user_id", "left_anti")))
+    return users

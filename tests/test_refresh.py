@@ -1,13 +1,16 @@
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pytest
 
+from earshot.operators.relisting import relist, top_lists
 from earshot.plans.ratings_sql import COHORT_RATING_CELLS
-from earshot.plans.updates import refresh_user_factors
+from earshot.plans.updates import refresh_recommendations, refresh_user_factors
 from earshot.plans.updates_sql import MERGE_LISTEN_UPDATES
 from earshot.sources.outputs import current_release
 from tests.checks import rows_of, run_sql
-from tests.datasets import write_tables
+from tests.datasets import cell_table, factor_model, write_tables
 
 
 def ratings_by_user(data_dir: str) -> dict[str, dict[str, float]]:
@@ -40,3 +43,46 @@ def test_only_changed_and_new_users_are_refitted(spark, data_dir, tmp_path, outp
     stored = current_release(spark, output).read("user_factors").collect()
     assert sorted(user for user, _ in stored) == sorted(users)
     assert all(np.allclose(factors, users[user]) for user, factors in stored)
+
+
+def plain_lists(ratings: dict, users: dict, artists: dict) -> dict[tuple, tuple]:
+    """The slot and prediction of every listed pair, from scoring all pairs."""
+    catalog, listed = {artist for own in ratings.values() for artist in own} & set(artists), {}
+    for user in ratings.keys() & users.keys():
+        scores = {a: float(np.dot(users[user], artists[a])) for a in catalog - set(ratings[user])}
+        best = sorted(scores, key=lambda artist: (-round(scores[artist], 9), artist))[:10]
+        listed |= {(user, artist): (slot, scores[artist]) for slot, artist in enumerate(best, 1)}
+    return listed
+
+
+def test_refreshed_lists_equal_lists_made_anew(spark, data_dir, tmp_path, output):
+    rows = refresh_recommendations(spark, data_dir, output=output).collect()
+    release = current_release(spark, output)
+    merged = write_tables(tmp_path, listens=run_sql(data_dir, MERGE_LISTEN_UPDATES).to_pylist())
+    artists = dict(rows_of(run_sql(data_dir, "FROM artist_factors")))
+    stored_users = dict(rows_of(run_sql(data_dir, "FROM user_factors")))
+    old = plain_lists(ratings_by_user(data_dir), stored_users, artists)
+    new = plain_lists(ratings_by_user(merged), dict(rows_of(release.read("user_factors"))), artists)
+
+    assert sorted(row[:2] for row in rows) == sorted(old.keys() | new.keys())
+    for user, artist, old_slot, new_slot, outcome, prediction in rows:
+        assert old_slot == old.get((user, artist), [None])[0]
+        assert (new_slot, prediction) == pytest.approx(new.get((user, artist), (None, None)))
+        in_both = "kept" if old_slot == new_slot else "moved"
+        assert outcome == ("entered" if not old_slot else "left" if not new_slot else in_both)
+    assert sorted(release.read("changes").collect()) == sorted(r for r in rows if r[4] != "kept")
+    assert release.read("recommendations").count() == len(new)
+
+
+def test_unchanged_users_follow_the_catalog_and_zeros_go_by_name(spark):
+    users = {"up": [1, 0], "down": [0, 1], "zero": [0, 0]}
+    staying = {"b": [3, 1], "c": [2, 2], "d": [1, 3], "e": [0, 0]}
+    cells = cell_table(spark, [("b", "zero", 0.0)])
+    before = factor_model(spark, users, staying | {"gone": [9, 0]})
+    after = factor_model(spark, users, staying | {"arrived": [0, 2.5]})
+    after = replace(after, users=after.users.selectExpr("*", "'kept' AS outcome"))
+    assert rows_of(relist(top_lists(before, cells, 2), before.artists, after, cells, 2)) == [
+        *[("down", 1, "d", 3.0), ("down", 2, "arrived", 2.5)],
+        *[("up", 1, "b", 3.0), ("up", 2, "c", 2.0)],
+        *[("zero", 1, "arrived", 0.0), ("zero", 2, "c", 0.0)],
+    ]
