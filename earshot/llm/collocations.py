@@ -83,11 +83,12 @@ def score_phrases(counts: DataFrame, subsumed_percent: int = 80) -> DataFrame:
         .where("n_more = 1 AND n_words > 2")
         .selectExpr("lang", "part AS phrase", "a AS longer")
     )
+    stands_alone = f"100 * {_exact('longer')} < {subsumed_percent} * {_exact('cut.a')}"
     return (
         weakest.unionByName(longer, allowMissingColumns=True)
         .groupBy("lang", "phrase")
         .agg(F.min("cut").alias("cut"), F.max("longer").alias("longer"))
-        .where(f"isnull(longer) OR 100 * {_exact('longer')} < {subsumed_percent} * {_exact('cut.a')}")
+        .where(f"longer IS NULL OR {stands_alone}")
         .select("lang", "phrase", "cut.a", "cut.l", "cut.r", "cut.score")
     )
 

@@ -26,6 +26,7 @@ from earshot.llm.spelling import spell_runs
 from earshot.llm.tables import texts_of
 from earshot.llm.words import chunk_batches, count_values, utf8_bytes, whole_text
 from earshot.operators.ranking import top_per_group
+from earshot.session import ByValue
 from earshot.sources.tables import literal_table
 from earshot.sources.workspace import hold, materialize
 
@@ -153,7 +154,8 @@ def _search_block(texts: DataFrame, items: pa.Table, n: int, scoring: Bm25) -> D
     n_holding, n_docs, n_words = _statistics(texts, terms.dictionary)
     graph = SharingGraph.mine(queries, terms.indices.to_numpy().astype(np.int64))
     weights = scoring.weights(n_holding, n_docs)
-    shared, n_queries = spark.sparkContext.broadcast((terms.dictionary, weights, graph)), len(items)
+    shared = spark.sparkContext.broadcast(ByValue((terms.dictionary, weights, graph)))
+    n_queries = len(items)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (vocabulary, weights, graph), leaders = shared.value, Leaders(n_queries, n)

@@ -17,7 +17,7 @@ def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def spell_runs(
     data: np.ndarray, inside: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, pa.Array]:
-    """The row and the content of each run of bytes marked ``inside``, in texts cut at ``offsets``."""
+    """The row and content of each run of bytes marked ``inside``, in texts cut at ``offsets``."""
     continues = np.zeros(len(data) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=continues[1:-1])
     continues[offsets] = False

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from earshot.llm.counting import count_slots
 from earshot.llm.spelling import strings_of
 from earshot.llm.words import chunk_rows, hash_runs, mix, offsets_of, ranges, utf8_bytes
-from earshot.session import shuffle_partitions
+from earshot.session import ByValue, shuffle_partitions
 
 # The characters that no phrase reaches across, and those that only separate words.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -148,7 +148,7 @@ class VerticalPartition:
     def _count_next_level(self, texts: DataFrame, offsets: np.ndarray) -> np.ndarray:
         undecided = Level(offsets, np.full(offsets[-1], -1, np.int32))
         trial = replace(self, levels=(*self.levels, undecided))
-        shared = texts.sparkSession.sparkContext.broadcast(trial)
+        shared = texts.sparkSession.sparkContext.broadcast(ByValue(trial))
 
         def slots_of(chunk: pa.RecordBatch) -> np.ndarray:
             return shared.value.route(Suffixes(chunk, shared.value.max_words))[1]
@@ -168,7 +168,7 @@ def count_phrases(
     """
     texts = texts.select("lang", "text", F.xxhash64("lang").alias("root"))
     partition = VerticalPartition.plan(texts, max_words, budget)
-    shared = texts.sparkSession.sparkContext.broadcast(partition)
+    shared = texts.sparkSession.sparkContext.broadcast(ByValue(partition))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

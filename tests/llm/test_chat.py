@@ -84,7 +84,7 @@ def test_no_text_can_forge_a_turn(spark, template):
     written = F.concat(template.write(role, text), template.write(text, role))
     for role, text, both, turns in pairs.select("*", written, template.read(written)).collect():
         assert [tuple(turn) for turn in turns] == [(role, text), (text, role)]
-        assert {both.count(m) for m in (template.opening, template.divider, template.closing)} == {2}
+        assert set(map(both.count, [template.opening, template.divider, template.closing])) == {2}
 
 
 @pytest.mark.parametrize(
