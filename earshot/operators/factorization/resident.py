@@ -16,7 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -128,18 +128,21 @@ class Resident:
         """
         for spent in (state for own in self.path for state in own[:-1]):
             spent.unpersist()
+        all_turns = [*turns, trial] if trial else turns
+        # Every turn is part of its successors' lineage, so its code is kept out of them.
+        tasks = [partial(_take_turn, self.grids, step) for _, step in all_turns]
+        shared = self.cells[0].context.broadcast(ByValue(tasks))
 
-        @cache
-        def task(step: Step, continues_log: bool) -> ByValue:
-            return ByValue(partial(_take_turn, self.grids, step, continues_log))
+        def task(number: int, continues_log: bool) -> Callable:
+            return lambda pair, records: shared.value[number](continues_log, pair, records)
 
         path, sender, places = [[state] for state in self.states], self.sender, []
-        for side, step in [*turns, trial] if trial else turns:
+        for number, (side, _) in enumerate(all_turns):
             inbox = [self._exchange(path[sender][-1])] if sender == 1 - side else []
             given = in_step(self.cells[side], path[side][-1], *inbox)
             places.append((side, len(path[side]) - 1))
-            moved = given.mapPartitionsWithIndex(task(step, len(path[side]) > 1), True)
-            path[side].append(moved if len(places) > len(turns) else _cached(moved))
+            moved = given.mapPartitionsWithIndex(task(number, len(path[side]) > 1), True)
+            path[side].append(_cached(moved) if number < len(turns) else moved)
             sender = side
 
         ends = {side: own[-1] for side, own in enumerate(path) if len(own) > 1}
