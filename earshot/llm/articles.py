@@ -1,48 +1,50 @@
-"""Choosing the slots of a site's wrapper that hold the article, and reading them from a page."""
+"""Choosing the region of a site's wrapper that holds the article, and reading it from a page.
+
+What pages repeat, and what they call their parts, decides where the article is and which boxes in
+it are foreign. Every other block in that region is kept, however many pages share its text.
+"""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-
-from earshot.llm.html_blocks import HEADINGS, PROSE_TAGS, TEXT, Block
-from earshot.llm.wrappers import CONSTANT_PAGES, Key, Term, key_of
-
-# Tags, and words in classes, ids and roles, by which sites commonly mark what is not the article.
-FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav"})
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "footer header hidden masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
-)
+from dataclasses import dataclass, field
+
+from earshot.llm.html_blocks import HEADINGS, PROSE_TAGS, TEXT, Block, Key
+from earshot.llm.marks import FURNITURE_TAGS, FURNITURE_WORDS, is_called, mentions
+from earshot.llm.wrappers import CONSTANT_PAGES, Term
+
 LANDMARK_TAGS = frozenset({"article", "main"})
-# A slot with a larger share of its text in links is a menu.
+# A box that holds one of these, or lies in one, is not taken for a menu or a notice.
+CONTENT_TAGS = HEADINGS | {"blockquote", "figure", "pre"}
+# With a larger share of its text in links, one of these is a menu.
+MENU_TAGS = frozenset({TEXT, "div", "ol", "section", "ul"})
 MENU_LINK_SHARE = 0.6
 # How much more a container's text counts inside a landmark, and again if it follows the headline.
 PLACE_BONUS = 4
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-
 
 @dataclass(slots=True, eq=False)
 class Role:
     """What a term of the wrapper is for, judged by all pages of the site.
 
     Attributes:
-        content: the characters beneath it that vary between pages and are not in menus.
+        is_marked, is_fenced: its tag or name says that it is furniture; or an ancestor's does.
+        n_chars: the characters beneath it that are not in menus.
+        content: those of them that vary between pages, or lie in an ``article`` element.
         prose: the part of that which is its own running text, not in furniture or containers.
         is_running_text: it reads as one stretch of its parent's text, like a paragraph or list.
     """
 
     term: Term
-    children: dict[Key, Role]
-    template_texts: set[str]
-    content: int
-    has_landmark: bool
-    is_menu: bool = False
+    children: dict[Key, Role] = field(default_factory=dict)
+    in_article: bool = False
+    in_content: bool = False
+    is_marked: bool = False
+    is_fenced: bool = False
+    n_chars: int = 0
+    content: int = 0
+    has_content_tag: bool = False
+    has_landmark: bool = False
     is_furniture: bool = False
     is_running_text: bool = True
     prose: int = 0
@@ -53,16 +55,48 @@ class Role:
         term = self.term
         return term.most > 1 and (term.fewest < term.most or term.n_pages < CONSTANT_PAGES)
 
+    @property
+    def is_thread(self) -> bool:
+        """It lists boxes that each have several parts, as comments and teasers do."""
+        boxes = (role for role in self.children.values() if role.term.tag in ("article", "div"))
+        lists_records = any(box.term.most > 1 and not box.is_running_text for box in boxes)
+        is_mostly_prose = 2 * self.prose >= self.content
+        return self.term.tag in ("div", "section") and lists_records and not is_mostly_prose
+
 
-# A block of a page with its role, and the same for all its ancestors from the root down.
-Path = tuple[tuple[Block, Role], ...]
+@dataclass(slots=True, eq=False)
+class Place:
+    """A block of a page with its role, as the search for the body passes through it."""
+
+    block: Block
+    role: Role
+    parent: Place | None = None
+    weight: int = 1
+    n_seen: int = 0
+    opens_article: bool = False
+
+    def path(self) -> list[Place]:
+        """All its ancestors from the root down, and itself."""
+        places = [self]
+        while places[-1].parent:
+            places.append(places[-1].parent)
+        return places[::-1]
 
 
 def assign_roles(wrapper: Term) -> Role:
     """The role of every term of a wrapper."""
-    root = _measure(wrapper, wrapper.tag)
-    _classify(root, root.content / wrapper.n_pages)
-    return root
+    roles = [Role(wrapper)]
+    for role in roles:
+        role.children = {key: _role_within(role, term) for key, term in role.term.children()}
+        roles += role.children.values()
+    # Comments are often articles too, so a marked box is entered for one only as a last resort.
+    is_signposted = any(r.term.tag in (*LANDMARK_TAGS, "h1") and not r.is_fenced for r in roles)
+    for role in reversed(roles):
+        _measure(role, ("h1", "main") if is_signposted else ("article", "h1", "main"))
+    for role in reversed(roles):
+        if role.term.tag != TEXT:
+            _classify(role, roles[0].content / wrapper.n_pages)
+    return roles[0]
 
 
 def article_blocks(page: Block, roles: Role) -> list[str]:
@@ -70,36 +104,35 @@ def article_blocks(page: Block, roles: Role) -> list[str]:
 
     The body is the container whose slots hold the most running text across the site. The article
     reaches from there to the enclosing ``article`` element, or else as far as to take in the
-    headline, without furniture, menus and the template's own texts.
+    headline, without furniture, menus, notices and threads.
     """
     body, headline = _find_body(page, roles)
-    ancestors = [block for block, _ in body]
-    above_headline = [block for block, _ in headline]
-    top = len(body) - 1 - body[-1][1].is_list_item
-    n_shared = sum(a is b for a, b in zip(ancestors, above_headline))
-    landmarks = [depth for depth, block in enumerate(ancestors) if block.tag == "article"]
+    top = len(body) - 1 - body[-1].role.is_list_item
+    n_shared = sum(a is b for a, b in zip(body, headline))
+    landmarks = [depth for depth, place in enumerate(body) if place.block.tag == "article"]
     if landmarks:
         top = landmarks[-1]
     elif n_shared > 1:
         top = min(top, n_shared - 1)
-    title = list(_texts(*headline[-1])) if headline else []
-
-    def read(depth: int) -> Iterator[str]:
-        parent, parent_role = body[depth]
-        inner, inner_role = body[depth + 1] if depth + 1 < len(body) else (None, None)
-        is_bare_page = depth == 0 and ("p", "", "") in parent_role.children
-        for block in parent.children:
-            role = parent_role.children[key_of(block)]
-            if block is inner:
-                yield from read(depth + 1)
-            elif inner is None and not is_bare_page and not role.is_furniture:
-                yield from _texts(block, role)
-            elif _continues(role, inner_role, bool(landmarks)):
+    title = list(_texts(headline[-1].block, headline[-1].role)) if headline else []
+    above_headline = {place.block for place in headline}
+
+    def read(blocks: list[Block], parent: Place, inner: Role | None) -> Iterator[str]:
+        for block in blocks:
+            role = parent.role.children[block.key]
+            if _continues(role, inner, bool(landmarks)):
                 yield from _texts(block, role)
             elif block in above_headline:
                 yield from title
 
-    return [*(title if n_shared <= top else []), *read(top)]
+    before, after = [title if n_shared <= top else []], []
+    for parent, inner in zip(body[top:], body[top + 1 :]):
+        at = parent.block.children.index(inner.block)
+        before.append(read(parent.block.children[:at], parent, inner.role))
+        after.append(read(parent.block.children[at + 1 :], parent, inner.role))
+    is_bare_page = len(body) == 1 and any(role.term.tag == "p" for role in roles.children.values())
+    core = read(page.children, body[0], None) if is_bare_page else _body_texts(body[-1])
+    return [text for texts in (*before, core, *reversed(after)) for text in texts]
 
 
 def _continues(role: Role, body_role: Role | None, in_landmark: bool) -> bool:
@@ -111,73 +144,101 @@ def _continues(role: Role, body_role: Role | None, in_landmark: bool) -> bool:
     if role is body_role:
         return in_landmark or role.is_list_item
     boxes = [role, *(child for child in role.children.values() if child.term.tag == "div")]
-    return in_landmark and not any(box.is_list_item for box in boxes)
+    return in_landmark and not role.is_thread and not any(box.is_list_item for box in boxes)
 
 
-def _find_body(page: Block, roles: Role) -> tuple[Path, Path]:
+def _find_body(page: Block, roles: Role) -> tuple[list[Place], list[Place]]:
     """The paths to the best container, and to the last headline before its end or else nothing."""
-    best: tuple[float, Path, Path] = (-1.0, (), ())
-    headline: Path = ()
-    awaits_body = False
-
-    def visit(path: Path, weight: int) -> None:
-        nonlocal best, headline, awaits_body
-        block, role = path[-1]
-        if block.tag == "h1" and role.content:
-            headline, awaits_body = path, True
-            return
-        if block.tag in LANDMARK_TAGS and weight:
-            weight = PLACE_BONUS
-        opens_article = False
-        for child in block.children:
-            child_role = role.children[key_of(child)]
-            if child_role.is_running_text and not child_role.has_landmark:
-                opens_article |= awaits_body and child_role.prose > 0
-            elif child_role.has_landmark or not child_role.is_furniture:
-                visit((*path, (child, child_role)), 0 if child_role.is_furniture else weight)
-        if opens_article and weight and not role.is_running_text:
+    place, headline, awaits_body = Place(page, roles), None, False
+    best_score, best, best_headline = -1.0, place, None
+    while place:
+        if place.n_seen < len(place.block.children):
+            block = place.block.children[place.n_seen]
+            role = place.role.children[block.key]
+            place.n_seen += 1
+            if role.is_running_text and not role.has_landmark:
+                place.opens_article |= awaits_body and role.prose > 0
+            elif block.tag == "h1":
+                headline, awaits_body = Place(block, role, place), True
+            elif role.has_landmark or not role.is_furniture:
+                weight = PLACE_BONUS if block.tag in LANDMARK_TAGS else place.weight
+                is_fenced = role.is_furniture or not place.weight
+                place = Place(block, role, place, 0 if is_fenced else weight)
+            continue
+        if place.opens_article and place.weight and not place.role.is_running_text:
             awaits_body = False
-        score = weight * (PLACE_BONUS if opens_article else 1) * role.prose / role.term.n_blocks
-        if weight and score > best[0]:
-            best = (score, path, headline)
+        bonus = PLACE_BONUS if place.opens_article else 1
+        score = place.weight * bonus * place.role.prose / place.role.term.n_blocks
+        if place.weight and score > best_score:
+            best_score, best, best_headline = score, place, headline
+        place = place.parent
+    return best.path(), best_headline.path() if best_headline else []
+
 
-    visit(((page, roles),), 1)
-    return best[1], best[2]
+def _body_texts(body: Place) -> Iterator[str]:
+    """The texts of the body, without the threads that follow its last running text."""
+    parts = [(block, body.role.children[block.key]) for block in body.block.children]
+    running = (at for at, (_, role) in enumerate(parts) if role.is_running_text and role.prose)
+    end = max(running, default=len(parts))
+    for at, (block, role) in enumerate(parts):
+        if at <= end or not role.is_thread:
+            yield from _texts(block, role)
 
 
 def _texts(block: Block, role: Role) -> Iterator[str]:
-    if block.text and not role.is_menu and block.text not in role.template_texts:
-        yield block.text
-    for child in block.children:
-        child_role = role.children[key_of(child)]
-        if not child_role.is_furniture:
-            yield from _texts(child, child_role)
+    """The texts in a block, without the boxes that are furniture, menus or the site's notices."""
+    pending = [(block, role, False)]
+    while pending:
+        block, role, in_prose = pending.pop()
+        is_menu = block.tag in MENU_TAGS and block.link_chars > MENU_LINK_SHARE * block.n_chars
+        is_notice = block.tag == "div" and role.n_chars > 0 == role.content
+        is_exempt = role.in_content or role.has_content_tag or in_prose and block.tag == TEXT
+        if role.is_furniture or (is_menu or is_notice) and not is_exempt:
+            continue
+        if block.text:
+            yield block.text
+        holds_prose = block.tag in PROSE_TAGS or block.tag in ("td", "th")
+        pending += ((each, role.children[each.key], holds_prose) for each in block.children[::-1])
+
+
+def _role_within(parent: Role, term: Term) -> Role:
+    """A term's role as far as its own name and its ancestors settle it."""
+    # An article's header is its title and lead. Names on prose are often anchors for its topic.
+    own_parts = {"header"} if parent.in_article else set()
+    names = is_called if term.tag in PROSE_TAGS or term.tag == "section" else mentions
+    is_marked = term.tag in FURNITURE_TAGS and term.tag not in own_parts
+    if term.name and term.tag not in (*HEADINGS, "th"):
+        is_marked |= names(term.name, FURNITURE_WORDS - own_parts)
+    return Role(
+        term,
+        in_article=parent.in_article or term.tag == "article",
+        in_content=parent.in_content or term.tag in CONTENT_TAGS,
+        is_marked=is_marked,
+        is_fenced=parent.is_fenced or is_marked,
+    )
 
 
-def _measure(term: Term, parent_tag: str) -> Role:
+def _measure(role: Role, landmark_tags: tuple[str, ...]) -> None:
+    """Add up what lies beneath a role whose children have been measured."""
+    term, children = role.term, role.children.values()
     if term.tag == TEXT:
-        template = term.template_texts()
-        is_menu = term.link_chars > MENU_LINK_SHARE * term.n_chars and parent_tag not in HEADINGS
-        varying = 0 if is_menu else term.n_chars - term.n_pages * sum(map(len, template))
-        return Role(term, {}, template, varying, False, is_menu, prose=varying)
-    children = {key: _measure(child, term.tag) for key, child in term.children()}
-    content = sum(child.content for child in children.values())
-    is_landmark = term.tag in ("h1", "main") and content > 0
-    has_landmark = is_landmark or any(child.has_landmark for child in children.values())
-    return Role(term, children, set(), content, has_landmark)
+        is_menu = term.link_chars > MENU_LINK_SHARE * term.n_chars and not role.in_content
+        role.n_chars = 0 if is_menu else term.n_chars
+        role.prose = role.content = role.n_chars if role.in_article or not term.is_constant else 0
+        return
+    role.n_chars = sum(child.n_chars for child in children)
+    role.content = sum(child.content for child in children)
+    role.has_content_tag = term.tag in CONTENT_TAGS or any(c.has_content_tag for c in children)
+    is_landmark = term.tag in landmark_tags and role.content > 0
+    role.has_landmark = is_landmark or any(child.has_landmark for child in children)
 
 
 def _classify(role: Role, content_per_page: float) -> None:
-    """Tell furniture, running text and containers apart, from the leaves up."""
+    """Tell furniture, running text and containers apart, once the children have been."""
     term = role.term
-    for child in role.children.values():
-        if child.term.tag != TEXT:
-            _classify(child, content_per_page)
-    words = {word.lower() for word in _NAME_WORD.findall(term.name)}
-    is_marked = term.tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
     # Sites also put such marks on a frame around everything, as in "page with-sidebar".
     holds_most = 2 * role.content / term.n_pages > content_per_page
-    role.is_furniture = is_marked and not (role.has_landmark and holds_most)
+    role.is_furniture = role.is_marked and not (role.has_landmark and holds_most)
     parts = [child for child in role.children.values() if not child.is_furniture]
     role.prose = sum(child.prose for child in parts if child.is_running_text)
     wraps_one_part = len(parts) == 1 and parts[0].is_running_text and parts[0].term.most == 1

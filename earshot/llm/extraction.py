@@ -16,10 +16,15 @@ from earshot.llm.articles import article_blocks, assign_roles
 from earshot.llm.html_blocks import Block, parse_blocks
 from earshot.llm.words import whole_text
 from earshot.llm.wrappers import describe, infer_wrapper
-from earshot.sources.workspace import broadcast_if_small
+from earshot.session import shuffle_partitions
+from earshot.sources.workspace import broadcast_if_small, materialize
 
 SHARD_PAGES = 512
 SHARD_BYTES = 8 << 20
+SHARDS_PER_TASK = 8
+# Pages that differ in less than this share of their text are one article under several addresses.
+# What they have in common is then no template, and each is read on its own.
+LEAST_VARIATION = 0.15
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -31,7 +36,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     comments and whatever else the host repeats around it. It is empty for a null or empty page and
     for one without an article. A page whose url is null or names no host is its own site. A
     repeated row is returned again but adds nothing to the wrapper, and of equally likely bodies the
-    first is taken. Other columns are not read, and an empty table gives an empty result.
+    first is taken. Pages of any length and depth are read whole, and a reference to no character
+    becomes U+FFFD. Other columns are not read, and an empty table gives an empty result.
     """
 
     def extract(shard: pa.Table) -> pa.Table:
@@ -60,11 +66,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def main_texts(site: list[Block]) -> list[str]:
     """The main text of each of the parsed pages of one site."""
     roles = assign_roles(infer_wrapper(site))
-    articles = [article_blocks(page, roles) for page in site]
-    if not any(articles):
-        # A site that has one article under several addresses looks like nothing but template.
-        articles = [article_blocks(page, assign_roles(describe(page))) for page in site]
-    return ["\n".join(blocks) for blocks in articles]
+    if roles.content < LEAST_VARIATION * roles.n_chars:
+        return ["\n".join(article_blocks(page, assign_roles(describe(page)))) for page in site]
+    return ["\n".join(article_blocks(page, roles)) for page in site]
 
 
 def _by_shard(pages: DataFrame) -> GroupedData:
@@ -75,10 +79,16 @@ def _by_shard(pages: DataFrame) -> GroupedData:
         F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)).alias("host"),
     )
     load = F.sum(F.greatest(F.octet_length("html"), F.lit(SHARD_BYTES // SHARD_PAGES)))
-    sizes = hosted.groupBy("host").agg(F.ceil(load / SHARD_BYTES).alias("n_shards"))
-    sized = hosted.join(broadcast_if_small(sizes.where("n_shards > 1")), "host", "left")
+    loads = materialize(hosted.groupBy("host").agg((load / SHARD_BYTES).alias("load")))
+    large = loads.where("load > 1").selectExpr("host", "ceil(load) AS n_shards")
+    (n_tasks,) = loads.selectExpr(f"ceil(sum(load) / {SHARDS_PER_TASK})").first()
     shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1)))
-    return sized.withColumn("shard", shard).drop("n_shards").groupBy("host", "shard")
+    return (
+        hosted.join(broadcast_if_small(large), "host", "left")
+        .select(*hosted.columns, shard.alias("shard"))
+        .repartition(max(n_tasks or 0, shuffle_partitions(pages.sparkSession)), "host", "shard")
+        .groupBy("host", "shard")
+    )
 
 
 def _sites(host: str, sources: list[str]) -> Iterator[dict[str, Block]]:

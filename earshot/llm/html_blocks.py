@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
+from earshot.llm.marks import INTRUDER_WORDS, is_called
+
 TEXT = "#text"
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Elements that hold running text, and elements that only arrange it on the page.
@@ -28,8 +31,10 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Deeper elements still end a block of text, but their texts go to the element at this depth.
-MAX_DEPTH = 96
+# Inline elements that are left out if they are named as adverts, or hidden.
+WRAPPING_TAGS = frozenset({"a", "em", "ins", "small", "span", "strong"})
+
+Key = tuple[str, str, str | int]
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -40,14 +45,20 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+\b|\d{4,}")
+_MAY_BE_NAMED = re.compile(r"class|id\s*=|hidden|style", re.IGNORECASE)
+# Eight digits are already beyond all characters, and thousands cannot even be converted.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(slots=True, eq=False)
 class Block:
-    """An element with its ``children``, or a ``text`` of which ``link_chars`` are inside links.
+    """An element with its ``children``, or a ``text``.
 
-    ``name`` is what identifies the element across the pages of a site: its classes, id and role.
+    Attributes:
+        name: what identifies the element across the pages of a site: its classes, id and role.
+        n_chars, link_chars: the length of all text in it, and of the part inside links.
+        key: what must be equal for two blocks to align.
     """
 
     tag: str
@@ -55,6 +66,15 @@ class Block:
     children: list[Block] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    n_chars: int = 0
+    key: Key = (TEXT, "", "")
+
+    def leaves_first(self) -> list[Block]:
+        """The block and all within it, each after its children. Pages may nest to any depth."""
+        blocks = [self]
+        for block in blocks:
+            blocks += block.children
+        return blocks[::-1]
 
 
 def parse_blocks(page: str) -> Block:
@@ -64,14 +84,17 @@ def parse_blocks(page: str) -> Block:
     character references are decoded, and each run of white space becomes one space.
     """
     root = Block("html")
-    open_blocks, pieces = [root], []
+    open_blocks, n_open, pieces = [root], Counter(), []
     # The depth at which the current link or control began; 0 outside of one.
     link_depth = control_depth = link_chars = 0
+    # The tag of the inline element that is being left out, and how many of that tag are open in it.
+    muted_tag, n_muted = None, 0
 
     def end_text() -> None:
         nonlocal link_chars
         if text := " ".join("".join(pieces).split()):
-            open_blocks[-1].children.append(Block(TEXT, "", [], text, min(link_chars, len(text))))
+            block = Block(TEXT, "", [], text, min(link_chars, len(text)), len(text))
+            open_blocks[-1].children.append(block)
         pieces.clear()
         link_chars = 0
 
@@ -81,39 +104,64 @@ def parse_blocks(page: str) -> Block:
         if tag in PROSE_TAGS or tag in LAYOUT_TAGS:
             if pieces:
                 end_text()
-            if closes:
-                _close(open_blocks, tag)
-            else:
-                _open(open_blocks, Block(tag, _name_of(attributes) if attributes else ""))
+            if not closes:
+                _open(open_blocks, n_open, Block(tag, _name_of(attributes) if attributes else ""))
+            elif n_open[tag]:
+                _close(open_blocks, n_open, tag)
             link_depth *= len(open_blocks) >= link_depth
-            control_depth *= len(open_blocks) >= control_depth
-        elif tag == "a":
-            link_depth = len(open_blocks) if not closes and "href" in attributes.lower() else 0
+            control_depth *= len(open_blocks) >= control_depth + (not closes)
+        elif control_depth and tag and tag == muted_tag:
+            n_muted += -1 if closes else 1
+            control_depth *= n_muted > 0
         elif tag in BREAK_TAGS:
             end_text()
-        elif tag in CONTROL_TAGS:
-            control_depth = 0 if closes or attributes.endswith("/") else len(open_blocks)
+        elif tag and not (closes or control_depth) and _is_foreign(tag, attributes):
+            muted_tag, n_muted, control_depth = tag, 1, len(open_blocks)
+        elif tag == "a":
+            link_depth = len(open_blocks) if not closes and "href" in attributes.lower() else 0
         if text and not control_depth:
-            pieces.append(html.unescape(text))
+            pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             link_chars += len(pieces[-1]) if link_depth else 0
     end_text()
+    for block in root.leaves_first():
+        if block.tag != TEXT:
+            _sum_up(block)
     return root
 
 
-def _open(open_blocks: list[Block], block: Block) -> None:
+def _open(open_blocks: list[Block], n_open: Counter, block: Block) -> None:
     ended = IMPLIED_ENDS.get(block.tag, ())
     while (tag := open_blocks[-1].tag) == "p" or tag in ended or tag in HEADINGS:
-        open_blocks.pop()
-    if len(open_blocks) < MAX_DEPTH:
-        open_blocks[-1].children.append(block)
-        open_blocks.append(block)
-
-
-def _close(open_blocks: list[Block], tag: str) -> None:
-    for depth in range(len(open_blocks) - 1, 0, -1):
-        if open_blocks[depth].tag == tag:
-            del open_blocks[depth:]
-            return
+        n_open[open_blocks.pop().tag] -= 1
+    open_blocks[-1].children.append(block)
+    open_blocks.append(block)
+    n_open[block.tag] += 1
+
+
+def _close(open_blocks: list[Block], n_open: Counter, tag: str) -> None:
+    remaining = n_open[tag] - 1
+    while n_open[tag] > remaining:
+        n_open[open_blocks.pop().tag] -= 1
+
+
+def _is_foreign(tag: str, attributes: str) -> bool:
+    """Whether an inline start tag opens text that is no part of the sentence around it."""
+    if tag in WRAPPING_TAGS and _MAY_BE_NAMED.search(attributes):
+        return is_called(_name_of(attributes), INTRUDER_WORDS)
+    return tag in CONTROL_TAGS and not attributes.endswith("/")
+
+
+def _sum_up(block: Block) -> None:
+    """Give an element its sizes and its key. A nameless container is known by its opening."""
+    for child in block.children:
+        block.n_chars += child.n_chars
+        block.link_chars += child.link_chars
+    opening: str | int = ""
+    if not block.name and block.tag in ("div", "td") and block.children:
+        first = block.children[0]
+        is_link = first.tag == TEXT and 2 * first.link_chars > first.n_chars
+        opening = hash(first.key) if first.tag in LAYOUT_TAGS else "a" if is_link else first.tag
+    block.key = block.tag, block.name, opening
 
 
 def _name_of(attributes: str) -> str:

@@ -12,14 +12,10 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-from earshot.llm.html_blocks import LAYOUT_TAGS, TEXT, Block
+from earshot.llm.html_blocks import TEXT, Block, Key
 
-# The pages on which a text must recur to count as part of the template: as the whole content of
-# its place, or as one block among others that vary.
+# The pages on which a place must have the same texts for those to count as part of the template.
 CONSTANT_PAGES = 3
-REFRAIN_PAGES = 8
-
-Key = tuple[str, str, str]
 
 
 @dataclass(slots=True, eq=False)
@@ -49,44 +45,53 @@ class Term:
         for group in self.body:
             yield from group.items()
 
-    def template_texts(self) -> set[str]:
-        """The texts in this place that belong to the template, not to any one page."""
+    @property
+    def is_constant(self) -> bool:
+        """Whether all texts in this place belong to the template, not to any one page."""
         fixed_chars = self.n_pages * sum(map(len, self.fixed))
-        is_constant = fixed_chars == self.n_chars and self.n_pages >= CONSTANT_PAGES
-        is_refrain = 2 * fixed_chars < self.n_chars and self.n_pages >= REFRAIN_PAGES
-        return self.fixed if is_constant or is_refrain else set()
+        return fixed_chars == self.n_chars and self.n_pages >= CONSTANT_PAGES
 
     def absorb(self, other: Term, same_page: bool) -> None:
         """Generalize this term to match what ``other`` matches too. ``other`` is used up."""
-        self.fewest, self.most = min(self.fewest, other.fewest), max(self.most, other.most)
-        self.n_blocks += other.n_blocks
-        self.n_pages += 0 if same_page else other.n_pages
-        if self.tag != TEXT:
-            self.body = [_unite(*pair, same_page) for pair in _align(self.body, other.body)]
-            return
-        self.n_chars += other.n_chars
-        self.link_chars += other.link_chars
-        if same_page:
-            self.fixed |= other.fixed
-        else:
-            self.fixed &= other.fixed
+        pending = [(self, other)]
+        while pending:
+            ours, theirs = pending.pop()
+            ours.fewest, ours.most = min(ours.fewest, theirs.fewest), max(ours.most, theirs.most)
+            ours.n_blocks += theirs.n_blocks
+            ours.n_pages += 0 if same_page else theirs.n_pages
+            ours.n_chars += theirs.n_chars
+            ours.link_chars += theirs.link_chars
+            if ours.tag != TEXT:
+                ours.body = [_unite(*pair, pending) for pair in _align(ours.body, theirs.body)]
+            elif same_page:
+                ours.fixed |= theirs.fixed
+            else:
+                ours.fixed &= theirs.fixed
 
     def expression(self) -> str:
         """The wrapper in writing, such as ``<ul>(<li>#text</li>)+</ul>(<p>"Imprint"</p>)?``."""
+        written, pending = [], [self]
+        while pending:
+            if isinstance(part := pending.pop(), Term):
+                pending += reversed(part._parts())
+            else:
+                written.append(part)
+        return "".join(written)
+
+    def _parts(self) -> list[str | Term]:
         if self.tag == TEXT:
-            constants = self.template_texts()
-            is_constant = len(constants) == 1 and self.n_blocks == self.n_pages
-            return f'"{min(constants)}"' if is_constant else TEXT
-        parts = []
+            is_literal = self.is_constant and self.n_blocks == self.n_pages
+            return [f'"{min(self.fixed)}"' if is_literal else TEXT]
+        parts = [f"<{f'{self.tag} {self.name}'.strip()}>"]
         for group in self.body:
             first, *others = group.values()
             if others:
-                inner = "".join(f"({term.expression()})?" for term in group.values())
-                parts.append(f"({inner})+")
+                options = (part for term in group.values() for part in ("(", term, ")?"))
+                parts += ["(", *options, ")+"]
             else:
                 suffix = [["?", "*"], ["", "+"]][first.fewest > 0][first.most > 1]
-                parts.append(f"({first.expression()}){suffix}" if suffix else first.expression())
-        return f"<{f'{self.tag} {self.name}'.strip()}>{''.join(parts)}</{self.tag}>"
+                parts += ["(", first, f"){suffix}"] if suffix else [first]
+        return [*parts, f"</{self.tag}>"]
 
 
 def infer_wrapper(pages: Iterable[Block]) -> Term:
@@ -100,33 +105,24 @@ def infer_wrapper(pages: Iterable[Block]) -> Term:
 
 def describe(block: Block) -> Term:
     """The wrapper of one block alone. Siblings from one recurrence to the last form a group."""
-    if block.tag == TEXT:
-        chars = len(block.text)
-        return Term(TEXT, "", n_chars=chars, link_chars=block.link_chars, fixed={block.text})
-    term = Term(block.tag, block.name)
-    keys = [key_of(child) for child in block.children]
-    last_places = {key: place for place, key in enumerate(keys)}
-    group_end = -1
-    for place, (key, child) in enumerate(zip(keys, block.children)):
-        if place > group_end:
-            term.body.append({})
-        group_end = max(group_end, last_places[key])
-        if known := term.body[-1].get(key):
-            known.absorb(describe(child), same_page=True)
-            known.fewest = known.most = known.n_blocks
-        else:
-            term.body[-1][key] = describe(child)
-    return term
-
-
-def key_of(block: Block) -> Key:
-    """What must be equal for two blocks to align. A nameless container is known by its opening."""
-    if block.name or block.tag not in ("div", "td") or not block.children:
-        return block.tag, block.name, ""
-    opening = block.children[0]
-    if opening.tag in LAYOUT_TAGS:
-        return block.tag, "", " ".join(key_of(opening))
-    return block.tag, "", "a" if 2 * opening.link_chars > len(opening.text) else opening.tag
+    described: dict[Block, Term] = {}
+    for each in block.leaves_first():
+        described[each] = term = Term(each.tag, each.name)
+        if each.tag == TEXT:
+            term.n_chars, term.link_chars, term.fixed = each.n_chars, each.link_chars, {each.text}
+            continue
+        last_places = {child.key: place for place, child in enumerate(each.children)}
+        group_end = -1
+        for place, child in enumerate(each.children):
+            if place > group_end:
+                term.body.append({})
+            group_end = max(group_end, last_places[child.key])
+            if known := term.body[-1].get(child.key):
+                known.absorb(described.pop(child), same_page=True)
+                known.fewest = known.most = known.n_blocks
+            else:
+                term.body[-1][child.key] = described.pop(child)
+    return described[block]
 
 
 def _align(ours: list[dict], theirs: list[dict]) -> Iterable[tuple[dict, dict]]:
@@ -152,10 +148,11 @@ def _align(ours: list[dict], theirs: list[dict]) -> Iterable[tuple[dict, dict]]:
     return pairs
 
 
-def _unite(ours: dict[Key, Term], theirs: dict[Key, Term], same_page: bool) -> dict[Key, Term]:
+def _unite(ours: dict[Key, Term], theirs: dict[Key, Term], matched: list) -> dict[Key, Term]:
+    """One group from two. Terms that both have are added to ``matched``, to be merged later."""
     for key, term in ours.items():
         if key in theirs:
-            term.absorb(theirs.pop(key), same_page)
+            matched.append((term, theirs.pop(key)))
         else:
             term.fewest = 0
     for key, term in theirs.items():

@@ -26,7 +26,7 @@ LAYOUTS = {
         <div class="comment-list">{comments}</div></div><div class="sidebar">{teaser}</div></div>
         </form>""",
     "scrambled": """<div class="k2"><h1>Site</h1>{menu}</div><div class="q7"><p>{notice}</p></div>
-        <div class="w1"><div class="z9"><h1>{title}</h1><div class="b4">{first}<p>Follow us!</p>
+        <div class="w1"><div class="z9"><h1>{title}</h1><div class="b4">{first}<div>Follow us</div>
         {rest}<ul><li><a href="/">{advert}</a></ul></div><div class="r5"><h3>Replies</h3>{comments}
         </div></div><div class="s3"><p>{teaser}</p>{menu}</div></div>
         <div class="f8">{advert}</div>""",
@@ -104,6 +104,69 @@ def test_a_telling_layout_needs_no_second_page(layout):
         assert main_texts([parse_blocks(html)]) == [article]
 
 
+# Made-up pages, and the blocks of their article. {a} and {b} differ from page to page.
+AROUND = '<nav><a href="/">Home</a></nav><div class="ad">Buy</div>{0}<div id="comments">Yes</div>'
+CASES = {
+    "shared subheadings": (
+        "<article><h1>{a}</h1><h2>Ingredients</h2><table><tr><th>Amount<tr><td><a href=x>{b}</a>"
+        "</table><div><h2>Method</h2></div><p>{a}<p>Serve hot.</article>",
+        "{a}|Ingredients|Amount|{b}|Method|{a}|Serve hot.",
+    ),
+    "shared subheadings without a landmark": (
+        '<div class="x"><h1>{a}</h1><h2>Method</h2><p>{b}<p>Serve hot.</div>',
+        "{a}|Method|{b}|Serve hot.",
+    ),
+    "anchors": (
+        '<article><p>{a}<h2 id="social-impact">Impact</h2><section id="related-work"><p>{b}'
+        '</section><p class="ad">Buy<ul class="related-links"><li>More</ul></article>',
+        "{a}|Impact|{b}",
+    ),
+    "lead": ("<article><header><h1>T</h1><p>{a}</header><p>{b}<p>{b}</article>", "T|{a}|{b}|{b}"),
+    "linked quotation": (
+        "<article><p>{a}<blockquote><a href=x>{b}</a></blockquote><p><a href=y>Q</a></article>",
+        "{a}|{b}|Q",
+    ),
+    "frame": ('<div class="page with-sidebar"><article><h2>T</h2><p>{a}</article></div>', "T|{a}"),
+    "page-wide form": ("<form><article><h2>T</h2><p>{a}<p>{b}</article></form>", "T|{a}|{b}"),
+    "deep": ("<div>" * 3000 + AROUND.format("<article><h1>T</h1><p>{a}</article>"), "T|{a}"),
+    "inline advert": (
+        '<article><p>{a} <span class="ad">Buy <span>it</span> now</span> on <span class="comment">#'
+        '</span><p><span hidden>unclosed<p>{b}</article>',
+        "{a} on #|{b}",
+    ),
+    "named comments": ('<article><p>{a}<p>{a}<div class="kommentare"><p>{b}</article>', "{a}|{a}"),
+    "nameless comments": (
+        '<article><h1>T</h1><p>{a}<div class="x"><div>Al<p>{b}</div><div>Bo<p>{b}</div></article>',
+        "T|{a}",
+    ),
+    "long references": (f"<article>&#{'9' * 5000}; &#{'0' * 5000}65;</article>", "\ufffd A"),
+}
+
+
+@pytest.mark.parametrize("n_pages", [1, 2, 3, 9])
+@pytest.mark.parametrize("case", CASES)
+def test_the_whole_article_and_no_more_however_many_pages_a_site_has(case, n_pages):
+    html, blocks = CASES[case]
+    texts = [{"a": prose(n, 30), "b": prose(100 + n, 20)} for n in range(n_pages)]
+    found = main_texts([parse_blocks(AROUND.format(html.format(**own))) for own in texts])
+    assert found == [blocks.format(**own).replace("|", "\n") for own in texts]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_one_article_under_several_addresses_is_no_template(tag):
+    article = f"<{tag}><h1>Title</h1><p>{prose(1)}<p>{prose(2)}</{tag}>"
+    pages = [parse_blocks(f"{article}<div><p>Served at 12:0{n}</div>") for n in range(3)]
+    assert main_texts(pages) == [f"Title\n{prose(1)}\n{prose(2)}"] * 3
+
+
+def test_alignment_finds_articles_that_one_page_alone_does_not_reveal():
+    notice = f'<div class="a"><p>{prose(0, 150)}<p>{prose(1, 50)}</div>'
+    articles = [[prose(10 + n, 40), prose(20 + n, 40)] for n in range(4)]
+    pages = [parse_blocks(f'{notice}<div class="b"><p>{"<p>".join(own)}') for own in articles]
+    assert main_texts(pages) == ["\n".join(own) for own in articles]
+    assert main_texts(pages[:1]) == [f"{prose(0, 150)}\n{prose(1, 50)}"]
+
+
 def test_markup_dissolves_into_clean_blocks():
     html = """<!DOCTYPE html><script>var t = "</p><p>no";</script><STYLE>p {}</STYLE><article>
         <h1 title="a > b">Fish &amp;amp;\n\tchips</h1><!-- <p>no</p> --><p><b>bo</b>ld, 1 < 2 &#x41;
