@@ -1,33 +1,33 @@
 """Unwrapping the encoded parts of a text, layer by layer, while keeping track of their places.
 
-A layer is a string. Binary content is held as one character per byte.
+A layer is a string. Binary content is held as one character per byte. Only decompression can make a
+layer larger than the text. Such a layer is read in overlapping windows, and whatever runs past the
+end of a window is decoded as a stream, so memory stays bounded and nothing is left out.
 """
 
 from __future__ import annotations
 
 import base64
-import bz2
 import html
-import lzma
+import math
 import re
 import struct
 import unicodedata
-import zlib
 from bisect import bisect_right
-from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import xxhash
-import zstandard
+
+from earshot.llm.streams import Inflated, Pieces, after, inflate, recut, until, windows
 
 Span = tuple[int, int]
 
 # Ways to write a character: URL escapes and the plus signs of a form around an assignment,
 # backslash escapes, HTML references, full-width and invisible characters, and those in UTF-8 bytes.
 ESCAPE = re.compile(
-    r"%u[0-9A-Fa-f]{4}|\+?%3[ADad]\+?|%[0-9A-Fa-f]{2}"
+    r"%u[0-9A-Fa-f]{4}|%(?:25)+|\+?%3[ADad]\+?|%[0-9A-Fa-f]{2}"
     r"|\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\u\{[0-9A-Fa-f]{1,5}\}|\\x[0-9A-Fa-f]{2}"
     r"|\\[\\/\"'nrt]"
     r"|&#[0-9]{1,7};|&#[Xx][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
@@ -46,21 +46,51 @@ COMPRESSED = re.compile(
     r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)|(?P<zip>PK\x03\x04.{4}\x08\x00.{20})",
     re.DOTALL,
 )
-DECOMPRESSOR_MEMORY = 1 << 27
-# Input is fed in pieces so small that none can expand to more than a few megabytes.
-FEED_BYTES = 128
-# The least that a layer counts against the allowance.
-LAYER_COST = 16
+# What ends a run of each kind of digit, and a line.
+RUN_ENDS = {"base64": re.compile(r"[^\w+/\r\n-]", re.ASCII), "hex": re.compile(r"[^0-9A-Fa-f\r\n]")}
+LINE_END = re.compile("\n")
+# An escape is resolved together with its own word and two on each side: name, sign and value.
+CONTEXT_WORDS = 3
+WORDS_AHEAD = re.compile(rf"(?:[^ \n]* *){{{CONTEXT_WORDS}}}")
+LONGEST_ESCAPE = 12
+
+WINDOW = 1 << 22
+MARGIN = 1 << 16
+# How many layers are remembered, so that what is met again from the same place is not read twice.
+REMEMBERED_LAYERS = 1 << 18
+
+
+class AllowanceExceededError(Exception):
+    """One encoded part of a text has expanded to more than the caller is willing to read."""
 
 
 @dataclass(frozen=True)
 class Layer:
-    """Decoded ``content``. ``to_parent`` maps a span of it to the span that it was decoded from."""
+    """Decoded ``content``, or one window of it.
+
+    Attributes:
+        to_parent: maps a span of the content to the span that it was decoded from.
+        own: where something must begin to belong to this window, and not to one beside it.
+        rest: reads on from the end of the window.
+        identity: tells a window from the same content in another stream.
+    """
 
     content: str | None
     encoding: str | None = None
     parent: Layer | None = None
     to_parent: Callable[[int, int], Span] | None = None
+    own: range | None = None
+    rest: Callable[[], Pieces] | None = None
+    identity: tuple = ()
+
+    def owns(self, place: int) -> bool:
+        return self.own is None or place in self.own
+
+    def read_on(self, start: int) -> Iterator[str]:
+        """The whole layer from a place in this window on."""
+        for at in range(start, len(self.content), MARGIN):
+            yield self.content[at : at + MARGIN]
+        yield from self.rest() if self.rest else ()
 
     def origin(self, start: int, end: int) -> Span:
         """The part of the original text from which a span of this layer comes."""
@@ -79,55 +109,93 @@ class Layer:
         return names[::-1]
 
 
-def unwrap(text: str, allowance: int) -> Iterator[Layer]:
-    """The text and every layer inside it, outer ones first, until decoding gives nothing new.
+def unwrap(text: str, allowance: float = math.inf) -> Iterator[Layer]:
+    """The text and every layer inside it, each before those within it, until nothing new comes.
 
-    A layer is skipped if the same content has already come from the same place, which ends any
-    cycle. Once ``allowance`` characters have been decoded, as a decompression bomb brings about,
-    each further layer has no content; its span (0, 1) maps to the part that was left unread.
+    A layer that equals one around it is skipped, which ends any cycle.
+
+    Time grows with what is decompressed. Against bombs, each encoded part of the text can be given
+    an ``allowance`` of characters. A part that needs more ends with a layer without content, whose
+    span (0, 1) maps to that part; the other parts are still read.
     """
-    worklist, seen = deque([Layer(text)]), set()
+    spent = 0
+
+    def spend(n_characters: int) -> None:
+        nonlocal spent
+        if (spent := spent + n_characters) > allowance:
+            raise AllowanceExceededError
+
+    yield (root := Layer(text))
+    # The unfinished layers by their digests, outermost first, each with those still to come in it.
+    worklist, seen, part = {None: _inner_layers(root, spend)}, set(), (0, 0)
     while worklist:
-        layer = worklist.popleft()
+        try:
+            layer = next(next(reversed(worklist.values())), None)
+        except AllowanceExceededError:
+            yield Layer(None, "compressed", root, _always(part))
+            worklist = {None: worklist[None]}
+            continue
+        if layer is None:
+            worklist.popitem()
+            continue
+        place = layer.origin(0, len(layer.content))
+        encoded = layer.content.encode(errors="surrogatepass")
+        digest = xxhash.xxh3_128_digest(encoded), layer.identity
+        if digest in worklist or (place, digest) in seen:
+            continue
+        if len(seen) >= REMEMBERED_LAYERS:
+            seen.clear()
+        if layer.parent is root:
+            part, spent = place, 0
+        seen.add((place, digest))
+        worklist[digest] = _inner_layers(layer, spend)
         yield layer
-        for inner in _inner_layers(layer, lambda: allowance):
-            place = inner.to_parent(0, len(inner.content))
-            digest = xxhash.xxh3_128_digest(inner.content.encode(errors="surrogatepass"))
-            if (key := (layer.origin(*place), digest)) in seen:
-                continue
-            seen.add(key)
-            allowance -= max(len(inner.content), LAYER_COST)
-            if allowance >= 0:
-                worklist.append(inner)
-            else:
-                yield Layer(None, inner.encoding, layer, _always(place))
-
-
-def _inner_layers(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
+
+
+def _inner_layers(layer: Layer, spend: Callable[[int], None]) -> Iterator[Layer]:
     content = layer.content
-    line_end = 0
-    while sign := ESCAPE_SIGN.search(content, line_end):
-        line_start = content.rfind("\n", 0, sign.start()) + 1
-        line_end = content.find("\n", sign.end()) % (len(content) + 1)
-        yield from _unescaped(layer, line_start, line_end)
+    # In a window, what comes this near to the end may well go on beyond it.
+    edge = len(content) - 2 if layer.rest else math.inf
+    for start, first_sign, end in _escaped_stretches(content):
+        if layer.owns(first_sign):
+            yield from _unescaped(layer, start, end) if end < edge else _stream_line(layer, start)
     for run in BASE64_RUN.finditer(content):
-        yield from _from_digits(layer, run)
-    if layer.parent is not None:
-        position = 0
-        while header := COMPRESSED.search(content, position):
-            inflated, end = _inflate(header.lastgroup, content, header.start(), max(room(), 0) + 1)
-            position = end if inflated else header.end()
-            if inflated:
-                yield Layer(inflated, header.lastgroup, layer, _always((header.start(), end)))
-    # Bare deflate, as in sign-on redirects, has no header. Only a stream that fills its run counts.
-    if layer.encoding in ("base64", "hex"):
-        inflated, end = _inflate("deflate", content, 0, max(room(), 0) + 1)
-        if inflated and end == len(content):
-            yield Layer(inflated, "deflate", layer, _always((0, end)))
+        if layer.owns(run.start()):
+            yield from _from_digits(layer, run) if run.end() < edge else _stream_digits(layer, run)
+    position = 0
+    while layer.parent and (header := COMPRESSED.search(content, position)):
+        position = header.end()
+        if layer.owns(header.start()):
+            for inner in _decompressed(layer, header.lastgroup, header.start(), spend):
+                _, position = inner.to_parent(0, 1)
+                yield inner
+    # Bare deflate, as in sign-on redirects, has no header.
+    if layer.encoding in RUN_ENDS and layer.owns(0):
+        yield from _decompressed(layer, "deflate", 0, spend)
+
+
+def _escaped_stretches(content: str) -> Iterator[tuple[int, int, int]]:
+    """Where each cluster of escapes begins with its context, has its first sign, and ends."""
+    end, sign = 0, ESCAPE_SIGN.search(content)
+    while sign:
+        first = start = sign.start()
+        line_start = max(content.rfind("\n", end, first) + 1, end)
+        for _ in range(CONTEXT_WORDS):
+            while start > line_start and content[start - 1] == " ":
+                start -= 1
+            start = max(content.rfind(" ", line_start, start) + 1, line_start)
+        # The next sign joins if its own context could reach back into this one.
+        reach = first + 1
+        while sign and sign.start() < reach:
+            end = WORDS_AHEAD.match(content, sign.start()).end()
+            reach = WORDS_AHEAD.match(content, end).end()
+            next_word = content.find(" ", sign.end(), end)
+            sign = ESCAPE_SIGN.search(content, end if next_word < 0 else next_word)
+        yield start, first, end
 
 
 def _unescaped(layer: Layer, start: int, end: int) -> Iterator[Layer]:
-    """A line with one level of escapes resolved, so that a secret keeps the words around it."""
+    """A stretch with one level of escapes resolved."""
     pieces, inner_starts, outer_starts, kinds = [], [0], [start], set()
     for escape in ESCAPE.finditer(layer.content, start, end):
         plain, resolved = layer.content[outer_starts[-1] : escape.start()], _resolve(escape[0])
@@ -151,6 +219,8 @@ def _unescaped(layer: Layer, start: int, end: int) -> Iterator[Layer]:
 
 def _resolve(escape: str) -> str:
     """The character that an escape stands for; nothing if it is invisible."""
+    if escape.startswith("%25"):
+        return "%"
     if "%" in escape:
         return re.sub("%u?(\\w+)", lambda code: chr(int(code[1], 16)), escape.replace("+", " "))
     if escape[0] == "&":
@@ -172,47 +242,99 @@ def _from_digits(layer: Layer, run: re.Match) -> Iterator[Layer]:
         line = bisect_right(firsts, digit) - 1
         return run.start() + lines[line].start() + digit - firsts[line]
 
-    def decoded(data: bytes, name: str, skipped: int, bits: int) -> Layer:
+    def decoded(name: str, skipped: int) -> Layer:
+        bits = 4 if name == "hex" else 6
+
         def to_parent(start: int, end: int) -> Span:
             return place(skipped + 8 * start // bits), place(skipped + (8 * end - 1) // bits) + 1
 
-        return Layer(data.decode("latin-1"), name, layer, to_parent)
+        return Layer(_decode_digits(name, digits[skipped:]), name, layer, to_parent)
 
     if hexadecimal := HEX_RUN.fullmatch(digits):
-        yield decoded(bytes.fromhex(hexadecimal[1]), "hex", hexadecimal.start(1), 4)
+        yield decoded("hex", hexadecimal.start(1))
+    yield from (decoded("base64", skipped) for skipped in range(4))
+
+
+def _decode_digits(name: str, digits: str) -> str:
+    """The bytes that some digits stand for. A last digit that completes no byte is ignored."""
+    if name == "hex":
+        return bytes.fromhex(digits[: len(digits) // 2 * 2]).decode("latin-1")
+    usable = digits[: len(digits) - (len(digits) % 4 == 1)]
+    return base64.urlsafe_b64decode(usable + "==").decode("latin-1")
+
+
+def _stream_digits(layer: Layer, run: re.Match) -> Iterator[Layer]:
+    """:func:`_from_digits` for a run that goes on beyond its window."""
+
+    def decoded(name: str, skipped: int) -> Iterator[Layer]:
+        def read() -> Pieces:
+            lines = until(RUN_ENDS[name], layer.read_on(run.start() + skipped))
+            digits = recut(("".join(some.split()) for some in lines), lambda d: len(d) // 4 * 4)
+            return (_decode_digits(name, some) for some in digits)
+
+        return _in_windows(read, name, layer, run.span(), (layer.identity, run.start(), skipped))
+
+    n_prefix = 2 * run[0].startswith("0x")
+    if not RUN_ENDS["hex"].search(run[0], n_prefix):
+        yield from decoded("hex", n_prefix)
     for skipped in range(4):
-        usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
-        yield decoded(base64.urlsafe_b64decode(usable + "=="), "base64", skipped, 6)
+        yield from decoded("base64", skipped)
 
 
-def _inflate(kind: str, content: str, start: int, limit: int) -> tuple[str, int]:
-    """What a stream holds before it ends or breaks off, up to about ``limit``, and its end.
+def _stream_line(layer: Layer, start: int) -> Iterator[Layer]:
+    """:func:`_unescaped` for the rest of a line that goes on beyond its window."""
 
-    A stream that reaches the limit is taken to last to the end of ``content``. Bare deflate that
-    breaks off holds nothing, since almost any bytes begin like it.
+    def safe_end(pending: str) -> int:
+        end = max(len(pending) - LONGEST_ESCAPE, 0)
+        return min(next((e.start() for e in ESCAPE.finditer(pending) if e.end() > end), end), end)
+
+    def pieces() -> Pieces:
+        return recut(until(LINE_END, layer.read_on(start)), safe_end)
+
+    def read() -> Pieces:
+        return (ESCAPE.sub(lambda escape: _resolve(escape[0]), piece) for piece in pieces())
+
+    if any(map(ESCAPE.search, pieces())):
+        span = start, len(layer.content)
+        yield from _in_windows(read, "escapes", layer, span, (layer.identity, start))
+
+
+def _decompressed(
+    layer: Layer, kind: str, start: int, spend: Callable[[int], None]
+) -> Iterator[Layer]:
+    """The windows of a compressed stream, which is first read through to find its end.
+
+    Bare deflate counts only if it fills its run, since almost any bytes begin like it.
     """
-    if kind == "zstd":
-        stream = zstandard.ZstdDecompressor(max_window_size=DECOMPRESSOR_MEMORY).decompressobj()
-    elif kind == "xz":
-        stream = lzma.LZMADecompressor(memlimit=DECOMPRESSOR_MEMORY)
-    elif kind == "bzip2":
-        stream = bz2.BZ2Decompressor()
-    elif kind in ("zip", "deflate"):
-        stream = zlib.decompressobj(-zlib.MAX_WBITS)
-    else:
-        stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    output, end = bytearray(), _zip_data_start(content, start) if kind == "zip" else start
-    while end < len(content) and not stream.eof:
-        piece = content[end : end + FEED_BYTES].encode("latin-1", "replace")
-        bound = () if kind == "zstd" else (limit - len(output),)
-        try:
-            output += stream.decompress(piece, *bound)
-        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            break
-        end += len(piece) - len(stream.unused_data)
-        if len(output) >= limit:
-            return output.decode("latin-1"), len(content)
-    return output.decode("latin-1") if stream.eof or kind != "deflate" else "", end
+    first = _zip_data_start(layer.content, start) if kind == "zip" else start
+    last, digest = Inflated("", 0, False), xxhash.xxh3_128()
+    for last in inflate(kind, layer.read_on(first)):
+        spend(len(last.content))
+        digest.update(last.content.encode("latin-1"))
+
+    def read() -> Pieces:
+        return (step.content for step in inflate(kind, layer.read_on(first)))
+
+    end = first + last.n_used
+    if kind != "deflate" or last.has_ended and end >= len(layer.content):
+        yield from _in_windows(read, kind, layer, (start, end), (digest.digest(),))
+
+
+def _in_windows(
+    read: Callable[[], Pieces], encoding: str, parent: Layer, span: Span, identity: tuple
+) -> Iterator[Layer]:
+    """The layer that ``read`` gives, window by window. All of it maps to one ``span``."""
+
+    def reader(n_skipped: int) -> Callable[[], Pieces]:
+        return lambda: after(n_skipped, read())
+
+    for content, offset, is_last in windows(read(), WINDOW, MARGIN):
+        own = range(MARGIN if offset else 0, len(content) if is_last else WINDOW + MARGIN)
+        rest = None if is_last else reader(offset + len(content))
+        if offset or rest:
+            yield Layer(content, encoding, parent, _always(span), own, rest, (*identity, offset))
+        elif content:
+            yield Layer(content, encoding, parent, _always(span))
 
 
 def _zip_data_start(content: str, header: int) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,9 +30,6 @@ RULES = {
 UNREAD = "unread"
 KINDS = (*RULES, *(f"encoded_{kind}" for kind in RULES), UNREAD)
 
-# How many characters may be decoded from a text: a fixed amount, and more for a longer text.
-BASE_ALLOWANCE = 1 << 23
-ALLOWANCE_PER_CHARACTER = 32
 PLACEHOLDER = "[SECRET]"
 
 _FINDINGS = (
@@ -53,7 +51,7 @@ class Finding(NamedTuple):
     encodings: list[str]
 
 
-def find_secrets(text: Column | str) -> Column:
+def find_secrets(text: Column | str, allowance: float = math.inf) -> Column:
     """An array with the ``scan_text`` findings of a whole text; empty for a null or empty text.
 
     Each row is scanned on its own, whatever other rows and columns hold.
@@ -62,34 +60,36 @@ def find_secrets(text: Column | str) -> Column:
     findings = pa.list_(pa.struct(zip(Finding._fields, types)))
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([scan_text(text) for text in texts.to_pylist()], findings)
+        return pa.array([scan_text(text, allowance) for text in texts.to_pylist()], findings)
 
     return map_texts(text, scan, _FINDINGS)
 
 
-def redact_secrets(docs: DataFrame) -> DataFrame:
+def redact_secrets(docs: DataFrame, allowance: float = math.inf) -> DataFrame:
     """Replace each secret in ``text`` by ``PLACEHOLDER``, and overlapping ones by a single one.
 
-    The name in an assignment stays, as do all rows and all other columns. A text without secrets,
-    also a null one, is unchanged.
+    The name in an assignment stays, and so does a plain number, though its digits would pass for a
+    hexadecimal key. All rows and other columns stay. A text without secrets, also a null one, is
+    unchanged.
     """
 
     def redact_chunk(texts: pa.Array) -> pa.Array:
-        return pa.array([_redacted(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([_redacted(text, allowance) for text in texts.to_pylist()], pa.string())
 
     return docs.withColumn("text", F.coalesce(map_texts("text", redact_chunk, "string"), "text"))
 
 
-def scan_text(text: str) -> list[Finding]:
+def scan_text(text: str, allowance: float = math.inf) -> list[Finding]:
     """The secrets of a text and of all its layers, by start, then in the order of ``KINDS``.
 
     Matches of one kind are leftmost and do not overlap within a layer. A secret that shows only
     after decoding has its kind prefixed by ``encoded_``, and spans the characters that encode it:
-    inside a compressed stream, the whole stream. An encoded part that would expand beyond the
-    allowance is reported as ``unread``, so that it is redacted rather than trusted.
+    inside a compressed stream, the whole stream. Everything is read, however far it expands. Only
+    if an ``allowance`` is set against hostile input, an encoded part that decompresses to more
+    characters is reported as ``unread``, so that it is redacted rather than trusted.
     """
     found: dict[tuple[str, int, int], Finding] = {}
-    for layer in unwrap(text, BASE_ALLOWANCE + ALLOWANCE_PER_CHARACTER * len(text)):
+    for layer in unwrap(text, allowance):
         matches = [(UNREAD, 0, 0, 1)] if layer.content is None else _matches(layer.content)
         for kind, start, value_start, end in matches:
             (first, _), value = layer.origin(start, end), layer.origin(value_start, end)
@@ -108,10 +108,11 @@ def _matches(content: str) -> Iterator[tuple[str, int, int, int]]:
                 yield kind, match.start(), value_start, end
 
 
-def _redacted(text: str) -> str | None:
+def _redacted(text: str, allowance: float) -> str | None:
     """The text without its secrets; None if it has none."""
-    kept, covered = [], None
-    for start, end in sorted((found.value_start, found.end) for found in scan_text(text)):
+    findings, kept, covered = scan_text(text, allowance), [], None
+    secrets = (f for f in findings if f.kind != "hex" or not text[f.start : f.end].isdigit())
+    for start, end in sorted((found.value_start, found.end) for found in secrets):
         if covered is None or start > covered:
             kept.append(text[covered:start])
         covered = max(covered or 0, end)

@@ -4,6 +4,7 @@ import gzip
 import io
 import lzma
 import random
+import tracemalloc
 import zipfile
 import zlib
 from collections import Counter
@@ -15,6 +16,7 @@ from hypothesis import strategies as st
 
 from earshot.llm import decoding
 from earshot.llm.secret_scan import find_secrets, redact_secrets, scan_text
+from earshot.llm.streams import Inflated
 from tests.llm.corpus import VERY_LONG, bag, documents, prose
 
 # All credentials in this file are made up for the tests.
@@ -103,22 +105,62 @@ def test_a_plain_secret_beside_an_escape_is_reported_once():
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(decoding, "_inflate", lambda kind, content, *_: (content, len(content)))
-    layers = list(decoding.unwrap(WRAPPINGS["gzip"]("a stream that holds itself"), 10**6))
+    def unchanged(kind, pieces):
+        return [Inflated(content := "".join(pieces), len(content), True)]
+
+    monkeypatch.setattr(decoding, "inflate", unchanged)
+    layers = list(decoding.unwrap(WRAPPINGS["gzip"]("a stream that holds itself")))
     assert [layer.encoding for layer in layers].count("gzip") <= 1
 
 
 @pytest.mark.parametrize("compress", [gzip.compress, bz2.compress, zstandard.compress])
 def test_a_decompression_bomb_is_reported_not_trusted(compress):
     bomb = base64.b64encode(compress(b" " * 20_000_000)).decode()
-    assert "unread" in {found.kind for found in scan_text(bomb)}
+    found = scan_text(f"{bomb} {WRAPPINGS['gzip'](ACCESS_KEY)}", allowance=10**7)
+    assert [one.kind for one in found] == ["unread", "encoded_access"]
 
 
 @pytest.mark.parametrize("wrapping", ["zip", "deflate"])
 def test_archives_and_bare_deflate_are_read_within_the_allowance(wrapping):
     (found,) = scan_text(WRAPPINGS[wrapping](ASSIGNMENT))
     assert (found.kind, found.encodings) == ("encoded_assign", ["base64", wrapping])
-    assert "unread" in {found.kind for found in scan_text(WRAPPINGS[wrapping](" " * 20_000_000))}
+    bomb = WRAPPINGS[wrapping](" " * 20_000_000)
+    assert "unread" in {found.kind for found in scan_text(bomb, allowance=10**7)}
+
+
+def test_both_ends_of_a_huge_stream_are_read_in_little_memory():
+    hidden = WRAPPINGS["gzip"](ASSIGNMENT + " " * 50_000_000 + ACCESS_KEY)
+    tracemalloc.start()
+    kinds = [found.kind for found in scan_text(hidden)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == ["encoded_assign", "encoded_access"] and peak < 30_000_000
+
+
+@pytest.mark.parametrize("wrapping", ASCII_WRAPPINGS)
+def test_reading_in_windows_finds_what_reading_at_once_does(monkeypatch, wrapping):
+    filler = prose(0, 300)
+    texts = [
+        WRAPPINGS["gzip"](". " * shift + WRAPPINGS[wrapping](WRAPPINGS["zlib"](filler + secret)))
+        for shift, secret in [(0, ACCESS_KEY), (217, ASSIGNMENT), (301, "")]
+    ]
+    short = WRAPPINGS[wrapping](ASSIGNMENT)
+    texts += [WRAPPINGS["gzip"](f"{'.' * at} {short} {filler}") for at in range(200, 600, 23)]
+    at_once = list(map(secrets_in, texts))
+    kinds = [{kind for kind, _ in found} - {"encoded_hex"} for found in at_once[:4]]
+    assert kinds == [{"encoded_access"}, {"encoded_assign"}, set(), {"encoded_assign"}]
+    monkeypatch.setattr(decoding, "WINDOW", 301)
+    monkeypatch.setattr(decoding, "MARGIN", 128)
+    assert list(map(secrets_in, texts)) == at_once
+
+
+@pytest.mark.parametrize("escape", ["%" + "25" * 300 + "41", "\\" + "x5c" * 300 + "x41"])
+def test_a_deep_escape_does_not_copy_its_line_at_every_level(escape):
+    line = f"{prose(1, 4000)} {escape} {prose(2, 4000)}"
+    _, *layers = decoding.unwrap(line)
+    assert max(len(layer.content) for layer in layers) < 1000
+    assert any(" A " in layer.content for layer in layers)
+    assert all(found.end - found.start <= len(escape) for found in scan_text(line))
 
 
 def test_random_base64_holds_no_secret():
@@ -131,6 +173,7 @@ def test_odd_rows_are_scanned_and_redacted_one_by_one(spark):
     pairs = [
         (None, None),
         ("", ""),
+        ("3.14159265358979323846", "3.14159265358979323846"),
         (ACCESS_KEY, "[SECRET]"),
         (ACCESS_KEY, "[SECRET]"),
         (f"{VERY_LONG} {ASSIGNMENT}.", f"{VERY_LONG} password = '[SECRET]'."),
@@ -138,7 +181,7 @@ def test_odd_rows_are_scanned_and_redacted_one_by_one(spark):
     ]
     docs = documents(spark, [(None, text) for text, _ in pairs])
     found = [len(row[0]) for row in docs.select(find_secrets("text")).collect()]
-    assert found == [0, 0, 1, 1, 1, 3]
+    assert found == [0, 0, 1, 1, 1, 1, 3]
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
     assert bag(redacted, "text") == Counter((text,) for _, text in pairs)
