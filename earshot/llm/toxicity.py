@@ -3,21 +3,24 @@
 The weights are learned by FTRL-proximal (McMahan et al., 2013). Every feature has its own
 learning rate, which falls as its gradients add up, and the L1 penalty holds most weights at
 exactly zero. What is left is small enough to broadcast, so scoring needs no shuffle.
+
+All n-grams are hashed into a fixed number of slots. In each round a few shards of the examples are
+learned side by side from the same accumulators, which are then averaged (McDonald et al., 2010).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.counting import count_slots, frequent_terms
 from earshot.llm.tables import texts_of
 from earshot.llm.words import (
     HASH_BITS,
@@ -35,16 +38,16 @@ from earshot.sources.workspace import materialize
 
 # Besides single words: two words in a row, and two with one word between them.
 WORD_PATTERNS = ((0, 1), (0, 2))
-# A feature needs to be in this many toxic examples, and among the most frequent of those that are.
-MIN_TOXIC_EXAMPLES = 2
-MAX_FEATURES = 1 << 21
+SLOT_BITS = 21
+# One more slot is present in every example; it learns the bias.
+BIAS_SLOT = 1 << SLOT_BITS
 # Feature counts are smoothed as if each feature had been in this many more average examples.
 PRIOR_EXAMPLES = 4
-SHARD_BYTES = 32 << 20
-# A shard's weight of zero has a say in the average only if its squared gradients add up to this.
-LEAST_EVIDENCE = 1.0
 FILTER_BITS = 18
 
+# The distinct slots that a text has, and whether it is toxic.
+Example = tuple[np.ndarray, bool]
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -54,7 +57,8 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 5.0
     l2: float = 0.1
-    epochs: int = 5
+    rounds: int = 5
+    n_shards: int = 4
     seed: int = 0
 
     def weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -63,25 +67,22 @@ class Ftrl:
         return -excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
     def train(
-        self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray, offset: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each feature's weight and sum of squared gradients after some shuffled passes.
+        self, sums: np.ndarray, examples: Iterable[Example], values: np.ndarray, offset: float
+    ) -> np.ndarray:
+        """The two rows of ``sums`` that :meth:`weights` reads, after one pass over the examples.
 
-        An example lists the distinct features that it has. ``values`` holds what each feature is
-        worth where it is present, and ``offset`` is added to every margin.
+        ``values`` holds what each slot is worth where it is present, and ``offset`` is added to
+        every margin. An example also stands in for one of each other shard.
         """
-        pulls, squares = np.zeros(len(values)), np.zeros(len(values))
-        shuffler = np.random.default_rng(self.seed)
-        for _ in range(self.epochs):
-            for example in shuffler.permutation(len(examples)):
-                present = examples[example]
-                value, pull, square = values[present], pulls[present], squares[present]
-                weight = self.weights(pull, square)
-                gradient = (sigmoid(weight @ value + offset) - labels[example]) * value
-                squares[present] = new_square = square + gradient**2
-                slowdown = (np.sqrt(new_square) - np.sqrt(square)) / self.alpha
-                pulls[present] = pull + gradient - slowdown * weight
-        return self.weights(pulls, squares), squares
+        pulls, squares = sums = sums.copy()
+        for present, is_toxic in examples:
+            value, pull, square = values[present], pulls[present], squares[present]
+            weight = self.weights(pull, square)
+            gradient = (sigmoid(weight @ value + offset) - is_toxic) * value
+            squares[present] = new_square = square + self.n_shards * gradient**2
+            slowdown = (np.sqrt(new_square) - np.sqrt(square)) / self.alpha
+            pulls[present] = pull + self.n_shards * gradient - slowdown * weight
+        return sums
 
 
 @dataclass(frozen=True)
@@ -117,53 +118,29 @@ def fit_toxicity(
 
     At most ``max_examples`` labelled ids are used, drawn by a hash of the id. A present feature
     has the size of its log-count ratio as its value (Wang and Manning, 2012), so that a few
-    insults stand out among a thousand harmless words. Shards of examples are learned side by
-    side, and each feature's weights are averaged by how much each shard has seen of it.
+    insults stand out among a thousand harmless words. A slot's weight goes to the n-gram
+    that earned it, the commonest in examples of that sign, so that the many n-grams of a long text
+    do not stumble on weights by colliding with it.
 
     Null ids and labels are skipped, an id with both labels is toxic, and a repeated text counts
     once. Other columns are not read. Without examples, every text scores 0.5.
     """
-    examples = _examples(docs, labels, max_examples)
-    n_toxic, n_clean, n_bytes = examples.selectExpr(
-        "count_if(toxic)", "count_if(NOT toxic)", "coalesce(sum(octet_length(text)), 0)"
-    ).first()
+    context, labelled = docs.sparkSession.sparkContext, _labelled(docs, labels, max_examples)
+    examples = _examples(labelled, learner)
+    n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     toxic_share = (n_toxic + 1) / (n_toxic + n_clean + 2)
     offset = math.log(toxic_share / (1 - toxic_share))
-    hashes, ratios = _log_count_ratios(examples, toxic_share)
-    # One more feature is present in every example; it learns the bias.
-    values = np.append(np.abs(ratios), 1.0)
-    context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast((hashes, values))
-
-    def learn(shard: pa.Table) -> pa.Table:
-        hashes, values = vocabulary.value
-        shard = shard.sort_by("digest")
-        encoded = []
-        for chunk in chunk_batches(shard.to_batches()):
-            present = features(chunk["text"])
-            found, places = look_up(hashes, present.hashes)
-            per_row = np.split(places, row_offsets(present.rows[found], len(chunk))[1:-1])
-            encoded += [np.append(row, len(hashes)) for row in per_row]
-        weights, squares = learner.train(encoded, shard["toxic"].to_numpy(), values, offset)
-        seen = np.flatnonzero((weights != 0) | (squares >= LEAST_EVIDENCE))
-        return pa.table({"feature": seen, "weight": weights[seen], "seen": squares[seen]})
-
-    shard = F.pmod("digest", F.lit(n_bytes // SHARD_BYTES + 1))
-    learned = (
-        examples.withColumn("shard", shard)
-        .groupBy("shard")
-        .applyInArrow(learn, "feature bigint, weight double, seen double")
-        .groupBy("feature")
-        .agg(F.expr("sum(weight * seen) / sum(seen) AS weight"))
-        .where("weight != 0")
-        .toArrow()
-    )
-    vocabulary.unpersist()
-    weights = np.zeros(len(values))
-    weights[learned["feature"].to_numpy()] = learned["weight"].to_numpy()
-    kept = np.flatnonzero(weights[:-1])
-    compact = context.broadcast((hashes[kept], weights[kept] * values[kept]))
-    return ToxicityModel(offset + float(weights[-1]), compact)
+    values = context.broadcast(_slot_values(examples, toxic_share))
+
+    sums = np.zeros((2, BIAS_SLOT + 1), np.float32)
+    for _ in range(learner.rounds if n_toxic + n_clean else 0):
+        start = context.broadcast(sums)
+        sums = _add_up(examples, lambda own: learner.train(start.value, own, values.value, offset))
+        sums /= learner.n_shards
+        start.destroy()
+    weights = learner.weights(*sums).astype(float) * values.value
+    compact = context.broadcast(_weighted_terms(labelled, weights[:BIAS_SLOT]))
+    return ToxicityModel(offset + float(weights[BIAS_SLOT]), compact)
 
 
 def features(texts: pa.Array) -> Terms:
@@ -181,8 +158,12 @@ def _all_terms(texts: pa.Array) -> list[Terms]:
     return [Terms(words.rows, words.hashes), *(grams(words, places) for places in WORD_PATTERNS)]
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The ``text`` and boolean ``toxic`` of a bounded sample, with a ``digest`` of the two."""
+def _slots_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (HASH_BITS - SLOT_BITS)).view(np.int64)
+
+
+def _labelled(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ``text`` and boolean ``toxic`` of a bounded sample of the labelled ids."""
     chosen = (
         labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
         .groupBy("doc_id")
@@ -190,33 +171,75 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    sample = materialize(
-        labelled.selectExpr(
-            "text", "toxic", "xxhash64(text, toxic) digest", "monotonically_increasing_id() AS row"
-        )
-    )
-    firsts = sample.groupBy("digest").agg(F.min("row").alias("row")).orderBy("digest")
-    distinct = F.broadcast(materialize(firsts.limit(max_examples).select("row")))
-    return sample.join(distinct, "row", "left_semi").drop("row")
+    return texts_of(docs).join(F.broadcast(materialize(chosen)), "doc_id").drop("doc_id")
 
 
-def _log_count_ratios(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted feature hashes, and the log of how much likelier each is in a toxic example."""
+def _examples(labelled: DataFrame, learner: Ftrl) -> DataFrame:
+    """The distinct ``slots`` and ``toxic`` in random order, with one partition for each shard.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunk_batches(batches):
-            terms, counts = count_values(features(chunk["text"]).hashes.view(int))
-            yield pa.record_batch({"term": terms, "n": counts})
+    A text's slots are stored as their compressed gaps, byte plane by byte plane.
+    """
+
+    def pack(texts: pa.Array) -> pa.Array:
+        (rows, hashes), compress = features(texts), zstandard.ZstdCompressor(level=1).compress
+        per_text = np.split(_slots_of(hashes), row_offsets(rows, len(texts))[1:-1])
+        gaps = (np.diff(slots, prepend=-1, append=BIAS_SLOT).astype("<i4") for slots in per_text)
+        planes = (own[own > 0].view(np.uint8).reshape(-1, 4).T.tobytes() for own in gaps)
+        return pa.array(map(compress, planes), pa.binary())
+
+    packed = labelled.select(map_texts("text", pack, "binary").alias("slots"), "toxic")
+    draw = F.xxhash64(F.lit(learner.seed), "slots", "toxic")
+    dealt = packed.withColumn("shard", F.pmod(draw, learner.n_shards).cast("int"))
+    shards = dealt.repartitionById(learner.n_shards, "shard").distinct()
+    return materialize(shards.sortWithinPartitions(draw).drop("shard"))
 
-    counted = examples.where("toxic").mapInArrow(count, "term bigint, n bigint")
-    hashes, in_toxic = frequent_terms(counted, MIN_TOXIC_EXAMPLES, MAX_FEATURES)
-    known = examples.sparkSession.sparkContext.broadcast(hashes)
 
-    def slots_of(chunk: pa.RecordBatch) -> np.ndarray:
-        return look_up(known.value, np.sort(features(chunk["text"]).hashes))[1]
+def _add_up(examples: DataFrame, of_shard: Callable[[Iterator[Example]], np.ndarray]) -> np.ndarray:
+    """The sum over all shards of two numbers per slot. Its size does not depend on the data."""
 
-    in_clean = count_slots(examples.where("NOT toxic"), slots_of, len(hashes))
-    known.unpersist()
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Example]:
+        expand = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for packed, is_toxic in zip(batch["slots"].to_pylist(), batch["toxic"].to_pylist()):
+                gaps = np.frombuffer(expand(packed), np.uint8).reshape(4, -1).T.tobytes()
+                yield np.frombuffer(gaps, "<i4").cumsum() - 1, is_toxic
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"numbers": [of_shard(unpack(batches)).tobytes()]})
+
+    shards = examples.mapInArrow(run, "numbers binary").toArrow()["numbers"]
+    numbers = (np.frombuffer(shard.as_buffer(), np.float32).reshape(2, -1) for shard in shards)
+    return sum(numbers, np.zeros((2, BIAS_SLOT + 1), np.float32))
+
+
+def _slot_values(examples: DataFrame, toxic_share: float) -> np.ndarray:
+    """For each slot, the size of the log of how much likelier it is in a toxic example."""
+
+    def count(shard: Iterator[Example]) -> np.ndarray:
+        counts = np.zeros((2, BIAS_SLOT + 1), np.float32)
+        for present, is_toxic in shard:
+            counts[int(is_toxic), present] += 1
+        return counts
+
+    in_clean, in_toxic = _add_up(examples, count)[:, :BIAS_SLOT]
     toxic_rates = in_toxic / toxic_share + PRIOR_EXAMPLES
-    return hashes, np.log(toxic_rates / (in_clean / (1 - toxic_share) + PRIOR_EXAMPLES))
+    ratios = np.log(toxic_rates / (in_clean / (1 - toxic_share) + PRIOR_EXAMPLES))
+    return np.append(np.abs(ratios), np.float32(1))
+
+
+def _weighted_terms(labelled: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes with their weights: one n-gram for each slot whose weight is not zero."""
+    signs = labelled.sparkSession.sparkContext.broadcast(np.sign(weights).astype(np.int8))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunk_batches(batches):
+            rows, hashes = features(chunk["text"])
+            agrees = signs.value[_slots_of(hashes)] == np.where(chunk["toxic"], 1, -1)[rows]
+            terms, counts = count_values(hashes[agrees].view(np.int64))
+            yield pa.record_batch({"term": terms, "n": counts})
+
+    totals = labelled.mapInArrow(count, "term bigint, n bigint").groupBy("term").sum("n")
+    by_slot = totals.groupBy(F.shiftright("term", HASH_BITS - SLOT_BITS))
+    earners = by_slot.agg(F.max(F.struct("sum(n)", "term"))["term"].alias("term")).toArrow()
+    hashes = np.sort(earners["term"].to_numpy()).view(np.uint64)
+    return hashes, weights[_slots_of(hashes)]
