@@ -11,14 +11,16 @@ from earshot.llm.chat import expand_replies
 from earshot.llm.collocations import mine_collocations
 from earshot.llm.decontamination import Contamination
 from earshot.llm.extraction import extract_main_text
+from earshot.llm.familiarity import learn_strangeness
 from earshot.llm.jaccard import JaccardJoin, Similarity
 from earshot.llm.language import fit_languages
 from earshot.llm.packing import pack_batches
 from earshot.llm.quality import QualityModel, fit_quality
 from earshot.llm.search import search
 from earshot.llm.secret_scan import RULES, find_secrets
+from earshot.llm.sieve import listed_rows
 from earshot.llm.simhash import HammingJoin, fingerprint
-from earshot.llm.tables import in_fold, read_corpus_table
+from earshot.llm.tables import in_fold, read_corpus_table, texts_of
 from earshot.llm.text_stats import text_stats
 from earshot.llm.token_files import read_token_files, write_token_files
 from earshot.llm.tokens import Vocabulary
@@ -99,8 +101,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality; the labels of a quarter of them are ``held_out``."""
     labels = read_corpus_table(spark, data_dir, "labels")
     held_out = in_fold(2, 4)
-    measured = measure_documents(read_corpus_table(spark, data_dir, "documents"))
-    model = fit_quality_to_labels(measured, labels.where(~held_out))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model, _, measured = fit_quality_to_labels(docs, labels.where(~held_out))
     return _predictions(measured, held_out, model.score(F.col("stats")), GOOD_SCORE)
 
 
@@ -159,18 +161,21 @@ def phrase_collocations(
     return mine_collocations(docs, n, max_words, min_count)
 
 
-def measure_documents(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and the ``stats`` of its text, computed once for several uses."""
-    return materialize(docs.select("doc_id", text_stats("text").alias("stats")))
-
+def fit_quality_to_labels(
+    docs: DataFrame, labels: DataFrame
+) -> tuple[QualityModel, Column, DataFrame]:
+    """Trust the documents whose ``quality`` is 1. Labels of 0 are not used.
 
-def fit_quality_to_labels(measured: DataFrame, labels: DataFrame) -> QualityModel:
-    """Trust the documents whose ``quality`` is 1. Labels of 0 are not used."""
-    trusted = measured.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    model = fit_quality(trusted, measured)
+    Also returns the column of ``stats`` that the model scores, and those of each ``doc_id``.
+    """
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").selectExpr("bigint(doc_id)")
+    texts = texts_of(docs)
+    stats = text_stats("text", learn_strangeness(listed_rows(texts, texts["doc_id"], good)))
+    measured = materialize(docs.select("doc_id", stats.alias("stats")))
+    model = fit_quality(measured.join(good, "doc_id", "left_semi"), measured)
     if not model.converged:
         warnings.warn(f"the quality fit reached its step limit at risk {model.risk}", stacklevel=2)
-    return model
+    return model, stats, measured
 
 
 def token_lengths(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ from earshot.sources.workspace import materialize
 KNOTS = (0.0, 0.25, 0.5)
 N_WEIGHTS = 1 + len(STAT_NAMES) * len(KNOTS)
 STEP_SIZES = (0.125, 0.5, 2.0, 8.0)
+START_SLOPES = (0.0, 4.0, 8.0)
 ROWS_PER_TASK = 1 << 16
 LEAST_PENALTY = 1e-5
 
@@ -49,8 +50,9 @@ class QualityModel:
     converged: bool
 
     def score(self, stats: Column) -> Column:
-        """From 0 for junk to 1 for good text, given the ``text_stats`` of a text."""
-        return 0.5 + 0.5 * F.tanh(0.5 * _margin(stats, self.weights))
+        """From 0 for junk to 1 for good text, given its ``text_stats``; 0 if it has no words."""
+        has_words = (stats[STAT_NAMES.index("size")] > 0).cast("double")
+        return has_words * (0.5 + 0.5 * F.tanh(0.5 * _margin(stats, self.weights)))
 
 
 def fit_quality(
@@ -69,7 +71,7 @@ def fit_quality(
     ``converged`` is false if it had to stop at ``max_steps`` instead.
 
     Repeated rows count again, rows with null ``stats`` are skipped, and other columns are not
-    read. If either table is empty nothing speaks against any text, and every score is 1.
+    read. If either table is empty nothing speaks against any text, and all with words score 1.
     """
     if prior is not None and not 0 < prior <= 1:
         raise ValueError("the prior must be above 0 and at most 1")
@@ -83,7 +85,9 @@ def fit_quality(
     penalty = LEAST_PENALTY + shrinkage / n_rows[1]
     penalties = np.array([0.0] + [penalty] * (N_WEIGHTS - 1))
 
-    trials, best = np.zeros((1, N_WEIGHTS)), None
+    # The risk is flat where all scores are near 1, and a fit that starts blind can strand there.
+    first_guess = prior * _density_ratio(rows) - 0.5 * np.eye(N_WEIGHTS)[0]
+    trials, best = np.outer(START_SLOPES, first_guess), None
     for _ in range(max_steps):
         scores, curvatures = _means(rows, trials)
         on_bad = scores[0] - prior * scores[1]
@@ -114,10 +118,7 @@ def estimate_prior(rows: DataFrame) -> float:
     """
 
     def typicality(learned_from: Column) -> Column:
-        _, curvatures = _means(rows.where(learned_from), np.zeros((1, N_WEIGHTS)))
-        of_corpus, of_trusted = curvatures[:, 0]
-        weights = np.linalg.solve(of_corpus + RATIO_RIDGE * np.eye(N_WEIGHTS), of_trusted[0])
-        return _margin(F.col("stats"), weights)
+        return _margin(F.col("stats"), _density_ratio(rows.where(learned_from)))
 
     first_half = F.pmod(F.xxhash64("stats"), F.lit(2)) == 0
     ratio = F.when(first_half, typicality(~first_half)).otherwise(typicality(first_half))
@@ -135,6 +136,13 @@ def estimate_prior(rows: DataFrame) -> float:
     return min(float(in_corpus[cut] / in_trusted[cut]), 1.0)
 
 
+def _density_ratio(rows: DataFrame) -> np.ndarray:
+    """Least-squares weights for how much commoner a text is among the trusted than in all."""
+    _, curvatures = _means(rows, np.zeros((1, N_WEIGHTS)))
+    of_corpus, of_trusted = curvatures[:, 0]
+    return np.linalg.solve(of_corpus + RATIO_RIDGE * np.eye(N_WEIGHTS), of_trusted[0])
+
+
 def _margin(stats: Column, weights: np.ndarray) -> Column:
     slopes = weights[1:].reshape(len(KNOTS), len(STAT_NAMES)).tolist()
     terms = (

@@ -1,4 +1,4 @@
-"""Measures of a text's form that tell prose from junk without knowing its language."""
+"""Measures of a text's form and wording that tell prose from junk in any language."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import string
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column
 
+from earshot.llm.familiarity import GRAM_KINDS, mean_strangeness
 from earshot.llm.words import blank_separated_words, count_terms, grams, map_texts, utf8_bytes
 
 # Kinds of byte whose share of a text is measured. Lower-case and non-ASCII bytes are the rest.
@@ -27,7 +29,7 @@ WORD_MEASURES = (
     "word_concentration",
     "size",
 )
-STAT_NAMES = (*BYTE_KINDS, *WORD_MEASURES)
+STAT_NAMES = (*BYTE_KINDS, *WORD_MEASURES, *GRAM_KINDS)
 
 # Shares are damped as if every text had this much more ordinary content, so that one odd word
 # does not condemn a short text.
@@ -38,12 +40,19 @@ LONG_WORD_BYTES = 24
 LARGE_TEXT_WORDS = 100_000
 
 
-def text_stats(text: Column | str) -> Column:
-    """The measures ``STAT_NAMES`` of a whole text, from 0 to 1; all 0 if it is null or empty."""
-    return map_texts(text, chunk_stats, "array<float>")
+def text_stats(text: Column | str, strangeness: Broadcast | None = None) -> Column:
+    """The measures ``STAT_NAMES`` of a whole text, from 0 to 1; all 0 if it is null or empty.
 
+    Those of its n-grams need the ``strangeness`` learned from trusted texts, and are else 0.
+    """
 
-def chunk_stats(texts: pa.Array) -> pa.Array:
+    def measure(texts: pa.Array) -> pa.Array:
+        return chunk_stats(texts, strangeness and strangeness.value)
+
+    return map_texts(text, measure, "array<float>")
+
+
+def chunk_stats(texts: pa.Array, strangeness: np.ndarray | None) -> pa.Array:
     """The measures of one chunk. Shares are given as square roots, which spreads the small ones."""
     n_texts, n_kinds = len(texts), len(BYTE_KINDS) + 1
     kind_of_byte = np.zeros(256, np.uint8)
@@ -73,6 +82,8 @@ def chunk_stats(texts: pa.Array) -> pa.Array:
         per_text(distinct.rows, uses * (uses - 1.0)) / damped**2,
     ]
     size = np.minimum(np.log1p(n_words) / np.log(LARGE_TEXT_WORDS), 1)
-    stats = np.column_stack([*np.sqrt(byte_shares), *np.sqrt(word_shares), size])
+    unknown = np.zeros((len(GRAM_KINDS), n_texts))
+    wording = unknown if strangeness is None else mean_strangeness(texts, strangeness)
+    stats = np.column_stack([*np.sqrt(byte_shares), *np.sqrt(word_shares), size, *wording])
     starts = np.arange(n_texts + 1, dtype=np.int32) * len(STAT_NAMES)
     return pa.ListArray.from_arrays(starts, stats.astype(np.float32).ravel())

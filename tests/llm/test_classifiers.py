@@ -1,5 +1,7 @@
 import math
 import random
+import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -7,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.llm import language, toxicity
+from earshot.llm.familiarity import learn_strangeness
 from earshot.llm.language import fit_languages
 from earshot.llm.quality import fit_quality
 from earshot.llm.text_stats import text_stats
@@ -37,8 +40,10 @@ def comment(seed: int) -> tuple[str, int]:
 
 
 def test_ftrl_follows_its_update_rule():
-    learner = Ftrl(alpha=0.5, beta=1, l1=0.2, l2=0.1, epochs=2)
-    weights, squares = learner.train([np.array([0, 1])], np.ones(1), np.array([2, 0.1, 1]), 0.0)
+    learner = Ftrl(alpha=0.5, beta=1, l1=0.2, l2=0.1, n_shards=1)
+    twice = [(np.array([0, 1]), True)] * 2
+    pulls, squares = learner.train(np.zeros((2, 3)), twice, np.array([2, 0.1, 1]), 0.0)
+    weights = learner.weights(pulls, squares)
     first = (1 - 0.2) / ((1 + 1) / 0.5 + 0.1)
     gradient = 2 * (1 / (1 + math.exp(-2 * first)) - 1)
     root = math.hypot(1, gradient)
@@ -47,12 +52,28 @@ def test_ftrl_follows_its_update_rule():
     assert squares[0] == pytest.approx(root**2)
 
 
-@pytest.mark.parametrize("shard_bytes", [toxicity.SHARD_BYTES, 60_000])
-def test_toxicity_is_learned_from_words_and_skip_grams(spark, monkeypatch, shard_bytes):
-    monkeypatch.setattr(toxicity, "SHARD_BYTES", shard_bytes)
+def test_ftrl_equals_minimizing_its_whole_history_anew_at_every_step():
+    learner, draw = Ftrl(l1=0.7, n_shards=1), np.random.default_rng(0)
+    examples = [(np.flatnonzero(draw.random(6) < 0.6), n % 3 == 0) for n in range(40)]
+    values, grid = draw.random(6) + 0.5, np.linspace(-3, 3, 60_001)[:, None]
+    penalty = learner.l1 * np.abs(grid) + (learner.l2 + learner.beta / learner.alpha) * grid**2 / 2
+    objective, squares = np.tile(penalty, 6), np.zeros(6)
+    for present, is_toxic in examples:
+        weights, x = grid[objective.argmin(axis=0), 0], values * np.isin(np.arange(6), present)
+        gradient = (1 / (1 + math.exp(-weights @ x)) - is_toxic) * x
+        closeness = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / learner.alpha
+        objective += gradient * grid + closeness * (grid - weights) ** 2 / 2
+        squares += gradient**2
+    learned = learner.weights(*learner.train(np.zeros((2, 6)), examples, values, 0.0))
+    assert learned.any() and learned == pytest.approx(grid[objective.argmin(axis=0), 0], abs=1e-3)
+
+
+@pytest.mark.parametrize("n_shards", [1, Ftrl.n_shards])
+def test_toxicity_is_learned_from_words_and_skip_grams(spark, n_shards):
     rows = [(n, comment(n)[0]) for n in range(800)] + [(None, "you"), (900, None), (901, "")]
     labels = [(n, comment(n)[1]) for n in [*range(800), 5]] + [(None, 1), (900, 0), (901, None)]
-    model = fit_toxicity(documents(spark, rows + rows[:9]), table(spark, labels, LABELS))
+    docs, learner = documents(spark, rows + rows[:9]), Ftrl(n_shards=n_shards)
+    model = fit_toxicity(docs, table(spark, labels, LABELS), learner=learner)
     assert len(model.weights.value[0]) < 50
 
     texts, expected = zip(*(comment(n) for n in range(1000, 1200)))
@@ -67,7 +88,7 @@ def test_toxicity_is_learned_from_words_and_skip_grams(spark, monkeypatch, shard
 def test_toxicity_learns_from_no_more_than_its_sample(spark):
     docs = documents(spark, [(n, prose(n)) for n in range(50)])
     labels = table(spark, [(n, 0) for n in range(50)], LABELS)
-    assert toxicity._examples(docs, labels, 20).count() == 20
+    assert toxicity._labelled(docs, labels, 20).count() == 20
     assert apply(spark, fit_toxicity(docs, labels, 0).score("text"), ["any", None]) == [0.5, 0.5]
 
 
@@ -121,9 +142,9 @@ def junk(seed: int) -> str:
     return ["!! ".join(some).upper(), " | ".join(some), " ".join(some[:1] * len(some))][seed % 3]
 
 
-def measured(spark, texts: list):
+def measured(spark, texts: list, strangeness=None):
     docs = documents(spark, [(None, text) for text in texts])
-    return docs.withColumn("stats", text_stats("text"))
+    return docs.withColumn("stats", text_stats("text", strangeness))
 
 
 @pytest.mark.parametrize("good_share", [0.3, 0.8])
@@ -138,7 +159,29 @@ def test_quality_and_its_prior_are_learned_without_a_single_bad_label(spark, goo
     texts = [*good[-100:], *map(junk, range(5000, 5100)), None, "", VERY_LONG]
     scores = apply(spark, model.score(text_stats("text")), texts)
     assert min(scores[:100]) >= 0.7 > max(scores[100:200])
-    assert scores[200] == scores[201] and all(0 <= score <= 1 for score in scores)
+    assert scores[200] == scores[201] == 0 and all(0 <= score <= 1 for score in scores)
+
+
+def test_text_with_the_form_of_prose_but_not_its_wording_is_rejected(spark):
+    def garbled(seed: int) -> str:
+        """Deliberately spoilt prose: its letters are drawn anew, or its words spelt backwards."""
+        draw, text = random.Random(seed), prose(seed)
+        if seed % 2:
+            return re.sub("[a-z]", lambda _: draw.choice(string.ascii_lowercase), text)
+        return re.sub("[a-z]+", lambda word: word[0][::-1], text)
+
+    good = [prose(n) for n in range(1500)]
+    trusted, corpus = good[:600], good[300:1400] + [garbled(n) for n in range(300)]
+    strangeness = learn_strangeness(measured(spark, trusted))
+    model = fit_quality(*(measured(spark, texts, strangeness) for texts in (trusted, corpus)))
+    texts = [*trusted, *corpus, *good[1400:], *map(garbled, range(2000, 2100))]
+    scores = np.array(apply(spark, model.score(text_stats("text", strangeness)), texts))
+    of_trusted, of_corpus, of_good, of_garbled = np.split(scores, [600, 2000, 2100])
+    assert of_good.min() >= 0.7 > of_garbled.max()
+
+    on_bad = max(of_corpus.mean() - model.prior * of_trusted.mean(), 0)
+    penalty = (1e-5 + 0.04 / 600) * np.sum(model.weights[1:] ** 2) / 2
+    assert model.risk == pytest.approx(model.prior * (1 - of_trusted.mean()) + on_bad + penalty)
 
 
 def test_a_quality_fit_that_is_cut_short_says_so(spark):
@@ -147,7 +190,7 @@ def test_a_quality_fit_that_is_cut_short_says_so(spark):
     assert not fit_quality(measured(spark, good), corpus, prior=0.5, max_steps=2).converged
 
 
-def test_without_trusted_texts_nothing_is_rejected(spark):
+def test_without_trusted_texts_only_those_without_words_are_rejected(spark):
     corpus = measured(spark, [junk(1), None])
     scores = corpus.select(fit_quality(corpus.limit(0), corpus).score(F.col("stats"))).collect()
-    assert [row[0] for row in scores] == [1, 1]
+    assert [row[0] for row in scores] == [1, 0]
