@@ -35,6 +35,7 @@ from earshot.llm.words import (
     count_values,
     grams,
     look_up,
+    map_texts,
     mix,
     offsets_of,
     ranges,
@@ -102,6 +103,32 @@ class Similarity:
 
         return partners
 
+    def loners(self, members: DataFrame) -> DataFrame:
+        """The nodes whose texts have so many shingles of their own that no two can be similar.
+
+        Shingles that no other text of the group has count against every pair. Two sets are
+        dissimilar if each has enough of them to use up half of what its other shingles allow.
+        """
+        shared, whole = self.ratio
+
+        def spell_out(texts: pa.Array) -> pa.Array:
+            hashes, sizes = self.shingle_sets(texts)
+            return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), hashes.view(int))
+
+        sets = members.withColumn("shingles", map_texts("payload", spell_out, "array<bigint>"))
+        n_texts = members.groupBy("group", "node").count()
+        return (
+            sets.selectExpr("group", "node", "size(shingles) AS n", "explode(shingles) AS shingle")
+            .groupBy("group", "shingle")
+            .agg(F.expr("count(*) AS holders"), F.expr("min(node) AS node"), F.expr("min(n) AS n"))
+            .where("holders = 1")
+            .groupBy("group", "node", "n")
+            .agg(F.count("*").alias("n_own"))
+            .where(f"2 * {shared} * n_own > {whole - shared} * (n - n_own)")
+            .join(n_texts.where("count = 1"), ["group", "node"], "left_semi")
+            .select("group", "node")
+        )
+
     def _chunk_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = blank_separated_words(texts)
         n_words = np.diff(row_offsets(words.rows, len(texts)))
@@ -151,7 +178,8 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches."""
-        links = tiles.spanning_links(self.members, self.texts, self.similarity.matcher)
+        matcher, screen = self.similarity.matcher, self.similarity.loners
+        links = tiles.spanning_links(self.members, self.texts, matcher, screen)
         return tiles.with_classes(self.sets, links, "component_id").drop("representative")
 
     def pairs(self) -> DataFrame:

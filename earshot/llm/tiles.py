@@ -13,10 +13,11 @@ more than two shards however large the group is.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.components import connected_components
@@ -30,6 +31,14 @@ SHARD_BYTES = 4 << 20
 # rows to the indexes of those that match it and the measure of each match.
 Partners = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
 Matcher = Callable[[pa.Array], Partners]
+# Given rows of ``group``, ``node`` and ``payload``, a screen returns the group and node of some
+# *loners*: nodes of which no two in one group match.
+Screen = Callable[[DataFrame], DataFrame]
+
+# Nodes of the core are connected already, and loners cannot be. Neither meet their own kind.
+OPEN, LONER, CORE = range(3)
+# Loners are looked for only where more shards than this would otherwise all meet each other.
+FEW_SHARDS = 2
 
 
 def with_representatives(items: DataFrame, content: str) -> DataFrame:
@@ -71,17 +80,20 @@ def merge_buckets(entries: DataFrame) -> DataFrame:
 
 def matching_pairs(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Every two matching nodes of a group, once, as ``low``, ``high`` and ``measure``."""
-    unsettled = _with_loads(members, payloads).withColumn("settled", F.lit(False))
+    unsettled = _with_loads(members, payloads).withColumn("kind", F.lit(OPEN))
     return _compare(_covering_tiles(materialize(unsettled)), payloads, matcher, False).distinct()
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+def spanning_links(
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, screen: Screen | None = None
+) -> DataFrame:
     """Few links that connect exactly the nodes that ``matching_pairs`` would connect.
 
     Nodes that are already connected need no comparison, which makes a large group of near copies
     cost as much as its size instead of its square. Each group is first dealt into shards twice
     over, and the shards are searched alone. In a group of several shards, the nodes outside the
-    largest component found so far are then compared with all the others.
+    largest component found so far are then compared with all the others. A ``screen`` spares that
+    between loners, so a large group that shares only a template costs its size too.
     """
     loaded = materialize(_with_loads(members, payloads))
     sizes = loaded.groupBy("group").agg(F.ceil(F.sum("load") / SHARD_BYTES).alias("n_shards"))
@@ -103,8 +115,11 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) ->
     )
     weights = rooted.groupBy("group", "root").agg(F.sum("load").alias("load"))
     cores = weights.groupBy("group").agg(F.max_by("root", F.struct("load", "root")).alias("core"))
-    marked = rooted.join(materialize(cores), "group").withColumn("settled", F.expr("root = core"))
-    rest = _compare(_covering_tiles(materialize(marked)), payloads, matcher, True)
+    kind = F.expr(f"if(root = core, {CORE}, {OPEN})")
+    marked = materialize(rooted.join(materialize(cores), "group").withColumn("kind", kind))
+    if screen:
+        marked = _with_loners(marked, payloads, screen)
+    rest = _compare(_covering_tiles(marked), payloads, matcher, True)
     return rest.drop("measure").union(roots)
 
 
@@ -114,20 +129,32 @@ def _with_loads(members: DataFrame, payloads: DataFrame) -> DataFrame:
     return members.join(payloads.groupBy("node").agg(load.alias("load")), "node")
 
 
-def _covering_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which any two nodes of a group meet, unless both are ``settled``."""
+def _with_loners(members: DataFrame, payloads: DataFrame, screen: Screen) -> DataFrame:
+    """Change the ``kind`` of the loners among the open nodes of groups that have many."""
+    unsettled = members.where(F.col("kind") == OPEN)
+    loads = unsettled.groupBy("group").agg(F.sum("load").alias("load"))
+    crowded = materialize(loads.where(F.col("load") > FEW_SHARDS * SHARD_BYTES))
+    if crowded.isEmpty():
+        return members
+    suspects = unsettled.join(crowded, "group", "left_semi").join(payloads, "node")
+    loners = screen(suspects.select("group", "node", "payload")).withColumn("found", F.lit(LONER))
+    screened = members.join(loners, ["group", "node"], "left")
+    return materialize(screened.withColumn("kind", F.coalesce("found", "kind")))
 
-    def n_shards(condition: str) -> Column:
-        return F.expr(f"ceil(sum(if({condition}, load, 0)) / {SHARD_BYTES})")
 
-    sizes = members.groupBy("group").agg(
-        n_shards("NOT settled").alias("n_open"), n_shards("settled").alias("n_settled")
-    )
-    return members.join(materialize(sizes.where("n_open > 0")), "group").selectExpr(
+def _covering_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which any two nodes of a group meet, unless both are loners or in the core."""
+    shards = (f"ceil(sum(if(kind = {k}, load, 0)) / {SHARD_BYTES})" for k in (OPEN, LONER, CORE))
+    edges = ", ".join(accumulate(shards, "{} + {}".format, initial="0L"))
+    sizes = members.groupBy("group").agg(F.expr(f"array({edges}) AS edges"))
+    before = "slice(sequence(0, edges[kind]), 1, int(edges[kind]))"
+    first_after = f"if(kind = {OPEN}, 0, edges[kind + 1])"
+    after = f"array_remove(sequence({first_after}, edges[3]), edges[3])"
+    return members.join(materialize(sizes.where(f"edges[{CORE}] > 0")), "group").selectExpr(
         "group",
         "node",
-        "if(settled, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open)) shard",
-        "explode(sequence(0, n_open + if(settled, 0, n_settled) - 1)) AS other_shard",
+        "edges[kind] + pmod(xxhash64(node), edges[kind + 1] - edges[kind]) AS shard",
+        f"explode(concat({before}, {after})) AS other_shard",
     )
 
 

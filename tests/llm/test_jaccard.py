@@ -94,6 +94,32 @@ def test_a_large_group_of_near_copies_costs_its_size_not_its_square(spark, monke
     assert compared.value < 4 * len(rows)
 
 
+def test_a_large_group_that_shares_only_a_template_costs_its_size_too(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SHARD_NODES", 16)
+    template, sent = words(1, 200), spark.sparkContext.accumulator(0)
+    own = [[f"own{n}x{k}" for k in range(25 if n > 5 else 40)] for n in range(300)]
+    own += [own[0][:-1], own[9][:-1], own[10][:8]]
+    rows = [(n, " ".join(template + some)) for n, some in enumerate(own[:-1])]
+    # Under a second template, one short text is similar to nearly all the others.
+    rows += [(1000 + n, " ".join(template[::-1] + own[n])) for n in range(-1, 70)]
+    similarity = Similarity(4, 0.85)
+    join = JaccardJoin.of(documents(spark, rows), similarity)
+
+    def counting_matcher(texts):
+        sent.add(len(texts))
+        return similarity.matcher(texts)
+
+    links = tiles.spanning_links(join.members, join.texts, counting_matcher, similarity.loners)
+    sets = {doc_id: shingles(text, 4) for doc_id, text in rows}
+    expected = smallest_reached(sets, all_links(sets, "0.85"))
+    assert smallest_reached(sets, links.collect()) == expected
+    assert len(set(expected.values())) == 307
+
+    screened = sent.value
+    tiles.spanning_links(join.members, join.texts, counting_matcher).collect()
+    assert screened < min(7 * join.members.count(), (sent.value - screened) / 2)
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
