@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
 input tables. All stages but the last return the columns that they were given, extra ones too, and
-every stage turns an empty table into an empty one.
+every stage turns an empty table into an empty one. Texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -12,23 +12,28 @@ from pyspark.sql import functions as F
 
 from earshot.llm.decontamination import Contamination
 from earshot.llm.jaccard import Similarity, drop_near_duplicates
-from earshot.llm.jobs import GOOD_SCORE, fit_quality_to_labels, measure_documents, token_lengths
-from earshot.llm.packing import pack_batches
+from earshot.llm.jobs import GOOD_SCORE, fit_quality_to_labels
+from earshot.llm.packing import pack_texts
 from earshot.llm.secret_scan import redact_secrets
 from earshot.llm.tables import read_corpus_table
-from earshot.llm.text_stats import text_stats
+from earshot.llm.tokens import Vocabulary
+from earshot.sources.files import fingerprint
+from earshot.sources.outputs import current_release, publish
+from earshot.sources.tables import table_path
 from earshot.sources.workspace import fresh_folder
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+END_ID = 2
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, after learning from the trusted documents.
 
-    Each row is judged by its text alone, and a null text like an empty one. If none of the
-    documents is trusted, all of them stay.
+    Each row is judged by its text alone, so repeated rows fare alike. A text that is null or has
+    no words goes. If none of the documents is trusted, all others stay.
     """
-    labels = read_corpus_table(spark, sf_dir, "labels")
-    model = fit_quality_to_labels(measure_documents(docs), labels)
-    return docs.where(model.score(text_stats("text")) >= GOOD_SCORE)
+    model, stats, _ = fit_quality_to_labels(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return docs.where(model.score(stats) >= GOOD_SCORE)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,19 +45,29 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that holds half or more of a benchmark item; null and empty texts stay."""
+    """Drop each row that holds half or more of a benchmark item.
+
+    Each row is judged by its own text, also a repeated one. Null and empty texts stay.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return Contamination.find(docs, benchmark).remove_from(docs)
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and count ``n_chars`` anew: null for a null text."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace secrets by a placeholder, row by row; all rows stay.
+
+    If there is a column ``n_chars``, it is counted anew: null for a null text.
+    """
+    recounted = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
+    return redact_secrets(docs).withColumns(recounted)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a batch; a null or empty text has just its end token."""
-    return pack_batches(token_lengths(docs))
+    """Place every token of every row, repeated or not, in a sequence of a batch, with its id.
+
+    A null or empty text has just its end token, and a long one fills several sequences.
+    """
+    return pack_texts(docs, Vocabulary.load(spark), END_ID)
 
 
 STAGES = [
@@ -67,13 +82,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, and return the batches.
 
-    Each stage's result is written to ``<output>/<stage>`` as Parquet and read from there by the
-    next, so a lost executor costs part of one stage at most. ``output`` defaults to a new folder
-    under ``spark.checkpoint.dir``.
+    Each stage's result is published in ``<output>/<stage>`` as Parquet and read from there by the
+    next. Run again with the same ``output`` and unchanged inputs, it goes on after the last stage
+    that finished. ``output`` defaults to a new folder under ``spark.checkpoint.dir``.
     """
     folder = output or fresh_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
+    sources = [fingerprint(spark, table_path(sf_dir, table)) for table in INPUT_TABLES]
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        release = current_release(spark, f"{folder}/{name}")
+        if release is None or release.notes["sources"] != sources:
+            with publish(spark, f"{folder}/{name}") as release:
+                release.write("rows", stage(spark, docs, sf_dir))
+                release.notes["sources"] = sources
+        docs, sources = release.read("rows"), [*sources, release.version]
     return docs

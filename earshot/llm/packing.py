@@ -6,9 +6,14 @@ from collections import Counter, deque
 from collections.abc import Mapping
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.llm.spelling import strings_of
+from earshot.llm.tokens import Vocabulary
+from earshot.llm.words import map_texts, offsets_of, utf8_bytes
 from earshot.operators.ranking import number_rows
 from earshot.sources.tables import literal_table
 from earshot.sources.workspace import materialize
@@ -20,6 +25,7 @@ def pack_batches(
     n_buckets: int = 16,
     token_budget: int = 65_536,
     seed: int = 0,
+    id_bytes: int = 0,
 ) -> DataFrame:
     """Place every token of the documents in ``lengths`` (``doc_id``, ``n_tokens``) in a batch.
 
@@ -34,15 +40,22 @@ def pack_batches(
     Returns:
         A row per sequence: ``doc_id``, ``piece`` (from 0), ``token_offset`` and ``n_tokens`` within
         the document, ``bucket`` (from 0), ``padded_length``, ``batch_id`` (from 0, without gaps)
-        and the ``slot`` in that batch.
+        and the ``slot`` in that batch. Given ``id_bytes``, the binary ``token_ids`` of ``lengths``
+        are cut along, at that many bytes a token.
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("a bucket is needed, and a sequence of max_length must fit the budget")
+    carried = ["token_ids"] if id_bytes else []
+    cut = f"substring(token_ids, int(col) * {id_bytes} + 1, {max_length * id_bytes}) AS token_ids"
     sequences = materialize(
-        lengths.selectExpr("doc_id", "bigint(n_tokens) AS total")
+        lengths.selectExpr("doc_id", "bigint(n_tokens) AS total", *carried)
         .selectExpr("*", f"posexplode(if(total > 0, sequence(0, total - 1, {max_length}), NULL))")
         .selectExpr(
-            "doc_id", "pos piece", "col token_offset", f"least(total - col, {max_length}) n_tokens"
+            "doc_id",
+            "pos AS piece",
+            "col AS token_offset",
+            f"least(total - col, {max_length}) AS n_tokens",
+            *([cut] if carried else []),
         )
     )
     # The histogram, and the table made from it, have at most max_length rows.
@@ -63,6 +76,30 @@ def pack_batches(
     )
 
 
+def pack_texts(docs: DataFrame, vocabulary: Vocabulary, end_id: int, **options) -> DataFrame:
+    """:func:`pack_batches` of the whole texts, each sequence with its array of ``token_ids``.
+
+    Every text is followed by ``end_id``, so a null or empty one is a sequence of just that.
+    """
+    id_type = np.min_scalar_type(max(vocabulary.n_ids - 1, end_id)).newbyteorder("<")
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, sizes = vocabulary.encoder().encode(texts)
+        ended = np.insert(ids, sizes.cumsum(), end_id).astype(id_type)
+        return strings_of(ended, offsets_of(sizes + 1) * id_type.itemsize).cast(pa.binary())
+
+    @F.arrow_udf("array<int>")
+    def widen(packed: pa.Array) -> pa.Array:
+        data, offsets = utf8_bytes(packed)
+        starts = (offsets // id_type.itemsize).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, data.view(id_type).astype(np.int32))
+
+    encoded = docs.select("doc_id", map_texts("text", encode, "binary").alias("token_ids"))
+    lengths = encoded.selectExpr("*", f"length(token_ids) div {id_type.itemsize} AS n_tokens")
+    batches = pack_batches(lengths, id_bytes=id_type.itemsize, **options)
+    return batches.select(*batches.drop("token_ids").columns, widen("token_ids").alias("token_ids"))
+
+
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """At most ``n_buckets`` rising lengths such that padding up to the next one adds the least.
 

@@ -3,7 +3,7 @@
 import hashlib
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
@@ -124,8 +124,7 @@ def test_secret_digests_match_the_plain_patterns(spark, corpus_dir, texts):
 def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest(spark, tmp_path):
     passage = prose(900, 40)
     clean = [(n, prose(n, 20 + n)) for n in range(200)] + [(200, VERY_LONG), (None, prose(901, 80))]
-    clean += [(201, None), (202, "")]
-    spoilt = [(300 + n, junk(n)) for n in range(45)]
+    spoilt = [(300 + n, junk(n)) for n in range(45)] + [(201, None), (202, "")]
     copies = [(400, prose(150, 170)), (401, prose(160, 180) + " Kalo."), clean[7]]
     leak = [(500, f"{prose(902)} {passage}")]
     # The key is made up for the test.
@@ -145,5 +144,25 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest(spark, tmp_pat
         assert bag(docs, "doc_id", "text") == Counter(clean + also_kept), name
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
 
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).groupBy("doc_id").sum("n_tokens")
-    assert dict(packed.collect()) == {i: len(ids_of(text)) + 1 for i, text in clean + redacted}
+    packed = defaultdict(list)
+    for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).orderBy("piece").collect():
+        assert (len(packed[row.doc_id]), len(row.token_ids)) == (row.token_offset, row.n_tokens)
+        packed[row.doc_id] += row.token_ids
+    assert packed == {doc_id: [*ids_of(text), 2] for doc_id, text in clean + redacted}
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(
+    spark, sample_dir, no_corpus, output, monkeypatch
+):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.count())
+        return docs.where("raise_error('stopped') IS NULL" if len(calls) == 2 else "doc_id < 5")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, sample_dir, output=output)
+    assert corpus_pipeline.run(spark, sample_dir, output=output).count() == 5
+    assert corpus_pipeline.run(spark, no_corpus, output=output).count() == 0
+    assert calls[1:] == [5, 5, 0, 0]

@@ -20,6 +20,8 @@ from earshot.llm.token_files import read_token_files, write_token_files
 from earshot.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpus import VERY_LONG, documents, prose
 
+if "TOKENIZER_DIR" not in os.environ:
+    pytest.fail("set TOKENIZER_DIR to the folder that holds the vocabularies", pytrace=False)
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (FOLDER / tokens.DEFAULT_VOCABULARY).read_text()
 TOKENIZER = Tokenizer.from_str(DEFINITION)
