@@ -12,9 +12,9 @@ stay where they are; see :mod:`resident`.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import TypeVar
 
 import numpy as np
@@ -25,9 +25,10 @@ from earshot.operators.factorization.layout import Layout, MatrixKey, Shape, Sta
 from earshot.operators.factorization.resident import Report, Resident
 from earshot.operators.factors import FactorModel
 from earshot.operators.matrix import FilledMatrix
+from earshot.session import overlapped
 
 # The vectors of all of a job's iterations stay cached until the next job begins.
-ITERATIONS_PER_JOB = 13
+ITERATIONS_PER_JOB = 9
 
 Fit = TypeVar("Fit")
 
@@ -95,14 +96,20 @@ class Trainer:
         """
         if self.blocks is None:
             return self, {}
-        blocks, log = self.blocks, []
-        for remaining in range(iterations, 0, -ITERATIONS_PER_JOB):
-            opening = self._opening() if blocks.sender is None else []
-            moves = self._turns(rule) * min(remaining, ITERATIONS_PER_JOB)
-            # The cells that the users keep are audited when they next see the artists.
-            is_closing = self.setup.audit and remaining <= ITERATIONS_PER_JOB
-            blocks, reports = blocks.run(opening + moves, self._turns()[0] if is_closing else None)
-            log += map(self._totals, reports[len(opening) :])
+        blocks, opening = self.blocks, self._opening() if self.blocks.sender is None else []
+
+        def jobs() -> Iterator[Callable[[], list[Report]]]:
+            nonlocal blocks
+            for done in range(0, iterations, ITERATIONS_PER_JOB):
+                moves = self._turns(rule) * min(iterations - done, ITERATIONS_PER_JOB)
+                # The cells that the users keep are audited when they next see the artists.
+                is_closing = self.setup.audit and done + ITERATIONS_PER_JOB >= iterations
+                closing = self._turns()[0] if is_closing else None
+                blocks, job = blocks.plan(moves if done else opening + moves, closing)
+                yield job
+
+        reports = chain.from_iterable(overlapped(self.layout.cells.sparkSession, jobs()))
+        log = [self._totals(report) for report in reports][len(opening) :]
 
         def report(matrix: int, shape: Shape, step: int) -> Iteration:
             users, artists = log[step][matrix], log[step + 1][matrix]

@@ -119,15 +119,18 @@ class Resident:
         )
         return cls(grids, labels, [_cached(own) for own in cells], states)
 
-    def run(
+    def run(self, turns: Sequence[tuple[int, Step]]) -> tuple[Resident, list[Report]]:
+        """Take ``turns``, each a side and its step, as one job; this point stays usable."""
+        later, job = self.plan(turns)
+        return later, job()
+
+    def plan(
         self, turns: Sequence[tuple[int, Step]], trial: tuple[int, Step] | None = None
-    ) -> tuple[Resident, list[Report]]:
-        """Take ``turns``, each a side and its step, as one job; this point stays usable.
+    ) -> tuple[Resident, Callable[[], list[Report]]]:
+        """The point after ``turns``, and the job that gets there and reports on each.
 
         A ``trial`` is one more turn that is reported but leaves no trace.
         """
-        for spent in (state for own in self.path for state in own[:-1]):
-            spent.unpersist()
         all_turns = [*turns, trial] if trial else turns
         # Every turn is part of its successors' lineage, so its code is kept out of them.
         tasks = [partial(_take_turn, self.grids, step) for _, step in all_turns]
@@ -153,12 +156,17 @@ class Resident:
             age = 0
             for state in states:
                 state.checkpoint()
-        log = self._read_logs(ends)
-        reports = [[log[(grid.pairs.start, *place)] for grid in self.grids] for place in places]
-        return replace(self, states=states, sender=turns[-1][0], path=path, age=age), reports
+
+        def job() -> list[Report]:
+            for spent in (state for own in self.path for state in own[:-1]):
+                spent.unpersist()
+            log = self._read_logs(ends)
+            return [[log[(grid.pairs.start, *place)] for grid in self.grids] for place in places]
+
+        return replace(self, states=states, sender=turns[-1][0], path=path, age=age), job
 
     def _exchange(self, sent: RDD) -> RDD:
-        n_pairs = sent.getNumPartitions()
+        n_pairs = self.grids[-1].pairs.stop
         parcels = sent.flatMap(lambda record: record[1]["parcels"] if record[1] else ())
         arrived = parcels.partitionBy(n_pairs)
         if any(len(grid.pairs) > grid.n_columns for grid in self.grids):
@@ -201,7 +209,7 @@ def combine(summaries: RDD, merge: Callable[[Any, Any], Any]) -> dict:
 
 
 def _cached(rdd: RDD) -> RDD:
-    return rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    return rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _grid_of(grids: Sequence[Grid], pair: int) -> Grid:

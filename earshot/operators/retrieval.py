@@ -43,18 +43,24 @@ PageReader = Callable[[pa.Table], Page]
 
 @dataclass(frozen=True)
 class Catalog:
-    """A model's ``artists`` with their ``page``; and the ``longest`` of each page but the first."""
+    """A model's ``artists`` with their ``page``.
+
+    Attributes:
+        longest: the greatest length in each page but the first.
+        only_page: all the artists, if they fit one page and have been fetched already.
+    """
 
     artists: DataFrame
     longest: list[float]
     rank: int
+    only_page: pa.Table | None = None
 
     @classmethod
     def of(cls, model: FactorModel) -> Catalog:
         artists = model.artists.selectExpr("artist", "factors", "0 AS page")
         head = artists.limit(PAGE_SIZE + 1).toArrow()
         if len(head) <= PAGE_SIZE:
-            return cls(artists.sparkSession.createDataFrame(head, artists.schema), [], model.rank)
+            return cls(artists, [], model.rank, head)
         measured = artists.withColumn("length", norm("factors", model.rank))
         numbered = number_rows(measured, [F.desc("length"), "artist"], "position")
         paged = numbered.withColumn("page", F.expr(f"int(position div {PAGE_SIZE})"))
@@ -103,7 +109,8 @@ class ArtistIndex:
         )
         floors = {pick.user_id: pick.prediction for pick in exact}
         rows = [{"artist": a, "factors": tastes[u], "floor": floors[u]} for u, _, a, _ in exact]
-        picks, index = pa.Table.from_pylist(rows), cls(replace(catalog, artists=artists), axes, 0.0)
+        picks = pa.Table.from_pylist(rows)
+        index = cls(Catalog(artists, catalog.longest, model.rank), axes, reach=0.0)
         if not exact:
             return index
 
@@ -169,7 +176,7 @@ def _search(
     read_page: PageReader,
     decimals: int | None = None,
 ) -> DataFrame:
-    first_page = catalog.artists.where("page = 0").toArrow()
+    first_page = catalog.only_page or catalog.artists.where("page = 0").toArrow()
     picks = _search_page(_with_heard(users, cells, first_page), first_page, n, read_page)
     if not catalog.longest:
         return _slots(picks)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -63,3 +63,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def overlapped(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run Spark actions one after another, each while the next is drawn; return their results."""
+    results, running = [], None
+    with ThreadPoolExecutor(1) as pool:
+        for action in actions:
+            results += [running.result()] if running else []
+            running = pool.submit(inheritable_thread_target(spark)(action))
+    return [*results, running.result()] if running else []
