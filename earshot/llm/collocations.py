@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from earshot.llm.suffix_trees import GROUP_SUFFIXES, count_phrases
 from earshot.llm.words import whole_text
 from earshot.operators.joins import attach
 from earshot.operators.ranking import top_per_group
-from earshot.session import shuffle_partitions
 from earshot.sources.workspace import materialize
 
 UNKNOWN_LANGUAGE = "und"
@@ -38,14 +39,14 @@ def mine_collocations(
     Every row counts, also a repeated one. A null text is empty and a null language is 'und'. Other
     columns are not read, and an empty table has no phrases.
     """
-    if max_words < 2 or min(min_count, budget) < 1:
-        raise ValueError("a phrase needs two words, and count and budget must be positive")
+    if max_words < 2 or min(n, min_count, budget) < 1:
+        raise ValueError("a phrase needs two words, and the other numbers must be positive")
     lang = F.coalesce(F.make_valid_utf8("lang"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), whole_text("text").alias("text"))
     counts = materialize(count_phrases(texts, max_words, min_count, budget))
 
-    # One language may hold most phrases, so they first compete in heats.
-    heat = F.pmod(F.xxhash64("phrase"), shuffle_partitions(docs.sparkSession))
+    # One language may hold most phrases, so they first compete in heats as large as its final.
+    heat = F.pmod(F.xxhash64("phrase"), math.isqrt(counts.count() // n) + 1)
     order = [F.desc("score"), F.desc("a"), "phrase"]
     entrants = score_phrases(counts, subsumed_percent).withColumn("heat", heat)
     finalists = top_per_group(entrants, ["lang", "heat"], order, n)
