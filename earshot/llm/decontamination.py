@@ -4,7 +4,8 @@ A *seed* is a run of ``min_match`` words. One scan cuts each document down to it
 words in seeds that a fixed-size bitmap of the benchmark's seeds lets through; most documents have
 none. Excerpts are joined to items on their seeds, and each pair that shares enough is tiled.
 No text is shuffled, equal excerpts are tiled once, and the benchmark may be of any size. A page
-that holds a whole benchmark meets its items in bounded batches, not once for each of them.
+that holds a whole benchmark meets its items in bounded batches, not once for each of them. A prompt
+that many items share is tiled once for all of them; see :mod:`benchmarks`.
 """
 
 from __future__ import annotations
@@ -17,23 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.llm.benchmarks import Patterns, hash_with_gaps, places_under, row_lists, split_items
 from earshot.llm.sieve import unlisted_rows
 from earshot.llm.string_tiling import Tile, tile_each
-from earshot.llm.words import (
-    bare_words,
-    chunk_batches,
-    grams,
-    map_texts,
-    row_offsets,
-    whole_text,
-)
+from earshot.llm.words import bare_words, chunk_batches, grams, row_offsets, whole_text
 from earshot.operators.bitmaps import bit_words
+from earshot.operators.joins import attach
 from earshot.sources.workspace import materialize
 
 BITMAP_WORDS_PER_SEED = 16
 MAX_BITMAP_WORDS = 1 << 22
-# A seed in more items than this is a stock phrase, and is kept out of the join where possible.
-STOCK_PHRASE_ITEMS = 8
 # An excerpt is sent out and indexed once for candidate items of about this many words in all.
 BATCH_WORDS = 1 << 17
 
@@ -48,10 +42,15 @@ class Contamination:
     at least ``min_match`` words cover ``threshold`` of its words or more. Each row is judged by its
     own text, also if its id is null or repeated. Null and empty texts are clean, items of fewer
     than ``min_match`` words are too short to count, and a repeated item counts once. Other columns
-    are not read. With an empty benchmark all documents are clean.
+    are not read. Texts of any length are read whole. With an empty benchmark all rows are clean.
+
+    Attributes:
+        matches: per ``excerpt``, runs of ``n_items`` leaked items from ``item`` on, with the same
+            ``tiles``. The first of a run is the most covered.
     """
 
     rows: DataFrame
+    items: DataFrame
     matches: DataFrame
 
     @classmethod
@@ -61,23 +60,27 @@ class Contamination:
         """Search all of ``docs`` for all items (``item_id``, ``text``) of ``benchmark``."""
         if min_match < 1 or not 0 < threshold <= 1:
             raise ValueError("tiles need a word, and the threshold must be above 0 and at most 1")
-        items = materialize(_items(benchmark, min_match, threshold))
+        items = materialize(split_items(benchmark, min_match, threshold))
         rows = materialize(_excerpts(docs, items, min_match))
         excerpts = rows.where("excerpt IS NOT NULL").select("excerpt", "words", "seeds")
         excerpts = materialize(excerpts.dropDuplicates(["excerpt"]))
-        tiled = materialize(_tiled(_candidates(excerpts, items, min_match), excerpts, min_match))
-        covered = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["length"])
-        coverage = (covered / F.col("n_words")).alias("coverage")
-        matches = tiled.where(covered >= F.col("needed"))
-        return cls(rows, matches.select("excerpt", "item_id", coverage, "tiles"))
+        patterns = Patterns.of(items, min_match)
+        tiled = _tiled(_candidates(excerpts, patterns.rows, min_match), excerpts, min_match)
+        return cls(rows, patterns.items, materialize(_leaked_runs(tiled)))
 
     def leaks(self) -> DataFrame:
         """Per row and leaked item: ``doc_id``, ``item_id``, ``coverage`` and word ``tiles``."""
-        placed = F.transform(
-            "tiles", lambda tile: tile.withField("doc_start", F.col("places")[tile["doc_start"]])
-        )
-        joined = self.rows.join(self.matches, "excerpt")
-        return joined.select("doc_id", "item_id", "coverage", placed.alias("tiles"))
+
+        def placed(tile: Column) -> Column:
+            start = tile["item_start"]
+            in_item = F.when(F.col("is_template"), F.col("template_places")[start]).otherwise(start)
+            in_doc = F.col("places")[tile["doc_start"]]
+            return tile.withField("item_start", in_item).withField("doc_start", in_doc)
+
+        each = F.expr("explode(sequence(item, item + n_items - 1))")
+        joined = self.rows.join(self._with_items(self.matches.withColumn("item", each)), "excerpt")
+        tiles = F.transform("tiles", placed).alias("tiles")
+        return joined.select("doc_id", "item_id", "coverage", tiles)
 
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the most covered item.
@@ -85,8 +88,9 @@ class Contamination:
         That item's ``item_id`` (the least of several) and ``coverage`` are null and 0 if the row
         is clean.
         """
-        worst = self.matches.groupBy("excerpt").agg(
-            F.count("*").alias("n_items"),
+        leaders = self._with_items(self.matches.drop("tiles"))
+        worst = leaders.groupBy("excerpt").agg(
+            F.sum("n_items").alias("n_items"),
             F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
             F.max("coverage").alias("coverage"),
         )
@@ -106,35 +110,15 @@ class Contamination:
         leaked = self.rows.join(self.matches, "excerpt", "left_semi").select("row_key").distinct()
         return unlisted_rows(docs, _row_key(docs), materialize(leaked))
 
+    def _with_items(self, matches: DataFrame) -> DataFrame:
+        named = attach(matches, {"item": self.items}, "inner")
+        return named.withColumn("coverage", F.col("covered") / F.col("n_words"))
+
 
 def _row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def _lists(rows: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -> pa.Array:
-    return pa.ListArray.from_arrays(row_offsets(rows, n_rows).astype(np.int32), values)
-
-
-def _items(benchmark: DataFrame, min_match: int, threshold: float) -> DataFrame:
-    """Per ``item``: ``item_id``, its ``words``, its ``seeds`` and the covered words ``needed``."""
-
-    def split(texts: pa.Array) -> pa.Array:
-        words = bare_words(texts)
-        terms = (words, grams(words, range(min_match)))
-        lists = [_lists(some.rows, some.hashes.view(int), len(texts)) for some in terms]
-        return pa.StructArray.from_arrays(lists, ["words", "seeds"])
-
-    parts = map_texts("text", split, "struct<words: array<bigint>, seeds: array<bigint>>")
-    needed = F.ceil(F.round(F.size("words") * threshold, 6))
-    return (
-        benchmark.select("item_id", "text")
-        .distinct()
-        .select(F.xxhash64("item_id", "text").alias("item"), "item_id", parts.alias("parts"))
-        .select("item", "item_id", "parts.*")
-        .withColumn("needed", F.greatest(needed, F.lit(min_match)))
-    )
-
-
 def _excerpts(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
     """Per row: ``doc_id``, ``row_key``, and the ``words``, ``places`` and ``seeds`` of its excerpt.
 
@@ -164,12 +148,13 @@ def _excerpts(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
         is_gap = np.insert(np.zeros(len(kept), bool), gaps, True)
         kept = np.insert(kept, gaps, kept[gaps])
         owners, hashes = words.rows[kept], pa.array(words.hashes[kept].view(int), mask=is_gap)
+        places = (kept - first_words[owners]).astype(np.int32)
         columns = {
             "doc_id": chunk["doc_id"],
             "row_key": chunk["row_key"],
-            "words": _lists(owners, hashes, len(chunk)),
-            "places": _lists(owners, (kept - first_words[owners]).astype(np.int32), len(chunk)),
-            "seeds": _lists(rows[hits], seeds[hits], len(chunk)),
+            "words": row_lists(owners, hashes, len(chunk)),
+            "places": row_lists(owners, places, len(chunk)),
+            "seeds": row_lists(rows[hits], seeds[hits], len(chunk)),
         }
         return pa.record_batch(columns)
 
@@ -182,49 +167,32 @@ def _excerpts(docs: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
         whole_text("text").alias("text"),
     )
     schema = "doc_id long, row_key long, words array<long>, places array<int>, seeds array<long>"
-    content = F.transform("words", lambda word: F.coalesce(word, F.lit(0)))
-    excerpt = F.when(F.size("words") > 0, F.xxhash64(content))
+    excerpt = F.when(F.size("words") > 0, hash_with_gaps("words"))
     return keyed.mapInArrow(scan, schema).withColumn("excerpt", excerpt)
 
 
-def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
-    """Each ``excerpt`` with the items of which their common seeds could cover enough.
+def _candidates(excerpts: DataFrame, patterns: DataFrame, min_match: int) -> DataFrame:
+    """Each ``excerpt`` with the patterns of which their common seeds could cover enough.
 
-    Stock phrases would pair many documents with many items. If they cannot cover enough of an
-    item alone, it is joined on its other seeds only, and their words count as ``granted``.
+    An item is also credited with its ``granted`` words, and with what could cover its template.
     """
-
-    def words_under(starts: Column) -> Column:
-        places = F.collect_list(F.sequence(starts, starts + (min_match - 1)))
-        return F.size(F.array_distinct(F.flatten(places)))
-
-    seeds = items.selectExpr("item", "needed", "posexplode(seeds) AS (at, seed)")
-    spread = seeds.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
-    stock = materialize(spread.where(F.col("n_items") > STOCK_PHRASE_ITEMS))
-    per_item = (
-        seeds.join(stock, "seed", "left")
-        .groupBy("item", "needed")
-        .agg(
-            words_under(F.when(F.isnotnull("n_items"), F.col("at"))).alias("in_stock"),
-            F.collect_list(F.struct("at", "seed", "n_items")).alias("seeds"),
-        )
-    )
-    telling = per_item.selectExpr(
-        "item", "needed", "if(in_stock < needed, in_stock, 0) AS granted", "inline(seeds)"
-    ).where("granted = 0 OR n_items IS NULL")
+    facts = ["item", "is_template", "family", "needed", "granted"]
+    seeds = patterns.selectExpr(*facts, "posexplode(seeds) AS (at, seed)")
+    of_template = F.max(F.when(F.col("is_template"), F.col("covered")).otherwise(0))
     return (
         excerpts.selectExpr("excerpt", "explode(array_distinct(seeds)) AS seed")
-        .join(telling, "seed")
-        .groupBy("excerpt", "item", "needed", "granted")
-        .agg(words_under(F.col("at")).alias("covered"))
-        .where("covered + granted >= needed")
-        .select("excerpt", "item")
-        .join(items.drop("seeds"), "item")
+        .join(seeds, "seed")
+        .groupBy("excerpt", *facts)
+        .agg(F.size(places_under(F.col("at"), min_match)).alias("covered"))
+        .withColumn("shared", of_template.over(Window.partitionBy("excerpt", "family")))
+        .where("covered + granted + if(is_template, 0, shared) >= needed")
+        .select("excerpt", "item", "is_template")
+        .join(patterns.drop("seeds"), ["item", "is_template"])
     )
 
 
 def _tiled(candidates: DataFrame, excerpts: DataFrame, min_match: int) -> DataFrame:
-    """Per candidate: ``excerpt``, ``item_id``, its ``n_words``, those ``needed``, and ``tiles``."""
+    """Per candidate: ``excerpt``, ``item``, ``is_template``, ``family``, ``steps``, ``tiles``."""
     tile_type = pa.struct([(name, "int32") for name in Tile._fields])
 
     @F.arrow_udf(f"array<{_TILES}>")
@@ -234,14 +202,38 @@ def _tiled(candidates: DataFrame, excerpts: DataFrame, min_match: int) -> DataFr
         return pa.array(tiles, pa.list_(pa.list_(tile_type)))
 
     words_so_far = F.sum(F.size("words")).over(Window.partitionBy("excerpt").orderBy("item"))
+    pattern = F.struct("item", "is_template", "family", "steps", "words")
     batches = (
         candidates.withColumn("batch", F.floor(words_so_far / BATCH_WORDS))
         .groupBy("excerpt", "batch")
-        .agg(F.collect_list(F.struct("item_id", "needed", "words")).alias("own"))
+        .agg(F.collect_list(pattern).alias("own"))
     )
     return (
         batches.join(excerpts.drop("seeds"), "excerpt")
         .withColumn("tiles", tile("own.words", "words"))
         .selectExpr("excerpt", "inline(arrays_zip(own, tiles))")
-        .selectExpr("excerpt", "own.item_id", "own.needed", "size(own.words) AS n_words", "tiles")
+        .select("excerpt", "own.*", "tiles")
+        .drop("words")
+    )
+
+
+def _leaked_runs(tiled: DataFrame) -> DataFrame:
+    """The runs of leaked items. An item that was tiled itself is cut out of its template's run."""
+    in_family = Window.partitionBy("excerpt", "family").orderBy(F.desc("is_template"), "item")
+    template = F.when(F.col("is_template"), F.struct("end", "covered", "tiles"))
+    own = "item, if(is_template, 0, end - item), false, covered, tiles"
+    following = "after, least(coalesce(t.end, after), next) - after, true, t.covered, t.tiles"
+    return (
+        tiled.selectExpr("*", "aggregate(tiles, 0, (total, tile) -> total + tile.length) covered")
+        .selectExpr("*", "array_max(filter(steps, step -> step.needed <= covered).end) AS end")
+        .withColumns(
+            {
+                "t": F.first(template).over(in_family),
+                "next": F.lead("item").over(in_family),
+                "after": F.expr("if(is_template, item, item + 1)"),
+            }
+        )
+        .selectExpr("excerpt", f"stack(2, {own}, {following})")
+        .toDF("excerpt", "item", "n_items", "is_template", "covered", "tiles")
+        .where("n_items > 0")
     )

@@ -1,5 +1,7 @@
+import random
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -99,3 +101,64 @@ def test_a_page_that_holds_a_whole_benchmark_leaks_every_item(spark, monkeypatch
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     found = Contamination.find(documents(spark, [(1, prose(1))]), table(spark, [], ITEMS))
     assert bag(found.report()) == Counter([(1, False, 0, None, 0)])
+
+
+def leaks_of_all_pairs(rows: list[tuple], benchmark: list[tuple], min_match: int) -> list[tuple]:
+    leaks = []
+    for doc_id, text in rows:
+        for item_id, question in set(benchmark):
+            words = question.split()
+            tiles = tiles_by_trying_everything(words, text.split(), min_match)
+            covered = sum(length for *_, length in tiles)
+            if tiles and 2 * covered >= len(words):
+                leaks.append((doc_id, item_id, covered / len(words), tuple(tiles)))
+    return leaks
+
+
+@pytest.mark.parametrize("min_match", [2, 4])
+def test_families_of_items_leak_as_if_every_pair_were_tiled(spark, min_match):
+    draw = random.Random(min_match)
+    prompts = [item("p", 0, 9), item("p", 0, 5), item("q", 0, 6), ""]
+
+    def filler(most: int) -> str:
+        return " ".join(draw.choices("abcdefg"[: 14 // min_match], k=draw.randint(0, most)))
+
+    def question() -> str:
+        return f"{filler(2)} {draw.choice(prompts)} {filler(12)} {draw.choice(prompts[2:])}"
+
+    benchmark = [(draw.choice([None, *range(60)]), question()) for _ in range(120)]
+    endings = [text[draw.randint(0, 60) :] for _, text in benchmark[:60]]
+    rows = [(n, f"{question()} {ending}") for n, ending in enumerate(endings)]
+    rows += [(60, ""), (61, prompts[0]), (62, f"{prompts[2]} {prompts[0]}")]
+    expected = leaks_of_all_pairs(rows, benchmark, min_match)
+
+    docs = documents(spark, rows)
+    found = Contamination.find(docs, table(spark, benchmark, ITEMS), min_match)
+    assert not found.matches.where("n_items > 1").isEmpty()
+    leaks = [(*row[:3], tuple(map(tuple, row.tiles))) for row in found.leaks().collect()]
+    assert Counter(leaks) == Counter(expected)
+
+    def summary(doc_id: int) -> tuple:
+        own = [leak[1:3] for leak in expected if leak[0] == doc_id]
+        own.sort(key=lambda leak: (-leak[1], leak[0] is not None, leak[0]))
+        return (doc_id, bool(own), len(own), *(own[0] if own else (None, 0)))
+
+    report = [summary(doc_id) for doc_id, _ in rows]
+    assert bag(found.report()) == Counter(report)
+    assert bag(found.remove_from(docs), "doc_id") == Counter(r[:1] for r in report if not r[1])
+
+
+def test_a_prompt_that_is_half_of_every_item_is_tiled_once_for_each_document(spark, monkeypatch):
+    n, prompt, n_tiled, tiled = 400, item("p", 0, 10), [], decontamination._tiled
+
+    def counting(candidates, *others):
+        n_tiled.append(candidates.count())
+        return tiled(candidates, *others)
+
+    monkeypatch.setattr(decontamination, "_tiled", counting)
+    benchmark = [(k, f"{prompt} {item(f'q{k}x', 0, 10)}") for k in range(n)]
+    rows = [(k, f"{prompt} and {item(f'q{k}x', 2, 7)}") for k in range(n)]
+    found = Contamination.find(documents(spark, rows), table(spark, benchmark, ITEMS))
+    assert bag(found.report()) == Counter((k, True, n, k, 0.75) for k in range(n))
+    assert n_tiled == [2 * n]
+    assert found.matches.count() < 3 * n
