@@ -75,7 +75,7 @@ class Page:
 
     def _batches(self, users: np.ndarray) -> Iterable[np.ndarray]:
         """The sorted groups of users that are searched together."""
-        return halve(_directions(users), USER_BATCH)
+        return halve(directions(users), USER_BATCH)
 
     def _best(
         self, users: np.ndarray, floors: np.ndarray, listener: np.ndarray, heard: np.ndarray, n: int
@@ -110,7 +110,7 @@ class Page:
 
     def _ceilings(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The artists, most promising first, and the most that each batch can give each user."""
-        axis = _directions(_directions(users).sum(axis=0))
+        axis = directions(directions(users).sum(axis=0))
         user_along, user_across = _split(users, np.square(users).sum(axis=1), axis)
         along, across = _split(self.offsets, self.energies, axis)
         # The ceiling for a user at the bucket's usual angle; the others deviate by their ``lean``.
@@ -166,7 +166,8 @@ def halve(points: np.ndarray, size: int) -> Iterator[np.ndarray]:
         pending += np.array_split(rows[np.argsort(spread @ widest)], 2)
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length 1; a zero vector stays zero."""
     lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
     return vectors / np.where(lengths > 0, lengths, 1)
 

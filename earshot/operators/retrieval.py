@@ -2,9 +2,10 @@
 
 A prediction is at most the product of the two vectors' lengths (Teflioudi, Gemulla and Mykytiuk,
 2015). So the catalog is cut into *pages* of bounded size, longest vectors first. The first page is
-broadcast and settles most users; the others are shuffled to just the further pages that they still
-need. Within a page, the exact search also prunes by angle, and the quick one opens only the
-sectors that lie in the user's direction.
+broadcast and settles most users. The further ones form bands of 2, 4, 8 ... pages by length, and
+within a band they go by direction, along a tree of :mod:`cones`. A user is shuffled to just those
+that are long enough and point their way. Within a page, the exact search also prunes by angle, and
+the quick one opens only the sectors that lie in the user's direction.
 """
 
 from __future__ import annotations
@@ -20,14 +21,23 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import norm
+from earshot.operators.cones import (
+    CONES,
+    fit_leaves,
+    measure_cones,
+    nearest_leaves,
+    pages_needed,
+    sample_size,
+)
 from earshot.operators.factors import FactorModel, to_numpy
 from earshot.operators.joins import attach, narrow_to
-from earshot.operators.pages import PICKS, SLACK, Page, tie_width
+from earshot.operators.pages import PICKS, Page, tie_width
 from earshot.operators.ranking import number_rows, top_per_group
 from earshot.operators.sectors import SectorPage, assign_sectors, taste_axes
 from earshot.session import concurrently
 from earshot.sources.outputs import Release
-from earshot.sources.workspace import hold, materialize
+from earshot.sources.tables import literal_table
+from earshot.sources.workspace import broadcast_if_small, hold, materialize
 
 LIST_LENGTH = 10
 
@@ -46,13 +56,14 @@ class Catalog:
     """A model's ``artists`` with their ``page``.
 
     Attributes:
-        longest: the greatest length in each page but the first.
+        cones: those of all pages but the first. A band has at most one per page and leaf of the
+            tree taken together, so a billion artists have fewer than 75,000.
         only_page: all the artists, if they fit one page and have been fetched already.
     """
 
     artists: DataFrame
-    longest: list[float]
-    rank: int
+    cones: DataFrame
+    n_pages: int
     only_page: pa.Table | None = None
 
     @classmethod
@@ -60,12 +71,24 @@ class Catalog:
         artists = model.artists.selectExpr("artist", "factors", "0 AS page")
         head = artists.limit(PAGE_SIZE + 1).toArrow()
         if len(head) <= PAGE_SIZE:
-            return cls(artists, [], model.rank, head)
+            return cls(artists, literal_table(artists.sparkSession, [], CONES), 1, head)
         measured = artists.withColumn("length", norm("factors", model.rank))
-        numbered = number_rows(measured, [F.desc("length"), "artist"], "position")
-        paged = numbered.withColumn("page", F.expr(f"int(position div {PAGE_SIZE})"))
-        longest = [length for _, length in sorted(paged.groupBy("page").max("length").collect())]
-        return cls(paged.select(artists.columns), longest[1:], model.rank)
+        by_length = number_rows(measured, [F.desc("length"), "artist"], "position")
+        n_pages = math.ceil(by_length.count() / PAGE_SIZE)
+        stride = math.ceil(n_pages * PAGE_SIZE / sample_size(n_pages))
+        sample = by_length.where(F.col("position") % stride == 0).toArrow().sort_by("position")
+        leaves = fit_leaves(to_numpy(sample["factors"]))
+
+        @F.arrow_udf("bigint")
+        def leaf_of(vectors: pa.Array) -> pa.Array:
+            return pa.array(nearest_leaves(to_numpy(vectors), leaves))
+
+        band = F.expr(f"length(bin(position div {PAGE_SIZE} + 1))")
+        aimed = by_length.withColumns({"band": band, "leaf": leaf_of("factors")})
+        placed = number_rows(aimed, ["band", "leaf", "position"], "place")
+        paged = placed.withColumn("page", F.expr(f"int(place div {PAGE_SIZE})"))
+        cones = _by_page(paged.where("page > 0"), n_pages).applyInArrow(measure_cones, CONES)
+        return cls(paged.select(artists.columns), materialize(cones), n_pages)
 
 
 @dataclass(frozen=True)
@@ -97,40 +120,40 @@ class ArtistIndex:
             page = page.sort_by("artist")
             return page.append_column("sector", [assign_sectors(to_numpy(page["factors"]), axes)])
 
-        def by_page(artists: DataFrame) -> GroupedData:
-            return artists.repartitionById(len(catalog.longest) + 1, "page").groupBy("page")
-
         catalog, heard = Catalog.of(model), narrow_to(cells, sample, "user_id")
         schema = "artist string, factors array<double>, page int, sector int"
+        clustered = _by_page(catalog.artists, catalog.n_pages).applyInArrow(cluster, schema)
         artists, exact = concurrently(
             cells.sparkSession,
-            lambda: materialize(by_page(catalog.artists).applyInArrow(cluster, schema)),
+            lambda: materialize(clustered),
             lambda: sorted(_search(catalog, sample, heard, n, Page).collect()),
         )
         floors = {pick.user_id: pick.prediction for pick in exact}
         rows = [{"artist": a, "factors": tastes[u], "floor": floors[u]} for u, _, a, _ in exact]
         picks = pa.Table.from_pylist(rows)
-        index = cls(Catalog(artists, catalog.longest, model.rank), axes, reach=0.0)
+        index = cls(Catalog(artists, catalog.cones, catalog.n_pages), axes, reach=0.0)
         if not exact:
             return index
 
         def measure(page: pa.Table) -> pa.Table:
             return pa.table({"reach": SectorPage(page, axes, 0.0).reach_needed(picks)})
 
-        needed = by_page(artists).applyInArrow(measure, "reach double").toArrow()["reach"]
-        return replace(index, reach=float(np.quantile(needed, recall, method="higher")))
+        needed = _by_page(artists, catalog.n_pages).applyInArrow(measure, "reach double").toArrow()
+        return replace(index, reach=float(np.quantile(needed["reach"], recall, method="higher")))
 
     def save(self, release: Release) -> ArtistIndex:
-        """Write ``artist_index`` and return the index as stored."""
+        """Write ``artist_index`` and ``artist_cones``, and return the index as stored."""
         release.write("artist_index", self.catalog.artists)
-        release.notes["catalog"] = {"longest": self.catalog.longest, "rank": self.catalog.rank}
+        release.write("artist_cones", self.catalog.cones)
+        release.notes["n_pages"] = self.catalog.n_pages
         release.notes.update(axes=self.axes.tolist(), reach=self.reach)
         return self.load(release)
 
     @classmethod
     def load(cls, release: Release) -> ArtistIndex:
         """The index that :meth:`save` wrote."""
-        catalog = Catalog(release.read("artist_index"), **release.notes["catalog"])
+        artists, cones = release.read("artist_index"), release.read("artist_cones")
+        catalog = Catalog(artists, cones, release.notes["n_pages"])
         return cls(catalog, np.array(release.notes["axes"]), release.notes["reach"])
 
     def recommend(self, users: DataFrame, cells: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -178,26 +201,29 @@ def _search(
 ) -> DataFrame:
     first_page = catalog.only_page or catalog.artists.where("page = 0").toArrow()
     picks = _search_page(_with_heard(users, cells, first_page), first_page, n, read_page)
-    if not catalog.longest:
+    if catalog.n_pages == 1:
         return _slots(picks)
 
-    # An artist shorter than min_length cannot displace the user's last pick.
+    cones = users.sparkSession.sparkContext.broadcast(catalog.cones.toArrow().sort_by("page"))
+
+    @F.arrow_udf("array<int>")
+    def pages_for(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        return pages_needed(cones.value, to_numpy(vectors), floors.to_numpy())
+
     floor = F.expr(f"coalesce(try_element_at(predictions, {n}), double('-inf'))")
-    lowest = floor * (1 - SLACK) - tie_width(decimals)
-    min_length = F.coalesce(F.try_divide(lowest, norm("factors", catalog.rank)), F.lit(0.0))
-    tops = ", ".join(f"{length}D" for length in catalog.longest)
-    picks = materialize(
-        picks.withColumns({"floor": floor, "min_length": min_length}).selectExpr(
-            "*", f"size(filter(array({tops}), top -> top >= min_length)) AS last_page"
-        )
-    )
-    settled, unsettled = picks.where("last_page = 0"), picks.where("last_page > 0")
+    pages = pages_for("factors", floor - tie_width(decimals))
+    picks = materialize(picks.withColumns({"floor": floor, "pages": pages}))
+    settled, unsettled = picks.where("size(pages) = 0"), picks.where("size(pages) > 0")
     if unsettled.isEmpty():
         return _slots(settled)
     further = _search_further_pages(unsettled, catalog.artists, cells, n, read_page)
     return _slots(settled).union(best_of(_slots(unsettled).union(_slots(further)), n, decimals))
 
 
+def _by_page(artists: DataFrame, n_pages: int) -> GroupedData:
+    return artists.repartitionById(n_pages, "page").groupBy("page")
+
+
 def _with_heard(users: DataFrame, cells: DataFrame, artists: pa.Table) -> DataFrame:
     """Add which artists of one page each user has ``heard``; the page bounds the list."""
     names = users.sparkSession.createDataFrame(artists.select(["artist"]))
@@ -233,32 +259,27 @@ def _search_page(users: DataFrame, artists: pa.Table, n: int, read_page: PageRea
 def _search_further_pages(
     users: DataFrame, catalog: DataFrame, cells: DataFrame, n: int, read_page: PageReader
 ) -> DataFrame:
-    """Search the pages from 1 to each user's ``last_page``."""
-    users = users.select("user_id", "factors", "floor", "last_page")
+    """Search each user's ``pages``."""
+    visits = users.selectExpr("user_id", "factors", "floor", "explode(pages) AS page")
 
     # A page is copied once for every USERS_PER_TASK users who need it.
-    stops = dict(users.groupBy("last_page").count().collect())
-    demand = np.cumsum([stops.get(page, 0) for page in range(max(stops), -1, -1)])[::-1]
-    copies = f"array({', '.join(str(math.ceil(d / USERS_PER_TASK)) for d in demand)})[page]"
-    paged = catalog.where(f"page > 0 AND page < {len(demand)}")
+    n_copies = F.ceil(F.count("*") / USERS_PER_TASK).alias("n_copies")
+    demand = broadcast_if_small(visits.groupBy("page").agg(n_copies))
+    paged = catalog.join(demand, "page")
 
+    own_cells = narrow_to(cells, users, "user_id").select("user_id", "artist")
     heard = (
-        attach(
-            narrow_to(cells, users, "user_id").select("user_id", "artist"),
-            {"user_id": users.drop("factors", "floor"), "artist": paged.select("artist", "page")},
-            "inner",
-        )
-        .where("page <= last_page")
+        attach(own_cells, {"artist": paged.select("artist", "page")}, "inner")
         .groupBy("user_id", "page")
         .agg(F.collect_list("artist").alias("heard"))
     )
     visits = (
-        users.selectExpr("user_id", "factors", "floor", "explode(sequence(1, last_page)) AS page")
-        .join(heard, ["user_id", "page"], "left")
-        .selectExpr("*", f"int(pmod(xxhash64(user_id), {copies})) AS copy")
+        visits.join(heard, ["user_id", "page"], "left")
+        .join(demand, "page")
+        .selectExpr("* EXCEPT (n_copies)", "pmod(xxhash64(user_id), n_copies) AS copy")
     )
     pages = paged.selectExpr(
-        "* EXCEPT (page)", "page AS page_no", f"explode(sequence(0, {copies} - 1)) AS copy"
+        "* EXCEPT (page, n_copies)", "page AS page_no", "explode(sequence(0, n_copies - 1)) AS copy"
     )
 
     def search(visitors: pa.Table, artists: pa.Table) -> pa.Table:

@@ -1,8 +1,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from earshot.operators import pages, retrieval, sectors
+from earshot.operators import cones, pages, retrieval, sectors
 from earshot.operators.factors import FactorModel, to_arrow, to_numpy
 from earshot.operators.scoring import predict
 from earshot.plans import recommendations
@@ -60,6 +62,39 @@ def test_further_pages_that_nobody_needs(spark, monkeypatch):
     assert_lists_equal(found, [("u", 1, "a9", 9.0), ("u", 2, "a8", 8.0)])
 
 
+VECTORS = st.lists(st.tuples(*[st.integers(-3, 3)] * 3), min_size=1, max_size=12)
+
+
+@settings(deadline=None)
+@given(VECTORS, VECTORS, st.integers(1, 12))
+def test_a_page_is_needed_whenever_one_of_its_artists_reaches_the_floor(artists, users, n_leaves):
+    artists, users, numbers = np.array(artists) / 7, np.array(users) / 3, np.arange(len(artists))
+    page = {"artist": numbers, "factors": to_arrow(artists), "leaf": numbers % n_leaves}
+    measured = cones.measure_cones(pa.table(page | {"page": [5] * len(artists)}))
+    needed = cones.pages_needed(measured, users, (users @ artists.T).max(axis=1))
+    assert needed.to_pylist() == [[5]] * len(users)
+
+
+def test_among_artists_of_one_length_users_visit_only_the_pages_of_their_genre(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "PAGE_SIZE", 100)
+    random = np.random.default_rng(0)
+    genres = random.standard_normal((16, 14))
+    points = pages.directions(genres[np.arange(3200) % 16] + random.normal(0, 0.1, (3200, 14)))
+    tastes, vectors = points[:100], points[100:]
+    users = {f"u{n:04d}": taste for n, taste in enumerate(tastes)}
+    artists = {f"a{n:04d}": vector for n, vector in enumerate(vectors)}
+    model, cells = factor_model(spark, users, artists), random_cells(3100, 100, 0.01)
+
+    catalog = retrieval.Catalog.of(model)
+    assert dict(catalog.artists.groupBy("page").count().collect()) == dict.fromkeys(range(31), 100)
+    first_page = to_numpy(catalog.artists.where("page = 0").toArrow()["factors"])
+    floors = np.sort(tastes @ first_page.T)[:, -2]
+    needed = cones.pages_needed(catalog.cones.toArrow().sort_by("page"), tastes, floors)
+    assert len(needed.flatten()) / len(users) < catalog.n_pages / 3
+    found = retrieval.recommend_unheard(model, cell_table(spark, cells), n=2)
+    assert_lists_equal(found, score_all_pairs(users, artists, cells, 2))
+
+
 @pytest.mark.parametrize("kind", ["random", "standard_normal"])
 def test_searching_by_sectors_scores_fewer_artists_and_keeps_the_picks(kind):
     draw = getattr(np.random.default_rng(0), kind)
