@@ -17,7 +17,9 @@ from earshot.operators import matrix as matrix_operators
 from earshot.plans import (
     backtests,
     clusters,
+    ingest,
     matrix,
+    pools,
     profile,
     ratings,
     recommendations,
@@ -27,7 +29,7 @@ from earshot.plans import (
 from earshot.sources.outputs import current_release
 from earshot.sources.tables import literal_table
 from tests.checks import assert_same, rows_of
-from tests.datasets import listen, write_tables
+from tests.datasets import archive, csv_line, listen, write_tables
 
 NOON = datetime(2024, 1, 1, 12)
 JAZZ_FILL = 3 - 1.5 / 9
@@ -41,6 +43,8 @@ LISTENS = [
     listen(7, "cy", "rock", 100, country=None, signup_date="Jan 1, 2009"),
     listen(8, "di", "folk", 100, age=60.0),
 ]
+JAZZ = [("jazz", "ann", 2.0), ("jazz", "bob", 1.0)]
+ROCK = [("rock", "ann", 3.0), ("rock", "bob", 4.0), ("rock", "cy", 5.0)]
 
 
 def vectors(axis: str, **first_factors: float) -> list[dict]:
@@ -50,6 +54,9 @@ def vectors(axis: str, **first_factors: float) -> list[dict]:
 @pytest.fixture(scope="module")
 def example(tmp_path_factory) -> str:
     probes = [(0, 2), (1, 0), (2, 1), (0, -1)]
+    requests = [(1, "cy", "jazz"), (1, "cy", "jazz"), (2, "bob", "folk"), (3, "ann", "folk")]
+    # Lines broken on purpose: empty, cut short, with an undefined byte, and with a word for plays.
+    broken = [b"", b"9,eve", b"\x81", csv_line(LISTENS[0] | {"plays": "many"})]
     return write_tables(
         tmp_path_factory.mktemp("example"),
         listens=LISTENS,
@@ -67,6 +74,12 @@ def example(tmp_path_factory) -> str:
             {"probe_id": n, "artist_pos": artist, "user_pos": user}
             for n, (artist, user) in enumerate(probes)
         ],
+        listen_lines=archive({"a": [b"names", *map(csv_line, LISTENS)], "b": [b"names", *broken]}),
+        score_requests=[
+            {"request_id": n, "user_id": user, "artist": artist, "requested_at": NOON}
+            for n, user, artist in requests
+        ],
+        watchlist=[{"entry_id": n, "artist": a} for n, a in enumerate(["jazz", "jazz", "folk"])],
         user_factors=vectors("user_id", ann=1.0, cy=3.0),
         artist_factors=vectors("artist", rock=2.0, jazz=4.0),
         cluster_centers=[
@@ -77,6 +90,92 @@ def example(tmp_path_factory) -> str:
 
 
 EXPECTED = {
+    ingest.csv_reject_counts: [("a", "accepted", 7), ("a", "date", 1), ("a", "header", 1)]
+    + [("b", outcome, 1) for outcome in ("blank", "encoding", "header", "number", "structure")],
+    profile.signup_date_keys: sorted(
+        [(row_id, date(2006, 3, 7), 20060307) for row_id in (1, 2, 3, 5, 6, 8)]
+        + [(4, None, None), (7, date(2009, 1, 1), 20090101)]
+    ),
+    profile.listen_null_counts: sorted(
+        [(name, 0, 8) for name in ("row_id", "artist", "plays", "gender", "age", "signup_date")]
+        + [("user_id", 1, 7), ("artist_id", 8, 0), ("country", 1, 7)]
+    ),
+    profile.listens_without_outlier: [
+        (1, "ann", "rock", 20),
+        (2, "ann", "rock", 40),
+        (3, "ann", "jazz", 40),
+        (5, "bob", "rock", 80),
+        (6, "bob", "jazz", 20),
+        (7, "cy", "rock", 100),
+        (8, "di", "folk", 100),
+    ],
+    profile.demographic_value_counts: [
+        ("age_group", "20-29", 6, 3, 1),
+        ("age_group", "60-69", 1, 1, 2),
+        ("country", "Norland", 6, 3, 1),
+        ("country", "Sudland", 1, 1, 2),
+        ("gender", "F", 1, 0, 3),
+        ("gender", "f", 5, 3, 1),
+        ("gender", "m", 2, 1, 2),
+    ],
+    ratings.rating_distribution: [(1, 2, 2 / 7), (2, 2, 2 / 7), (4, 1, 1 / 7), (5, 2, 2 / 7)],
+    ratings.cohort_listens_sorted: [
+        (1, 2, "ann", "rock", 1.0),
+        (2, 3, "ann", "rock", 2.0),
+        (3, 0, "ann", "jazz", 2.0),
+        (5, 4, "bob", "rock", 4.0),
+        (6, 1, "bob", "jazz", 1.0),
+        (7, 5, "cy", "rock", 5.0),
+    ],
+    matrix.top_artists_per_age_group: [
+        ("20-29", 1, "rock", 12.0, 3),
+        ("20-29", 2, "jazz", 3.0, 2),
+        ("60-69", 1, "folk", 5.0, 1),
+    ],
+    matrix.artists_per_user_histogram: [(1, 1), (2, 2)],
+    matrix.multi_listener_cells: [(*cell, 2) for cell in JAZZ] + [(*cell, 3) for cell in ROCK],
+    matrix.matrix_axis_positions: [
+        ("artist", "jazz", 0),
+        ("artist", "rock", 1),
+        ("user", "ann", 0),
+        ("user", "bob", 1),
+        ("user", "cy", 2),
+    ],
+    matrix.artist_listeners: JAZZ,
+    matrix.top_artist_long_matrix: [
+        ("jazz", "ann", 2, 2.0),
+        ("jazz", "bob", 2, 1.0),
+        ("rock", "ann", 1, 3.0),
+        ("rock", "bob", 1, 4.0),
+        ("rock", "cy", 1, 5.0),
+    ],
+    scoring.score_requested_pairs: [
+        (1, "cy", "jazz", "scored", 12.0),
+        (2, "bob", "folk", "unknown_user", None),
+        (3, "ann", "folk", "unknown_artist", None),
+    ],
+    clusters.feature_vocabulary: [
+        ("age", 0, 8),
+        ("country=Norland", 4, 6),
+        ("country=Sudland", 5, 1),
+        ("gender=F", 1, 1),
+        ("gender=f", 2, 5),
+        ("gender=m", 3, 2),
+    ],
+    clusters.demographic_features: [
+        (1, 25.0, False, 2, 4, 6),
+        (2, 25.0, False, 2, 4, 6),
+        (3, 25.0, False, 2, 5, 6),
+        (4, 120.0, False, 1, 4, 6),
+        (5, 21.0, False, 3, 4, 6),
+        (6, 21.0, False, 3, 4, 6),
+        (7, 25.0, False, 2, None, 6),
+        (8, 60.0, False, 2, 4, 6),
+    ],
+    pools.cluster_rating_counts: [(0, "jazz", 1, 1), (0, "jazz", 2, 1)]
+    + [(0, "rock", rating, 1) for rating in (1, 2, 4, 5)]
+    + [(1, "folk", 5, 1)],
+    recommendations.top_artists_per_user: [("cy", 1, "jazz", 12.0)],
     profile.listen_validation_counts: [
         ("age_implausible", 1, 4),
         ("gender_unknown", 1, 4),
