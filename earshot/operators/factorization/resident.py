@@ -12,6 +12,7 @@ has about twice the root of their number as peers, and not all of them.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -30,6 +31,8 @@ from earshot.session import ByValue
 FEW_PAIRS = 64
 # A lost executor costs about this many turns at most, since the vectors are then checkpointed.
 TURNS_PER_CHECKPOINT = 40
+# A worker that tracks more objects than this before a turn has loaded further libraries.
+MANY_OBJECTS = 20_000
 
 
 @dataclass(frozen=True)
@@ -219,6 +222,7 @@ def _grid_of(grids: Sequence[Grid], pair: int) -> Grid:
 def _take_turn(
     grids: Sequence[Grid], step: Step, continues_log: bool, pair: int, records: Iterable[tuple]
 ) -> Iterator[tuple]:
+    _freeze_libraries()
     cells, state, *parcels = (value for _, value in records)
     if cells is None:
         yield pair, None
@@ -237,6 +241,17 @@ def _take_turn(
     yield pair, turn.state | {"parcels": parcels, "log": log}
 
 
+def _freeze_libraries() -> None:
+    """Keep the worker's loaded libraries out of the garbage collection that ends each task.
+
+    Going through their objects takes as long as a turn, and the next turn has to wait for it.
+    """
+    if len(gc.get_objects()) > MANY_OBJECTS:
+        gc.unfreeze()
+        gc.collect()
+        gc.freeze()
+
+
 def _forward(grids: Sequence[Grid], pair: int, records: Iterable[tuple]) -> Iterator[tuple]:
     """Pass what a row has sent on to the pairs of one column."""
     if parcels := [parcel for _, parcel in records]:
