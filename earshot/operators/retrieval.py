@@ -2,8 +2,8 @@
 
 A prediction is at most the product of the two vectors' lengths (Teflioudi, Gemulla and Mykytiuk,
 2015). So the catalog is cut into *pages* of bounded size, longest vectors first. The first page is
-broadcast and settles most users. The further ones form bands of 2, 4, 8 ... pages by length, and
-within a band they go by direction, along a tree of :mod:`cones`. A user is shuffled to just those
+broadcast and settles most users. The other artists form bands of nearly equal length, and within a
+band they go by direction, along a tree of :mod:`cones`. A user is shuffled to just those pages
 that are long enough and point their way. Within a page, the exact search also prunes by angle, and
 the quick one opens only the sectors that lie in the user's direction.
 """
@@ -43,6 +43,8 @@ LIST_LENGTH = 10
 
 PAGE_SIZE = 65_536
 USERS_PER_TASK = 50_000
+# The lengths in a band differ by this factor at most. The last band takes all shorter artists.
+BAND_RATIO, LAST_BAND = 1.03, 31
 
 # An index is fitted to this many users, and tuned to find this share of their exact picks.
 SAMPLE_USERS = 512
@@ -56,8 +58,8 @@ class Catalog:
     """A model's ``artists`` with their ``page``.
 
     Attributes:
-        cones: those of all pages but the first. A band has at most one per page and leaf of the
-            tree taken together, so a billion artists have fewer than 75,000.
+        cones: those of all pages but the first. There is at most one for each page and one for
+            each leaf in each band, so a billion artists have fewer than 150,000.
         only_page: all the artists, if they fit one page and have been fetched already.
     """
 
@@ -74,7 +76,9 @@ class Catalog:
             return cls(artists, literal_table(artists.sparkSession, [], CONES), 1, head)
         measured = artists.withColumn("length", norm("factors", model.rank))
         by_length = number_rows(measured, [F.desc("length"), "artist"], "position")
-        n_pages = math.ceil(by_length.count() / PAGE_SIZE)
+        is_further = F.col("position") >= PAGE_SIZE
+        n_further, longest = by_length.where(is_further).agg(F.count("*"), F.max("length")).first()
+        n_pages = 1 + math.ceil(n_further / PAGE_SIZE)
         stride = math.ceil(n_pages * PAGE_SIZE / sample_size(n_pages))
         sample = by_length.where(F.col("position") % stride == 0).toArrow().sort_by("position")
         leaves = fit_leaves(to_numpy(sample["factors"]))
@@ -83,7 +87,8 @@ class Catalog:
         def leaf_of(vectors: pa.Array) -> pa.Array:
             return pa.array(nearest_leaves(to_numpy(vectors), leaves))
 
-        band = F.expr(f"length(bin(position div {PAGE_SIZE} + 1))")
+        steps = F.floor(F.log(BAND_RATIO, F.try_divide(F.lit(longest), "length")))
+        band = F.when(is_further, F.least(steps, F.lit(LAST_BAND))).otherwise(-1)
         aimed = by_length.withColumns({"band": band, "leaf": leaf_of("factors")})
         placed = number_rows(aimed, ["band", "leaf", "position"], "place")
         paged = placed.withColumn("page", F.expr(f"int(place div {PAGE_SIZE})"))
