@@ -26,9 +26,12 @@ from earshot.operators.factorization.resident import Report, Resident
 from earshot.operators.factors import FactorModel
 from earshot.operators.matrix import FilledMatrix
 from earshot.session import overlapped
+from earshot.sources.workspace import free_unused
 
 # The vectors of all of a job's iterations stay cached until the next job begins.
 ITERATIONS_PER_JOB = 9
+# Above this load, every half-step is a job of its own, which frees what the one before has left.
+MAX_CHAINED_LOAD = 12_000_000
 
 Fit = TypeVar("Fit")
 
@@ -86,29 +89,43 @@ class Trainer:
         layout = Layout.of(matrix, width, setup.target)
         return cls(layout, setup, layout.settle(start, setup.precision) if layout.shapes else None)
 
+    @property
+    def is_large(self) -> bool:
+        """Whether the relays and vectors of many half-steps are too much to keep at once."""
+        return self.layout.load > MAX_CHAINED_LOAD
+
     def advance(
-        self, rule: Rule, iterations: int
+        self, rule: Rule, iterations: int, keep_start: bool = True, keep_path: bool = False
     ) -> tuple[Trainer, dict[MatrixKey, list[Iteration]]]:
         """Move users and artists in turn by ``rule``, and report on each iteration.
 
+        Without ``keep_start``, this point is given up. With ``keep_path``, a large training keeps
+        the vectors of all these iterations.
+
         Raises:
             FloatingPointError: if the loss stops being finite.
         """
         if self.blocks is None:
             return self, {}
         blocks, opening = self.blocks, self._opening() if self.blocks.sender is None else []
+        spark = self.layout.cells.sparkSession
+        # The cells that the users keep are audited when they next see the artists.
+        trial = self._turns()[0] if self.setup.audit else None
 
         def jobs() -> Iterator[Callable[[], list[Report]]]:
             nonlocal blocks
             for done in range(0, iterations, ITERATIONS_PER_JOB):
                 moves = self._turns(rule) * min(iterations - done, ITERATIONS_PER_JOB)
-                # The cells that the users keep are audited when they next see the artists.
-                is_closing = self.setup.audit and done + ITERATIONS_PER_JOB >= iterations
-                closing = self._turns()[0] if is_closing else None
+                closing = trial if done + ITERATIONS_PER_JOB >= iterations else None
                 blocks, job = blocks.plan(moves if done else opening + moves, closing)
                 yield job
 
-        reports = chain.from_iterable(overlapped(self.layout.cells.sparkSession, jobs()))
+        if self.is_large and iterations:
+            free_unused(spark)
+            turns, send = opening + self._turns(rule) * iterations, self.setup.relays
+            blocks, reports = blocks.run_singly(turns, send, trial, keep_start, keep_path)
+        else:
+            reports = chain.from_iterable(overlapped(spark, jobs()))
         log = [self._totals(report) for report in reports][len(opening) :]
 
         def report(matrix: int, shape: Shape, step: int) -> Iteration:
@@ -138,7 +155,8 @@ class Trainer:
         trainer, done = self, 0
         histories: dict[MatrixKey, list[Iteration]] = {key: [] for key in self.layout.shapes}
         for stretch in stretches:
-            trainer, log = trainer.advance(rule, min(stretch, max_iterations - done))
+            stretch = min(stretch, max_iterations - done)
+            trainer, log = trainer.advance(rule, stretch, keep_start=trainer is self)
             done += stretch
             for key, iterations in log.items():
                 histories[key] += iterations

@@ -44,11 +44,11 @@ class Block:
     def build(cls, side: int, labels: pa.Table, links: pa.Table, n_matrices: int) -> Block:
         """Index a block from its sorted label rows and its link rows, which come in any order."""
         is_cell = links["value"].is_valid().to_numpy()
-        row = pc.index_in(links["label"], labels["label"]).to_numpy()
+        row = links["row"].to_numpy()
 
         # Both ends of an exchange must list its relays alike: by the hub's side, then its label.
-        hub_rank = pc.rank(links["hub"], tiebreaker="dense").to_numpy().astype(np.int64)
-        stride = len(links) + 1
+        hub_rank = links["hub"].to_numpy().astype(np.int64)
+        stride = hub_rank.max(initial=0) + 1
         peer = links["peer"].to_numpy().astype(np.int64) // 2
         relays, relay = np.unique(
             (peer * 2 + (is_cell ^ side)) * stride + hub_rank, return_inverse=True

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import Enum
+from functools import partial
 
 import numpy as np
 
@@ -99,6 +100,28 @@ class Setup:
     audit: bool = False
     precision: type[np.floating] = np.float64
 
+    def relays(self, block: Block, state: dict) -> np.ndarray:
+        """What a block sends to the other side after the half-step that has left this ``state``."""
+        n_matrices = block.base.shape[1]
+        each = map(
+            self._send,
+            map(block.of_matrix, range(n_matrices)),
+            np.hsplit(state["vectors"], n_matrices),
+            state["residuals"],
+        )
+        return np.hstack([own.astype(self.precision, copy=False) for own in each])
+
+    def _send(self, block: Block, vectors: np.ndarray, residuals: np.ndarray | None) -> np.ndarray:
+        """One matrix's relays: what the other side's products need, then what its curvatures do."""
+        if self.target is Target.FILLED_MATRIX:
+            return block.scatter(vectors, block.values)
+        if self.target is Target.CELL_GRADIENTS:
+            weights, squares = residuals, np.square(vectors).sum(axis=1, keepdims=True)
+        else:
+            rows, columns = np.triu_indices(vectors.shape[1])
+            weights, squares = block.values, vectors[:, rows] * vectors[:, columns]
+        return np.hstack([block.scatter(vectors, weights), block.scatter(squares)])
+
 
 @dataclass(frozen=True)
 class HalfStep:
@@ -122,9 +145,9 @@ class HalfStep:
             [None] * n_matrices if moments is None else moments,
             state.get("predictions", [None] * n_matrices),
         )
-        vectors, predictions, outgoing, *figures = zip(*each)
-        state = {"vectors": np.hstack(vectors), "predictions": predictions}
-        return Turn(state, np.hstack(outgoing), *map(np.array, figures))
+        vectors, predictions, residuals, *figures = zip(*each)
+        state = {"vectors": np.hstack(vectors), "predictions": predictions, "residuals": residuals}
+        return Turn(state, partial(self.setup.relays, block, state), *map(np.array, figures))
 
     def _move(
         self,
@@ -147,23 +170,13 @@ class HalfStep:
             drift = 0.0 if earlier is None else np.abs(predictions - earlier).max(initial=0.0)
             maxima = drift, _max_relative_change(before, vectors)
 
-        outgoing = self._send(block, vectors, relays).astype(self.setup.precision, copy=False)
+        residuals = None
+        if self.setup.target is Target.CELL_GRADIENTS:
+            residuals = block.values - block.predict(vectors, relays)
         exact = vectors.astype(float, copy=False)
         gram = exact.T @ exact
         sums = np.concatenate([gram.ravel(), overlap, [error]])
-        return vectors, predictions, outgoing, np.vstack([gram, block.base @ exact]), sums, maxima
-
-    def _send(self, block: Block, vectors: np.ndarray, relays: np.ndarray) -> np.ndarray:
-        """The relays for the other side: what its products need, then what its curvatures do."""
-        if self.setup.target is Target.FILLED_MATRIX:
-            return block.scatter(vectors, block.values)
-        if self.setup.target is Target.CELL_GRADIENTS:
-            weights = block.values - block.predict(vectors, relays)
-            squares = np.square(vectors).sum(axis=1, keepdims=True)
-        else:
-            rows, columns = np.triu_indices(vectors.shape[1])
-            weights, squares = block.values, vectors[:, rows] * vectors[:, columns]
-        return np.hstack([block.scatter(vectors, weights), block.scatter(squares)])
+        return vectors, predictions, residuals, np.vstack([gram, block.base @ exact]), sums, maxima
 
     def _receive(
         self, block: Block, vectors: np.ndarray, relays: np.ndarray, moments: np.ndarray

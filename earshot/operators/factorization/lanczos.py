@@ -161,7 +161,8 @@ def _extend(block: Block, state: dict, relays: np.ndarray, moments: np.ndarray)
 
 def _sent(block: Block, vectors: np.ndarray, first: int) -> Turn:
     sent = np.asfortranarray(vectors[:, first:])
-    return Turn({"vectors": vectors}, block.scatter(sent, block.values), block.base @ sent)
+    relays = partial(block.scatter, sent, block.values)
+    return Turn({"vectors": vectors}, relays, block.base @ sent)
 
 
 def _measured(*parts: np.ndarray) -> Turn:

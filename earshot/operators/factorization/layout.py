@@ -12,6 +12,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from earshot.operators.factorization.resident import FEW_PAIRS, Grid, Resident,
 from earshot.operators.factors import FactorModel, or_default, to_arrow, to_numpy
 from earshot.operators.joins import attach
 from earshot.operators.matrix import FilledMatrix
+from earshot.session import concurrently
 from earshot.sources.tables import literal_table
-from earshot.sources.workspace import materialize
+from earshot.sources.workspace import materialize, scratch_tables
 
 # The load of a matrix is its cells and labels times the width of a vector. A pair of blocks gets
 # at most MAX_LOAD, about 128 MB, and is split further to occupy idle cores only down to MIN_LOAD.
@@ -62,6 +64,10 @@ class Shape:
     def n_entries(self) -> int:
         return self.n_artists * self.n_users
 
+    @property
+    def n_rows(self) -> int:
+        return self.n_cells + self.n_artists + self.n_users
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -70,16 +76,18 @@ class Layout:
     Attributes:
         keys: the columns that tell the matrices apart.
         width: the number of components of a vector.
+        load: that of all matrices together.
         shapes: every matrix that has entries.
         grids: the blocks of each of those in turn, or one set of blocks that they all share.
         by: the columns that tell the grids apart.
         users, artists: each ``label`` with its ``block``, ``hash``, ``base`` and ``n_cells``.
-        value: SQL for a cell's value, given its artist ``a``. In shared blocks, this and ``base``
+        value: SQL for a cell's value, given its artist's ``base``. In shared blocks, both
             are arrays with an entry per matrix.
     """
 
     keys: StructType
     width: int
+    load: int
     shapes: dict[MatrixKey, Shape]
     grids: list[Grid]
     by: tuple[str, ...]
@@ -96,27 +104,44 @@ class Layout:
             shapes, matrix = measure(matrix), matrix.shared
             sizes, load = list(shapes.values())[:1], width * len(shapes)
             bases = f"array_repeat(1D, {len(shapes)})", "fills"
-            value = "transform(a.base, (fill, k) -> if(hidden_in <=> k + 1, 0D, rating - fill))"
+            value = "transform(base, (fill, k) -> if(hidden_in <=> k + 1, 0D, rating - fill))"
         else:
             matrix = replace(matrix, users=materialize(matrix.users))
             shapes = measure(matrix)
             n_squares = width * (width + 1) // 2 if target is Target.CELL_EQUATIONS else 0
             sizes, load = list(shapes.values()), width + n_squares
-            bases, value = ("1D", "fill") if is_filled else ("0D", "0D"), "rating - a.base"
+            bases, value = ("1D", "fill") if is_filled else ("0D", "0D"), "rating - base"
         cores = matrix.cells.sparkSession.sparkContext.defaultParallelism
         grids = _allot_blocks(sizes, load, min(cores, FEW_PAIRS))
         users, artists = (
             _label_rows(matrix, side, bases[side], dict(zip(shapes, grids)))
             for side in (USERS, ARTISTS)
         )
-        return cls(keys, width, shapes, grids, matrix.by, matrix.cells, users, artists, value)
+        load *= sum(shape.n_rows for shape in sizes)
+        return cls(keys, width, load, shapes, grids, matrix.by, matrix.cells, users, artists, value)
 
     def settle(self, start: FactorModel | Start, precision: type[np.floating] = float) -> Resident:
         """Build the blocks of a layout that has entries, and give them their starting vectors.
 
         ``start`` is a function, or a stored model with a default for labels that it lacks.
         """
-        users, artists, n_matrices = self.users, self.artists, len(self.shapes) // len(self.grids)
+        spark = self.cells.sparkSession
+        row = F.expr("row_number() OVER (PARTITION BY block ORDER BY label) - 1")
+        with scratch_tables(spark) as store:
+            numbered = (labels.withColumn("row", row) for labels in (self.users, self.artists))
+            users, artists = concurrently(spark, *(partial(store, labels) for labels in numbered))
+            links = _with_relays(store(self._kept_cells(users, artists)))
+            return self._build(users.drop("row"), artists.drop("row"), links, start, precision)
+
+    def _build(
+        self,
+        users: DataFrame,
+        artists: DataFrame,
+        links: DataFrame,
+        start: FactorModel | Start,
+        precision: type[np.floating],
+    ) -> Resident:
+        n_matrices = len(self.shapes) // len(self.grids)
         if isinstance(start, FactorModel):
             users = self._with_vectors(users, start.users, "user_id")
             artists = self._with_vectors(artists, start.artists, "artist")
@@ -133,7 +158,7 @@ class Layout:
 
         labels, links = (
             rows.repartitionById(2 * self.grids[-1].pairs.stop, "block").groupBy("block")
-            for rows in (users.unionByName(artists), self._links())
+            for rows in (users.unionByName(artists), links)
         )
         built = labels.cogroup(links).applyInArrow(build, "block int, parts binary")
         return Resident.settle(built.rdd.mapValues(pickle.loads), self.grids)
@@ -171,14 +196,14 @@ class Layout:
         tables = in_step(blocks.labels[side], blocks.states[side]).mapPartitionsWithIndex(label)
         return spark.createDataFrame(tables, "rows binary").mapInArrow(spread, schema)
 
-    def _links(self) -> DataFrame:
-        """A row per cell for the block that keeps it, and a row per relay for its hub's block."""
-        by, end = self.by, "struct(block, label, base, n_cells)"
+    def _kept_cells(self, users: DataFrame, artists: DataFrame) -> DataFrame:
+        """Each cell for the block that keeps it. Its ends go by their ``row`` in their blocks."""
+        by, end = self.by, "struct(block, row, n_cells)"
         ends = {
-            (*by, "user_id"): self.users.selectExpr(*by, "label AS user_id", f"{end} AS u"),
-            (*by, "artist"): self.artists.selectExpr(*by, "label AS artist", f"{end} AS a"),
+            (*by, "user_id"): users.selectExpr(*by, "label AS user_id", f"{end} AS u"),
+            (*by, "artist"): artists.selectExpr(*by, "label AS artist", f"{end} AS a", "base"),
         }
-        kept = materialize(
+        return (
             attach(self.cells, ends)
             .selectExpr(
                 "if(u.n_cells <= a.n_cells, u, a) AS keeper",
@@ -186,14 +211,9 @@ class Layout:
                 f"{self.value} AS value",
             )
             .selectExpr(
-                "keeper.block", "keeper.label", "hub.block AS peer", "hub.label AS hub", "value"
+                "keeper.block", "keeper.row", "hub.block AS peer", "hub.row AS hub", "value"
             )
         )
-        relays = kept.select("block", "peer", "hub").distinct()
-        return kept.unionByName(
-            relays.selectExpr("peer AS block", "hub AS label", "block AS peer", "hub"),
-            allowMissingColumns=True,
-        )
 
     def _with_vectors(self, labels: DataFrame, vectors: DataFrame, axis: str) -> DataFrame:
         stored = vectors.selectExpr(f"{axis} AS label", "factors")
@@ -227,7 +247,7 @@ def measure(matrix: FilledMatrix) -> dict[MatrixKey, Shape]:
 
 def _allot_blocks(shapes: Sequence[Shape], width: int, cores: int) -> list[Grid]:
     """Give each matrix its own pairs of blocks, in proportion to its load."""
-    loads = [(shape.n_cells + shape.n_artists + shape.n_users) * width for shape in shapes]
+    loads = [shape.n_rows * width for shape in shapes]
     per_pair = min(max(sum(loads) / cores, MIN_LOAD), MAX_LOAD, MAX_ROWS * width, sum(loads) / 2)
     grids: list[Grid] = []
     for load in loads:
@@ -262,5 +282,14 @@ def _label_rows(
     )
 
 
+def _with_relays(kept: DataFrame) -> DataFrame:
+    """The kept cells, and a row per relay for its hub's block."""
+    relays = kept.select("block", "peer", "hub").distinct()
+    return kept.unionByName(
+        relays.selectExpr("peer AS block", "hub AS row", "block AS peer", "hub"),
+        allowMissingColumns=True,
+    )
+
+
 def _stored_vectors(side: int, labels: pa.Table) -> np.ndarray:
     return to_numpy(labels["factors"])

@@ -40,6 +40,12 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         raise OSError(f"could not create {file}")
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of intermediate results that this run has made for itself."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+
+
 def fingerprint(spark: SparkSession, location: str) -> str:
     """Text that changes when a file, or the set of files in a folder, changes."""
     system, path = _resolve(spark, location)

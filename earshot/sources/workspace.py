@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.sources.files import remove_folder
+
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 32 << 20
 
@@ -38,6 +44,35 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like :func:`materialize`, but the tables lie in a new folder that goes with the block."""
+    folder = fresh_folder(spark)
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        remove_folder(spark, folder)
+
+
+def drop_checkpoint(rdd: RDD) -> None:
+    """Free the cache and the checkpoint of an RDD that this run has made and is done with."""
+    rdd.unpersist()
+    if folder := rdd.getCheckpointFile():
+        remove_folder(SparkSession.active(), folder)
+
+
+def free_unused(spark: SparkSession) -> None:
+    """Collect garbage, since only then does Spark delete the shuffles that nothing refers to."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def fits_broadcast(n_rows: int, n_bytes: int) -> bool:
     """Whether a table of this size may be copied to every executor."""
     return n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES
