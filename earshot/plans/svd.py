@@ -79,9 +79,9 @@ def svd_observed_fit(
 def svd_models_per_age_group(
     spark: SparkSession, data_dir: str, *, rank: int = DEFAULT_RANK, output: str | None = None
 ) -> DataFrame:
-    """Store a model for every age group, all trained in the same passes, and report their fit."""
+    """Store a model for every age group and report their fit. Small groups share their passes."""
     cells = materialize(cells_per_age_group(spark, data_dir))
-    decomposition = svd.decompose(FilledMatrix.impute(cells, by=["age_group"]), rank)
+    decomposition = svd.decompose_in_turn(FilledMatrix.impute(cells, by=["age_group"]), rank)
     fits = [
         (group, fit.n_artists, fit.n_users, len(fit.sigma), fit.sigma[0], round(fit.rmse(rank), 6))
         for (group,), fit in decomposition.spectra.items()

@@ -6,7 +6,7 @@ import pytest
 
 from earshot.operators.factorization import alternating, layout, resident
 from earshot.operators.factorization.lanczos import decompose_above
-from earshot.operators.factorization.svd import decompose
+from earshot.operators.factorization.svd import decompose, decompose_in_turn
 from earshot.operators.factors import FactorModel
 from earshot.operators.matrix import FilledMatrix
 from earshot.operators.reshape import MAX_BLOCK_SIZE, leading_block
@@ -218,3 +218,20 @@ def test_a_block_too_large_to_hold_is_refused(spark):
     matrix = FilledMatrix.impute(cell_table(spark, [("a", "u", 1.0)]))
     with pytest.raises(ValueError, match="at most"):
         leading_block(matrix, MAX_BLOCK_SIZE + 1)
+
+
+def test_large_groups_are_decomposed_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_JOINT_LOAD", 1)
+    groups = {"many": random_cells(8, 10, 0.4), "one": [("a", "u", 4.0)]}
+    rows = [(name, *cell) for name, cells in groups.items() for cell in cells]
+    cells = literal_table(spark, rows, "name string, artist string, user_id string, rating double")
+    drop, dropped = resident.Resident.drop, []
+    monkeypatch.setattr(resident.Resident, "drop", lambda own: dropped.append(own) or drop(own))
+    found = decompose_in_turn(FilledMatrix.impute(cells, by=["name"]), rank=3)
+    assert [len(blocks.grids) for blocks in dropped] == [1, 1]
+    for name, own in groups.items():
+        dense = Dense.of_cells(own)
+        users, artists = dense.factors(found.model.of_matrix(name).entries())
+        assert users.shape[1] == found.model.rank == 3
+        assert found.spectra[name,].sigma == pytest.approx(singular_values(dense)[:3])
+        np.testing.assert_allclose(artists @ users.T, dense.best_approximation(3), atol=1e-6)
