@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from earshot.operators.factorization import alternating, layout, resident
 from earshot.operators.factorization.alternating import Trainer
 from earshot.operators.factorization.descent import Descent, descend
-from earshot.plans import svd
+from earshot.plans import comparison, svd
 from tests.checks import assert_same, rows_of
 from tests.test_descent import dense_descent, small_problem
 
@@ -95,3 +95,22 @@ def test_single_turns_that_fail_and_run_again_change_no_bit(spark, as_if_large):
 
     calm, troubled = (trainer.advance(rule, 2)[0].model() for rule in (move, unreliable))
     assert rows_of(troubled.entries()) == rows_of(calm.entries())
+
+
+@pytest.fixture
+def dropped(monkeypatch):
+    """The blocks that have been deleted so far."""
+    drop, blocks = resident.Resident.drop, []
+    monkeypatch.setattr(resident.Resident, "drop", lambda own: blocks.append(own) or drop(own))
+    return blocks
+
+
+def stop(*_, **__):
+    raise ConnectionError("stopped")
+
+
+def test_a_comparison_frees_one_training_before_the_next(spark, messy_dir, monkeypatch, dropped):
+    monkeypatch.setattr(comparison, "factorize_non_negative", stop)
+    with pytest.raises(ConnectionError):
+        comparison.holdout_model_comparison(spark, messy_dir)
+    assert len(dropped) == 1
