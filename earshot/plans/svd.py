@@ -153,7 +153,10 @@ def threshold_rank_model(
 
 
 def write_decomposition(release: Release, decomposition: svd.Decomposition) -> FactorModel:
-    """Write the factors and the ``singular_values``, note the RMSE, and return the stored model."""
+    """Write the factors and the ``singular_values``, note the RMSE, and return the stored model.
+
+    That replaces the decomposition's own, whose disk space is freed.
+    """
     spectrum = decomposition.spectrum
     values = literal_table(release.spark, spectrum.components(), SPECTRUM_SCHEMA)
     model, _ = concurrently(
@@ -161,5 +164,6 @@ def write_decomposition(release: Release, decomposition: svd.Decomposition) -> F
         partial(decomposition.model.save, release),
         partial(release.write, "singular_values", values),
     )
+    decomposition.discard()
     release.notes.update(rmse=spectrum.rmse(model.rank), converged=decomposition.converged)
     return model

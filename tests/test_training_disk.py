@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from earshot.operators.factorization import alternating, layout, resident
 from earshot.operators.factorization.alternating import Trainer
 from earshot.operators.factorization.descent import Descent, descend
-from earshot.plans import comparison, svd
+from earshot.plans import comparison, recommendations, svd
 from tests.checks import assert_same, rows_of
 from tests.test_descent import dense_descent, small_problem
 
@@ -114,3 +114,10 @@ def test_a_comparison_frees_one_training_before_the_next(spark, messy_dir, monke
     with pytest.raises(ConnectionError):
         comparison.holdout_model_comparison(spark, messy_dir)
     assert len(dropped) == 1
+
+
+def test_a_training_is_freed_before_its_model_is_searched(spark, messy_dir, monkeypatch, dropped):
+    monkeypatch.setattr(recommendations.retrieval, "recommend_unheard", stop)
+    with pytest.raises(ConnectionError):
+        recommendations.known_user_recommendations(spark, messy_dir)
+    assert len(dropped) == 1
