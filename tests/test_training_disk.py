@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from earshot.operators.factorization import alternating, layout, resident
 from earshot.operators.factorization.alternating import Trainer
 from earshot.operators.factorization.descent import Descent, descend
+from earshot.operators.factorization.observed_nmf import factorize_observed
 from earshot.plans import comparison, recommendations, svd
 from tests.checks import assert_same, rows_of
 from tests.test_descent import dense_descent, small_problem
@@ -121,3 +122,12 @@ def test_a_training_is_freed_before_its_model_is_searched(spark, messy_dir, monk
     with pytest.raises(ConnectionError):
         recommendations.known_user_recommendations(spark, messy_dir)
     assert len(dropped) == 1
+
+
+def test_normal_equations_travel_alike_in_single_turns(spark, monkeypatch, exchanges_on_disk):
+    *_, matrix, _ = small_problem(spark)
+    with monkeypatch.context() as large:
+        large.setattr(alternating, "MAX_CHAINED_LOAD", 0)
+        found = factorize_observed(matrix, max_iterations=1)
+    assert exchanges_on_disk()[0] == 0
+    np.testing.assert_allclose(found.history, factorize_observed(matrix, max_iterations=1).history)
