@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from earshot.operators.factorization import alternating, layout, resident
 from earshot.operators.factorization.alternating import Trainer
 from earshot.operators.factorization.descent import Descent, descend
+from earshot.operators.factorization.observed import fit_observed
 from earshot.operators.factorization.observed_nmf import factorize_observed
 from earshot.plans import comparison, recommendations, svd
 from tests.checks import assert_same, rows_of
@@ -131,3 +132,10 @@ def test_normal_equations_travel_alike_in_single_turns(spark, monkeypatch, excha
         found = factorize_observed(matrix, max_iterations=1)
     assert exchanges_on_disk()[0] == 0
     np.testing.assert_allclose(found.history, factorize_observed(matrix, max_iterations=1).history)
+
+
+def test_a_model_and_its_trial_fit_leave_no_exchange(spark, as_if_large, exchanges_on_disk):
+    *_, matrix, _ = small_problem(spark)
+    model = fit_observed(matrix, max_iterations=1)
+    assert exchanges_on_disk()[0] == 0
+    assert np.isfinite(model.factors.entries().toArrow()["factor"]).all()
