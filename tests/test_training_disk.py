@@ -9,7 +9,7 @@ from pyspark import TaskContext
 
 from earshot.operators.factorization import alternating, layout, resident
 from earshot.operators.factorization.alternating import Trainer
-from earshot.operators.factorization.descent import Descent, descend
+from earshot.operators.factorization.descent import Descent, descend, residual_peaks
 from earshot.operators.factorization.observed import fit_observed
 from earshot.operators.factorization.observed_nmf import factorize_observed
 from earshot.plans import comparison, recommendations, svd
@@ -139,3 +139,17 @@ def test_a_model_and_its_trial_fit_leave_no_exchange(spark, as_if_large, exchang
     model = fit_observed(matrix, max_iterations=1)
     assert exchanges_on_disk()[0] == 0
     assert np.isfinite(model.factors.entries().toArrow()["factor"]).all()
+
+
+def test_the_vectors_that_peaks_are_sought_in_go_after_the_search(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("earshot.operators.factorization.descent.ITERATIONS_PER_JOB", 2)
+    dense, users, artists, matrix, start = small_problem(spark)
+    store, states = resident._stored, []
+    monkeypatch.setattr(resident, "_stored", lambda rdd: states.append(rdd) or store(rdd))
+    peaks = list(residual_peaks(matrix, start, Descent(max_iterations=3)))
+    folders = {Path(urlparse(state.getCheckpointFile()).path) for state in states[1:]}
+    assert len(peaks) == 3 and len(folders & checkpoints(spark)) == 2
+    for peak in peaks:
+        before, is_cell = artists @ users.T, ~np.isnan(dense.observed)
+        users, artists, _ = dense_descent(dense.filled, is_cell, users, artists, 1)
+        assert peak.size == pytest.approx(np.abs(artists @ users.T - before).max())
