@@ -20,6 +20,10 @@ JOBS = [
     (svd.svd_factors, {"rank": 2}),
     (descent.descent_history, {"max_iterations": 2}),
 ]
+# These take their turns as the jobs above do, so their rows are not compared again.
+FURTHER_JOBS = [
+    (svd.svd_spectrum, {"max_rank": 2}),
+]
 
 
 @pytest.fixture
@@ -154,3 +158,14 @@ def test_the_vectors_that_peaks_are_sought_in_go_after_the_search(spark, as_if_l
         before, is_cell = artists @ users.T, ~np.isnan(dense.observed)
         users, artists, _ = dense_descent(dense.filled, is_cell, users, artists, 1)
         assert peak.size == pytest.approx(np.abs(artists @ users.T - before).max())
+
+
+@pytest.mark.parametrize(
+    ("job", "options"), FURTHER_JOBS, ids=[job.__name__ for job, _ in FURTHER_JOBS]
+)
+def test_a_large_job_leaves_no_exchange(
+    spark, messy_dir, as_if_large, exchanges_on_disk, job, options
+):
+    assert job(spark, messy_dir, **options).count() > 0
+    n_left, n_made = exchanges_on_disk()
+    assert n_left == 0 < n_made
