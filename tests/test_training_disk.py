@@ -23,6 +23,7 @@ JOBS = [
 # These take their turns as the jobs above do, so their rows are not compared again.
 FURTHER_JOBS = [
     (svd.svd_spectrum, {"max_rank": 2}),
+    (svd.svd_threshold_sweep, {"max_rank": 2}),
 ]
 
 
