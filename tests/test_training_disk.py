@@ -12,7 +12,7 @@ from earshot.operators.factorization.alternating import Trainer
 from earshot.operators.factorization.descent import Descent, descend, residual_peaks
 from earshot.operators.factorization.observed import fit_observed
 from earshot.operators.factorization.observed_nmf import factorize_observed
-from earshot.plans import comparison, descent, recommendations, svd
+from earshot.plans import comparison, descent, nmf, recommendations, svd
 from tests.checks import assert_same, rows_of
 from tests.test_descent import dense_descent, small_problem
 
@@ -24,6 +24,7 @@ JOBS = [
 FURTHER_JOBS = [
     (svd.svd_spectrum, {"max_rank": 2}),
     (svd.svd_threshold_sweep, {"max_rank": 2}),
+    (nmf.nmf_rank_selection, {}),
 ]
 
 
