@@ -26,6 +26,7 @@ FURTHER_JOBS = [
     (svd.svd_threshold_sweep, {"max_rank": 2}),
     (nmf.nmf_rank_selection, {}),
     (descent.seeded_descent_model, {"max_iterations": 1}),
+    (descent.descent_factors, {"max_iterations": 1}),
 ]
 
 
