@@ -27,6 +27,7 @@ FURTHER_JOBS = [
     (nmf.nmf_rank_selection, {}),
     (descent.seeded_descent_model, {"max_iterations": 1}),
     (descent.descent_factors, {"max_iterations": 1}),
+    (descent.descent_penalty_search, {"iterations": 1}),
 ]
 
 
