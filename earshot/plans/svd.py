@@ -67,7 +67,8 @@ def svd_observed_fit(
 ) -> DataFrame:
     """Every real rating beside its reconstruction from the decomposition of the whole matrix."""
     matrix = cohort_matrix(spark, data_dir, age_group)
-    return predict(matrix.cells, require_converged(svd.decompose(matrix, rank)).model).selectExpr(
+    model = require_converged(svd.decompose(matrix, rank)).compacted().model
+    return predict(matrix.cells, model).selectExpr(
         "artist",
         "user_id",
         "rating AS observed",

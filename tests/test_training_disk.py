@@ -28,6 +28,7 @@ FURTHER_JOBS = [
     (descent.seeded_descent_model, {"max_iterations": 1}),
     (descent.descent_factors, {"max_iterations": 1}),
     (descent.descent_penalty_search, {"iterations": 1}),
+    (svd.svd_observed_fit, {"rank": 2}),
 ]
 
 
