@@ -73,6 +73,12 @@ def salt_count(key: Sequence[str], counts: Iterable[tuple[int, int]], per_partit
     return f"if({hashed} IN ({', '.join(hot)}), map({entries})[{hashed}], 1)" if hot else "1"
 
 
+def is_hot(facts: DataFrame, key: str) -> Column | None:
+    """Whether a row's ``key`` is one that :func:`attach` would salt; None if there is none."""
+    (n_salts,) = _salt_counts(facts, [(key,)])
+    return None if n_salts == "1" else F.expr(f"{n_salts} > 1")
+
+
 def narrow_to(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """Drop rows of ``large`` that cannot match ``small`` before a join shuffles them.
 

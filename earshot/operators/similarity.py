@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import attach
+from earshot.operators.bitmaps import sift
+from earshot.operators.joins import attach, is_hot
 from earshot.operators.ranking import number_rows, top_per_group
 from earshot.session import concurrently, shuffle_partitions
 from earshot.sources.workspace import materialize
@@ -22,6 +23,8 @@ NEIGHBOURS = 10
 DECIMALS = 9
 # A user's pairs are split by their first artist into slices of about this many artists.
 ARTISTS_PER_SLICE = 256
+# The contributions of this many cells can be added up and ranked in one task's memory.
+CELLS_PER_TASK = 150_000
 
 
 def similar_artists(cells: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
@@ -39,7 +42,7 @@ def similar_artists(cells: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
         partial(number_rows, shared, ["artist"], "a"),
         partial(number_rows, varied, ["n_cells", "user_id"], "user"),
     )
-    coded = attach(cells, {"artist": artists, "user_id": users}, "inner")
+    coded = attach(cells, {"user_id": users, "artist": artists}, "inner")
     pairs = _shared_listeners(materialize(coded.drop("artist", "user_id"))).where("n_shared > 1")
 
     both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "n_shared", "similarity")
@@ -57,27 +60,44 @@ def recommend_neighbours(cells: DataFrame, neighbours: DataFrame, n: int) -> Dat
     similarity. Returns ``user_id``, ``slot``, ``artist``, the summed ``score``, ``n_sources``, and
     the source that gave most as ``because_of``. All ties go by name.
 
-    A cell makes only as many rows as an artist has neighbours, and sums and cuts begin in the
-    tasks that make them, so neither a popular artist nor a large account fills one task.
+    A cell travels to its user once, with its artist's neighbours as one list. Contributions are
+    spelt out, added up and cut there. Only those of an account that would fill a task are shuffled.
     """
     lists = neighbours.groupBy("artist").agg(
         F.expr("collect_list(struct(similar_artist, similarity)) AS nearest")
     )
-    gifts = attach(cells.where("rating > 0"), {"artist": lists}, "inner").selectExpr(
-        "user_id", "artist AS source", "rating", "inline(nearest) AS (artist, similarity)"
+    sources, is_large = attach(cells, {"artist": lists}), is_hot(cells, "user_id")
+    n_tasks = max(shuffle_partitions(cells.sparkSession), cells.count() // CELLS_PER_TASK)
+    if is_large is None:
+        return _best_candidates(sources.repartition(n_tasks, "user_id"), n)
+    by_user = sources.where(~is_large).repartition(n_tasks, "user_id")
+    return _best_candidates(by_user, n).union(_best_candidates(sources.where(is_large), n))
+
+
+def _best_candidates(sources: DataFrame, n: int) -> DataFrame:
+    """The users' lists, given all their cells, each with its artist's ``nearest``."""
+    # A cell also names its own artist, without a similarity, which marks that one as heard.
+    heard = "array(named_struct('similar_artist', artist, 'similarity', double(NULL)))"
+    named = f"coalesce(concat(if(rating > 0, nearest, NULL), {heard}), {heard})"
+    gifts = sources.selectExpr(
+        "user_id", "artist AS source", "rating", f"inline({named}) AS (candidate, similarity)"
     )
-    scored = gifts.groupBy("user_id", "artist").agg(
+    scored = gifts.groupBy("user_id", F.col("candidate").alias("artist")).agg(
         F.expr("sum(rating * similarity) AS score"),
         F.expr("count(*) AS n_sources"),
         F.expr(f"min(struct(-round(rating * similarity, {DECIMALS}), source)).source because_of"),
+        F.expr("bool_or(similarity IS NULL) AS is_heard"),
     )
-    unheard = scored.join(cells, ["user_id", "artist"], "left_anti")
+    unheard = scored.where("NOT is_heard").drop("is_heard")
     order = [F.round("score", DECIMALS).desc(), "artist"]
     return top_per_group(unheard, ["user_id"], order, n, "slot")
 
 
 def _shared_listeners(cells: DataFrame) -> DataFrame:
-    """``n_shared`` and ``similarity`` of artists ``a`` < ``b``, given users numbered by size."""
+    """``n_shared`` and ``similarity`` of artists ``a`` and ``b``, given users numbered by size.
+
+    Each pair comes once. Those with a single listener in common may be left out.
+    """
     busiest = cells.groupBy("a").agg(
         F.max("user").alias("last_user"), F.max_by("rating", "user").alias("last_rating")
     )
@@ -95,18 +115,27 @@ def _shared_listeners(cells: DataFrame) -> DataFrame:
         sliced("x", f"pmod(a, {n_slices})")
         .join(sliced("y", f"explode(sequence(0, {n_slices} - 1))"), ["user", "slice"])
         .where("x.id < y.id")
-        .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        .groupBy(
+            F.expr(f"{aside.format('y.id', 'x.id')} AS a"),
+            F.expr(f"{aside.format('x.id', 'y.id')} AS b"),
+        )
         .agg(
             F.expr("count(*) AS n_shared"),
             F.expr("sum(x.rating * y.rating) AS product"),
             F.expr("max(x.length * y.length) AS lengths"),
             F.expr("max(least(x.last_user, y.last_user)) AS user"),
             F.expr(f"max({aside.format('x.last_rating', 'y.last_rating')}) AS last_rating"),
-            F.expr(f"max({aside.format('y.id', 'x.id')}) AS other"),
+            F.expr("max(if(x.last_user = y.last_user, y.last_rating, NULL)) AS rating"),
         )
     )
-    ratings = cells.selectExpr("a AS other", "user", "rating")
-    return met.join(ratings, ["other", "user"], "left").selectExpr(
+    # If both artists set the same listener aside, there is nothing to look up. Most other pairs
+    # have met just once, and a bitmap shows that no lookup would find them a second listener.
+    known, unknown = met.where("rating IS NOT NULL"), met.where("rating IS NULL").drop("rating")
+    cell = F.xxhash64("a", "user")
+    hopeful = sift(unknown.where("n_shared = 1"), cell, others.select(cell))
+    asked = unknown.where("n_shared > 1").unionByName(hopeful)
+    answered = asked.join(others.select("a", "user", "rating"), ["a", "user"], "left")
+    return known.unionByName(answered).selectExpr(
         "a",
         "b",
         "n_shared + int(rating IS NOT NULL) AS n_shared",

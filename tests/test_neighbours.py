@@ -1,10 +1,14 @@
 """Recommendations from artists' neighbours, worked out by hand."""
 
+import re
+
 import pytest
 
+from earshot.operators import joins
 from earshot.operators.similarity import recommend_neighbours
 from earshot.sources.tables import literal_table
-from tests.datasets import cell_table
+from tests.checks import assert_same
+from tests.datasets import cell_table, random_cells
 
 
 def test_scores_reasons_ties_and_exclusions(spark):
@@ -19,3 +23,22 @@ def test_scores_reasons_ties_and_exclusions(spark):
         ("u", 2, "both", pytest.approx(1.4), 2, "b"),
         ("u", 3, "tie 1", pytest.approx(0.4), 1, "b"),
     ]
+
+
+def test_only_a_large_account_has_its_contributions_shuffled(spark, monkeypatch, capsys):
+    rows = random_cells(30, 20, 0.1)
+    names = sorted({artist for artist, *_ in rows})
+    cells = cell_table(spark, rows + [(name, "large", 2.0) for name in names[:20]])
+    neighbours = [(a, names[n - k], 1 / k) for n, a in enumerate(names) for k in (1, 2, 7)]
+    schema = "artist string, similar_artist string, similarity double"
+    table = literal_table(spark, neighbours, schema)
+
+    def shuffles_contributions(lists) -> bool:
+        lists.explain()
+        return bool(re.search(r"hashpartitioning\(user_id#\d+, \w+#", capsys.readouterr().out))
+
+    in_place = recommend_neighbours(cells, table, 3)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
+    spread = recommend_neighbours(cells, table, 3)
+    assert shuffles_contributions(spread) and not shuffles_contributions(in_place)
+    assert_same(spread, in_place)
