@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -205,19 +206,20 @@ def _search(
     decimals: int | None = None,
 ) -> DataFrame:
     first_page = catalog.only_page or catalog.artists.where("page = 0").toArrow()
-    picks = _search_page(_with_heard(users, cells, first_page), first_page, n, read_page)
+    users = _with_heard(users, cells, first_page)
     if catalog.n_pages == 1:
-        return _slots(picks)
+        return _slots(_search_page(users, first_page, n, read_page))
 
     cones = users.sparkSession.sparkContext.broadcast(catalog.cones.toArrow().sort_by("page"))
 
-    @F.arrow_udf("array<int>")
-    def pages_for(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        return pages_needed(cones.value, to_numpy(vectors), floors.to_numpy())
+    def route(picks: pa.Table) -> pa.Table:
+        last = pc.list_slice(picks["predictions"], n - 1, n)
+        floors = np.full(len(picks), -np.inf)
+        floors[pc.list_parent_indices(last)] = pc.list_flatten(last)
+        pages = pages_needed(cones.value, to_numpy(picks["factors"]), floors - tie_width(decimals))
+        return picks.append_column("floor", [floors]).append_column("pages", pages)
 
-    floor = F.expr(f"coalesce(try_element_at(predictions, {n}), double('-inf'))")
-    pages = pages_for("factors", floor - tie_width(decimals))
-    picks = materialize(picks.withColumns({"floor": floor, "pages": pages}))
+    picks = materialize(_search_page(users, first_page, n, read_page, route))
     settled, unsettled = picks.where("size(pages) = 0"), picks.where("size(pages) > 0")
     if unsettled.isEmpty():
         return _slots(settled)
@@ -240,25 +242,44 @@ def _with_heard(users: DataFrame, cells: DataFrame, artists: pa.Table) -> DataFr
     return users.join(heard, "user_id", "left")
 
 
-def _search_page(users: DataFrame, artists: pa.Table, n: int, read_page: PageReader) -> DataFrame:
-    """Broadcast one page and search it for all ``users`` where they are."""
+def _search_page(
+    users: DataFrame,
+    artists: pa.Table,
+    n: int,
+    read_page: PageReader,
+    route: Callable[[pa.Table], pa.Table] | None = None,
+) -> DataFrame:
+    """Broadcast one page and search it for all ``users`` where they are.
+
+    ``route`` adds each user's ``floor`` and further ``pages``. As a step of its own, it would give
+    every task a second Python worker.
+    """
     spark = users.sparkSession
+    schema = f"{PICKS}, floor double, pages array<int>" if route else PICKS
     if not len(artists):
-        return spark.createDataFrame([], PICKS)
+        return spark.createDataFrame([], schema)
     shared = spark.sparkContext.broadcast(artists)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The more users are searched together, the narrower their buckets are.
-        page, waiting = read_page(shared.value), []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= USERS_PER_TASK:
-                yield from page.search(pa.Table.from_batches(waiting), n).to_batches()
-                waiting = []
-        if waiting:
-            yield from page.search(pa.Table.from_batches(waiting), n).to_batches()
-
-    return users.mapInArrow(search, PICKS)
+        page = read_page(shared.value)
+        for group in _in_groups(batches):
+            picks = page.search(group, n)
+            yield from (route(picks) if route else picks).to_batches()
+            pa.default_memory_pool().release_unused()
+
+    return users.mapInArrow(search, schema)
+
+
+def _in_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Large but bounded groups: the more users are searched together, the narrower each bucket."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= USERS_PER_TASK:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _search_further_pages(

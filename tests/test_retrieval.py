@@ -170,3 +170,14 @@ def test_known_users_get_the_best_unheard_artists_of_the_best_model(spark, data_
     error = rms(dense.best_approximation(14) - dense.filled)
     assert release.notes["rmse"] == pytest.approx(error, rel=1e-4)
     assert_same(predict(result.drop("prediction"), FactorModel.load(release)), result)
+
+
+def test_one_python_worker_both_searches_and_routes(spark, monkeypatch, capsys):
+    monkeypatch.setattr(retrieval, "PAGE_SIZE", 3)
+    users, artists = {"u": [-1.0]}, {f"a{n}": [float(n)] for n in range(10)}
+    store = retrieval.materialize
+    monkeypatch.setattr(retrieval, "materialize", lambda rows: rows.explain() or store(rows))
+    found = retrieval.recommend_unheard(factor_model(spark, users, artists), cell_table(spark, []))
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    assert_lists_equal(found, score_all_pairs(users, artists, [], 10))
