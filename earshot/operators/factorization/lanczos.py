@@ -23,6 +23,8 @@ from earshot.operators.factorization.svd import Decomposition, Spectrum
 from earshot.operators.matrix import FilledMatrix
 
 BLOCK_WIDTH = 16
+# A block need not exceed the number of components that can pass the threshold by more than this.
+EXTRA_WIDTH = 3
 # How many vectors the basis keeps besides those above the threshold.
 SPARE_VECTORS = 64
 MIN_STEPS = 3
@@ -64,7 +66,7 @@ def decompose_above(
 ) -> Decomposition:
     """All components of one matrix whose singular values exceed the scaled ``threshold``.
 
-    One run finds at most ``BLOCK_WIDTH`` copies of a repeated value. If it finds that many, its
+    One run finds as many copies of a value as its block is wide. If it finds that many, its
     components are locked and a further run starts from fresh random vectors beside them.
     """
     if threshold <= 0:
@@ -75,17 +77,20 @@ def decompose_above(
     bar = (threshold * Spectrum(shape.n_artists, shape.n_users).scale) ** 2
     # All components but the fills' come from the cells, which limits how wide the basis can get.
     most = min(1 + math.floor(shape.cell_energy / bar), shape.n_artists, shape.n_users)
-    layout = Layout.of(matrix, most + SPARE_VECTORS + 2 * BLOCK_WIDTH)
+    width = min(BLOCK_WIDTH, most + EXTRA_WIDTH)
+    # Only the artists hold the basis. Cells and users see a block of it, and at last the result.
+    resting = (most + SPARE_VECTORS + 2 * width) * shape.n_artists / shape.n_rows
+    layout = Layout.of(matrix, max(width + 1, most) + math.ceil(resting))
     blocks = layout.settle(lambda side, labels: labels["base"].to_numpy()[:, None])
 
     locked, steps = Ritz(blocks, np.zeros(0), np.zeros(0), np.zeros((1, 0))), count(1)
     for run in count():
-        for run_steps, ritz in enumerate(_iterate(locked, bar, seed + run), 1):
+        for run_steps, ritz in enumerate(_iterate(locked, bar, width, seed + run), 1):
             converged = run_steps >= MIN_STEPS and ritz.has_settled(bar) or not ritz.residuals.any()
             if converged or next(steps) >= max_steps:
                 break
         new, locked = ritz.above(bar).values[len(locked.values) :], ritz.above(bar)
-        lowest = new[BLOCK_WIDTH - 1 :]
+        lowest = new[width - 1 :]
         if not converged or np.all(lowest < (1 - CLUSTER_WIDTH) * new[: len(lowest)]):
             break
 
@@ -97,11 +102,11 @@ def decompose_above(
     return Decomposition({(): spectrum}, model, converged)
 
 
-def _iterate(kept: Ritz, bar: float, seed: int) -> Iterator[Ritz]:
+def _iterate(kept: Ritz, bar: float, width: int, seed: int) -> Iterator[Ritz]:
     """Ever better estimates, from the ``kept`` components and random vectors beside them."""
     # The fills dwarf all else. Alone in the first vector, they do not drown the other directions.
     known = kept.mix if len(kept.values) else np.eye(1)
-    blocks, [[(gram, _)]] = kept.blocks.run([(ARTISTS, partial(_add_noise, known, seed))])
+    blocks, [[(gram, _)]] = kept.blocks.run([(ARTISTS, partial(_add_noise, known, width, seed))])
     n_known = known.shape[1]
     old = np.eye(n_known) if len(kept.values) else _new_directions(gram[:1, :1], 0)[0]
     mix = _side_by_side(old, _new_directions(gram, n_known)[0])
@@ -142,8 +147,8 @@ def _side_by_side(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.hstack([np.pad(left, [(0, len(right) - len(left)), (0, 0)]), right])
 
 
-def _add_noise(mix: np.ndarray, seed: int, block: Block, state: dict, *_) -> Turn:
-    return _measured(state["vectors"] @ mix, label_noise(block.hashes, BLOCK_WIDTH, seed))
+def _add_noise(mix: np.ndarray, width: int, seed: int, block: Block, state: dict, *_) -> Turn:
+    return _measured(state["vectors"] @ mix, label_noise(block.hashes, width, seed))
 
 
 def _announce(mix: np.ndarray, first_sent: int, block: Block, state: dict, *_) -> Turn:

@@ -235,3 +235,18 @@ def test_large_groups_are_decomposed_in_turn(spark, monkeypatch):
         assert users.shape[1] == found.model.rank == 3
         assert found.spectra[name,].sigma == pytest.approx(singular_values(dense)[:3])
         np.testing.assert_allclose(artists @ users.T, dense.best_approximation(3), atol=1e-6)
+
+
+def test_few_vectors_travel_if_few_components_can_pass_the_threshold(spark, monkeypatch):
+    cells = [*random_cells(60, 70, 0.05), ("loud", "fan", 400.0), ("loud", "other", 0.0)]
+    dense, exchange, widths = Dense.of_cells(cells), resident.Resident._exchange, []
+
+    def recorded(blocks, sent):
+        widths.extend(len(state["moments"]) for _, state in sent.collect() if state)
+        return exchange(blocks, sent)
+
+    monkeypatch.setattr(resident.Resident, "_exchange", recorded)
+    threshold = 0.95 * singular_values(dense)[1] * 300 / math.sqrt(dense.filled.size)
+    found = decompose_above(FilledMatrix.impute(cell_table(spark, cells)), threshold)
+    assert found.spectrum.sigma == pytest.approx(singular_values(dense)[:2])
+    assert max(widths) < 10
