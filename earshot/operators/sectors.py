@@ -21,6 +21,8 @@ REFINEMENTS = 3
 # Keeps a direction that no sampled user has from vanishing.
 LEAST_STRENGTH = 1e-9
 ROWS_AT_ONCE = 2048
+# This many users by all sectors fit a processor's cache.
+ROWS_PER_STRIP = 16
 # The numbers of further sectors that a user opens before their last pick is looked at again.
 WAVES = (2, 4, 12)
 
@@ -88,22 +90,32 @@ class SectorPage(Page):
         self, users: np.ndarray, floors: np.ndarray, listener: np.ndarray, heard: np.ndarray, n: int
     ) -> tuple[np.ndarray, np.ndarray]:
         best, picks = np.full((len(users), n), -np.inf), np.zeros((len(users), n), np.intp)
-        spreads = np.sqrt(np.square(users @ self.user_axes) @ self.variances.T)
-        hopes, slack = users @ self.centers.T + self.reach * spreads, self._slack(users)
+        hopes, slack = self._hopes(users), self._slack(users)
+        sectors = np.broadcast_to(np.arange(len(self.centers)), hopes.shape)
         heard_pairs = listener * len(self.names) + heard
         for wave in (*WAVES, len(self.centers)):
             cuts = bars = np.maximum(np.maximum(best[:, -1], floors) - slack, np.finfo(float).min)
-            if wave < len(self.centers):
-                cuts = np.maximum(bars, np.partition(hopes, -wave, axis=1)[:, -wave])
-            sector, visitor = np.nonzero((hopes >= cuts[:, None]).T)
-            if not len(sector):
+            hopes, sectors = _still_open(hopes, sectors, bars)
+            if wave < hopes.shape[1]:
+                leading = (np.partition(hopes[rows], -wave)[:, -wave] for rows in _strips(users))
+                cuts = np.maximum(bars, np.concatenate([own.copy() for own in leading]))
+            visitor, column = np.divmod(np.flatnonzero(hopes >= cuts[:, None]), hopes.shape[1])
+            if not len(visitor):
                 break
-            hopes[visitor, sector] = -np.inf
-            user, artist = self._contenders(users, bars, sector, visitor)
+            hopes[visitor, column], sector = -np.inf, sectors[visitor, column]
+            order = np.argsort(sector, kind="stable")
+            user, artist = self._contenders(users, bars, sector[order], visitor[order])
             is_new = ~np.isin(user * len(self.names) + artist, heard_pairs)
             self._admit(users, user[is_new], artist[is_new], best, picks)
         return best, picks
 
+    def _hopes(self, users: np.ndarray) -> np.ndarray:
+        """The most that each user can plausibly expect of each sector."""
+        hopes, weights = users @ self.centers.T, np.square(users @ self.user_axes)
+        for rows in _strips(users):
+            hopes[rows] += self.reach * np.sqrt(weights[rows] @ self.variances.T)
+        return hopes
+
     def _contenders(
         self, users: np.ndarray, bars: np.ndarray, sector: np.ndarray, visitor: np.ndarray
     ) -> np.ndarray:
@@ -116,3 +128,23 @@ class SectorPage(Page):
             row, column = np.nonzero(scores >= bars[visitors, None])
             found.append((visitors[row], first + column))
         return np.hstack(found)
+
+
+def _strips(users: np.ndarray) -> Iterable[slice]:
+    return (slice(first, first + ROWS_PER_STRIP) for first in range(0, len(users), ROWS_PER_STRIP))
+
+
+def _still_open(
+    hopes: np.ndarray, sectors: np.ndarray, bars: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each user's hopes that reach their bar, and the sectors of those; all, if most do."""
+    is_open = hopes >= bars[:, None]
+    if np.count_nonzero(is_open) > is_open.size / 2:
+        return hopes, sectors
+    user, column = np.divmod(np.flatnonzero(is_open), hopes.shape[1])
+    counts = np.bincount(user, minlength=len(hopes))
+    place = np.arange(len(user)) - (counts.cumsum() - counts)[user]
+    shape = len(hopes), max(counts.max(), 1)
+    open_hopes, open_sectors = np.full(shape, -np.inf), np.zeros(shape, np.int32)
+    open_hopes[user, place], open_sectors[user, place] = hopes[user, column], sectors[user, column]
+    return open_hopes, open_sectors

@@ -181,3 +181,23 @@ def test_one_python_worker_both_searches_and_routes(spark, monkeypatch, capsys):
     plan = capsys.readouterr().out.split("== Physical Plan ==")[-1]
     assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
     assert_lists_equal(found, score_all_pairs(users, artists, [], 10))
+
+
+def test_later_waves_look_only_at_the_sectors_that_are_still_open(monkeypatch):
+    random = np.random.default_rng(0)
+    tastes, vectors = random.random((200, 14)), random.random((10_000, 14))
+    axes = sectors.taste_axes(tastes)
+    artists = {"artist": list(map(str, range(10_000))), "factors": to_arrow(vectors)}
+    artists = pa.table(artists | {"sector": sectors.assign_sectors(vectors, axes)})
+    nothing = pa.nulls(200, pa.list_(pa.string()))
+    users = pa.table({"user_id": range(200), "factors": to_arrow(tastes), "heard": nothing})
+    page, partition, sizes = sectors.SectorPage(artists, axes, 3.0), np.partition, []
+
+    def counted(hopes, *given, **options):
+        sizes.append(hopes.size)
+        return partition(hopes, *given, **options)
+
+    monkeypatch.setattr(np, "partition", counted)
+    found = to_numpy(page.search(users, 10)["predictions"])
+    assert sum(sizes) < 1.5 * len(users) * len(page.centers)
+    assert np.mean(found >= np.sort(tastes @ vectors.T)[:, [-10]] - 1e-12) > 0.96
