@@ -15,6 +15,7 @@ PICKS = "user_id string, factors array<double>, artists array<string>, predictio
 
 # Users and artists that are scored against each other in one matrix product.
 USER_BATCH, ARTIST_BATCH = 512, 128
+LISTS_AT_ONCE = 2048
 # Allowance for rounding, as a share of the largest possible prediction.
 SLACK = 1e-12
 
@@ -47,6 +48,10 @@ class Page:
 
         Artists that fall short of a user's ``floor``, if there is such a column, may be left out.
         """
+        return pa.concat_tables(self.search_in_pieces(users, n))
+
+    def search_in_pieces(self, users: pa.Table, n: int) -> Iterator[pa.Table]:
+        """:meth:`search`, with the names spelt out for only ``LISTS_AT_ONCE`` users at a time."""
         vectors = to_numpy(users["factors"])
         has_floor = "floor" in users.column_names
         floors = users["floor"].to_numpy() if has_floor else np.full(len(users), -np.inf)
@@ -58,6 +63,11 @@ class Page:
             own = np.isin(listener, rows)
             places, known = np.searchsorted(rows, listener[own]), artist[own]
             scores[rows], picks[rows] = self._best(vectors[rows], floors[rows], places, known, n)
+        for first in range(0, len(users), LISTS_AT_ONCE):
+            rows = slice(first, first + LISTS_AT_ONCE)
+            yield self._lists(users[rows], scores[rows], picks[rows])
+
+    def _lists(self, users: pa.Table, scores: np.ndarray, picks: np.ndarray) -> pa.Table:
         real = scores > -np.inf
         offsets = np.append(0, real.sum(axis=1).cumsum()).astype(np.int32)
         return pa.table(

@@ -263,8 +263,8 @@ def _search_page(
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         page = read_page(shared.value)
         for group in _in_groups(batches):
-            picks = page.search(group, n)
-            yield from (route(picks) if route else picks).to_batches()
+            for picks in page.search_in_pieces(group, n):
+                yield from (route(picks) if route else picks).to_batches()
             pa.default_memory_pool().release_unused()
 
     return users.mapInArrow(search, schema)

@@ -201,3 +201,16 @@ def test_later_waves_look_only_at_the_sectors_that_are_still_open(monkeypatch):
     found = to_numpy(page.search(users, 10)["predictions"])
     assert sum(sizes) < 1.5 * len(users) * len(page.centers)
     assert np.mean(found >= np.sort(tastes @ vectors.T)[:, [-10]] - 1e-12) > 0.96
+
+
+def test_long_names_on_every_list_are_spelt_out_for_few_users_at_a_time():
+    names, n_users = [str(n) * 200 for n in range(10)], 5 * pages.LISTS_AT_ONCE
+    artists = pa.table({"artist": names, "factors": to_arrow(np.ones((10, 1)))})
+    users = {"user_id": range(n_users), "factors": to_arrow(np.ones((n_users, 1)))}
+    users = pa.table(users | {"heard": pa.nulls(n_users, pa.list_(pa.string()))})
+    before, listed = pa.total_allocated_bytes(), []
+    for piece in pages.Page(artists).search_in_pieces(users, 10):
+        assert pa.total_allocated_bytes() - before < n_users * 10 * 200 / 2
+        assert piece["artists"].to_pylist() == [names] * len(piece)
+        listed += piece["user_id"].to_pylist()
+    assert listed == list(range(n_users))
