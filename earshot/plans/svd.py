@@ -15,7 +15,7 @@ from earshot.operators.factors import DEFAULT_RANK, FactorModel
 from earshot.operators.matrix import FilledMatrix
 from earshot.operators.reshape import BLOCK_SIZE, leading_block
 from earshot.operators.scoring import compare_predictions, predict, score_requests
-from earshot.plans.inputs import cells_per_age_group, cohort_matrix, requested_pairs
+from earshot.plans.inputs import cells_per_age_group, cohort_cells, cohort_matrix, requested_pairs
 from earshot.session import concurrently
 from earshot.sources.outputs import Release, current_release, publish
 from earshot.sources.tables import literal_table
@@ -34,8 +34,7 @@ def svd_spectrum(
     spark: SparkSession, data_dir: str, *, age_group: str = DEFAULT_COHORT, max_rank: int = MAX_RANK
 ) -> DataFrame:
     """The leading singular values of the whole matrix, and the error left at each rank."""
-    matrix = cohort_matrix(spark, data_dir, age_group)
-    spectrum = require_converged(svd.decompose(matrix, max_rank)).spectrum
+    spectrum = _cohort_spectrum(spark, data_dir, age_group, max_rank)
     return literal_table(spark, spectrum.components(), SPECTRUM_SCHEMA)
 
 
@@ -168,3 +167,11 @@ def write_decomposition(release: Release, decomposition: svd.Decomposition) -> F
     decomposition.discard()
     release.notes.update(rmse=spectrum.rmse(model.rank), converged=decomposition.converged)
     return model
+
+
+def _cohort_spectrum(spark: SparkSession, data_dir: str, age_group: str, rank: int) -> svd.Spectrum:
+    """The leading singular values of one age group; the matrix and the vectors are deleted."""
+    with FilledMatrix.disposable(cohort_cells(spark, data_dir, age_group)) as matrix:
+        decomposition = svd.decompose(matrix, rank)
+    decomposition.discard()
+    return require_converged(decomposition).spectrum

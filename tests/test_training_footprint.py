@@ -3,11 +3,16 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
-from earshot.operators.factorization import alternating, resident
+from earshot.operators.factorization import alternating, layout, resident
+from earshot.operators.factorization.svd import decompose
+from earshot.operators.matrix import FilledMatrix
 from earshot.plans import descent
 from earshot.sources.workspace import SHUFFLE_CLEANUP, shared_folder
+from tests.checks import Dense
+from tests.datasets import cell_table, random_cells
 
 
 @pytest.fixture
@@ -16,10 +21,12 @@ def as_if_large(monkeypatch):
 
 
 @pytest.fixture
-def new_files(spark):
+def new_files(spark, tmp_path, monkeypatch):
     """A function that lists the test's own files in the shared and local folders, by pattern."""
     local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
-    folders = [Path(urlparse(shared_folder(spark)).path), *(Path(str(each)) for each in local)]
+    folders = [tmp_path / "shared", *(Path(str(each)) for each in local)]
+    shared_folder(spark)
+    monkeypatch.setattr("earshot.sources.workspace.shared_folder", lambda _: str(folders[0]))
 
     def listed(pattern: str) -> set[Path]:
         return {file for folder in folders for file in folder.rglob(pattern)}
@@ -47,3 +54,34 @@ def test_the_matrix_and_its_joins_are_gone_when_training_begins(
     (n_shuffles, _), *_, (_, n_tables) = found
     assert (n_shuffles, n_tables) == (1, 0)
     assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_a_large_decomposition_sends_narrow_relays_to_the_same_spectrum(spark, monkeypatch):
+    matrix = FilledMatrix.impute(cell_table(spark, random_cells(60, 70, 0.2)))
+    expected = decompose(matrix, rank=3, max_iterations=2).spectrum
+    exchange, widths = resident.Resident._exchange, set()
+
+    def recorded(blocks, sent):
+        parcels = (parcel for _, state in sent.collect() for _, parcel in state["parcels"])
+        widths.update(piece.shape[1] for *_, pieces in parcels for piece in pieces.values())
+        return exchange(blocks, sent)
+
+    monkeypatch.setattr(resident.Resident, "_exchange", recorded)
+    monkeypatch.setattr(alternating, "MAX_CHAINED_LOAD", 0)
+    monkeypatch.setattr(layout, "MAX_LOAD", 4000)
+    monkeypatch.setattr(resident, "FEW_PAIRS", 2)
+    found = decompose(matrix, rank=3, max_iterations=2).spectrum
+    assert max(widths) <= 12
+    np.testing.assert_allclose(found.components(), expected.components(), rtol=1e-9)
+
+
+@pytest.mark.parametrize(
+    "cells",
+    [[("a", "u", 0.0), ("b", "v", 0.0)], random_cells(80, 1, 1), random_cells(3, 3000, 0.01)],
+    ids=["all zero", "one user", "three artists"],
+)
+def test_a_large_decomposition_of_a_matrix_of_low_rank(spark, as_if_large, cells):
+    found = decompose(FilledMatrix.impute(cell_table(spark, cells)), rank=4, max_iterations=2)
+    expected = np.linalg.svd(Dense.of_cells(cells).filled, compute_uv=False)
+    assert found.spectrum.sigma == pytest.approx(expected, rel=1e-6, abs=1e-7)
+    assert found.spectrum.rmse(4) == pytest.approx(0, abs=1e-9)
