@@ -9,7 +9,7 @@ import pytest
 from earshot.operators.factorization import alternating, layout, resident
 from earshot.operators.factorization.svd import decompose
 from earshot.operators.matrix import FilledMatrix
-from earshot.plans import descent
+from earshot.plans import descent, svd
 from earshot.sources.workspace import SHUFFLE_CLEANUP, shared_folder
 from tests.checks import Dense
 from tests.datasets import cell_table, random_cells
@@ -85,3 +85,15 @@ def test_a_large_decomposition_of_a_matrix_of_low_rank(spark, as_if_large, cells
     expected = np.linalg.svd(Dense.of_cells(cells).filled, compute_uv=False)
     assert found.spectrum.sigma == pytest.approx(expected, rel=1e-6, abs=1e-7)
     assert found.spectrum.rmse(4) == pytest.approx(0, abs=1e-9)
+
+
+def is_on_disk(rdd) -> bool:
+    return Path(urlparse(rdd.getCheckpointFile()).path).exists()
+
+
+def test_a_threshold_sweep_keeps_neither_matrix_nor_vectors(
+    spark, messy_dir, as_if_large, monkeypatch, new_files
+):
+    stored = after_each_checkpoint(monkeypatch, lambda rdd: rdd)
+    assert svd.svd_threshold_sweep(spark, messy_dir, max_rank=2).count() == 39
+    assert stored and not any(map(is_on_disk, stored)) and not new_files("*.parquet")
