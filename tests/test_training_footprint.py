@@ -1,5 +1,6 @@
 """What a training has on disk at one time: nothing that it will not read again."""
 
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,7 +10,7 @@ import pytest
 from earshot.operators.factorization import alternating, layout, resident
 from earshot.operators.factorization.svd import decompose
 from earshot.operators.matrix import FilledMatrix
-from earshot.plans import descent, svd
+from earshot.plans import descent, nmf, svd
 from earshot.sources.workspace import SHUFFLE_CLEANUP, shared_folder
 from tests.checks import Dense
 from tests.datasets import cell_table, random_cells
@@ -97,3 +98,23 @@ def test_a_threshold_sweep_keeps_neither_matrix_nor_vectors(
     stored = after_each_checkpoint(monkeypatch, lambda rdd: rdd)
     assert svd.svd_threshold_sweep(spark, messy_dir, max_rank=2).count() == 39
     assert stored and not any(map(is_on_disk, stored)) and not new_files("*.parquet")
+
+
+@pytest.fixture
+def checkpoint_counts(monkeypatch):
+    """How many of a training's checkpoints are on disk each time that it has added one."""
+    stored = []
+    return after_each_checkpoint(
+        monkeypatch, lambda rdd: stored.append(rdd) or sum(map(is_on_disk, stored))
+    )
+
+
+def test_a_rank_selection_trains_without_its_split_and_its_start(
+    spark, messy_dir, as_if_large, monkeypatch, new_files, checkpoint_counts
+):
+    short = partial(nmf.factorize_non_negative, max_iterations=2)
+    monkeypatch.setattr(nmf, "factorize_non_negative", short)
+    tables = after_each_checkpoint(monkeypatch, lambda _: new_files("*.parquet"))
+    assert nmf.nmf_rank_selection(spark, messy_dir).count() == 7
+    # The cells, the vectors of both sides, and those that are just replacing one side's.
+    assert max(checkpoint_counts) == 4 and not tables[-1]
