@@ -11,9 +11,11 @@ from earshot.operators.factorization import alternating, layout, resident
 from earshot.operators.factorization.svd import decompose
 from earshot.operators.matrix import FilledMatrix
 from earshot.plans import descent, nmf, svd
+from earshot.sources.outputs import current_release
 from earshot.sources.workspace import SHUFFLE_CLEANUP, shared_folder
 from tests.checks import Dense
 from tests.datasets import cell_table, random_cells
+from tests.test_descent import dense_descent
 
 
 @pytest.fixture
@@ -118,3 +120,20 @@ def test_a_rank_selection_trains_without_its_split_and_its_start(
     assert nmf.nmf_rank_selection(spark, messy_dir).count() == 7
     # The cells, the vectors of both sides, and those that are just replacing one side's.
     assert max(checkpoint_counts) == 4 and not tables[-1]
+
+
+def test_a_large_descent_stops_where_it_converges_without_keeping_earlier_vectors(
+    spark, messy_dir, output, as_if_large, monkeypatch, checkpoint_counts
+):
+    monkeypatch.setattr(descent.descent, "ITERATIONS_PER_SAVE", 3)
+    entries = descent.seeded_descent_model(spark, messy_dir, rank=1, tolerance=0.5, output=output)
+    assert max(checkpoint_counts) == 4
+
+    dense = Dense.of_cohort(messy_dir)
+    start = dense.factors(entries.withColumn("factor", entries.start_factor))
+    is_cell = ~np.isnan(dense.observed)
+    *expected, history = dense_descent(dense.filled, is_cell, *start, 100, stop=0.5)
+    assert len(history) == 4
+    np.testing.assert_allclose(np.vstack(dense.factors(entries)), np.vstack(expected))
+    curve = current_release(spark, output).read("history").collect()
+    np.testing.assert_allclose(np.array(sorted(curve)), history)
