@@ -13,7 +13,7 @@ from earshot.operators.matrix import FilledMatrix
 from earshot.plans import descent, nmf, svd
 from earshot.sources.outputs import current_release
 from earshot.sources.workspace import SHUFFLE_CLEANUP, shared_folder
-from tests.checks import Dense
+from tests.checks import Dense, assert_same
 from tests.datasets import cell_table, random_cells
 from tests.test_descent import dense_descent
 
@@ -137,3 +137,13 @@ def test_a_large_descent_stops_where_it_converges_without_keeping_earlier_vector
     np.testing.assert_allclose(np.vstack(dense.factors(entries)), np.vstack(expected))
     curve = current_release(spark, output).read("history").collect()
     np.testing.assert_allclose(np.array(sorted(curve)), history)
+
+
+def test_only_a_descent_in_its_own_folder_deletes_its_earlier_saves(
+    spark, messy_dir, output, monkeypatch, new_files
+):
+    monkeypatch.setattr(descent.descent, "ITERATIONS_PER_SAVE", 1)
+    found = descent.descent_factors(spark, messy_dir, max_iterations=2)
+    assert [file.parent.name for file in new_files("_manifest.json")] == ["v000002"]
+    assert_same(found, descent.descent_factors(spark, messy_dir, max_iterations=2, output=output))
+    assert len(list(Path(output).rglob("_manifest.json"))) == 2
