@@ -147,3 +147,15 @@ def test_only_a_descent_in_its_own_folder_deletes_its_earlier_saves(
     assert [file.parent.name for file in new_files("_manifest.json")] == ["v000002"]
     assert_same(found, descent.descent_factors(spark, messy_dir, max_iterations=2, output=output))
     assert len(list(Path(output).rglob("_manifest.json"))) == 2
+
+
+def test_large_penalties_take_turns_in_one_layout_to_the_same_rows(spark, messy_dir, monkeypatch):
+    together = descent.descent_penalty_search(spark, messy_dir, iterations=1).toArrow()
+    settle, widths = layout.Layout.settle, []
+    monkeypatch.setattr(
+        layout.Layout, "settle", lambda own, *given: widths.append(own.width) or settle(own, *given)
+    )
+    monkeypatch.setattr(alternating, "MAX_CHAINED_LOAD", 0)
+    stored = after_each_checkpoint(monkeypatch, lambda rdd: rdd)
+    assert_same(descent.descent_penalty_search(spark, messy_dir, iterations=1), together)
+    assert widths == [14] and not any(map(is_on_disk, stored))
